@@ -29,7 +29,7 @@ class SearchSpace:
 def search_plan(cities: DataFrame, space: SearchSpace = SearchSpace()) -> DataFrame:
     """One search per city and check-in date."""
     checkin = F.explode(date_series(space.first_date, space.days))
-    return _describe(cities.select("city", checkin.alias("checkin_date")), space)
+    return with_request(cities.select("city", checkin.alias("checkin_date")), space)
 
 
 def sample_requests(
@@ -49,10 +49,11 @@ def sample_requests(
         F.date_add(F.lit(space.first_date), day).alias("checkin_date"),
     )
     named = join_lookup(drawn, numbered, ["city_no"])
-    return _describe(named.select("draw_no", "city", "checkin_date"), space)
+    return with_request(named.select("draw_no", "city", "checkin_date"), space)
 
 
-def _describe(searches: DataFrame, space: SearchSpace) -> DataFrame:
+def with_request(searches: DataFrame, space: SearchSpace = SearchSpace()) -> DataFrame:
+    """Add to each city and check-in date the check-out date, its weekday and the address."""
     checkout = F.date_add("checkin_date", space.nights)
     stay = {"ss": F.col("city"), "checkin": F.col("checkin_date"), "checkout": checkout}
     return searches.withColumns(

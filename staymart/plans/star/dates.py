@@ -22,7 +22,7 @@ from staymart.sources.warehouse import Warehouse
 from staymart.vocabulary import PEAK_HOLIDAYS
 
 
-def stack_date_roles(staging: DataFrame) -> DataFrame:
+def date_roles(staging: DataFrame) -> DataFrame:
     """The distinct pairs of ``date_key`` and observed label in each ``role``, from one scan."""
     roles = staging.unpivot("day_of_week", ["checkin_date", "checkout_date"], "role", "date_key")
     return roles.select("role", "date_key", "day_of_week").distinct()
@@ -30,7 +30,7 @@ def stack_date_roles(staging: DataFrame) -> DataFrame:
 
 def observed_labels(staging: DataFrame) -> DataFrame:
     """One label per stay date. Taking the smallest makes the choice repeatable."""
-    labels = stack_date_roles(staging).groupBy("date_key")
+    labels = date_roles(staging).groupBy("date_key")
     return labels.agg(F.min("day_of_week").alias("day_of_week"))
 
 

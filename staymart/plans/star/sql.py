@@ -79,16 +79,23 @@ def calendar_dates(dated: str) -> str:
     FROM ({dated}) WHERE date_key IS NOT NULL""")
 
 
-def facts(staging: str, hotels: str, dates: str, extra: str = "") -> str:
+def dated_offers(staging: str, dates: str, extra: str = "") -> str:
     return f"""
-    SELECT hotel_key, arrival.date_key AS checkin_date_key, departure.date_key AS checkout_date_key,
+    SELECT city, hotel_name, arrival.date_key AS checkin_date_key,
+           departure.date_key AS checkout_date_key,
            price_vnd, rating, review_score_text, review_count, arrival.full_date AS checkin_date,
            arrival.day_of_week_vn AS checkin_day_of_week, arrival.is_weekend AS checkin_is_weekend,
            arrival.is_peak_holiday AS checkin_is_peak_holiday, departure.full_date AS checkout_date,
            departure.is_peak_holiday AS checkout_is_peak_holiday, crawl_time {extra}
-    FROM {staging} offer, {hotels} hotel, {dates} arrival, {dates} departure
-    WHERE offer.city = hotel.city AND offer.hotel_name = hotel.hotel_name
-      AND offer.checkin_date = arrival.date_key AND offer.checkout_date = departure.date_key"""
+    FROM {staging} offer
+    JOIN {dates} arrival ON offer.checkin_date = arrival.date_key
+    JOIN {dates} departure ON offer.checkout_date = departure.date_key"""
+
+
+def facts(staging: str, hotels: str, dates: str, extra: str = "") -> str:
+    return f"""
+    SELECT hotel_key, dated.* EXCLUDE (city, hotel_name)
+    FROM ({dated_offers(staging, dates, extra)}) dated JOIN {hotels} USING (city, hotel_name)"""
 
 
 def control_totals(run_no: int) -> str:

@@ -6,6 +6,7 @@ scripts and styles hold neither text nor elements.
 
 import re
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html import unescape
@@ -67,15 +68,17 @@ class Page:
         self.end = end = [len(pieces)] * len(pieces)
         self.children = {"first": (first := {}), "last": (last := {})}
         self.breaks = breaks = set()
-        path, names = [0], [None]
+        path, names, open_count = [0], [], defaultdict(int)
         for at in range(1, len(pieces), 2):
             name, closes, _ = tags[pieces[at]]
             if closes:
-                closed = None if names[-1] == name or name in names else name
-                while closed != name:
+                while open_count[name]:
                     closed, end[path.pop()] = names.pop(), at
+                    open_count[closed] -= 1
                     if closed in LINE_BREAKERS:
                         breaks.add(at)
+                    if closed == name:
+                        break
             elif name:
                 self.elements.setdefault(name, []).append(at)
                 parent[at], last[path[-1]] = path[-1], at
@@ -87,6 +90,7 @@ class Page:
                 else:
                     path.append(at)
                     names.append(name)
+                    open_count[name] += 1
 
     def select(self, selector: Selector) -> list[int]:
         """The matching elements in document order."""
