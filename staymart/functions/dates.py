@@ -14,6 +14,9 @@ SECONDS_PER_DAY = 86_400
 DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# Counting seconds from a zone-less epoch keeps the session's zone out of every conversion.
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -28,7 +31,8 @@ def parse_date(text: Column | str) -> Column:
 def parse_timestamp(text: Column | str) -> Column:
     """The real UTC time written exactly as yyyy-MM-dd HH:mm:ss; else null."""
     text = _column(text)
-    return F.when(text.rlike(TIME_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    clock = F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
+    return F.timestamp_seconds((clock - F.expr(_EPOCH)).cast("long"))
 
 
 def format_date(day: Column | str) -> Column:
@@ -39,7 +43,7 @@ def format_date(day: Column | str) -> Column:
 def stamp_time(time: Column | str | None = None) -> Column:
     """The time, by default the present, in UTC as yyyy-MM-dd HH:mm:ss with fractions cut off."""
     seconds = F.unix_seconds(F.current_timestamp() if time is None else time)
-    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("string")
+    return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH)).cast("string")
 
 
 def day_number(time: Column | str) -> Column:

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.joins import fits_broadcast, join_lookup
+from staymart.operators.joins import join_lookup
 from staymart.operators.quantiles import medians
+from staymart.operators.sizes import fits_broadcast
 from staymart.sources.scratch import materialize
 
 

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.operators.joins import fits_broadcast, join_lookup
+from staymart.functions.conditions import filled
+from staymart.operators.joins import join_lookup
+from staymart.operators.sizes import fits_broadcast
 from staymart.sources.scratch import materialize
 
 
@@ -23,7 +25,7 @@ def column_effects(
     effects = materialize(cells.groupBy(*column).agg(count, F.lit(0.0).alias("effect")))
     few_columns = fits_broadcast(effects)
     row_effect = F.avg(F.col(value) - F.col("effect")).over(Window.partitionBy(*row))
-    by_row = cells.dropna(subset=list(column)).repartition(*row)
+    by_row = cells.where(filled(*column)).repartition(*row)
     for _ in range(sweeps):
         if few_columns:
             joined = by_row.join(F.broadcast(effects), list(column))

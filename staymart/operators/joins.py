@@ -3,21 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on.
-HOT_ROWS = 100_000
-# Only the largest keys are salted. Any other key holds less than a thousandth of all rows.
-MOST_HOT_KEYS = 1_000
-MOST_SALTS = 4_096
-
+from staymart.operators.sizes import fits_broadcast, hot_keys, hot_row_limit
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of the rows is within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+MOST_SALTS = 4_096
 
 
 def join_lookup(
@@ -25,12 +16,12 @@ def join_lookup(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    hot_rows: int = HOT_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """The same as ``rows.join(lookup, on, how)`` for an inner, left, semi or anti join.
 
-    A lookup that passes the size check is broadcast. Otherwise the keys of ``rows`` are counted
-    first; each hot key's rows are dealt out over many tasks, and its lookup rows go to all of them.
+    A lookup that passes the size check is broadcast. Otherwise each key with over ``hot_rows`` rows
+    has them dealt out over many tasks, and its lookup rows go to all of those.
     """
     on = list(on)
     if how not in ("inner", "left", "semi", "anti"):
@@ -38,13 +29,14 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    hot = {} if fits_broadcast(rows) else _hot_keys(rows, key, hot_rows)
+    limit = hot_rows or hot_row_limit(rows)
+    hot = {} if fits_broadcast(rows) else hot_keys(rows, key, limit)
     if not hot:
         return rows.join(lookup, on, how)
 
-    salts = F.when(key.isin(*hot), min(math.ceil(max(hot.values()) / hot_rows), MOST_SALTS))
-    salts = salts.otherwise(1)
-    # The partition number separates identical rows; unlike a random salt, it is the same on a retry.
+    most = min(math.ceil(max(hot.values()) / limit), MOST_SALTS)
+    salts = F.when(key.isin(*hot), most).otherwise(1)
+    # The partition number separates identical rows. Unlike a random salt, a retry repeats it.
     spread = F.hash(F.spark_partition_id(), *rows.columns)
     dealt = rows.withColumn("_salt", F.pmod(spread, salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -56,8 +48,3 @@ def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     renamed = right.withColumnsRenamed({name: f"_{name}" for name in on})
     same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in on]
     return left.join(renamed, same).drop(*(f"_{name}" for name in on))
-
-
-def _hot_keys(rows: DataFrame, key: Column, hot_rows: int) -> dict[int, int]:
-    counts = rows.groupBy(key).count().where(F.col("count") > hot_rows)
-    return dict(counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS))

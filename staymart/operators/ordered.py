@@ -4,14 +4,18 @@ A plain window sorts a whole group in one task. These operators cut each group i
 stretches of its order such as the days of a time line, and work on the bands in parallel. Only a
 few rows per band ever meet in one task.
 
-A band is an expression that is never null and never decreases along the order.
+A band is an expression that never decreases along the order. A group that is known to be small can
+have a null band throughout; it is then handled in one piece, at the cost of a plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from staymart.functions.dates import day_number
+from staymart.operators.sizes import in_hot_group
+
 # Bands of numbers are 1/128 of their value wide. All 64-bit integers make about 11,000 of them.
 BAND_RESOLUTION = 128
 
@@ -21,6 +25,12 @@ def value_band(value: Column | str) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(F.positive(value) * 1.0)) * BAND_RESOLUTION)
 
 
+def day_bands(rows: DataFrame, keys: Sequence[str]) -> Callable[[str], Column]:
+    """A function that bands a time column by day, for just those groups that are hot in the rows."""
+    hot = in_hot_group(rows, keys)
+    return lambda time: F.when(hot, day_number(time))
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -36,32 +46,25 @@ def with_running(
     """
     banded = rows.withColumns({"_band": band, "_value": value})
     bands = Window.partitionBy(*keys).orderBy("_band")
-    earlier_bands = bands.rowsBetween(Window.unboundedPreceding, -1)
-    all_bands = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Each band gets an extra first row that carries the result of the bands before it.
     carries = (
-        banded.groupBy(*keys, "_band")
+        banded.where(F.isnotnull("_band"))
+        .groupBy(*keys, "_band")
         .agg(aggregate("_value").alias("_value"))
         .select(
             *keys,
             "_band",
-            aggregate("_value").over(earlier_bands).alias("_value"),
-            aggregate("_value").over(all_bands).alias("_total"),
+            aggregate("_value").over(_earlier(bands)).alias("_value"),
+            aggregate("_value").over(_whole(bands)).alias("_total"),
             F.lit(True).alias("_carry"),
         )
     )
-    earlier_rows = (
-        Window.partitionBy(*keys, "_band")
-        .orderBy(F.desc_nulls_last("_carry"), *order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    inside = Window.partitionBy(*keys, "_band").orderBy(F.desc_nulls_last("_carry"), *order)
+    before = aggregate("_value").over(_earlier(inside))
+    total = F.coalesce(*(aggregate(name).over(_whole(inside)) for name in ("_total", "_value")))
     return (
         banded.unionByName(carries, allowMissingColumns=True)
-        .select(
-            "*",
-            aggregate("_value").over(earlier_rows).alias("before"),
-            F.first("_total").over(earlier_rows).alias("total"),
-        )
+        .withColumns({"before": before, "total": total})
         .where(F.isnull("_carry"))
         .drop("_band", "_value", "_total", "_carry")
     )
@@ -80,12 +83,11 @@ def with_neighbours(
     """
     reach = max(abs(offset) for _, offset in neighbours.values())
     inside = Window.partitionBy(*keys, "_band").orderBy(order)
-    whole_band = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     place = F.row_number().over(inside)
     local = rows.withColumn("_band", band).withColumns(
         {
             "_earlier": place - 1,
-            "_later": F.count("*").over(whole_band) - place,
+            "_later": F.count("*").over(_whole(inside)) - place,
             **{name: F.lead(*source).over(inside) for name, source in neighbours.items()},
         }
     )
@@ -98,11 +100,13 @@ def with_neighbours(
         ).otherwise(F.lead(column, offset).over(edges))
         for name, (column, offset) in neighbours.items()
     }
-    return (
-        local.withColumn("_interior_band", F.when(interior, F.col("_band")))
+    split = (
+        local.where(F.isnotnull("_band"))
+        .withColumn("_interior_band", F.when(interior, F.col("_band")))
         .withColumns(found)
-        .drop("_band", "_interior_band", "_earlier", "_later")
     )
+    result = [*rows.columns, *neighbours]
+    return local.where(F.isnull("_band")).select(result).union(split.select(result))
 
 
 def as_of_join(
@@ -127,3 +131,11 @@ def as_of_join(
         .where(F.isnull("_entry"))
         .select(*rows.columns, *(f"before.{name}" for name in added))
     )
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,7 +1,8 @@
 """Exact ranks, medians and quantiles of groups of any size.
 
-Spark's exact percentile holds all distinct values of a group in the memory of one task. Here equal
-values are counted before the shuffle, and the counts are added up band by band.
+Spark's exact percentile holds all distinct values of a group in the memory of one task, so it gets
+only groups of a checked size. For the others, equal values are counted before the shuffle, and the
+counts are added up band by band.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.operators.ordered import value_band, with_running
+from staymart.operators.sizes import in_hot_group
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -38,6 +40,9 @@ def medians(
     rows: DataFrame, keys: Sequence[str], value: str, into: str, count: str | None = None
 ) -> DataFrame:
     """Each group's exact median as the column ``into``, and its number of values as ``count``."""
-    counted = [F.sum("copies").alias(count)] if count else []
-    ranked = ranked_values(rows, keys, value)
-    return ranked.groupBy(*keys).agg(*counted, median_of(value).alias(into))
+    rows = rows.select(*keys, value).where(F.isnotnull(value))
+    hot = in_hot_group(rows, keys)
+    small = rows.where(~hot).groupBy(*keys).agg(F.count("*"), F.median(value))
+    ranked = ranked_values(rows.where(hot), keys, value)
+    large = ranked.groupBy(*keys).agg(F.sum("copies"), median_of(value))
+    return small.union(large).toDF(*keys, count or "_count", into).drop("_count")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from staymart.plans.collection.offers import offer_batch
 from staymart.sources.csv_backup import write_backup
-from staymart.sources.scratch import checkpoint
 from staymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,6 +34,6 @@ def collect_batch(
     warehouse: Warehouse, pages: DataFrame, backup_path: str, count: int = 100, seed: int = 0
 ) -> Load:
     """One collection run: sample a batch from the pages, back it up as CSV, then load it."""
-    batch = checkpoint(offer_batch(pages, count, seed))
+    batch = offer_batch(pages, count, seed)
     write_backup(batch, backup_path)
     return load_raw(warehouse, batch)

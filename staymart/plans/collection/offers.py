@@ -8,6 +8,7 @@ from staymart.functions.text import clean_text
 from staymart.operators.picking import random_index
 from staymart.sources.markup import Selector
 from staymart.sources.pages import explode_cards, with_cards
+from staymart.sources.scratch import checkpoint
 from staymart.vocabulary import NO_REVIEWS, SOLD_OUT, UNNAMED
 
 # How result pages mark a hotel card and its fields.
@@ -79,6 +80,17 @@ def pages_to_raw(pages: DataFrame) -> DataFrame:
 
 
 def offer_batch(pages: DataFrame, count: int = 100, seed: int = 0) -> DataFrame:
-    """One random offer from each of the first ``count`` pages with cards, in order of fetching."""
-    in_order = sampled_cards(pages, seed).orderBy(F.asc_nulls_last("fetched_at"), "page_id")
-    return cards_to_raw(in_order.limit(count))
+    """One random offer from each of the first ``count`` pages with cards, in order of fetching.
+
+    Nearly all pages have cards, so the earliest ones are parsed first. Only if they fall short are
+    all pages parsed; the result is the same either way.
+    """
+
+    def first_offers(candidates: DataFrame) -> DataFrame:
+        in_order = sampled_cards(candidates, seed).orderBy(F.asc_nulls_last("fetched_at"), "page_id")
+        return checkpoint(cards_to_raw(in_order.limit(count)))
+
+    earliest = pages.orderBy(F.asc_nulls_last("fetched_at")).limit(2 * count)
+    early_enough = F.lit(earliest.agg(F.max(F.unix_micros("fetched_at"))).first()[0]).cast("long")
+    batch = first_offers(pages.where(F.col("fetched_at") <= F.timestamp_micros(early_enough)))
+    return batch if batch.count() == count else first_offers(pages)

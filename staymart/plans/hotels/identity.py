@@ -6,6 +6,7 @@ A hotel has no identity but its name, so each change of case, accent or letter s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.conditions import filled
 from staymart.functions.names import fold_name
 from staymart.operators.components import connected_components
 from staymart.operators.joins import join_lookup
@@ -74,7 +75,7 @@ def identity_clusters(staging: DataFrame) -> DataFrame:
 
 def _names(staging: DataFrame) -> DataFrame:
     """The distinct names with their offers and folded form. Storing them fixes their ids."""
-    names = staging.dropna(subset=HOTEL).groupBy(*HOTEL).agg(F.count("*").alias("offers"))
+    names = staging.where(filled(*HOTEL)).groupBy(*HOTEL).agg(F.count("*").alias("offers"))
     added = {"folded_name": fold_name("hotel_name"), "name_id": F.monotonically_increasing_id()}
     return materialize(names.withColumns(added))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.conditions import filled
 from staymart.functions.text import clean_text
 from staymart.operators.cooccurrence import top_companions
 from staymart.operators.joins import join_lookup
@@ -16,7 +17,7 @@ from staymart.vocabulary import UNNAMED
 
 def listings(pages: DataFrame) -> DataFrame:
     """Each named hotel of each page once, at its highest ``position``. Pages are parsed once."""
-    searched = pages.dropna(subset="city").select("page_id", "city", "html")
+    searched = pages.where(filled("city")).select("page_id", "city", "html")
     parsed = with_cards(searched, OFFER_CARD, {"hotel_name": OFFER_FIELDS["hotel_name"]})
     return materialize(
         explode_cards(parsed)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.conditions import filled
 from staymart.functions.dates import utc_day
 from staymart.operators.joins import join_lookup
 from staymart.operators.ordered import as_of_join, value_band
@@ -77,7 +78,7 @@ def link_renames(staging: DataFrame, limits: Continuity = Continuity()) -> DataF
 def _lives(staging: DataFrame) -> DataFrame:
     """Each hotel's sightings and median price, and its day, rating and reviews at either end."""
     clusters = materialize(identity_clusters(staging).select(*HOTEL, "cluster_name"))
-    offers = join_lookup(staging.dropna(subset="crawl_time"), clusters, HOTEL).withColumn(
+    offers = join_lookup(staging.where(filled("crawl_time")), clusters, HOTEL).withColumn(
         "hotel_name", F.col("cluster_name")
     )
     reviewed = is_rated("rating") & (F.col("review_count") > 0)
@@ -91,7 +92,7 @@ def _lives(staging: DataFrame) -> DataFrame:
         F.max("verdict").alias("last"),
     )
     prices = medians(offers.where(is_plausible(F.col("price_vnd"))), HOTEL, "price_vnd", "price")
-    return spans.dropna(subset="first").join(prices, HOTEL)
+    return spans.where(filled("first")).join(prices, HOTEL)
 
 
 def _end_of_life(lives: DataFrame, end: str, side: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.functions.conditions import filled
 from staymart.functions.dates import utc_day
 from staymart.operators.additive import AdditiveModel, MeanTerm, MedianTerm
 from staymart.operators.quantiles import medians
@@ -56,7 +57,7 @@ def predict_sold_out(raw: DataFrame, held_out_batches: int = 7) -> DataFrame:
     """For each hotel and night of the last loads, its sold-out offers and their predicted chance."""
     counts = materialize(
         raw_hotel_nights(raw)
-        .dropna(subset="crawl_time")
+        .where(filled("crawl_time"))
         .groupBy(*HOTEL_NIGHT, "batch_id")
         .agg(
             F.count("*").alias("offers"),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.functions.dates import day_number, utc_day
-from staymart.operators.ordered import as_of_join, with_neighbours
-from staymart.plans.prices.sightings import last_sightings, sightings
+from staymart.functions.dates import utc_day
+from staymart.operators.ordered import as_of_join, day_bands, with_neighbours
+from staymart.plans.prices.sightings import last_sightings, plausible_offers, sightings
 from staymart.schemas import HOTEL_NIGHT
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
@@ -14,9 +14,9 @@ MICROSECONDS_PER_HOUR = 3_600_000_000
 def price_changes(staging: DataFrame) -> DataFrame:
     """Every sighting whose price differs from that of the sighting before it."""
     previous = {"previous_time": ("crawl_time", -1), "previous_price": ("price_vnd", -1)}
-    seen = sightings(staging)
+    band = day_bands(plausible_offers(staging), HOTEL_NIGHT)
     return (
-        with_neighbours(seen, HOTEL_NIGHT, "crawl_time", day_number("crawl_time"), previous)
+        with_neighbours(sightings(staging), HOTEL_NIGHT, "crawl_time", band("crawl_time"), previous)
         .withColumn("change_vnd", F.col("price_vnd") - F.col("previous_price"))
         .where(F.col("change_vnd") != 0)
     )
@@ -28,7 +28,8 @@ def earlier_prices(staging: DataFrame, hours: int = 168) -> DataFrame:
     earlier = seen.withColumnsRenamed({"crawl_time": "earlier_time", "price_vnd": "earlier_price"})
     # Interval arithmetic would follow the daylight saving time of the session's zone.
     then = F.timestamp_micros(F.unix_micros("crawl_time") - hours * MICROSECONDS_PER_HOUR)
-    compared = as_of_join(seen, earlier, HOTEL_NIGHT, then, "earlier_time", day_number)
+    band = day_bands(plausible_offers(staging), HOTEL_NIGHT)
+    compared = as_of_join(seen, earlier, HOTEL_NIGHT, then, "earlier_time", band)
     return compared.withColumn("price_ratio", F.col("price_vnd") / F.col("earlier_price"))
 
 

@@ -1,10 +1,9 @@
 """What nights cost: by city, by kind of night, and in bands."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.functions.conditions import any_of, filled
 from staymart.functions.dates import is_weekend_day
 from staymart.operators.joins import join_groups, join_lookup
 from staymart.operators.quantiles import median_of, medians, ranked_values, value_at_rank
@@ -22,22 +21,18 @@ EXACT_IN_DOUBLE = 2**53
 def city_night_prices(facts: DataFrame, hotels: DataFrame) -> DataFrame:
     """Per city and night: offers, hotels, and the lowest, median, mean and highest price."""
     night = ["city", "checkin_date_key"]
-    offers = with_hotel(plausible_facts(facts), hotels, "city")
-    counts = offers.groupBy(*night).agg(
-        F.count("*").alias("offers"), F.count_distinct("hotel_key").alias("hotels")
-    )
-    turnover = F.sum(F.col("price_vnd").cast("double") * F.col("copies"))
-    prices = (
-        ranked_values(offers, night, "price_vnd")
-        .groupBy(*night)
-        .agg(
-            F.min("price_vnd").alias("min_price"),
-            median_of("price_vnd").alias("median_price"),
-            (turnover / F.sum("copies")).alias("mean_price"),
-            F.max("price_vnd").alias("max_price"),
-        )
+    priced = plausible_facts(facts).select("hotel_key", "checkin_date_key", "price_vnd")
+    offers = with_hotel(priced, hotels, "city")
+    totals = offers.groupBy(*night).agg(
+        F.count("*").alias("offers"),
+        F.count_distinct("hotel_key").alias("hotels"),
+        F.min("price_vnd").alias("min_price"),
+        F.avg("price_vnd").alias("mean_price"),
+        F.max("price_vnd").alias("max_price"),
     )
-    return join_groups(counts, prices, night)
+    prices = [f"{kind}_price" for kind in ("min", "median", "mean", "max")]
+    middles = medians(offers, night, "price_vnd", "median_price")
+    return join_groups(totals, middles, night).select(*night, "offers", "hotels", *prices)
 
 
 def price_cube(facts: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -111,7 +106,7 @@ def price_bands(staging: DataFrame, rank_error: float = 0.001) -> DataFrame:
     large for the sketch is ranked exactly.
     """
     night = ["city", "checkin_date"]
-    offers = staging.select(*night, "price_vnd").dropna()
+    offers = staging.select(*night, "price_vnd").where(filled(*night, "price_vnd"))
     shares = [percentile / 100 for percentile in BAND_PERCENTILES.values()]
     sketched = F.percentile_approx("price_vnd", shares, int(1 / rank_error))
     estimates = materialize(
@@ -120,10 +115,7 @@ def price_bands(staging: DataFrame, rank_error: float = 0.001) -> DataFrame:
             *(sketched[n].alias(name) for n, name in enumerate(BAND_PERCENTILES)),
         )
     )
-    blurred = reduce(
-        lambda one, other: one | other,
-        (F.abs(F.col(name).cast("double")) >= EXACT_IN_DOUBLE for name in BAND_PERCENTILES),
-    )
+    blurred = any_of(F.abs(F.col(p).cast("double")) >= EXACT_IN_DOUBLE for p in BAND_PERCENTILES)
     blurred_nights = estimates.where(blurred).select(*night)
     if blurred_nights.isEmpty():
         return estimates

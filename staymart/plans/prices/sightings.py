@@ -6,10 +6,11 @@ A *sighting* is one moment at which a hotel's night was seen, with the lowest pr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.conditions import filled
 from staymart.functions.dates import parse_date, parse_timestamp
 from staymart.functions.text import clean_text
 from staymart.operators.quantiles import medians
-from staymart.schemas import HOTEL_NIGHT
+from staymart.schemas import HOTEL, HOTEL_NIGHT
 from staymart.vocabulary import BEST_RATING, HIGHEST_PRICE, LOWEST_PRICE
 
 
@@ -36,8 +37,7 @@ def hotels_with_price(facts: DataFrame, hotels: DataFrame) -> DataFrame:
 
 def plausible_offers(staging: DataFrame) -> DataFrame:
     """The staged offers with a hotel, a night, a time and a plausible price."""
-    placed = staging.dropna(subset=[*HOTEL_NIGHT, "crawl_time"])
-    return placed.where(is_plausible(F.col("price_vnd")))
+    return staging.where(filled(*HOTEL_NIGHT, "crawl_time") & is_plausible(F.col("price_vnd")))
 
 
 def sightings(staging: DataFrame) -> DataFrame:
@@ -68,4 +68,4 @@ def raw_hotel_nights(raw: DataFrame) -> DataFrame:
         "checkin_date": parse_date("checkin_date"),
         "crawl_time": parse_timestamp("crawl_time"),
     }
-    return raw.withColumns(typed).dropna(subset=HOTEL_NIGHT)
+    return raw.where(filled(*HOTEL)).withColumns(typed).where(filled("checkin_date"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.functions.conditions import filled
 from staymart.functions.dates import utc_day, week_start
 from staymart.operators.effects import column_effects
 from staymart.operators.quantiles import medians
@@ -58,7 +59,7 @@ def rolling_city_prices(staging: DataFrame) -> DataFrame:
             (F.sum("sum") / F.sum("count")).alias("mean_price_7d"),
             F.sum(F.when(F.col("age") < F.col("stands_for"), F.col("hotels"))).alias("hotels_7d"),
         )
-        .dropna(subset="offers")
+        .where(filled("offers"))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.functions.conditions import filled
 from staymart.functions.dates import parse_date, utc_day
 from staymart.functions.text import clean_text, has_digit
 from staymart.plans.collection.offers import pages_with_cards
@@ -65,7 +66,7 @@ def hotel_discovery(staging: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS)
 
     days = (
-        staging.dropna(subset=[*HOTEL_NIGHT, "crawl_time"])
+        staging.where(filled(*HOTEL_NIGHT, "crawl_time"))
         .groupBy("city", utc_day("crawl_time").alias("crawl_day"))
         .agg(
             F.count("*").alias("offers"),
@@ -86,7 +87,7 @@ def hotel_discovery(staging: DataFrame) -> DataFrame:
 
 def frequent_hotels(raw: DataFrame, one_in: int = 1000) -> DataFrame:
     """The hotels that hold at least one in ``one_in`` of all offers, with exact counts."""
-    named = raw.dropna(subset=HOTEL).withColumn("hotel_name", clean_text("hotel_name"))
+    named = raw.where(filled(*HOTEL)).withColumn("hotel_name", clean_text("hotel_name"))
     hotels = materialize(named.groupBy(*HOTEL).agg(F.count("*").alias("offers")))
     counted = hotels.withColumn("total_offers", hotels.agg(F.sum("offers")).scalar())
     return counted.where(F.col("offers") * one_in >= F.col("total_offers"))

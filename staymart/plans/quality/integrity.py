@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.conditions import filled
 from staymart.functions.dates import weekday_label
 from staymart.operators.joins import join_lookup
 from staymart.operators.quantiles import medians
@@ -84,15 +85,14 @@ def hotel_key_drift(hotels: DataFrame, staging: DataFrame, facts: DataFrame) ->
 
 def price_outliers(staging: DataFrame, factor: float = 5.0, fewest_offers: int = 5) -> DataFrame:
     """Staged offers priced over ``factor`` times their hotel's median, or under that part of it."""
-    offers = staging.select(*HOTEL, "checkin_date", "crawl_time", "price_vnd").dropna(
-        subset=[*HOTEL, "price_vnd"]
-    )
+    priced = staging.where(filled(*HOTEL, "price_vnd"))
+    offers = priced.select(*HOTEL, "checkin_date", "crawl_time", "price_vnd")
     price, median = F.col("price_vnd").cast("double"), F.col("median_price")
     levels = medians(offers, HOTEL, "price_vnd", "median_price", count="offers")
     judged = levels.where((F.col("offers") >= fewest_offers) & (median > 0)).drop("offers")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     compared = join_lookup(offers, judged, HOTEL).withColumn("direction", direction)
-    return compared.dropna(subset="direction")
+    return compared.where(filled("direction"))
 
 
 def _with_matches(groups: DataFrame, keys: DataFrame, into: str) -> DataFrame:

@@ -7,6 +7,7 @@ renumbers all keys. An *upsert* keeps the keys and updates the attributes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.conditions import filled
 from staymart.operators.numbering import number_rows
 from staymart.operators.picking import latest_per_key
 from staymart.schemas import HOTEL
@@ -67,7 +68,7 @@ def upsert_hotels(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     null city or name are ignored. ``action`` is "inserted", "updated" or "unchanged".
     """
     values = [name for name in incoming.columns if name not in HOTEL]
-    incoming = checkpoint(incoming.dropna(subset=HOTEL))
+    incoming = checkpoint(incoming.where(filled(*HOTEL)))
     updates = incoming.select(*HOTEL, F.struct(*values).alias("new"))
     changed = F.col("new") != F.struct(*values)
     known = (

@@ -4,14 +4,14 @@ A priced offer is *rejected* if a date or time cannot be read. It is *quarantine
 or lacks a key, since it could then never join the dimensions.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart import schemas
 from staymart.functions import text
+from staymart.functions.conditions import any_of, filled
 from staymart.functions.dates import parse_date, parse_timestamp
+from staymart.operators.sizes import fill_cores
 from staymart.session import side_by_side
 from staymart.sources.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def unjoinable() -> dict[str, Column]:
 
 def has_fault(faults: dict[str, Column]) -> Column:
     """Whether any of the tests applies."""
-    return reduce(lambda one, other: one | other, faults.values())
+    return any_of(faults.values())
 
 
 def rejected_offers(raw: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def stage(raw: DataFrame) -> DataFrame:
 
 def accepted_offers(raw: DataFrame) -> DataFrame:
     """A typed row for each priced offer that is not quarantined."""
-    return stage(raw.dropna(subset=JOIN_KEYS))
+    return stage(raw.where(filled(*JOIN_KEYS)))
 
 
 def load_staging(warehouse: Warehouse, raw: DataFrame, strict: bool = False) -> None:
@@ -92,7 +92,7 @@ def load_staging(warehouse: Warehouse, raw: DataFrame, strict: bool = False) ->
 
     With ``strict``, a rejected offer fails the run before anything is written.
     """
-    staged, rejected = stage(raw), rejected_offers(raw)
+    staged, rejected = stage(fill_cores(raw)), rejected_offers(raw)
     if strict and (offer := rejected.first()):
         raise InvalidOffer(f"{offer.reason}: {offer}")
     side_by_side(

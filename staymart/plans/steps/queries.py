@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staymart import schemas
 from staymart.functions import dates, text
+from staymart.functions.conditions import filled
 from staymart.operators.numbering import number_rows
 from staymart.plans.collection import offers, searches
 from staymart.plans.star import facts, hotels, staging
@@ -32,7 +33,7 @@ def _stay_dates(spark: SparkSession, sf_dir: str, *results: Column) -> DataFrame
 def search_url(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The search behind each stored page, with the address at which to fetch it again."""
     pages = read_table(spark, sf_dir, "result_pages").select("page_id", "city", "checkin_date")
-    return searches.with_request(pages.dropna())
+    return searches.with_request(pages.where(filled("city", "checkin_date")))
 
 
 def stamp_time(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,7 +35,10 @@ _SPACES = re.compile(r"[ \t\n\f\r]+")
 
 @dataclass(frozen=True)
 class Selector:
-    """Elements with a tag, and optionally an exact attribute value, a parent and a place in it."""
+    """Elements with a tag, and optionally an exact attribute value, a parent and a place in it.
+
+    Tag and attribute names are given in lower case, and match any case in the page.
+    """
 
     tag: str
     attribute: tuple[str, str] | None = None
@@ -63,7 +66,7 @@ class Page:
     def __init__(self, html: str, tags: Tags):
         self.pieces = pieces = _MARKUP.split(html)
         self.tags = tags
-        self.elements: dict[str, list[int]] = {}
+        self.by_start_tag = by_start_tag = defaultdict(list)
         self.parent = parent = [0] * len(pieces)
         self.end = end = [len(pieces)] * len(pieces)
         self.children = {"first": (first := {}), "last": (last := {})}
@@ -80,7 +83,7 @@ class Page:
                     if closed == name:
                         break
             elif name:
-                self.elements.setdefault(name, []).append(at)
+                by_start_tag[pieces[at]].append(at)
                 parent[at], last[path[-1]] = path[-1], at
                 first.setdefault(path[-1], at)
                 if name in LINE_BREAKERS:
@@ -94,25 +97,28 @@ class Page:
 
     def select(self, selector: Selector) -> list[int]:
         """The matching elements in document order."""
-        found = self.elements.get(selector.tag.lower(), [])
-        if selector.attribute:
-            key, value = selector.attribute[0].lower(), selector.attribute[1]
-            found = [at for at in found if self.tags[self.pieces[at]][2].get(key) == value]
+        found = []
+        for start_tag, elements in self.by_start_tag.items():
+            name, _, attributes = self.tags[start_tag]
+            if name == selector.tag and selector.attribute in (None, *attributes.items()):
+                found += elements
         if selector.parent:
             parents = set(self.select(selector.parent))
             found = [at for at in found if self.parent[at] in parents]
         if selector.position:
             found = [at for at in found if self.children[selector.position][self.parent[at]] == at]
-        return found
+        return sorted(found)
 
     def text(self, element: int) -> str:
         """The element's non-empty lines, with entities decoded and ASCII white space collapsed."""
-        shown = "".join(
-            "\n" * (at in self.breaks) if at % 2 else _SPACES.sub(" ", unescape(self.pieces[at]))
-            for at in range(element + 1, self.end[element])
-        )
-        lines = (_SPACES.sub(" ", line).strip(" ") for line in shown.split("\n"))
-        return "\n".join(filter(None, lines))
+        lines = [[]]
+        for at in range(element + 1, self.end[element], 2):
+            if lines[-1] and at - 1 in self.breaks:
+                lines.append([])
+            if self.pieces[at]:
+                lines[-1].append(unescape(self.pieces[at]))
+        shown = [_SPACES.sub(" ", "".join(line)).strip(" ") for line in lines]
+        return "\n".join(filter(None, shown))
 
     def cards(self, card: Selector, fields: Sequence[Selector]) -> list[tuple[str | None, ...]]:
         """For each card, the text of each field's first match inside it, or None."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from staymart.operators.sizes import fill_cores
 from staymart.schemas import STRING, schema_of
 from staymart.sources import markup
 from staymart.sources.markup import Page, Selector, Tags
@@ -32,21 +33,10 @@ def with_cards(pages: DataFrame, card: Selector, fields: Mapping[str, Selector])
 
     card_type = schema_of(**dict.fromkeys(fields, STRING))
     result = schema_of(*pages.drop("html").schema, cards=ArrayType(card_type))
-    return _fill_cores(pages).mapInArrow(read_cards, result)
+    return fill_cores(pages).mapInArrow(read_cards, result)
 
 
 def explode_cards(pages: DataFrame) -> DataFrame:
     """One row per element of ``cards``: the page's other columns, ``card_pos`` and the fields."""
     placed = pages.select("*", F.posexplode("cards").alias("card_pos", "card"))
     return placed.select("*", "card.*").drop("cards", "card")
-
-
-def _fill_cores(pages: DataFrame) -> DataFrame:
-    """Pages compress so well that a few splits can hold minutes of parsing; spread those out.
-
-    An input with a split for every core is left where it is.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.isStreaming or pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from staymart.operators.sizes import fill_cores
 from staymart.sources.warehouse import Warehouse
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -26,7 +27,7 @@ def catch_up(job: StreamJob, warehouse: Warehouse, inbox: str, schema: StructTyp
 def backfill(job: StreamJob, warehouse: Warehouse, inbox: str, pieces: Iterable[DataFrame]) -> None:
     """Feed stored rows to a job: deliver one piece after the other, and let it catch up on each."""
     for piece in pieces:
-        piece.write.mode("append").parquet(inbox)
+        fill_cores(piece).write.mode("append").parquet(inbox)
         catch_up(job, warehouse, inbox, piece.schema)
 
 

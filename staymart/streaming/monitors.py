@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from staymart.functions.conditions import filled
 from staymart.functions.dates import parse_timestamp
 from staymart.functions.text import clean_text, has_digit
 from staymart.schemas import LONG, STRING, TIMESTAMP, schema_of
@@ -56,7 +57,7 @@ def track_crawl_sessions(
     per city and slot of ``gap_minutes``, inside which no session can end; sessions are then strung
     together from the slots, so a late offer can still join two of them.
     """
-    slots = _by_slot(raw.dropna(subset="city"), gap_minutes).agg(
+    slots = _by_slot(raw.where(filled("city")), gap_minutes).agg(
         F.min("seen_at").alias("started_at"), F.max("seen_at").alias("ended_at"), *_yield()
     )
     table = crawl_sessions(warehouse)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from staymart.functions.conditions import filled
 from staymart.functions.text import parse_amount
 from staymart.plans.prices.sightings import is_plausible, raw_hotel_nights
 from staymart.schemas import BOOLEAN, DATE, HOTEL_NIGHT, LONG, STRING, TIMESTAMP, schema_of
@@ -69,7 +70,7 @@ def _record_lows(raw: DataFrame, earlier_records: DataFrame) -> DataFrame:
         .groupBy(*HOTEL_NIGHT, "batch_id")
         .agg(F.min("low").alias("new_low"))
         .withColumn("previous_low", F.min("new_low").over(before))
-        .dropna(subset=["batch_id", "new_low"])
+        .where(filled("batch_id", "new_low"))
         .where(F.isnull("previous_low") | (F.col("new_low") < F.col("previous_low")))
     )
 

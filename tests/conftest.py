@@ -3,6 +3,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from staymart.operators.sizes import HOT_ROWS_SETTING
 from staymart.session import build_session
 from staymart.sources.warehouse import Warehouse
 from tests.samples import awkward_tables, write_tables
@@ -61,20 +62,24 @@ def setting(spark):
 
     @contextmanager
     def changed(key: str, value: str):
-        before = spark.conf.get(key)
+        before = spark.conf.get(key, None)
         spark.conf.set(key, value)
         try:
             yield
         finally:
-            spark.conf.set(key, before)
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
     return changed
 
 
 @pytest.fixture
 def as_if_large(setting):
-    """Nothing is small enough to broadcast, and shuffles keep all their partitions."""
+    """Nothing is small enough to broadcast, a dozen rows are hot, and no partitions are merged."""
     with (
+        setting(HOT_ROWS_SETTING, "12"),
         setting("spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting("spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
