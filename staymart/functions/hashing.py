@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DIGEST = ["digest_high", "digest_low"]
+
 
 def digest(*columns: str) -> list[Column]:
-    """A 128-bit hash of the columns, as ``digest_high`` and ``digest_low``.
+    """A 128-bit hash of the columns, as the two columns named in ``DIGEST``.
 
     Among a trillion different keys, the chance that any two share it is about one in 10^15.
     """
     # Spark's hash skips nulls, so where they stand has to be hashed too.
     parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
-    return [F.expr(f"xxhash64('{half}', {parts}) AS digest_{half}") for half in ("high", "low")]
+    return [F.expr(f"xxhash64('{half}', {parts}) AS {half}") for half in DIGEST]

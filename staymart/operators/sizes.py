@@ -61,7 +61,7 @@ def in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column:
     return key.isin(*hot) if 0 < len(hot) < MOST_HOT_KEYS else F.lit(bool(hot))
 
 
-def fill_cores(rows: DataFrame) -> DataFrame:
+def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
     """Spread out a small input that lies in too few files to give every core something to parse.
 
     A large input has enough splits already and is never shuffled.
@@ -70,4 +70,4 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or not fits_broadcast(rows):
         return rows
     tasks = min(cores, estimated_bytes(rows) // BYTES_PER_PARSING_TASK)
-    return rows.repartition(tasks) if tasks > max(len(rows.inputFiles()), 1) else rows
+    return rows.repartition(tasks, *by) if tasks > max(len(rows.inputFiles()), 1) else rows

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions.hashing import digest
+from staymart.functions.hashing import DIGEST, digest
 
 
 def one_edit_pairs(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,8 +40,8 @@ def _groups(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Nearly all pairs of ends are unique, so aggregating before the shuffle would gain nothing.
     return (
         ends.select("id", *digest(*keys, "prefix", "suffix"))
-        .repartition("digest_high")
-        .groupBy("digest_high", "digest_low")
+        .repartition(*DIGEST)
+        .groupBy(*DIGEST)
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
         .where(F.size("ids") > 1)
     )

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from staymart.plans.collection.offers import offer_batch
+from staymart.schemas import RAW
 from staymart.sources.csv_backup import write_backup
 from staymart.sources.warehouse import Warehouse
 
@@ -13,7 +14,7 @@ log = logging.getLogger(__name__)
 
 
 class Load(NamedTuple):
-    """The offers that one load added, as they are stored, and their number."""
+    """The offers that one load added, and their number."""
 
     offers: DataFrame
     row_count: int
@@ -36,4 +37,4 @@ def collect_batch(
     """One collection run: sample a batch from the pages, back it up as CSV, then load it."""
     batch = offer_batch(pages, count, seed)
     write_backup(batch, backup_path)
-    return load_raw(warehouse, batch)
+    return Load(batch, load_raw(warehouse, batch.select(RAW.names)).row_count)

@@ -73,6 +73,25 @@ def identity_clusters(staging: DataFrame) -> DataFrame:
     return join_lookup(members, clusters, ["id"]).drop("id", "offers")
 
 
+def surviving_keys(hotels: DataFrame, staging: DataFrame) -> DataFrame:
+    """Each member of the dimension with the lowest key in its cluster, and the cluster's name.
+
+    Grouping facts by ``surviving_key`` reunites the histories that spelling has split. Members count
+    as one offer each, so that hotels no longer in staging are clustered too.
+    """
+    names = staging.select(*HOTEL).unionByName(hotels.select(*HOTEL))
+    clusters = materialize(identity_clusters(names).select(*HOTEL, "cluster_name"))
+    members = materialize(join_lookup(hotels.select("hotel_key", *HOTEL), clusters, HOTEL, "left"))
+    cluster = ["city", "cluster_name"]
+    lowest = members.groupBy(*cluster).agg(F.min("hotel_key").alias("lowest_key"))
+    return join_lookup(members, lowest, cluster, "left").select(
+        "hotel_key",
+        *HOTEL,
+        F.coalesce("lowest_key", "hotel_key").alias("surviving_key"),
+        F.coalesce("cluster_name", "hotel_name").alias("surviving_name"),
+    )
+
+
 def _names(staging: DataFrame) -> DataFrame:
     """The distinct names with their offers and folded form. Storing them fixes their ids."""
     names = staging.where(filled(*HOTEL)).groupBy(*HOTEL).agg(F.count("*").alias("offers"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.plans.hotels import identity, listings, renames, timeline
-from staymart.sources.inputs import read_table
+from staymart.sources.inputs import read_table, read_tables
 
 
 def hotel_rating_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,6 +46,11 @@ def hotel_identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identity.identity_clusters(read_table(spark, sf_dir, "stg_offers"))
 
 
+def consolidate_hotel_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One surviving key for all members of the dimension that are spellings of one hotel."""
+    return identity.surviving_keys(*read_tables(spark, sf_dir, "dim_hotels", "stg_offers"))
+
+
 def link_renamed_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vanished hotels and the new names under which they go on."""
     return renames.link_renames(read_table(spark, sf_dir, "stg_offers"))

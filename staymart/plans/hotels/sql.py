@@ -81,3 +81,13 @@ SELECT r.city, r.hotel_name, first(member ORDER BY offers DESC, member) AS clust
        count(*) AS cluster_size, sum(offers)::BIGINT AS cluster_offers
 FROM reached r JOIN names n ON n.city = r.city AND n.hotel_name = r.member GROUP BY ALL
 """
+
+SURVIVING_KEYS = f"""
+WITH stg_offers AS (SELECT city, hotel_name FROM main.stg_offers
+                    UNION ALL SELECT city, hotel_name FROM dim_hotels)
+SELECT hotel_key, city, hotel_name,
+       if(cluster_name IS NULL, hotel_key, min(hotel_key) OVER (PARTITION BY city, cluster_name))
+           AS surviving_key,
+       coalesce(cluster_name, hotel_name) AS surviving_name
+FROM dim_hotels LEFT JOIN ({IDENTITY_CLUSTERS}) USING (city, hotel_name)
+"""

@@ -7,6 +7,7 @@ from staymart.functions.dates import utc_day
 from staymart.operators.ordered import as_of_join, day_bands, with_neighbours
 from staymart.plans.prices.sightings import last_sightings, plausible_offers, sightings
 from staymart.schemas import HOTEL_NIGHT
+from staymart.sources.scratch import materialize
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
@@ -14,14 +15,34 @@ MICROSECONDS_PER_HOUR = 3_600_000_000
 def price_changes(staging: DataFrame) -> DataFrame:
     """Every sighting whose price differs from that of the sighting before it."""
     previous = {"previous_time": ("crawl_time", -1), "previous_price": ("price_vnd", -1)}
-    band = day_bands(plausible_offers(staging), HOTEL_NIGHT)
+    band = day_bands(plausible_offers(staging), HOTEL_NIGHT)("crawl_time")
     return (
-        with_neighbours(sightings(staging), HOTEL_NIGHT, "crawl_time", band("crawl_time"), previous)
+        with_neighbours(sightings(staging), HOTEL_NIGHT, "crawl_time", band, previous)
         .withColumn("change_vnd", F.col("price_vnd") - F.col("previous_price"))
         .where(F.col("change_vnd") != 0)
     )
 
 
+def flash_sales(staging: DataFrame, percent: int = 20) -> DataFrame:
+    """The dips in a night's price that lie at least ``percent`` below the prices on both sides."""
+    changes = materialize(price_changes(staging))
+    following = {"ended_at": ("crawl_time", 1), "price_after": ("price_vnd", 1)}
+    band = day_bands(changes, HOTEL_NIGHT)("crawl_time")
+    lower_side = F.least("previous_price", "price_after")
+    return (
+        with_neighbours(changes, HOTEL_NIGHT, "crawl_time", band, following)
+        .where(F.isnotnull("ended_at") & (F.col("price_vnd") * 100 <= lower_side * (100 - percent)))
+        .select(
+            *HOTEL_NIGHT,
+            F.col("crawl_time").alias("started_at"),
+            "ended_at",
+            F.col("previous_price").alias("price_before"),
+            F.col("price_vnd").alias("sale_price"),
+            "price_after",
+        )
+    )
+
+
 def earlier_prices(staging: DataFrame, hours: int = 168) -> DataFrame:
     """Every sighting, beside the newest one that lies at least ``hours`` before it."""
     seen = sightings(staging)

@@ -75,6 +75,11 @@ def price_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.price_changes(read_table(spark, sf_dir, "stg_offers"))
 
 
+def flash_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The passing dips of a fifth or more in a hotel's price for a night."""
+    return history.flash_sales(read_table(spark, sf_dir, "stg_offers"))
+
+
 def week_ago_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sighted price beside the one known a week earlier."""
     return history.earlier_prices(read_table(spark, sf_dir, "stg_offers"))
@@ -90,6 +95,11 @@ def lead_time_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.lead_time_curve(read_table(spark, sf_dir, "stg_offers"))
 
 
+def waiting_odds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often waiting would have paid, per city and weeks before the night."""
+    return trends.waiting_odds(read_table(spark, sf_dir, "stg_offers"))
+
+
 def rolling_city_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each city's mean price and hotels on offer over a sliding week."""
     return trends.rolling_city_prices(read_table(spark, sf_dir, "stg_offers"))

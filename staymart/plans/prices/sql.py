@@ -139,6 +139,14 @@ FROM {SIGHTINGS} WINDOW night AS (PARTITION BY {HOTEL_NIGHT} ORDER BY crawl_time
 QUALIFY change_vnd <> 0
 """
 
+FLASH_SALES = f"""
+SELECT {HOTEL_NIGHT}, crawl_time AS started_at, lead(crawl_time) OVER night AS ended_at,
+       previous_price AS price_before, price_vnd AS sale_price,
+       lead(price_vnd) OVER night AS price_after
+FROM ({PRICE_CHANGES}) WINDOW night AS (PARTITION BY {HOTEL_NIGHT} ORDER BY crawl_time)
+QUALIFY 5 * sale_price <= 4 * price_before AND 5 * sale_price <= 4 * price_after
+"""
+
 WEEK_AGO_PRICES = f"""
 WITH seen AS {SIGHTINGS}
 SELECT s.*, e.crawl_time AS earlier_time, e.price_vnd AS earlier_price,
@@ -168,6 +176,16 @@ FROM (SELECT *, (checkin_date - crawl_time::DATE)::INT AS lead_days,
 GROUP BY ALL
 """
 
+WAITING_ODDS = f"""
+SELECT city, (checkin_date - crawl_time::DATE) // 7 AS lead_weeks, count(*) AS sightings,
+       avg((best_later < price_vnd)::INT) AS cheaper_later_share,
+       avg(greatest(price_vnd - best_later, 0) / price_vnd) AS mean_saving
+FROM (SELECT *, min(price_vnd) OVER (PARTITION BY {HOTEL_NIGHT} ORDER BY crawl_time
+                                     ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS best_later
+      FROM {SIGHTINGS})
+WHERE best_later IS NOT NULL AND checkin_date >= crawl_time::DATE GROUP BY ALL
+"""
+
 ROLLING_CITY_PRICES = f"""
 WITH offers AS (SELECT *, crawl_time::DATE AS day FROM {OFFERS}),
      days AS (SELECT city, day AS crawl_day, count(*) AS offers, avg(price_vnd) AS mean_price

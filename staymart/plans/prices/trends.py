@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from staymart.functions.conditions import filled
 from staymart.functions.dates import utc_day, week_start
 from staymart.operators.effects import column_effects
+from staymart.operators.ordered import day_bands, with_running
 from staymart.operators.quantiles import medians
-from staymart.plans.prices.sightings import last_sightings, plausible_offers
+from staymart.plans.prices.sightings import last_sightings, plausible_offers, sightings
 from staymart.schemas import HOTEL, HOTEL_NIGHT
 
 
@@ -30,6 +31,27 @@ def lead_time_curve(staging: DataFrame) -> DataFrame:
     return medians(offers, point, "price_vnd", "median_price", count="offers").join(ratios, point)
 
 
+def waiting_odds(staging: DataFrame) -> DataFrame:
+    """Per city and whole weeks before the night: how often a lower price was still to come.
+
+    Only sightings that another one follows count. ``mean_saving`` is the part of the price that the
+    best later moment would have saved, which is 0 if none was cheaper.
+    """
+    band = day_bands(plausible_offers(staging), HOTEL_NIGHT)("crawl_time")
+    price, best_later = F.col("price_vnd"), F.col("before")
+    seen = with_running(sightings(staging), HOTEL_NIGHT, [F.desc("crawl_time")], -band, F.min, price)
+    lead_days = F.datediff("checkin_date", utc_day("crawl_time"))
+    return (
+        seen.where(best_later.isNotNull() & (lead_days >= 0))
+        .groupBy("city", F.floor(lead_days / 7).alias("lead_weeks"))
+        .agg(
+            F.count("*").alias("sightings"),
+            (F.count_if(best_later < price) / F.count("*")).alias("cheaper_later_share"),
+            F.avg(1 - F.least(best_later, price) / price).alias("mean_saving"),
+        )
+    )
+
+
 def rolling_city_prices(staging: DataFrame) -> DataFrame:
     """Per city and day of collection: offers and mean price, also over the week up to that day."""
     hotel_days = (

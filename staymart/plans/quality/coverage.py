@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from staymart.functions.conditions import filled
 from staymart.functions.dates import parse_date, utc_day
+from staymart.functions.hashing import DIGEST, digest
 from staymart.functions.text import clean_text, has_digit
+from staymart.operators.joins import join_lookup
 from staymart.plans.collection.offers import pages_with_cards
 from staymart.schemas import HOTEL, HOTEL_NIGHT
 from staymart.sources.scratch import materialize
@@ -56,6 +58,32 @@ def search_coverage(plan: DataFrame, raw: DataFrame) -> DataFrame:
     return plan.select(*search).join(found, search, "left").fillna(0)
 
 
+def next_searches(plan: DataFrame, raw: DataFrame, count: int = 100) -> DataFrame:
+    """The ``count`` planned searches whose next offer is most likely to be of an unseen hotel.
+
+    That chance is estimated after Good and Turing, from the share of offers whose hotel was seen
+    only once. It is 1 for a search that has not returned anything yet.
+    """
+    chance = ((F.col("hotels_seen_once") + 1) / (F.col("offers") + 1)).alias("new_hotel_chance")
+    search = ["city", "checkin_date"]
+    rated = plan.join(search_coverage(plan, raw), search).select(*plan.columns, "offers", chance)
+    return rated.orderBy(F.desc("new_hotel_chance"), "offers", *search).limit(count)
+
+
+def duplicate_pages(pages: DataFrame) -> DataFrame:
+    """The pages that repeat another in search, fetch time and content, and so count offers twice.
+
+    ``original_page_id`` is the lowest id among the ``copies``. Only digests are shuffled.
+    """
+    content = digest("city", "checkin_date", "fetched_at", "html")
+    digests = materialize(pages.where(F.col("html") != "").select("page_id", *content))
+    originals = digests.groupBy(*DIGEST).agg(
+        F.min("page_id").alias("original_page_id"), F.count("*").alias("copies")
+    )
+    repeated = join_lookup(digests, originals.where(F.col("copies") > 1), DIGEST).drop(*DIGEST)
+    return repeated.where(F.col("page_id") != F.col("original_page_id"))
+
+
 def hotel_discovery(staging: DataFrame) -> DataFrame:
     """Per city and day, estimates of the distinct hotels and hotel nights found so far.
 

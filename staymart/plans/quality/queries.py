@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.plans.collection.searches import search_plan
 from staymart.plans.quality import coverage, integrity, loads
+from staymart.plans.quality.misread_prices import misread_prices
 from staymart.sources.inputs import read_table, read_tables
 
 
@@ -22,6 +23,11 @@ def price_text_formats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.price_text_formats(read_table(spark, sf_dir, "raw_offers"))
 
 
+def recover_misread_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw offers whose price staging misreads, with the price that was really asked."""
+    return misread_prices(read_table(spark, sf_dir, "raw_offers"))
+
+
 def late_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many offers of each load came late, and by how much."""
     return loads.late_offers(read_table(spark, sf_dir, "raw_offers"))
@@ -38,6 +44,17 @@ def search_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coverage.search_coverage(search_plan(cities), raw)
 
 
+def next_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hundred searches most likely to find hotels that collection has missed."""
+    cities, raw = read_tables(spark, sf_dir, "search_cities", "raw_offers")
+    return coverage.next_searches(search_plan(cities), raw)
+
+
+def duplicate_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result pages that were stored again under another id."""
+    return coverage.duplicate_pages(read_table(spark, sf_dir, "result_pages"))
+
+
 def approx_hotel_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimates, day by day, of the hotels and hotel nights found in each city."""
     return coverage.hotel_discovery(read_table(spark, sf_dir, "stg_offers"))

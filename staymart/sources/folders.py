@@ -2,9 +2,10 @@
 
 Spark's own overwrite deletes the old data before it writes the new, so a failed job loses both, and
 a job cannot replace what it reads. Here every write goes to a new numbered subfolder, and counts
-once Spark has put its ``_SUCCESS`` marker there. A folder has one writer at a time.
+once Spark has put its ``_SUCCESS`` marker there.
 """
 
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,16 +18,13 @@ _NUMBER = "[0-9]" * 8
 
 
 class Folder:
-    """A folder whose subfolders are named ``<number>-<label>``, one for each write."""
+    """A folder with a subfolder ``<number>-<label>.<random suffix>`` for each write."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
-
     def make(self, name: str = "") -> None:
         """Create the folder, or a subfolder of it, unless it exists."""
         self._files.mkdirs(self._at(name))
@@ -40,16 +38,18 @@ class Folder:
 
     def finished_writes(self, label: str = "*") -> list[str]:
         """The names of the subfolders whose write succeeded, oldest first."""
-        return [marker.partition("/")[0] for marker in self.find(f"{_NUMBER}-{label}/_SUCCESS")]
+        return [marker.partition("/")[0] for marker in self.find(f"{_NUMBER}-{label}.*/_SUCCESS")]
 
     @contextmanager
     def next_write(self, label: str) -> Iterator[str]:
         """Name a new subfolder for the block to write. If the block fails, it is removed again."""
         numbers = [int(name.partition("-")[0]) for name in self.find(f"{_NUMBER}-*")]
-        name = f"{max(numbers, default=0) + 1:08d}-{label}"
-        self.make(name)
+        name = f"{max(numbers, default=0) + 1:08d}-{label}.{secrets.token_hex(4)}"
         try:
             yield name
         except Exception:
             self._files.delete(self._at(name), True)
             raise
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

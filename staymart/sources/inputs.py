@@ -1,8 +1,10 @@
-"""Reading a data folder that holds each table as ``<name>.parquet``."""
+"""Reading the tables of a data folder: files named ``<table>.parquet``, or a warehouse's root."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staymart import schemas
+from staymart.sources.table import Table, write_number
 
 INPUT_SCHEMAS = {
     "search_cities": schemas.SEARCH_CITIES,
@@ -17,11 +19,16 @@ INPUT_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table under its declared schema.
+    """The named table under its declared schema. A file that lacks a column is an error.
 
-    The files' own schema is checked against it, since Parquet reads an absent column as nulls.
+    Offers that were loaded into a warehouse without a ``batch_id`` get the number of their load.
     """
-    return schemas.conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), INPUT_SCHEMAS[name])
+    stored = Table(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name])
+    if not stored.exists():
+        return schemas.conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), stored.schema)
+    if "batch_id" in stored.schema.names:
+        return stored.read().withColumn("batch_id", F.coalesce("batch_id", write_number()))
+    return stored.read()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

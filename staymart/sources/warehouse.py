@@ -1,111 +1,16 @@
-"""The stored tables: Parquet folders under one root, optionally shown as a catalog database.
+"""The warehouse: stored tables under one root folder, optionally shown as a catalog database."""
 
-Each write is a subfolder of its table (see :mod:`staymart.sources.folders`), so a stop at any moment
-leaves the table in its old or its new state, and a later session finds it from the root alone.
-Appending never rewrites history. Nothing that an earlier write stored is deleted.
-"""
-
-from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from staymart import schemas
 from staymart.session import side_by_side
-from staymart.sources.folders import MARK_SUCCESS, Folder
+from staymart.sources.folders import Folder
 from staymart.sources.inputs import INPUT_SCHEMAS, read_table
 from staymart.sources.scratch import new_folder
-
-
-class Table:
-    """A stored table with a fixed schema. Each write returns the rows it stored, read back.
-
-    A write with a ``tag`` happens once: when it is repeated, it returns what it stored before.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, view: str | None = None):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = schema
-        self.view = view
-
-    def exists(self) -> bool:
-        """Whether a write has created the table, if only an empty one."""
-        return bool(self.folder.finished_writes())
-
-    def read(self, *lineage: str) -> DataFrame:
-        """The rows as of now, with the named lineage columns. Later writes do not affect them."""
-        fields = [*self.schema, *(schemas.LINEAGE[name] for name in lineage)]
-        return self._scan(self._current_parts(), StructType(fields))
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add rows, creating the table if needed."""
-        return self._write(rows, "append", tag)
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make the rows the table's whole content. They may be computed from the table itself."""
-        return self._write(rows, "replace", tag)
-
-    def replace_batches(self, rows: DataFrame, batch_ids: Iterable[int]) -> DataFrame:
-        """Store the rows of these batches in place of any that this method stored for them before."""
-        batch_ids = list(batch_ids)
-        rows = schemas.conform(rows, self.schema, keep_lineage=True)
-        chosen = rows.where(F.col("batch_id").isin(batch_ids)).withColumn("batch", F.col("batch_id"))
-        with self.folder.next_write("batches") as name:
-            # A batch that now has no rows must still supersede the ones it had.
-            for batch_id in batch_ids:
-                self.folder.make(f"{name}/batch={batch_id}")
-            self._save(chosen.write.partitionBy("batch"), name)
-        self.publish()
-        return self._scan([name], rows.schema).drop("batch")
-
-    def superseded_paths(self) -> list[str]:
-        """The folders that the table no longer reads, for a retention policy to clear."""
-        in_use = {part.partition("/")[0] for part in self._current_parts()}
-        writes = self.folder.finished_writes()
-        return [f"{self.folder.path}/{name}" for name in writes if name not in in_use]
-
-    def publish(self) -> None:
-        """Point the table's catalog view, if it has one, at the current rows."""
-        if self.view is None:
-            return
-        filled = [part for part in self._current_parts() if self.folder.find(f"{part}/part-*")]
-        source = f"FROM parquet.`{self.folder.path}/{{{','.join(filled)}}}`" if filled else "LIMIT 0"
-        columns = ", ".join(
-            f"CAST({f.name if filled else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
-            for f in self.schema
-        )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT {columns} {source}")
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
-        rows = schemas.conform(rows, self.schema, keep_lineage=True)
-        label = f"{kind}-{tag}" if tag else kind
-        if tag and (done := self.folder.finished_writes(label)):
-            name = done[0]
-        else:
-            with self.folder.next_write(label) as name:
-                self._save(rows.write, name)
-        self.publish()
-        return self._scan([name], rows.schema)
-
-    def _save(self, writer: DataFrameWriter, name: str) -> None:
-        writer.mode("append").options(**MARK_SUCCESS).parquet(f"{self.folder.path}/{name}")
-
-    def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{p}" for p in parts))
-
-    def _current_parts(self) -> list[str]:
-        """The last replacement, the appends since, and the newest folder of each batch since."""
-        parts: dict[str, str] = {}
-        for name in self.folder.finished_writes():
-            kind = name.split("-")[1]
-            if kind == "replace":
-                parts.clear()
-            found = self.folder.find(f"{name}/batch=*") if kind == "batches" else [name]
-            parts.update((path.rpartition("/")[2], path) for path in found)
-        return list(parts.values())
+from staymart.sources.table import Table
 
 
 class Warehouse:
@@ -145,5 +50,5 @@ class Warehouse:
 
 
 def trial_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse in the shared scratch folder, for runs that must not touch a real one."""
+    """A new, empty warehouse in the shared scratch folder, for a run that must touch no real one."""
     return Warehouse(spark, new_folder(spark, "warehouse"))

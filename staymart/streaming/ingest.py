@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staymart.functions.dates import parse_timestamp, utc_day
-from staymart.functions.hashing import digest
+from staymart.functions.hashing import DIGEST, digest
 from staymart.operators.joins import join_lookup
 from staymart.plans.collection.offers import pages_to_raw
 from staymart.plans.star.facts import build_facts
@@ -14,10 +14,10 @@ from staymart.plans.star.staging import accepted_offers, quarantined_offers, rej
 from staymart.schemas import DATE, LONG, RAW, RAW_BATCHES, schema_of
 from staymart.session import side_by_side
 from staymart.sources.scratch import materialize
-from staymart.sources.warehouse import Table, Warehouse
+from staymart.sources.table import Table
+from staymart.sources.warehouse import Warehouse
 from staymart.streaming.sinks import each_micro_batch
 
-DIGEST = ["digest_high", "digest_low"]
 FIRST_DELIVERIES = schema_of(*RAW_BATCHES, digest_high=LONG, digest_low=LONG, crawl_day=DATE)
 
 

@@ -8,7 +8,8 @@ from staymart.functions.conditions import filled
 from staymart.functions.dates import parse_timestamp
 from staymart.functions.text import clean_text, has_digit
 from staymart.schemas import LONG, STRING, TIMESTAMP, schema_of
-from staymart.sources.warehouse import Table, Warehouse
+from staymart.sources.table import Table
+from staymart.sources.warehouse import Warehouse
 from staymart.streaming.sinks import KeyedTable, each_micro_batch
 from staymart.vocabulary import SOLD_OUT, UNNAMED
 

@@ -112,7 +112,8 @@ def test_collection_replaces_the_backup_and_appends_to_the_raw_table(
     second = collect_batch(warehouse, pages, backup, count=8, seed=2)
     assert (first.row_count, second.row_count) == (5, 8)
     assert_same_rows(read_backup(spark, backup), second.offers.select(schemas.RAW.names))
-    assert_same_rows(warehouse.raw.read("page_id", "card_pos"), first.offers.union(second.offers))
+    both = first.offers.union(second.offers)
+    assert_same_rows(warehouse.raw.read(), both.select(schemas.RAW.names))
 
 
 def test_loads_report_their_rows(spark, warehouse):

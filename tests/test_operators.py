@@ -17,7 +17,7 @@ from staymart.operators.effects import column_effects
 from staymart.operators.joins import join_lookup
 from staymart.operators.nearest import nearest_peers
 from staymart.operators.numbering import number_rows
-from staymart.operators.ordered import as_of_join, value_band, with_neighbours, with_running
+from staymart.operators.ordered import as_of_join, with_neighbours, with_running
 from staymart.operators.quantiles import medians
 from staymart.operators.spelling import one_edit_pairs
 from tests.compare import assert_same_rows, rows_of

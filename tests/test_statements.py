@@ -42,8 +42,11 @@ STATEMENTS = {
     quality.reconcile_loads: quality_sql.LOAD_RECONCILIATION,
     quality.profile_raw_columns: quality_sql.COLUMN_PROFILES,
     quality.price_text_formats: quality_sql.PRICE_TEXT_FORMATS,
+    quality.recover_misread_prices: quality_sql.MISREAD_PRICES,
     quality.late_offers: quality_sql.LATE_OFFERS,
     quality.search_coverage: quality_sql.SEARCH_COVERAGE,
+    quality.next_searches: quality_sql.MOST_PROMISING_SEARCHES,
+    quality.duplicate_pages: quality_sql.DUPLICATE_PAGES,
     quality.frequent_hotels: quality_sql.FREQUENT_HOTELS,
     quality.check_star_integrity: quality_sql.STAR_VERDICTS,
     quality.star_join_losses: quality_sql.STAR_JOIN_LOSSES,
@@ -61,9 +64,11 @@ STATEMENTS = {
     prices.cheapest_stays: prices_sql.CHEAPEST_STAYS,
     prices.value_frontier: prices_sql.VALUE_FRONTIER,
     prices.price_changes: prices_sql.PRICE_CHANGES,
+    prices.flash_sales: prices_sql.FLASH_SALES,
     prices.week_ago_prices: prices_sql.WEEK_AGO_PRICES,
     prices.daily_price_snapshots: prices_sql.DAILY_SNAPSHOTS,
     prices.lead_time_curve: prices_sql.LEAD_TIME_CURVE,
+    prices.waiting_odds: prices_sql.WAITING_ODDS,
     prices.rolling_city_prices: prices_sql.ROLLING_CITY_PRICES,
     prices.city_price_index: prices_sql.CITY_PRICE_INDEX,
     prices.night_price_effects: prices_sql.NIGHT_PRICE_EFFECTS,
@@ -75,6 +80,7 @@ STATEMENTS = {
     hotels.hotel_spelling_groups: hotels_sql.SPELLING_GROUPS,
     hotels.similar_hotel_names: hotels_sql.SIMILAR_NAMES,
     hotels.hotel_identity_clusters: hotels_sql.IDENTITY_CLUSTERS,
+    hotels.consolidate_hotel_keys: hotels_sql.SURVIVING_KEYS,
     streaming.stream_stage_offers: star_sql.STAGED_BATCHES,
     streaming.stream_drop_redelivered: streaming_sql.FIRST_DELIVERIES,
     streaming.stream_price_board: streaming_sql.PRICE_BOARD,

@@ -47,7 +47,7 @@ def test_a_table_can_be_replaced_by_a_query_that_reads_it(spark, table):
     table.replace(before.select((F.col("id") * 10).alias("id")))
     table.append(spark.range(1, 2))
     assert ids(table.read()) == [0, 1, 10, 20] and ids(before) == [0, 1, 2]
-    assert [Path(path).name for path in table.superseded_paths()] == ["00000001-append"]
+    assert [Path(path).stem for path in table.superseded_paths()] == ["00000001-append"]
 
 
 @pytest.mark.parametrize("write", ["append", "replace"])
@@ -55,13 +55,13 @@ def test_a_failed_write_changes_nothing_and_leaves_nothing(spark, table, write):
     table.append(spark.range(2))
     with pytest.raises(Exception, match="is not true"):
         getattr(table, write)(failing(spark).coalesce(1))
-    assert ids(table.read()) == [0, 1] and table.folder.find("*") == ["00000001-append"]
+    assert ids(table.read()) == [0, 1] and len(table.folder.find("*")) == 1
 
 
 def test_the_files_of_a_killed_write_are_never_read(spark, table):
     table.append(spark.range(2))
     unmarked = spark.range(5, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.folder.path}/00000002-replace")
+    unmarked.parquet(f"{table.folder.path}/00000002-replace.0")
     table.append(spark.range(2, 3))
     assert ids(table.read()) == [0, 1, 2]
 
