@@ -14,7 +14,7 @@ def form_encode(text: Column) -> Column:
 
 
 def with_query_string(base: str, parameters: Mapping[str, Column | str | int]) -> Column:
-    """``base`` followed by the form-encoded parameters in their order; plain values are literals."""
+    """``base`` followed by the form-encoded parameters in order. Plain values are literals."""
     pairs = [
         F.concat(F.lit(f"{name}="), form_encode(F.lit(value).cast("string")))
         for name, value in parameters.items()

@@ -12,7 +12,7 @@ from staymart.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges (``a``, ``b``) with its ``component``, which is one of its nodes."""
+    """Each ``node`` of the edges (``a``, ``b``) with its ``component``, named by one member."""
     edges = materialize(edges.select("a", "b"))
     steps = []
     while not edges.isEmpty():
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's leader: the first in a random order among itself and its neighbours."""
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), e), F.col(e).alias("end")) for e in "ab"))
+    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in "ab")
+    first_end = F.least(*ranked)
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("first"))
     return ends.groupBy("node").agg(F.min("first")["end"].alias("leader"))
 

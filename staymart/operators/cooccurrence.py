@@ -1,7 +1,7 @@
 """Each item's most frequent companions in baskets, exactly, without pairing up large baskets.
 
 In small baskets an item meets a bounded number of others, and the meetings are counted directly.
-Items that are in the same large baskets form a *crowd*. As far as those baskets go, the members of a
+Items that are in the same large baskets form a *crowd*. As far as those go, the members of a
 crowd are interchangeable, so they are counted once per crowd, and only a crowd's first few members
 can win a place by them alone. One basket that holds every item is thus a single crowd and costs
 linear time.
@@ -63,7 +63,8 @@ def _crowd_meetings(crowd_baskets: DataFrame, crowds_per_task: int) -> DataFrame
 
 def _contenders(crowds: DataFrame, crowd_meetings: DataFrame, count: int) -> DataFrame:
     """Each item's best companions by large baskets alone, one more than needed as it may be one."""
-    firsts = top_per_group(crowds.toDF("other", "other_crowd"), ["other_crowd"], ["other"], count + 1)
+    others = crowds.toDF("other", "other_crowd")
+    firsts = top_per_group(others, ["other_crowd"], ["other"], count + 1)
     reachable = join_lookup(crowd_meetings, firsts.drop("place"), ["other_crowd"])
     best = top_per_group(reachable, ["crowd"], [F.desc("in_large"), "other"], count + 1)
     return join_lookup(crowds, best, ["crowd"]).select("item", "other")

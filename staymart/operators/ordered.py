@@ -26,7 +26,7 @@ def value_band(value: Column | str) -> Column:
 
 
 def day_bands(rows: DataFrame, keys: Sequence[str]) -> Callable[[str], Column]:
-    """A function that bands a time column by day, for just those groups that are hot in the rows."""
+    """A function that bands a time column by day, for just the groups that are hot in the rows."""
     hot = in_hot_group(rows, keys)
     return lambda time: F.when(hot, day_number(time))
 

@@ -17,7 +17,7 @@ from staymart.operators.sizes import in_hot_group
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value.
 
-    ``copies`` counts its rows, ``below`` the group's rows with a lower value, ``total`` all of them.
+    ``copies`` counts its rows, ``below`` the group's rows with a lower value, and ``total`` all.
     """
     tallies = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     ranked = with_running(tallies, keys, [value], value_band(value), F.sum, F.col("copies"))

@@ -1,7 +1,7 @@
 """Finding texts that are one inserted, deleted or replaced character apart.
 
-Two such texts read ``prefix + x + suffix`` with the same prefix and suffix, where x is one character
-or none. So texts are grouped by each such pair of ends. A group holds true matches only, and no more
+Two such texts read ``prefix + x + suffix`` with the same two ends, where x is one character or
+none. So texts are grouped by each such pair of ends. A group holds true matches only, and no more
 texts than the alphabet has characters, however many texts begin or end alike.
 
 The input has the keys, a unique ``id`` and a ``text`` that is unique within the keys.

@@ -87,7 +87,8 @@ def offer_batch(pages: DataFrame, count: int = 100, seed: int = 0) -> DataFrame:
     """
 
     def first_offers(candidates: DataFrame) -> DataFrame:
-        in_order = sampled_cards(candidates, seed).orderBy(F.asc_nulls_last("fetched_at"), "page_id")
+        picks = sampled_cards(candidates, seed)
+        in_order = picks.orderBy(F.asc_nulls_last("fetched_at"), "page_id")
         return checkpoint(cards_to_raw(in_order.limit(count)))
 
     earliest = pages.orderBy(F.asc_nulls_last("fetched_at")).limit(2 * count)

@@ -17,7 +17,7 @@ from staymart.vocabulary import UNNAMED
 
 
 def spelling_groups(staging: DataFrame) -> DataFrame:
-    """Each name with the most used of the names that differ from it only in case, accents or spacing."""
+    """Each name with the most used of those that differ only in case, accents or spacing."""
     # A name that folds to nothing has no letter, so as its own group it meets no folded name.
     group = F.coalesce(F.nullif("folded_name", F.lit("")), "hotel_name")
     names = _names(staging).withColumn("group", group)
@@ -38,7 +38,10 @@ def similar_names(staging: DataFrame) -> DataFrame:
     pairs = same.unionByName(one_edit_pairs(forms, ["city"]))
     for end in "ab":
         side = spelled.selectExpr(
-            f"id AS {end}", f"city AS city_{end}", f"hotel_name AS name_{end}", f"text AS text_{end}"
+            f"id AS {end}",
+            f"city AS city_{end}",
+            f"hotel_name AS name_{end}",
+            f"text AS text_{end}",
         )
         pairs = join_lookup(pairs, side, [end])
     once = (F.col("a") != F.col("b")) | (F.col("name_a") < F.col("name_b"))
@@ -76,7 +79,7 @@ def identity_clusters(staging: DataFrame) -> DataFrame:
 def surviving_keys(hotels: DataFrame, staging: DataFrame) -> DataFrame:
     """Each member of the dimension with the lowest key in its cluster, and the cluster's name.
 
-    Grouping facts by ``surviving_key`` reunites the histories that spelling has split. Members count
+    Grouping facts by ``surviving_key`` reunites the histories that spelling split. Members count
     as one offer each, so that hotels no longer in staging are clustered too.
     """
     names = staging.select(*HOTEL).unionByName(hotels.select(*HOTEL))

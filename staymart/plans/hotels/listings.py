@@ -31,7 +31,8 @@ def listings(pages: DataFrame) -> DataFrame:
 def search_visibility(pages: DataFrame) -> DataFrame:
     """How many of its city's pages show each hotel, and how high up."""
     listed = listings(pages)
-    cities = materialize(listed.groupBy("city").agg(F.count_distinct("page_id").alias("city_pages")))
+    city_pages = F.count_distinct("page_id").alias("city_pages")
+    cities = materialize(listed.groupBy("city").agg(city_pages))
     return (
         join_lookup(listed, cities, ["city"])
         .groupBy(*HOTEL)

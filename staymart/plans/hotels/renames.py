@@ -1,7 +1,7 @@
 """Linking a hotel that vanishes to the new name under which it goes on.
 
 A renamed hotel keeps its guests' verdict and its price level. So its successor is a newcomer of the
-same city that turns up soon after, with nearly the same rating, a few more reviews and a like price.
+same city that turns up soon after, with nearly the same rating and price and a few more reviews.
 """
 
 from dataclasses import dataclass
@@ -32,7 +32,7 @@ class Continuity:
     # A step is one review for a hotel with few, and grows to one percent for a hotel with many.
     review_steps: int = 4
     log_price: float = 0.3
-    # Sampling skips hotels by chance. An absence counts once this many sightings were to be expected.
+    # Sampling skips hotels by chance. An absence counts once this many sightings were due.
     missed_sightings: float = 2.0
 
 

@@ -1,4 +1,4 @@
-"""Predicting prices and sell-outs. Each job learns from earlier offers and scores the latest ones."""
+"""Predicting prices and sell-outs. Each job learns from earlier offers and scores the latest."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def predict_prices(staging: DataFrame, held_out_days: int = 7) -> DataFrame:
 
 
 def predict_sold_out(raw: DataFrame, held_out_batches: int = 7) -> DataFrame:
-    """For each hotel and night of the last loads, its sold-out offers and their predicted chance."""
+    """For each hotel and night of the last loads, its sold-out offers and the predicted chance."""
     counts = materialize(
         raw_hotel_nights(raw)
         .where(filled("crawl_time"))

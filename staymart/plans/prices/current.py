@@ -14,7 +14,7 @@ CITY_NIGHT = ["city", "checkin_date"]
 
 
 def latest_prices(staging: DataFrame) -> DataFrame:
-    """The current price of each hotel and night, with the range seen and the number of sightings."""
+    """The current price of each hotel and night, the range seen and the number of sightings."""
     moments = (
         plausible_offers(staging)
         .groupBy(*HOTEL_NIGHT, "crawl_time")
@@ -31,14 +31,16 @@ def latest_prices(staging: DataFrame) -> DataFrame:
 
 def cheapest_hotels(staging: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` cheapest hotels of each city and night; ties go to the first name."""
-    cheapest = top_per_group(last_sightings(staging), CITY_NIGHT, ["price_vnd", "hotel_name"], count)
+    current = last_sightings(staging)
+    cheapest = top_per_group(current, CITY_NIGHT, ["price_vnd", "hotel_name"], count)
     return cheapest.select(*CITY_NIGHT, "place", "hotel_name", "price_vnd", "crawl_time")
 
 
 def cheapest_stays(staging: DataFrame, nights: int = 3) -> DataFrame:
-    """Each hotel's cheapest run of consecutive priced nights, the earliest of equally cheap ones."""
+    """Each hotel's cheapest run of consecutive priced nights; ties go to the earliest."""
     # One row per night is left of each hotel, so the calendar bounds this window.
-    stay = Window.partitionBy(*HOTEL).orderBy(F.unix_date("checkin_date")).rangeBetween(0, nights - 1)
+    calendar = Window.partitionBy(*HOTEL).orderBy(F.unix_date("checkin_date"))
+    stay = calendar.rangeBetween(0, nights - 1)
     runs = last_sightings(staging).withColumns(
         {"total": F.sum("price_vnd").over(stay), "priced_nights": F.count("*").over(stay)}
     )
@@ -56,7 +58,8 @@ def cheapest_stays(staging: DataFrame, nights: int = 3) -> DataFrame:
 def value_frontier(staging: DataFrame) -> DataFrame:
     """Per city and night, the current offers that no other beats on both price and rating."""
     rated = plausible_offers(staging).where(is_rated("rating"))
-    newest = first_per_group(rated, HOTEL_NIGHT, [F.desc("crawl_time"), "price_vnd", F.desc("rating")])
+    best_first = [F.desc("crawl_time"), "price_vnd", F.desc("rating")]
+    newest = first_per_group(rated, HOTEL_NIGHT, best_first)
     offers = materialize(newest.select(*CITY_NIGHT, "hotel_name", "price_vnd", "rating"))
     # Going down the ratings, the cheapest offer of a rating survives if it sets a new low.
     lows = offers.groupBy(*CITY_NIGHT, "rating").agg(F.min("price_vnd").alias("price_vnd"))

@@ -157,7 +157,8 @@ FROM seen s ASOF LEFT JOIN seen e
 """
 
 DAILY_SNAPSHOTS = f"""
-WITH closes AS (SELECT {HOTEL_NIGHT}, crawl_time::DATE AS day, arg_max(price_vnd, crawl_time) AS price
+WITH closes AS (SELECT {HOTEL_NIGHT}, crawl_time::DATE AS day,
+                       arg_max(price_vnd, crawl_time) AS price
                 FROM {SIGHTINGS} GROUP BY ALL),
      days AS (SELECT {HOTEL_NIGHT},
                      unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day

@@ -1,6 +1,6 @@
 """How a city's prices move: with lead time, over the days of collection and from night to night."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.conditions import filled
@@ -39,7 +39,8 @@ def waiting_odds(staging: DataFrame) -> DataFrame:
     """
     band = day_bands(plausible_offers(staging), HOTEL_NIGHT)("crawl_time")
     price, best_later = F.col("price_vnd"), F.col("before")
-    seen = with_running(sightings(staging), HOTEL_NIGHT, [F.desc("crawl_time")], -band, F.min, price)
+    backwards = [F.desc("crawl_time")]
+    seen = with_running(sightings(staging), HOTEL_NIGHT, backwards, -band, F.min, price)
     lead_days = F.datediff("checkin_date", utc_day("crawl_time"))
     return (
         seen.where(best_later.isNotNull() & (lead_days >= 0))
@@ -68,7 +69,7 @@ def rolling_city_prices(staging: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"), F.count("*").alias("hotels"))
     )
 
-    def today(name: str):
+    def today(name: str) -> Column:
         return F.sum(F.when(F.col("age") == 0, F.col(name)))
 
     return (

@@ -1,6 +1,6 @@
 """How well collection works: what the selectors find, and what random sampling has reached."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.conditions import filled
@@ -90,9 +90,13 @@ def hotel_discovery(staging: DataFrame) -> DataFrame:
     Each day is reduced to two small sketches, which are then merged along the city's days.
     """
 
-    def sketch(*columns: str):
+    def sketch(*columns: str) -> Column:
         return F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS)
 
+    def so_far(sketches: str) -> Column:
+        to_date = Window.partitionBy("city").orderBy("crawl_day")
+        return F.hll_sketch_estimate(F.hll_union_agg(sketches).over(to_date))
+
     days = (
         staging.where(filled(*HOTEL_NIGHT, "crawl_time"))
         .groupBy("city", utc_day("crawl_time").alias("crawl_day"))
@@ -102,14 +106,13 @@ def hotel_discovery(staging: DataFrame) -> DataFrame:
             sketch("hotel_name", "checkin_date").alias("nights"),
         )
     )
-    to_date = Window.partitionBy("city").orderBy("crawl_day")
     return days.select(
         "city",
         "crawl_day",
         "offers",
         F.hll_sketch_estimate("names").alias("hotels"),
-        F.hll_sketch_estimate(F.hll_union_agg("names").over(to_date)).alias("hotels_to_date"),
-        F.hll_sketch_estimate(F.hll_union_agg("nights").over(to_date)).alias("hotel_nights_to_date"),
+        so_far("names").alias("hotels_to_date"),
+        so_far("nights").alias("hotel_nights_to_date"),
     )
 
 

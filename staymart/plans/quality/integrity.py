@@ -14,7 +14,7 @@ from staymart.schemas import HOTEL
 
 
 def check_star(hotels: DataFrame, dates: DataFrame, facts: DataFrame) -> DataFrame:
-    """One verdict per check of keys, weekday labels and repeats, with the number of failing rows."""
+    """One verdict per check of keys, weekday labels and repeats, with its failing rows counted."""
     keyless = F.isnull("city") | F.isnull("hotel_name")
     dated, repeated = F.isnotnull("date_key"), F.col("count") > 1
     mislabelled = ~F.col("day_of_week_vn").eqNullSafe(weekday_label("date_key"))
@@ -69,7 +69,7 @@ def star_join_losses(staging: DataFrame, hotels: DataFrame, dates: DataFrame) ->
 
 
 def hotel_key_drift(hotels: DataFrame, staging: DataFrame, facts: DataFrame) -> DataFrame:
-    """The members whose key the next merge moves, who then holds it, and the facts misled by that."""
+    """The members whose key the next merge moves, who then holds it, and the facts thus misled."""
     merged = merge_hotels(hotels, staging)
     moved = merged.where(F.col("hotel_key") != F.col("old_hotel_key")).select(
         F.col("old_hotel_key").alias("old_key"), F.col("hotel_key").alias("new_key"), *HOTEL
@@ -104,6 +104,9 @@ def _with_matches(groups: DataFrame, keys: DataFrame, into: str) -> DataFrame:
 def _failing(groups: DataFrame, **checks: Column) -> DataFrame:
     """One row per check, adding up the ``count`` of the groups that fail it."""
     totals = groups.agg(
-        *(F.zeroifnull(F.sum(F.when(fails, F.col("count")))).alias(n) for n, fails in checks.items())
+        *(
+            F.zeroifnull(F.sum(F.when(fails, F.col("count")))).alias(name)
+            for name, fails in checks.items()
+        )
     )
     return totals.unpivot([], list(checks), "check_name", "failing_rows")

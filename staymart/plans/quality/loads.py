@@ -14,7 +14,7 @@ from staymart.vocabulary import SOLD_OUT
 
 
 def reconcile_loads(raw: DataFrame) -> DataFrame:
-    """Per batch, what becomes of its rows. Sold out, unpriced, rejected and staged add up to all."""
+    """Per batch, what becomes of its rows: each is sold out, unpriced, rejected or staged."""
     fate = (
         F.when(F.col("price_vnd") == SOLD_OUT, "sold_out")
         .when(~has_digit("price_vnd").eqNullSafe(True), "unpriced")
@@ -73,7 +73,8 @@ def late_offers(raw: DataFrame) -> DataFrame:
     """Per batch, the offers that are older than the newest one of all earlier batches."""
     offers = raw.select("batch_id", parse_timestamp("crawl_time").alias("seen_at"))
     batches = offers.groupBy("batch_id").agg(F.max("seen_at").alias("newest"))
-    in_order = with_running(batches, [], ["batch_id"], value_band("batch_id"), F.max, F.col("newest"))
+    band = value_band("batch_id")
+    in_order = with_running(batches, [], ["batch_id"], band, F.max, F.col("newest"))
     marks = materialize(in_order.select("batch_id", F.col("before").alias("newest_before")))
     lag = F.unix_seconds("newest_before") - F.unix_seconds("seen_at")
     delay = F.when(lag > 0, lag)

@@ -67,7 +67,8 @@ def frequent_hotels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_star_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten verdicts on the stored star schema."""
-    return integrity.check_star(*read_tables(spark, sf_dir, "dim_hotels", "dim_date", "fact_prices"))
+    tables = read_tables(spark, sf_dir, "dim_hotels", "dim_date", "fact_prices")
+    return integrity.check_star(*tables)
 
 
 def star_join_losses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def merge_hotels(existing: DataFrame, staging: DataFrame) -> DataFrame:
 def upsert_hotels(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Known hotels keep their keys and take the incoming values; new ones get the next keys.
 
-    ``incoming`` has one row per hotel and the columns of ``existing`` but for the key. Hotels with a
+    ``incoming`` has one row per hotel and the columns of ``existing`` but the key. Hotels with a
     null city or name are ignored. ``action`` is "inserted", "updated" or "unchanged".
     """
     values = [name for name in incoming.columns if name not in HOTEL]
@@ -89,7 +89,7 @@ def load_hotels(warehouse: Warehouse, staging: DataFrame) -> None:
 
 
 def update_hotels(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    """Upsert the stored dimension from the whole staging history, and tell what became of each row."""
+    """Upsert the stored dimension from the whole staging history, and return each row's action."""
     result = checkpoint(upsert_hotels(warehouse.hotels.read(), incoming_hotels(staging)))
     warehouse.hotels.replace(result)
     return result

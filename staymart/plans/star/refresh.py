@@ -1,6 +1,6 @@
 """The full refresh: every run reads the whole raw table and the whole staging table again.
 
-So each run appends all history once more, and hotel keys move as hotels are added. Where that is not
+So each run appends all history once more, and hotel keys move as hotels are added. If that is not
 wanted, use :mod:`staymart.plans.star.incremental`.
 """
 

@@ -42,7 +42,8 @@ def newest_hotels(staging: str) -> str:
 
 def built_hotels(staging: str) -> str:
     return f"""
-    SELECT row_number() OVER (ORDER BY {BY_HOTEL}) AS hotel_key, * FROM ({newest_hotels(staging)})"""
+    SELECT row_number() OVER (ORDER BY {BY_HOTEL}) AS hotel_key, *
+    FROM ({newest_hotels(staging)})"""
 
 
 def merged_hotels(existing: str, staging: str) -> str:
@@ -133,7 +134,8 @@ SELECT d.hotel_key, i.*,
             THEN 'unchanged' ELSE 'updated' END
 FROM dim_hotels d JOIN incoming i ON d.city = i.city AND d.hotel_name = i.hotel_name
 UNION ALL
-SELECT (SELECT coalesce(max(hotel_key), 0) FROM dim_hotels) + row_number() OVER (ORDER BY {BY_HOTEL}),
+SELECT (SELECT coalesce(max(hotel_key), 0) FROM dim_hotels)
+           + row_number() OVER (ORDER BY {BY_HOTEL}),
        *, 'inserted'
 FROM incoming ANTI JOIN dim_hotels USING (city, hotel_name)
 """

@@ -1 +1 @@
-"""Single steps of a load, for tracing a surprising warehouse value back to the step that made it."""
+"""Single steps of a load, for tracing a surprising value back to the step that made it."""

@@ -55,7 +55,9 @@ SELECT 'checkin_date' AS role, checkin_date AS date_key, day_of_week FROM stg_of
 UNION SELECT 'checkout_date', checkout_date, day_of_week FROM stg_offers
 """
 
-WINNING_LABELS = f"SELECT date_key, label AS day_of_week FROM ({star.observed_labels('stg_offers')})"
+WINNING_LABELS = f"""
+SELECT date_key, label AS day_of_week FROM ({star.observed_labels("stg_offers")})
+"""
 
 DATE_TEXTS = conversions(STAY_DATES, "date_key", "strftime(date_key, '%Y-%m-%d')")
 CALENDAR_LABELS = conversions(STAY_DATES, "date_key", fn.weekday_label("date_key"))

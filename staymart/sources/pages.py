@@ -28,7 +28,8 @@ def with_cards(pages: DataFrame, card: Selector, fields: Mapping[str, Selector])
     def read_cards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tags = Tags()
-            cards = [Page(html.as_py() or "", tags).cards(card, selectors) for html in batch["html"]]
+            parsed = (Page(html.as_py() or "", tags) for html in batch["html"])
+            cards = [page.cards(card, selectors) for page in parsed]
             yield batch.append_column("cards", pa.array(cards, arrow_type)).drop_columns("html")
 
     card_type = schema_of(**dict.fromkeys(fields, STRING))

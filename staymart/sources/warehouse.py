@@ -50,5 +50,5 @@ class Warehouse:
 
 
 def trial_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse in the shared scratch folder, for a run that must touch no real one."""
+    """A new, empty warehouse in the shared scratch folder, for a run that spares the real one."""
     return Warehouse(spark, new_folder(spark, "warehouse"))

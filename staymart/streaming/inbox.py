@@ -1,6 +1,7 @@
 """Streams of arriving Parquet files."""
 
 from collections.abc import Callable, Iterable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,4 +36,4 @@ def ascending_pieces(rows: DataFrame, column: str, count: int = 3) -> list[DataF
     """All rows, cut into ``count`` ascending ranges of a whole-number column that is never null."""
     lowest, highest = (bound or 0 for bound in rows.agg(F.min(column), F.max(column)).first())
     starts = [lowest + (highest - lowest + 1) * n // count for n in range(count + 1)]
-    return [rows.where(F.col(column).between(a, b - 1)) for a, b in zip(starts, starts[1:]) if a < b]
+    return [rows.where(F.col(column).between(a, b - 1)) for a, b in pairwise(starts) if a < b]

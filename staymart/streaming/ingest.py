@@ -1,4 +1,4 @@
-"""Loading the warehouse continuously: pages to raw offers, and raw offers to staging or the star."""
+"""Loading the warehouse continuously: pages to raw offers, and those to staging or the star."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def stage_offers(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def refresh_star(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep staging, both dimensions and the facts current, by the rules of the incremental refresh."""
+    """Keep staging, dimensions and facts current, by the rules of the incremental refresh."""
 
     def handle(arrived: DataFrame, epoch: int) -> None:
         tag = f"star-{epoch}"

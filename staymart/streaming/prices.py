@@ -32,7 +32,8 @@ def update_price_board(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         offers.where(F.isnotnull("crawl_time") & telling)
         .groupBy(*HOTEL_NIGHT)
         .agg(F.max(F.struct("crawl_time", "minus_price")).alias("newest"))
-        .select(*HOTEL_NIGHT, "newest.crawl_time", F.negative("newest.minus_price").alias("price_vnd"))
+        .select(*HOTEL_NIGHT, "newest.*")
+        .withColumn("price_vnd", F.negative("minus_price"))
         .withColumn("sold_out", F.isnull("price_vnd"))
     )
     upsert = price_board(warehouse).upsert

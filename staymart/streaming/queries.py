@@ -16,7 +16,11 @@ from staymart.streaming.inbox import StreamJob, ascending_pieces, backfill
 
 
 def _stream(
-    job: StreamJob, spark: SparkSession, sf_dir: str, table: str = "raw_offers", by: str = "batch_id"
+    job: StreamJob,
+    spark: SparkSession,
+    sf_dir: str,
+    table: str = "raw_offers",
+    by: str = "batch_id",
 ) -> Warehouse:
     warehouse = trial_warehouse(spark)
     pieces = ascending_pieces(read_table(spark, sf_dir, table), by)

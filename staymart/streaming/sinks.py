@@ -19,7 +19,7 @@ from staymart.sources.warehouse import Warehouse
 def each_micro_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """A writer that calls ``handle``. Its checkpoint lies in the warehouse whose state it describes."""
+    """A writer that calls ``handle``. Its checkpoint lies in the warehouse that it describes."""
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 

@@ -5,7 +5,7 @@ from staymart.plans.prices.sql import HOTEL_NIGHT, PLAUSIBLE, RAW_HOTEL_NIGHTS
 from staymart.schemas import RAW
 
 PRICED_NIGHTS = f"""(
-    SELECT *, CASE WHEN {fn.amount("price_vnd")} {PLAUSIBLE} THEN {fn.amount("price_vnd")} END AS price
+    SELECT *, {fn.amount("price_vnd")} AS digits, if(digits {PLAUSIBLE}, digits, NULL) AS price
     FROM {RAW_HOTEL_NIGHTS})"""
 
 TIMED_OFFERS = f"""(

@@ -104,7 +104,8 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 @cache
 def parsed_pages(data_dir: str) -> list[dict]:
     """The result pages, each with its ``cards``."""
-    return [page | {"cards": cards_of(page["html"])} for page in read_rows(data_dir, "result_pages")]
+    pages = read_rows(data_dir, "result_pages")
+    return [page | {"cards": cards_of(page["html"])} for page in pages]
 
 
 def raw_offers_of_pages(data_dir: str) -> list[tuple]:

@@ -92,10 +92,11 @@ def awkward_tables(seed: int = 0, size: int = 900) -> dict[str, list]:
         return rows + chance.choices(rows, k=size // 8) + rows[:1] * (size // 8)
 
     raw = with_copies(_raw_offer)
+    pages = [_result_page(chance, page_id) for page_id in range(-3, 360, 3)]
     return {
         "search_cities": [("Huế",), ("Đà Lạt",), (" A&B ~*+%/.-_'",)],
         "pages": [(n, chance.choice(_ARTICLES)) for n in range(12)],
-        "result_pages": [_result_page(chance, page_id) for page_id in range(-3, 360, 3)],
+        "result_pages": pages + [(page[0] + n, *page[1:]) for page in pages[::15] for n in (1, 2)],
         "raw_offers": raw + [(*row[:-1], 12) for row in raw[::20]],
         "stg_offers": with_copies(_staged_offer),
         "dim_hotels": [_hotel(chance, key) for key in chance.sample(range(-5, 70), 60)],
@@ -165,9 +166,10 @@ def _fact(chance: random.Random) -> tuple:
 def _card(chance: random.Random) -> str:
     name = chance.choice([*NAMES, *(f"Hotel {n}" for n in range(90))])
     price = chance.choice(PRICE_TEXTS)
-    score = ["<div>8,5</div><div><p>Tốt<br>12 đánh giá</div>", "<div>9,0</div>", "<img><div>7</div>"]
+    score = ["<div>8,5</div><div><p>Tốt<br>12 đánh giá</div>", "<div>9</div>", "<img><div>7</div>"]
+    opening = ['<div data-testid="property-card">', "<DIV a='>' DATA-TESTID=property-card>"]
     parts = [
-        chance.choice(['<div data-testid="property-card">', "<DIV a='>' DATA-TESTID=property-card>"]),
+        chance.choice(opening),
         f'<div data-testid="title"> <b>{name}&nbsp;</i></div>' * (name is not None),
         f"<span data-testid='price-and-discounted-price'>{price}</span>" * (price is not None),
         chance.choice(["", *(f'<div data-testid="review-score">{inner}</div>' for inner in score)]),

@@ -146,7 +146,7 @@ def test_selector_health(spark, any_dir):
 def test_search_visibility(spark, any_dir):
     hotels, expected = positions(any_dir), []
     for (city, name), pages in hotels.items():
-        city_pages = {page for hotel, others in hotels.items() if hotel[0] == city for page in others}
+        city_pages = set().union(*(others for hotel, others in hotels.items() if hotel[0] == city))
         places = list(pages.values())
         share = len(pages) / len(city_pages)
         expected.append((city, name, len(pages), share, places.count(0), statistics.fmean(places)))

@@ -14,10 +14,12 @@ PRICE = '<span data-testid="price-and-discounted-price">'
 SCORE = '<div data-testid="review-score">'
 
 FRAGMENTS = [
-    *(CARD, CARD, TITLE, TITLE, PRICE, SCORE, SCORE, "<div>", "<div>", "</div>", "</div>", "</DIV >"),
+    *(CARD, CARD, TITLE, TITLE, PRICE, SCORE, SCORE),
+    *("<div>", "<div>", "</div>", "</div>", "</DIV >"),
     *("<DIV title='a>b' Data-TestId=title>", '<div data-testid="x" data-testid="title">'),
     *("<span>", "</span>", "<p>", "</p>", "<li>", "<h2>", "</h2>", "<b>", "</i>", "<br>", "<br/>"),
-    *("<img src=x>", f"<!-- {CARD} -->", f"<script>'{CARD}</div>'</script>", "<style>p>a{}</style>"),
+    *("<img src=x>", f"<!-- {CARD} -->"),
+    *(f"<script>'{CARD}</div>'</script>", "<style>p>a{}</style>"),
     *("a", "b c", " ", "\n\t", "&amp;", "&nbsp;", "&#10;", "&lt;p&gt;", "1 < 2", "<!DOCTYPE html>"),
 ]
 

@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 
 from staymart import schemas
 from staymart.plans.models import forecasts, matrix, queries, segments
-from staymart.plans.prices.sql import HOTEL_NIGHT, OFFERS, PLAUSIBLE, PRICED_HOTELS, RATED
-from staymart.plans.prices.sql import RAW_HOTEL_NIGHTS
+from staymart.plans.prices.sql import (
+    HOTEL_NIGHT,
+    OFFERS,
+    PLAUSIBLE,
+    PRICED_HOTELS,
+    RATED,
+    RAW_HOTEL_NIGHTS,
+)
 from staymart.sources.inputs import read_table
 from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql
 from tests.samples import frame, raw_offer, staged_offer
 
 DAYS = f"""(
-    SELECT *, crawl_time::DATE AS crawl_day, dense_rank() OVER (ORDER BY crawl_day DESC) <= 7 AS held
+    SELECT *, crawl_time::DATE AS crawl_day,
+           dense_rank() OVER (ORDER BY crawl_day DESC) <= 7 AS held
     FROM {OFFERS})"""
 
 LOADS = f"""(
@@ -48,7 +55,8 @@ def test_held_out_prices_affect_no_prediction(spark, small_dir):
     first_day = honest.agg(F.min("crawl_day")).first()[0]
     held = F.expr(f"crawl_time >= TIMESTAMP '{first_day} 00:00:00Z' AND price_vnd {PLAUSIBLE}")
     changed = staging.withColumn("price_vnd", F.when(held, 77_000).otherwise(F.col("price_vnd")))
-    assert_same_table(*(r.drop("actual_price") for r in (forecasts.predict_prices(changed), honest)))
+    results = (forecasts.predict_prices(changed), honest)
+    assert_same_table(*(result.drop("actual_price") for result in results))
 
 
 def test_sold_out_chances_beat_the_overall_share(spark, data_dir):
@@ -124,7 +132,8 @@ def test_segments_are_tight_and_numbered_by_price(spark, data_dir):
     assert_same_table(result.drop_columns("segment"), run_sql(hotels, data_dir))
 
     rows = result.to_pandas()
-    points = np.c_[np.log(rows.median_price), rows.latest_rating, np.log1p(rows.latest_review_count)]
+    reviews = np.log1p(rows.latest_review_count)
+    points = np.c_[np.log(rows.median_price), rows.latest_rating, reviews]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     own = rows.segment.to_numpy() - 1
     centres = np.array([points[own == segment].mean(axis=0) for segment in range(5)])

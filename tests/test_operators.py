@@ -123,7 +123,8 @@ def test_numbers_have_no_gaps_and_follow_code_points(spark, chance, partitions):
 
 def test_nearest_peers_equal_a_comparison_of_all_pairs(spark, chance):
     values = [1000.0] * 30 + [float(v) for v in range(990, 1030)] + [1.0, 5e6]
-    items = [(chance.choice("aab"), n, chance.randrange(9), chance.choice(values)) for n in range(400)]
+    pick = chance.choice
+    items = [(pick("aab"), n, chance.randrange(9), pick(values)) for n in range(400)]
     items.append(("alone", 400, 0, 1.0))
     expected = []
     for key, own, level, value in items:
@@ -151,7 +152,8 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
         replaced = len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
         return replaced or a in deletions(b) or b in deletions(a)
 
-    texts = ["".join(t) for size in range(5) for t in itertools.product("ab\U0001d400", repeat=size)]
+    letters = "ab\U0001d400"
+    texts = ["".join(t) for size in range(5) for t in itertools.product(letters, repeat=size)]
     texts += ["a" * 3000, "a" * 2999 + "b", "a" * 1500 + "b" + "a" * 1500]
     rows = [("here", n, text) for n, text in enumerate(texts)] + [("elsewhere", -1, "ab")]
     pairs = one_edit_pairs(frame(spark, "key string, id long, text string", rows), ["key"])
@@ -202,6 +204,6 @@ def test_an_additive_model_recovers_planted_effects_despite_an_outlier(spark):
     terms = [MedianTerm(["r"]), MeanTerm(["c"], clip=0.5)]
     model = AdditiveModel.fit(frame(spark, schema, cells), terms)
     probes = frame(spark, "r int, c int", [(0, 4), (7, 1), (99, None)])
-    estimates = [estimate for *_, estimate in rows_of(model.predict(probes).select("r", "estimate"))]
+    estimates = [estimate for _, estimate in rows_of(model.predict(probes).select("r", "estimate"))]
     for estimate, expected in zip(estimates, [0.4, 70.1, model.mean]):
         assert math.isclose(estimate, expected, abs_tol=0.02)

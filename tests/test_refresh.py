@@ -56,7 +56,8 @@ def members(warehouse: Warehouse) -> list[tuple]:
 def first_offer(warehouse: Warehouse) -> set[tuple]:
     """The hotels and weekend flags that the facts of the first offer, on a Friday, now show."""
     facts = with_hotel(warehouse.facts.read(), warehouse.hotels.read(), "hotel_name")
-    return set(rows_of(facts.where("price_vnd = 500000").select("hotel_name", "checkin_is_weekend")))
+    first = facts.where("price_vnd = 500000")
+    return set(rows_of(first.select("hotel_name", "checkin_is_weekend")))
 
 
 def test_full_refreshes_repeat_history_and_move_keys(warehouse, raw):
@@ -116,7 +117,7 @@ def test_a_second_upsert_changes_no_hotel(spark, warehouse, awkward_dir):
     assert_same_table(warehouse.hotels.read(), first.drop("action"))
 
 
-def test_dates_are_stored_in_order_and_a_second_merge_changes_nothing(spark, warehouse, awkward_dir):
+def test_dates_are_stored_in_order_and_merging_again_changes_nothing(spark, warehouse, awkward_dir):
     staging, holidays = read_table(spark, awkward_dir, "stg_offers"), [date(2025, 12, 2)]
     load_dates(warehouse, staging, holidays)
     built = warehouse.dates.read().collect()
@@ -135,4 +136,5 @@ def test_a_stopped_repair_resumes_and_moves_each_fact_once(spark, warehouse, awk
     for _ in range(2):
         merge_and_repair(warehouse, staging, "a")
     assert_same_table(warehouse.hotels.read(), run_sql(sql.MERGED_HOTELS, awkward_dir))
-    assert_same_table(warehouse.facts.read("old_hotel_key"), run_sql(sql.REPAIRED_FACTS, awkward_dir))
+    repaired = warehouse.facts.read("old_hotel_key")
+    assert_same_table(repaired, run_sql(sql.REPAIRED_FACTS, awkward_dir))

@@ -1,6 +1,7 @@
 """Renamed hotels are linked, and look-alikes are not."""
 
 import hashlib
+import statistics
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -46,7 +47,7 @@ def test_renames_planted_in_real_histories_are_found(spark, data_dir):
         if all(offer[name] for name in (*schemas.HOTEL, "crawl_time", "review_count", "rating")):
             times[offer["city"], offer["hotel_name"]].append(offer["crawl_time"])
     well_seen = sorted(hotel for hotel, seen in times.items() if len(seen) >= 40)
-    turning_points = {hotel: sorted(times[hotel])[len(times[hotel]) // 2] for hotel in well_seen[::2]}
+    turning_points = {hotel: statistics.median_high(times[hotel]) for hotel in well_seen[::2]}
 
     def alias(hotel: tuple, renamed: bool) -> str:
         return hashlib.sha256(repr((hotel, renamed)).encode()).hexdigest()

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that statement as DuckDB runs it."""
 
+import re
+
 import pytest
 
 from staymart.plans.collection import queries as collection
@@ -16,7 +18,7 @@ from staymart.plans.steps import queries as steps
 from staymart.plans.steps import sql as steps_sql
 from staymart.streaming import queries as streaming
 from staymart.streaming import sql as streaming_sql
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, plan_of, run_sql
 
 STATEMENTS = {
     collection.plan_searches: collection_sql.SEARCH_PLAN,
@@ -120,7 +122,9 @@ def each_of(*queries):
 
 @each_of(*STATEMENTS)
 def test_query_matches_its_statement(spark, any_dir, query):
-    assert_same_table(query(spark, any_dir), run_sql(STATEMENTS[query], any_dir))
+    result = query(spark, any_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_table(result, run_sql(STATEMENTS[query], any_dir))
 
 
 @each_of(
@@ -139,7 +143,12 @@ def test_empty_tables(spark, empty_dir, query):
     star.repair_fact_history,
     quality.price_outliers,
     prices.hotel_price_position,
+    prices.holiday_premium,
     prices.value_frontier,
+    prices.flash_sales,
+    prices.week_ago_prices,
+    prices.sold_out_spells,
+    hotels.hotel_rating_history,
     hotels.similar_hotel_names,
 )
 def test_tables_too_large_to_broadcast(spark, awkward_dir, as_if_large, query):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staymart import schemas
 from staymart.sources.csv_backup import read_backup, write_backup
+from staymart.sources.folders import MARK_SUCCESS
 from staymart.sources.inputs import read_table
 from staymart.sources.scratch import materialize, shared_folder
 from staymart.sources.warehouse import Warehouse
@@ -60,7 +61,7 @@ def test_a_failed_write_changes_nothing_and_leaves_nothing(spark, table, write):
 
 def test_the_files_of_a_killed_write_are_never_read(spark, table):
     table.append(spark.range(2))
-    unmarked = spark.range(5, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = spark.range(5, 9).write.options(**dict.fromkeys(MARK_SUCCESS, "false"))
     unmarked.parquet(f"{table.folder.path}/00000002-replace.0")
     table.append(spark.range(2, 3))
     assert ids(table.read()) == [0, 1, 2]

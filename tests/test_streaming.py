@@ -16,7 +16,8 @@ from tests.stops import stopped_before_writing
 HOTELS_WITH_FACT_COUNTS = f"""
 WITH accepted AS ({star_sql.ACCEPTED_OFFERS})
 SELECT hotels.*, count(*) AS fact_rows
-FROM ({star_sql.newest_hotels("accepted")}) hotels JOIN accepted USING (city, hotel_name) GROUP BY ALL
+FROM ({star_sql.newest_hotels("accepted")}) hotels JOIN accepted USING (city, hotel_name)
+GROUP BY ALL
 """
 
 
@@ -63,7 +64,8 @@ def test_staging(warehouse, awkward_dir, newest_first, run_with_a_stop):
     run_with_a_stop(ingest.stage_offers, newest_first, "rejected_offers")
     staged = run_sql(star_sql.STAGED_BATCHES, awkward_dir)
     assert_same_table(warehouse.staging.read("batch_id"), staged)
-    rejected = f"SELECT * EXCLUDE batch_id FROM ({star_sql.QUARANTINED_OFFERS}) WHERE reason ^@ 'bad'"
+    rejected = f"""
+        SELECT * EXCLUDE (batch_id) FROM ({star_sql.QUARANTINED_OFFERS}) WHERE reason LIKE 'bad%'"""
     assert_same_table(warehouse.rejects.read(), run_sql(rejected, awkward_dir))
 
 
@@ -81,7 +83,8 @@ def test_redeliveries_with_a_batch_in_two_parts(warehouse, awkward_dir, raw, run
     last = F.col("batch_id") == 12
     pieces = [raw.where(early), raw.where(~early & ~last), raw.where(last)]
     run_with_a_stop(ingest.drop_redelivered, pieces, "first_deliveries")
-    assert_same_table(ingest.first_deliveries(warehouse), run_sql(sql.FIRST_DELIVERIES, awkward_dir))
+    kept = ingest.first_deliveries(warehouse)
+    assert_same_table(kept, run_sql(sql.FIRST_DELIVERIES, awkward_dir))
 
 
 def test_alerts(warehouse, awkward_dir, raw, run_with_a_stop):
