@@ -17,6 +17,7 @@ from staymart.plans.star.refresh import control_totals, full_refresh
 from staymart.session import build_session
 from staymart.sources.batches import batch_ids
 from staymart.sources.csv_backup import read_backup
+from staymart.sources.scratch import clearing_scratch
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming import ingest, monitors, prices
 from staymart.streaming.inbox import read_inbox
@@ -156,7 +157,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("staymart").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with clearing_scratch(spark):
+        args.run(spark, args)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

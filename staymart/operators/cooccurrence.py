@@ -54,10 +54,19 @@ def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BAS
     return top_per_group(scored, ["item"], [F.desc("shared"), "other"], count)
 
 
-def _crowd_meetings(crowd_baskets: DataFrame, crowds_per_task: int) -> DataFrame:
-    """The number of large baskets that two crowds share. Many tasks share a basket's crowds."""
-    others = crowd_baskets.toDF("basket", "other_crowd")
-    met = join_lookup(crowd_baskets, others, ["basket"], hot_rows=crowds_per_task)
+def _crowd_meetings(crowd_baskets: DataFrame, tile_size: int) -> DataFrame:
+    """The number of large baskets that two crowds share.
+
+    A basket's crowds are cut into tiles of about ``tile_size``, which tasks share among them.
+    """
+    tiles = crowd_baskets.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tiled = join_lookup(crowd_baskets, tiles, ["basket"])
+    own_tile = F.pmod(F.xxhash64("crowd"), "tiles")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    ones = tiled.select("basket", own_tile.alias("tile"), "crowd")
+    others = tiled.select("basket", every_tile.alias("tile"), F.col("crowd").alias("other_crowd"))
+    # The join's output is far larger than its input, so a broadcast would use too few tasks.
+    met = ones.hint("merge").join(others, ["basket", "tile"])
     return met.groupBy("crowd", "other_crowd").agg(F.count("*").alias("in_large"))
 
 

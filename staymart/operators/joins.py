@@ -12,16 +12,12 @@ MOST_SALTS = 4_096
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    hot_rows: int | None = None,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """The same as ``rows.join(lookup, on, how)`` for an inner, left, semi or anti join.
 
-    A lookup that passes the size check is broadcast. Otherwise each key with over ``hot_rows`` rows
-    has them dealt out over many tasks, and its lookup rows go to all of those.
+    A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are dealt
+    out over many tasks, and its lookup rows go to all of those.
     """
     on = list(on)
     if how not in ("inner", "left", "semi", "anti"):
@@ -29,16 +25,15 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    limit = hot_rows or hot_row_limit(rows)
+    limit = hot_row_limit(rows)
     hot = {} if fits_broadcast(rows) else hot_keys(rows, key, limit)
     if not hot:
         return rows.join(lookup, on, how)
 
     most = min(math.ceil(max(hot.values()) / limit), MOST_SALTS)
     salts = F.when(key.isin(*hot), most).otherwise(1)
-    # The partition number separates identical rows. Unlike a random salt, a retry repeats it.
-    spread = F.hash(F.spark_partition_id(), *rows.columns)
-    dealt = rows.withColumn("_salt", F.pmod(spread, salts))
+    # The partition number separates even identical rows. Unlike a random salt, a retry repeats it.
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 

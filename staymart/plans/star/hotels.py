@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.conditions import filled
+from staymart.operators.joins import join_lookup
 from staymart.operators.numbering import number_rows
 from staymart.operators.picking import latest_per_key
 from staymart.schemas import HOTEL
@@ -42,7 +43,7 @@ def incoming_hotels(staging: DataFrame) -> DataFrame:
 
 def new_members(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """The incoming hotels that the dimension lacks. A null city or name matches nothing."""
-    return incoming.join(existing, HOTEL, "anti")
+    return incoming.join(existing.select(*HOTEL).distinct(), HOTEL, "anti")
 
 
 def build_hotels(staging: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def upsert_hotels(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     updates = incoming.select(*HOTEL, F.struct(*values).alias("new"))
     changed = F.col("new") != F.struct(*values)
     known = (
-        existing.join(updates, HOTEL, "left")
+        join_lookup(existing, updates, HOTEL, "left")
         .withColumn("action", F.when(changed, "updated").otherwise("unchanged"))
         .withColumn("new", F.coalesce("new", F.struct(*values)))
         .select("hotel_key", *HOTEL, "new.*", "action")

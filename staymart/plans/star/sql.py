@@ -109,9 +109,7 @@ def control_totals(run_no: int) -> str:
     )
 
 
-STAGED_BATCHES = staged("raw_offers")
-
-STAGED_OFFERS = f"SELECT * EXCLUDE (batch_id) FROM ({STAGED_BATCHES})"
+STAGED_OFFERS = f"SELECT * EXCLUDE (batch_id) FROM ({staged('raw_offers')})"
 
 ACCEPTED_OFFERS = staged(f"(SELECT * FROM raw_offers WHERE {FAULT} = 'none')")
 

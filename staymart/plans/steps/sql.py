@@ -22,6 +22,8 @@ STAMPED_TIMES = conversions(
     "strftime(fetched_at, '%Y-%m-%d %H:%M:%S')",
 )
 
+CONFORMED_OFFERS = "SELECT * EXCLUDE (batch_id) FROM raw_offers"
+
 PRICED_OFFERS = f"SELECT * FROM raw_offers WHERE {fn.has_digit('price_vnd')}"
 
 TRIMMED_NAMES = conversions("raw_offers", "hotel_name", fn.stripped("hotel_name"))

@@ -6,6 +6,7 @@ time zone.
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,6 +43,7 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
 
     Returns their results in order. All of them end before the first failure is raised.
     """
+    as_caller = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, as_caller(job)) for job in jobs]
     return [job.result() for job in running]

@@ -5,11 +5,16 @@ They lie in the shared folder that the cluster names in ``spark.checkpoint.dir``
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder inside the shared one.
@@ -27,11 +32,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _made_in_block.get([]).append(path)
+    return path
+
+
+@contextmanager
+def clearing_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the new folders that it made. Its DataFrames end with it."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and pin them in a reliable checkpoint, which Spark cleans up itself."""
+    """Compute the rows now and pin them in a reliable checkpoint, which Spark can clean up."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from staymart.operators.picking import latest_per_key
 from staymart.schemas import LONG, schema_of
+from staymart.sources.scratch import clearing_scratch
 from staymart.sources.warehouse import Warehouse
 
 
@@ -20,8 +21,13 @@ def each_micro_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
     """A writer that calls ``handle``. Its checkpoint lies in the warehouse that it describes."""
+
+    def run(rows: DataFrame, epoch: int) -> None:
+        with clearing_scratch(warehouse.spark):
+            handle(rows, epoch)
+
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
 class KeyedTable:

@@ -2,6 +2,7 @@
 
 from staymart.functions import sql as fn
 from staymart.plans.prices.sql import HOTEL_NIGHT, PLAUSIBLE, RAW_HOTEL_NIGHTS
+from staymart.plans.star.sql import ACCEPTED_OFFERS, newest_hotels, staged
 from staymart.schemas import RAW
 
 PRICED_NIGHTS = f"""(
@@ -12,6 +13,15 @@ TIMED_OFFERS = f"""(
     SELECT *, {fn.time("crawl_time")} AS seen_at, {fn.has_digit("price_vnd")} AS priced
     FROM raw_offers WHERE seen_at IS NOT NULL)"""
 
+STAGED_BATCHES = staged("raw_offers")
+
+# The hotel keys are left out, as they depend on the order of arrival.
+HOTELS_WITH_FACT_COUNTS = f"""
+WITH accepted AS ({ACCEPTED_OFFERS})
+SELECT hotels.*, count(*) AS fact_rows
+FROM ({newest_hotels("accepted")}) hotels JOIN accepted USING (city, hotel_name) GROUP BY ALL
+"""
+
 FIRST_DELIVERIES = f"""
 SELECT * FROM raw_offers QUALIFY batch_id = min(batch_id) OVER (PARTITION BY {", ".join(RAW.names)})
 """

@@ -8,6 +8,8 @@ from staymart.session import build_session
 from staymart.sources.warehouse import Warehouse
 from tests.samples import awkward_tables, write_tables
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

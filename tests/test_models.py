@@ -7,29 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymart import schemas
-from staymart.plans.models import forecasts, matrix, queries, segments
-from staymart.plans.prices.sql import (
-    HOTEL_NIGHT,
-    OFFERS,
-    PLAUSIBLE,
-    PRICED_HOTELS,
-    RATED,
-    RAW_HOTEL_NIGHTS,
-)
+from staymart.plans.models import forecasts, matrix, queries, segments, sql
+from staymart.plans.prices.sql import PLAUSIBLE
 from staymart.sources.inputs import read_table
 from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql
 from tests.samples import frame, raw_offer, staged_offer
 
-DAYS = f"""(
-    SELECT *, crawl_time::DATE AS crawl_day,
-           dense_rank() OVER (ORDER BY crawl_day DESC) <= 7 AS held
-    FROM {OFFERS})"""
-
-LOADS = f"""(
-    SELECT *, (price_vnd IS NOT DISTINCT FROM 'Hết phòng')::INT AS label,
-           dense_rank() OVER (ORDER BY batch_id DESC) <= 7 AS held
-    FROM {RAW_HOTEL_NIGHTS} WHERE crawl_time IS NOT NULL)"""
-
 
 def log_error(estimated, actual) -> float:
     assert np.isfinite(estimated).all() and (estimated > 0).all()
@@ -38,11 +21,10 @@ def log_error(estimated, actual) -> float:
 
 def test_predicted_prices_beat_the_hotel_median(spark, data_dir):
     result = queries.predict_prices(spark, data_dir).toArrow()
-    actual = f"""SELECT {HOTEL_NIGHT}, crawl_day, median(price_vnd) AS actual_price
-        FROM {DAYS} WHERE held GROUP BY ALL"""
-    assert_same_table(result.drop_columns("predicted_price"), run_sql(actual, data_dir))
+    expected = run_sql(sql.HELD_OUT_PRICES, data_dir)
+    assert_same_table(result.drop_columns("predicted_price"), expected)
 
-    training = run_sql(f"FROM {DAYS} WHERE NOT held", data_dir).to_pandas()
+    training = run_sql(sql.TRAINING_PRICES, data_dir).to_pandas()
     usual = training.groupby(schemas.HOTEL).price_vnd.median()
     rows = result.to_pandas().join(usual, on=schemas.HOTEL)
     baseline = log_error(rows.price_vnd.fillna(training.price_vnd.median()), rows.actual_price)
@@ -61,12 +43,11 @@ def test_held_out_prices_affect_no_prediction(spark, small_dir):
 
 def test_sold_out_chances_beat_the_overall_share(spark, data_dir):
     result = queries.predict_sold_out(spark, data_dir).toArrow()
-    counts = f"""SELECT {HOTEL_NIGHT}, batch_id, count(*) AS offers,
-        sum(label)::BIGINT AS sold_out_offers FROM {LOADS} WHERE held GROUP BY ALL"""
-    assert_same_table(result.drop_columns("probability"), run_sql(counts, data_dir))
+    expected = run_sql(sql.HELD_OUT_SELL_OUTS, data_dir)
+    assert_same_table(result.drop_columns("probability"), expected)
 
     rows = result.to_pandas()
-    ((share,),) = rows_of(run_sql(f"SELECT avg(label) FROM {LOADS} WHERE NOT held", data_dir))
+    ((share,),) = rows_of(run_sql(sql.TRAINING_SOLD_OUT_SHARE, data_dir))
 
     def squared_error(chance) -> float:
         open_offers = rows.offers - rows.sold_out_offers
@@ -100,15 +81,8 @@ def test_an_unseen_hotel_in_an_unseen_city_gets_the_overall_level(spark):
 
 def test_the_matrix_is_complete_and_beats_the_hotel_median(spark, data_dir):
     result = queries.complete_price_matrix(spark, data_dir).toArrow()
-    cells = f"""
-        WITH seen AS (SELECT hotel_key, checkin_date_key, median(price_vnd) AS observed_price
-                      FROM fact_prices WHERE price_vnd {PLAUSIBLE} GROUP BY ALL),
-             grid AS (FROM (SELECT DISTINCT hotel_key FROM seen),
-                           (SELECT DISTINCT checkin_date_key FROM seen))
-        SELECT *, observed_price IS NOT NULL AND (hotel_key + day(checkin_date_key)) % 10 = 0
-                  AS withheld
-        FROM grid LEFT JOIN seen USING (hotel_key, checkin_date_key)"""
-    assert_same_table(result.drop_columns("estimated_price"), run_sql(cells, data_dir))
+    expected = run_sql(sql.OBSERVED_MATRIX, data_dir)
+    assert_same_table(result.drop_columns("estimated_price"), expected)
 
     rows = result.to_pandas()
     known, withheld = rows[~rows.withheld], rows[rows.withheld]
@@ -127,9 +101,7 @@ def test_withheld_prices_affect_no_estimate(spark, awkward_dir):
 
 def test_segments_are_tight_and_numbered_by_price(spark, data_dir):
     result = queries.segment_hotels(spark, data_dir).toArrow()
-    hotels = f"""SELECT hotel_key, median_price, latest_rating, latest_review_count
-        FROM {PRICED_HOTELS} WHERE {RATED} AND latest_review_count >= 0"""
-    assert_same_table(result.drop_columns("segment"), run_sql(hotels, data_dir))
+    assert_same_table(result.drop_columns("segment"), run_sql(sql.SEGMENTED_HOTELS, data_dir))
 
     rows = result.to_pandas()
     reviews = np.log1p(rows.latest_review_count)

@@ -53,13 +53,13 @@ def test_salting_changes_no_join(spark, chance, how):
     rows = frame(spark, "key string, n long", [(chance.choice(keys), n % 9) for n in range(300)])
     known = [("hot", 1), ("twice", 2), ("twice", 3), ("cold", 4), (None, 5), ("unused", 6)]
     lookup = frame(spark, "key string, found long", known)
-    salted = join_lookup(rows, lookup, ["key"], how, hot_rows=20)
+    salted = join_lookup(rows, lookup, ["key"], how)
     assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
     rows = spark.range(0, 32_000, numPartitions=32).select(F.lit(7).cast("long").alias("id"))
-    joined = join_lookup(rows, spark.range(100), ["id"], hot_rows=100)
+    joined = join_lookup(rows, spark.range(100), ["id"])
     sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 32_000 and max(sizes) <= 10_000
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from staymart import schemas
 from staymart.plans.star import sql
@@ -91,6 +92,17 @@ def test_a_stopped_run_is_simply_started_again(spark, warehouse, refreshed, raw,
     assert contents(warehouse) == contents(refreshed)
 
 
+def test_tasks_that_die_midway_neither_lose_nor_repeat_rows(spark, warehouse, awkward_dir):
+    def dies_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost by the test")
+
+    raw = read_table(spark, awkward_dir, "raw_offers")
+    full_refresh(warehouse, raw.mapInArrow(dies_once, raw.schema))
+    assert_same_table(warehouse.facts.read(), run_sql(sql.FACTS_AFTER_FIRST_REFRESH, awkward_dir))
+
+
 def test_facts_without_members_are_found(refreshed):
     facts, hotels, dates = refreshed.facts.read(), refreshed.hotels.read(), refreshed.dates.read()
     with pytest.raises(BrokenStar, match="hotel_key=2"):

@@ -83,13 +83,13 @@ STATEMENTS = {
     hotels.similar_hotel_names: hotels_sql.SIMILAR_NAMES,
     hotels.hotel_identity_clusters: hotels_sql.IDENTITY_CLUSTERS,
     hotels.consolidate_hotel_keys: hotels_sql.SURVIVING_KEYS,
-    streaming.stream_stage_offers: star_sql.STAGED_BATCHES,
+    streaming.stream_stage_offers: streaming_sql.STAGED_BATCHES,
     streaming.stream_drop_redelivered: streaming_sql.FIRST_DELIVERIES,
     streaming.stream_price_board: streaming_sql.PRICE_BOARD,
     streaming.stream_price_drop_alerts: streaming_sql.PRICE_DROP_ALERTS,
     streaming.stream_city_hours: streaming_sql.CITY_HOURS,
     streaming.stream_crawl_sessions: streaming_sql.CRAWL_SESSIONS,
-    steps.conform_raw: collection_sql.OFFER_TEXTS,
+    steps.conform_raw: steps_sql.CONFORMED_OFFERS,
     steps.search_url: steps_sql.PAGE_REQUESTS,
     steps.stamp_time: steps_sql.STAMPED_TIMES,
     steps.filter_priced: steps_sql.PRICED_OFFERS,

@@ -3,15 +3,17 @@
 import csv
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from staymart import schemas
+from staymart.session import side_by_side
 from staymart.sources.csv_backup import read_backup, write_backup
 from staymart.sources.folders import MARK_SUCCESS
 from staymart.sources.inputs import read_table
-from staymart.sources.scratch import materialize, shared_folder
+from staymart.sources.scratch import clearing_scratch, materialize, shared_folder
 from staymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame, raw_offer
@@ -137,6 +139,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_block_clears_only_the_scratch_folders_that_it_made(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    earlier = stored_file()
+    with clearing_scratch(spark):
+        inside = [stored_file(), *side_by_side(spark, stored_file)]
+        assert all(file.exists() for file in inside)
+    assert earlier.exists() and not any(file.parent.exists() for file in inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock(**{"conf.get.return_value": None})

@@ -13,13 +13,6 @@ from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql
 from tests.samples import frame
 from tests.stops import stopped_before_writing
 
-HOTELS_WITH_FACT_COUNTS = f"""
-WITH accepted AS ({star_sql.ACCEPTED_OFFERS})
-SELECT hotels.*, count(*) AS fact_rows
-FROM ({star_sql.newest_hotels("accepted")}) hotels JOIN accepted USING (city, hotel_name)
-GROUP BY ALL
-"""
-
 
 @pytest.fixture
 def raw(spark, awkward_dir):
@@ -55,14 +48,14 @@ def test_pages_become_the_same_raw_offers_as_in_a_batch(spark, any_dir):
 
 def test_the_streamed_star_has_each_hotel_once_with_all_its_facts(spark, any_dir):
     result = queries.stream_star_refresh(spark, any_dir)
-    assert_same_table(result.drop("hotel_key"), run_sql(HOTELS_WITH_FACT_COUNTS, any_dir))
+    assert_same_table(result.drop("hotel_key"), run_sql(sql.HOTELS_WITH_FACT_COUNTS, any_dir))
     keys = sorted(key for (key,) in rows_of(result.select("hotel_key")))
     assert keys == list(range(1, len(keys) + 1))
 
 
 def test_staging(warehouse, awkward_dir, newest_first, run_with_a_stop):
     run_with_a_stop(ingest.stage_offers, newest_first, "rejected_offers")
-    staged = run_sql(star_sql.STAGED_BATCHES, awkward_dir)
+    staged = run_sql(sql.STAGED_BATCHES, awkward_dir)
     assert_same_table(warehouse.staging.read("batch_id"), staged)
     rejected = f"""
         SELECT * EXCLUDE (batch_id) FROM ({star_sql.QUARANTINED_OFFERS}) WHERE reason LIKE 'bad%'"""
@@ -73,7 +66,7 @@ def test_star(warehouse, awkward_dir, newest_first, run_with_a_stop):
     run_with_a_stop(ingest.refresh_star, newest_first, "fact_prices")
     counts = warehouse.facts.read().groupBy("hotel_key").count()
     hotels = warehouse.hotels.read().join(counts, "hotel_key", "full").drop("hotel_key")
-    assert_same_rows(hotels, run_sql(HOTELS_WITH_FACT_COUNTS, awkward_dir))
+    assert_same_rows(hotels, run_sql(sql.HOTELS_WITH_FACT_COUNTS, awkward_dir))
     dates = star_sql.calendar_dates(star_sql.observed_labels(f"({star_sql.ACCEPTED_OFFERS})"))
     assert_same_table(warehouse.dates.read(), run_sql(dates, awkward_dir))
 
