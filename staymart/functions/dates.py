@@ -46,14 +46,9 @@ def stamp_time(time: Column | str | None = None) -> Column:
     return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH)).cast("string")
 
 
-def day_number(time: Column | str) -> Column:
-    """Whole UTC days from 1970-01-01 to the time."""
-    return F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int")
-
-
 def utc_day(time: Column | str) -> Column:
     """The UTC date of the time."""
-    return F.date_from_unix_date(day_number(time))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
 def week_start(time: Column | str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staymart.operators.joins import join_lookup
 from staymart.operators.picking import top_per_group
+from staymart.operators.sizes import fits_broadcast
 from staymart.sources.scratch import materialize
 
 SMALL_BASKET = 64
@@ -46,6 +47,9 @@ def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BAS
         .agg(F.sum("in_small").alias("in_small"))
     )
 
+    if not (fits_broadcast(crowds) and fits_broadcast(crowd_meetings)):
+        # Each salted join below first looks for hot keys, which must not count the meetings again.
+        candidates = materialize(candidates)
     candidates = join_lookup(candidates, crowds, ["item"], "left")
     candidates = join_lookup(candidates, crowds.toDF("other", "other_crowd"), ["other"], "left")
     candidates = join_lookup(candidates, crowd_meetings, ["crowd", "other_crowd"], "left")

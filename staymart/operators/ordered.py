@@ -1,7 +1,7 @@
 """Window functions for groups that are too large for one task.
 
 A plain window sorts a whole group in one task. These operators cut each group into *bands*,
-stretches of its order such as the days of a time line, and work on the bands in parallel. Only a
+stretches of its order such as the hours of a time line, and work on the bands in parallel. Only a
 few rows per band ever meet in one task.
 
 A band is an expression that never decreases along the order. A group that is known to be small can
@@ -13,22 +13,28 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staymart.functions.dates import day_number
 from staymart.operators.sizes import in_hot_group
 
 # Bands of numbers are 1/128 of their value wide. All 64-bit integers make about 11,000 of them.
 BAND_RESOLUTION = 128
+# Bands of time are a quarter of an hour long. A year makes about 35,000 of them.
+BAND_SECONDS = 900
 
 
 def value_band(value: Column | str) -> Column:
     """A band for any number, on a logarithmic scale that needs no knowledge of the range."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(F.positive(value) * 1.0)) * BAND_RESOLUTION)
+    number = (F.col(value) if isinstance(value, str) else value).cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BAND_RESOLUTION)
 
 
-def day_bands(rows: DataFrame, keys: Sequence[str]) -> Callable[[str], Column]:
-    """A function that bands a time column by day, for just the groups that are hot in the rows."""
-    hot = in_hot_group(rows, keys)
-    return lambda time: F.when(hot, day_number(time))
+def time_band(time: Column | str) -> Column:
+    """A band for a timestamp."""
+    return F.floor(F.unix_seconds(time) / BAND_SECONDS)
+
+
+def hot_time_band(rows: DataFrame, keys: Sequence[str], time: str) -> Column:
+    """A band for a timestamp in the groups that are hot in the rows, and null in all others."""
+    return F.when(in_hot_group(rows, keys), time_band(time))
 
 
 def with_running(

@@ -28,7 +28,9 @@ def latest_per_key(
     rows: DataFrame, keys: Sequence[str], time: str, tiebreak: Sequence[str] = ()
 ) -> DataFrame:
     """The newest whole row of each key. A null time is oldest; the highest tiebreak wins a tie."""
-    return first_per_group(rows, keys, [F.desc_nulls_last(name) for name in (time, *tiebreak)])
+    ranked = dict.fromkeys([time, *tiebreak, *(name for name in rows.columns if name not in keys)])
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_newest"))
+    return newest.select(*keys, "_newest.*").select(*rows.columns)
 
 
 def random_index(size: Column | int, seed: int, *identity: Column | str) -> Column:

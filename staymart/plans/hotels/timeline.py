@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.conditions import filled
 from staymart.functions.dates import SECONDS_PER_DAY, week_start
-from staymart.operators.ordered import day_bands, with_neighbours, with_running
+from staymart.operators.ordered import hot_time_band, with_neighbours, with_running
 from staymart.schemas import HOTEL
 from staymart.sources.scratch import materialize
 
@@ -22,12 +22,12 @@ def rating_history(staging: DataFrame) -> DataFrame:
     best = F.max(F.struct("rating", "review_count", "review_score_text"))
     moments = _timed(staging).groupBy(*HOTEL, F.col("crawl_time").alias("valid_from"))
     states = moments.agg(best.dropFields("review_count").alias("state"))
-    day = day_bands(_timed(staging), HOTEL)("valid_from")
+    day = hot_time_band(_timed(staging), HOTEL, "valid_from")
     compared = with_neighbours(states, HOTEL, "valid_from", day, {"previous": ("state", -1)})
     changed = ~F.col("state").eqNullSafe(F.col("previous"))
 
     changes = materialize(compared.where(changed).drop("previous"))
-    day = day_bands(changes, HOTEL)("valid_from")
+    day = hot_time_band(changes, HOTEL, "valid_from")
     numbered = with_running(changes, HOTEL, ["valid_from"], day, F.sum, F.lit(1))
     periods = with_neighbours(numbered, HOTEL, "valid_from", day, {"valid_to": ("valid_from", 1)})
     version = (F.zeroifnull("before") + 1).cast("int").alias("version")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.text import has_digit
-from staymart.operators.ordered import day_bands, with_running
+from staymart.operators.ordered import hot_time_band, with_running
 from staymart.plans.prices.sightings import raw_hotel_nights
 from staymart.schemas import HOTEL_NIGHT
 from staymart.vocabulary import SOLD_OUT
@@ -43,10 +43,8 @@ def sold_out_spells(raw: DataFrame) -> DataFrame:
     moments = availability(raw).select(*HOTEL_NIGHT, "crawl_time", "sold_out")
     # The sightings of one spell are those that share their next priced moment.
     priced_at = F.when(~F.col("sold_out"), F.col("crawl_time"))
-    band = day_bands(raw_hotel_nights(raw), HOTEL_NIGHT)
-    backwards = with_running(
-        moments, HOTEL_NIGHT, [F.desc("crawl_time")], -band("crawl_time"), F.min, priced_at
-    )
+    band = hot_time_band(raw_hotel_nights(raw), HOTEL_NIGHT, "crawl_time")
+    backwards = with_running(moments, HOTEL_NIGHT, [F.desc("crawl_time")], -band, F.min, priced_at)
     return (
         backwards.where("sold_out")
         .groupBy(*HOTEL_NIGHT, F.col("before").alias("back_at"))

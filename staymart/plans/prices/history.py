@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.dates import utc_day
-from staymart.operators.ordered import as_of_join, day_bands, with_neighbours
+from staymart.operators.ordered import as_of_join, hot_time_band, time_band, with_neighbours
+from staymart.operators.sizes import in_hot_group
 from staymart.plans.prices.sightings import last_sightings, plausible_offers, sightings
 from staymart.schemas import HOTEL_NIGHT
 from staymart.sources.scratch import materialize
@@ -15,7 +16,7 @@ MICROSECONDS_PER_HOUR = 3_600_000_000
 def price_changes(staging: DataFrame) -> DataFrame:
     """Every sighting whose price differs from that of the sighting before it."""
     previous = {"previous_time": ("crawl_time", -1), "previous_price": ("price_vnd", -1)}
-    band = day_bands(plausible_offers(staging), HOTEL_NIGHT)("crawl_time")
+    band = hot_time_band(plausible_offers(staging), HOTEL_NIGHT, "crawl_time")
     return (
         with_neighbours(sightings(staging), HOTEL_NIGHT, "crawl_time", band, previous)
         .withColumn("change_vnd", F.col("price_vnd") - F.col("previous_price"))
@@ -27,7 +28,7 @@ def flash_sales(staging: DataFrame, percent: int = 20) -> DataFrame:
     """The dips in a night's price that lie at least ``percent`` below the prices on both sides."""
     changes = materialize(price_changes(staging))
     following = {"ended_at": ("crawl_time", 1), "price_after": ("price_vnd", 1)}
-    band = day_bands(changes, HOTEL_NIGHT)("crawl_time")
+    band = hot_time_band(changes, HOTEL_NIGHT, "crawl_time")
     lower_side = F.least("previous_price", "price_after")
     return (
         with_neighbours(changes, HOTEL_NIGHT, "crawl_time", band, following)
@@ -45,12 +46,19 @@ def flash_sales(staging: DataFrame, percent: int = 20) -> DataFrame:
 
 def earlier_prices(staging: DataFrame, hours: int = 168) -> DataFrame:
     """Every sighting, beside the newest one that lies at least ``hours`` before it."""
-    seen = sightings(staging)
-    earlier = seen.withColumnsRenamed({"crawl_time": "earlier_time", "price_vnd": "earlier_price"})
-    # Interval arithmetic would follow the daylight saving time of the session's zone.
-    then = F.timestamp_micros(F.unix_micros("crawl_time") - hours * MICROSECONDS_PER_HOUR)
-    band = day_bands(plausible_offers(staging), HOTEL_NIGHT)
-    compared = as_of_join(seen, earlier, HOTEL_NIGHT, then, "earlier_time", band)
+    seen, hot = sightings(staging), in_hot_group(plausible_offers(staging), HOTEL_NIGHT)
+    earlier = {"crawl_time": "earlier_time", "price_vnd": "earlier_price"}
+    # Interval arithmetic would follow the summer time of the session's zone.
+    now, distance = F.unix_micros("crawl_time"), hours * MICROSECONDS_PER_HOUR
+
+    in_order = Window.partitionBy(*HOTEL_NIGHT).orderBy(now)
+    old_enough = in_order.rangeBetween(Window.unboundedPreceding, -distance)
+    ordinary = seen.where(~hot).withColumns(
+        {name: F.last(source).over(old_enough) for source, name in earlier.items()}
+    )
+    history, then = seen.where(hot).withColumnsRenamed(earlier), F.timestamp_micros(now - distance)
+    split = as_of_join(seen.where(hot), history, HOTEL_NIGHT, then, "earlier_time", time_band)
+    compared = ordinary.unionByName(split)
     return compared.withColumn("price_ratio", F.col("price_vnd") / F.col("earlier_price"))
 
 

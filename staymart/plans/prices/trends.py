@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staymart.functions.conditions import filled
 from staymart.functions.dates import utc_day, week_start
 from staymart.operators.effects import column_effects
-from staymart.operators.ordered import day_bands, with_running
+from staymart.operators.ordered import hot_time_band, with_running
 from staymart.operators.quantiles import medians
 from staymart.plans.prices.sightings import last_sightings, plausible_offers, sightings
 from staymart.schemas import HOTEL, HOTEL_NIGHT
@@ -37,7 +37,7 @@ def waiting_odds(staging: DataFrame) -> DataFrame:
     Only sightings that another one follows count. ``mean_saving`` is the part of the price that the
     best later moment would have saved, which is 0 if none was cheaper.
     """
-    band = day_bands(plausible_offers(staging), HOTEL_NIGHT)("crawl_time")
+    band = hot_time_band(plausible_offers(staging), HOTEL_NIGHT, "crawl_time")
     price, best_later = F.col("price_vnd"), F.col("before")
     backwards = [F.desc("crawl_time")]
     seen = with_running(sightings(staging), HOTEL_NIGHT, backwards, -band, F.min, price)

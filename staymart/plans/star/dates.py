@@ -21,17 +21,19 @@ from staymart.functions.dates import (
 from staymart.sources.warehouse import Warehouse
 from staymart.vocabulary import PEAK_HOLIDAYS
 
+STAY_DATES = ["checkin_date", "checkout_date"]
+
 
 def date_roles(staging: DataFrame) -> DataFrame:
-    """The distinct pairs of ``date_key`` and observed label in each ``role``, from one scan."""
-    roles = staging.unpivot("day_of_week", ["checkin_date", "checkout_date"], "role", "date_key")
-    return roles.select("role", "date_key", "day_of_week").distinct()
+    """Each distinct stay as two rows of ``role``, ``date_key`` and observed label."""
+    stays = staging.select("day_of_week", *STAY_DATES).distinct()
+    roles = stays.unpivot("day_of_week", STAY_DATES, "role", "date_key")
+    return roles.select("role", "date_key", "day_of_week")
 
 
 def observed_labels(staging: DataFrame) -> DataFrame:
     """One label per stay date. Taking the smallest makes the choice repeatable."""
-    labels = date_roles(staging).groupBy("date_key")
-    return labels.agg(F.min("day_of_week").alias("day_of_week"))
+    return date_roles(staging).groupBy("date_key").agg(F.min("day_of_week").alias("day_of_week"))
 
 
 def build_dates(staging: DataFrame, holidays: Sequence[date] = PEAK_HOLIDAYS) -> DataFrame:
@@ -50,7 +52,7 @@ def upsert_dates(
     existing: DataFrame, staging: DataFrame, holidays: Sequence[date] = PEAK_HOLIDAYS
 ) -> DataFrame:
     """One row per existing or staged date, with every column taken from the calendar."""
-    stays = staging.select(F.explode(F.array("checkin_date", "checkout_date")).alias("date_key"))
+    stays = staging.select(F.explode(F.array(*STAY_DATES)).alias("date_key"))
     days = existing.select("date_key").unionByName(stays).dropna().distinct()
     return _describe(days, weekday_label("date_key"), holidays)
 

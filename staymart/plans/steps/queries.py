@@ -12,7 +12,7 @@ from staymart.functions.conditions import filled
 from staymart.operators.numbering import number_rows
 from staymart.plans.collection import offers, searches
 from staymart.plans.star import facts, hotels, staging
-from staymart.plans.star.dates import date_roles, observed_labels
+from staymart.plans.star.dates import STAY_DATES, date_roles, observed_labels
 from staymart.sources.inputs import read_table, read_tables
 
 
@@ -25,7 +25,7 @@ def _raw_texts(spark: SparkSession, sf_dir: str, column: str, result: Column) ->
 
 
 def _stay_dates(spark: SparkSession, sf_dir: str, *results: Column) -> DataFrame:
-    both_roles = F.explode(F.array("checkin_date", "checkout_date")).alias("date_key")
+    both_roles = F.explode(F.array(*STAY_DATES)).alias("date_key")
     stays = read_table(spark, sf_dir, "stg_offers").select(both_roles)
     return _conversions(stays, "date_key", *results)
 
@@ -120,7 +120,7 @@ def new_members(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stack_date_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weekday labels that compete for each date, as a check-in and as a check-out."""
-    return date_roles(read_table(spark, sf_dir, "stg_offers"))
+    return date_roles(read_table(spark, sf_dir, "stg_offers")).distinct()
 
 
 def one_value_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ CHILDLESS = frozenset(
     "area base br col embed hr img input link meta param source track wbr script style".split()
 )
 
+# A tag ends at the first ">" outside a quoted value.
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?"""
+# A comment, a whole script or style, a tag or a declaration. The page's end may cut any of them.
 _MARKUP = re.compile(
     r"(<(?:!--(?:-?>|.*?(?:-->|\Z))"
     rf"|script(?=[\s/>]){_REST_OF_TAG}.*?(?:</script(?=[\s/>])[^>]*>?|\Z)"
@@ -61,46 +63,56 @@ class Tags(dict):
 
 
 class Page:
-    """A page cut into pieces, alternately text and markup. An element is its start tag's index."""
+    """A page cut into pieces, alternately text and markup.
+
+    An element is known by the index of its start tag among the pieces; 0 stands for the page.
+    """
 
     def __init__(self, html: str, tags: Tags):
-        self.pieces = pieces = _MARKUP.split(html)
         self.tags = tags
-        self.by_start_tag = by_start_tag = defaultdict(list)
-        self.parent = parent = [0] * len(pieces)
-        self.end = end = [len(pieces)] * len(pieces)
-        self.children = {"first": (first := {}), "last": (last := {})}
-        self.breaks = breaks = set()
-        path, names, open_count = [0], [], defaultdict(int)
-        for at in range(1, len(pieces), 2):
-            name, closes, _ = tags[pieces[at]]
+        self.pieces = _MARKUP.split(html)
+        self.by_start_tag: dict[str, list[int]] = defaultdict(list)
+        self.parent = [0] * len(self.pieces)
+        self.end = [len(self.pieces)] * len(self.pieces)
+        self.children: dict[str, dict[int, int]] = {"first": {}, "last": {}}
+        self.breaks: set[int] = set()
+        self._nest()
+
+    def _nest(self) -> None:
+        """Pair start and end tags, noting each element's place and the tags that break a line."""
+        first_child, last_child = self.children["first"], self.children["last"]
+        open_elements, open_names, times_open = [0], [], defaultdict(int)
+        for at in range(1, len(self.pieces), 2):
+            name, closes, _ = self.tags[self.pieces[at]]
             if closes:
-                while open_count[name]:
-                    closed, end[path.pop()] = names.pop(), at
-                    open_count[closed] -= 1
+                while times_open[name]:
+                    closed = open_names.pop()
+                    times_open[closed] -= 1
+                    self.end[open_elements.pop()] = at
                     if closed in LINE_BREAKERS:
-                        breaks.add(at)
+                        self.breaks.add(at)
                     if closed == name:
                         break
             elif name:
-                by_start_tag[pieces[at]].append(at)
-                parent[at], last[path[-1]] = path[-1], at
-                first.setdefault(path[-1], at)
+                self.by_start_tag[self.pieces[at]].append(at)
+                self.parent[at] = parent = open_elements[-1]
+                first_child.setdefault(parent, at)
+                last_child[parent] = at
                 if name in LINE_BREAKERS:
-                    breaks.add(at)
+                    self.breaks.add(at)
                 if name in CHILDLESS:
-                    end[at] = at
+                    self.end[at] = at
                 else:
-                    path.append(at)
-                    names.append(name)
-                    open_count[name] += 1
+                    open_elements.append(at)
+                    open_names.append(name)
+                    times_open[name] += 1
 
     def select(self, selector: Selector) -> list[int]:
         """The matching elements in document order."""
-        found = []
+        found, wanted = [], selector.attribute
         for start_tag, elements in self.by_start_tag.items():
             name, _, attributes = self.tags[start_tag]
-            if name == selector.tag and selector.attribute in (None, *attributes.items()):
+            if name == selector.tag and (not wanted or wanted in attributes.items()):
                 found += elements
         if selector.parent:
             parents = set(self.select(selector.parent))

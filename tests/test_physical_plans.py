@@ -45,10 +45,14 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
 
 def test_hotels_are_thinned_before_the_shuffle_and_never_numbered_in_one_task(spark, small_dir):
     staging = read_table(spark, small_dir, "stg_offers")
-    assert "row_number(), 1, Partial" in plan_of(incoming_hotels(staging))
+    assert "partial_max" in plan_of(incoming_hotels(staging))
     assert not re.search("Window|SinglePartition", plan_of(build_hotels(staging)))
 
 
+def test_a_top_list_is_cut_before_the_shuffle(spark, small_dir):
+    assert "row_number(), 10, Partial" in plan_of(prices.cheapest_hotels(spark, small_dir))
+
+
 def test_dimensions_are_broadcast_only_if_they_are_small(spark, small_dir, request):
     tables = read_tables(spark, small_dir, "stg_offers", "dim_hotels", "dim_date")
     assert "hashpartitioning" not in plan_of(build_facts(*tables))
@@ -71,7 +75,7 @@ def test_the_history_of_one_hot_night_is_shared_among_tasks(spark, as_if_large):
     staging = spark.range(20_000).select(
         *(F.lit("hot").alias(name) for name in ("city", "hotel_name")),
         F.lit(date(2026, 1, 1)).alias("checkin_date"),
-        F.timestamp_seconds(F.col("id") * 600).alias("crawl_time"),
+        F.timestamp_seconds(F.col("id") * 4).alias("crawl_time"),
         (F.col("id") + 500_000).alias("price_vnd"),
     )
     for report, price in ((history.price_changes, "previous"), (history.earlier_prices, "earlier")):
