@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart import schemas
 from staymart.catalog import QUERIES
+from staymart.plans.collection import searches
 from staymart.plans.collection.loading import collect_batch, load_raw
 from staymart.plans.collection.offers import pages_to_raw
-from staymart.plans.collection.searches import SearchSpace, sample_requests, search_plan
+from staymart.plans.collection.searches import SearchSpace
 from staymart.plans.star.incremental import refresh_batches
 from staymart.plans.star.refresh import control_totals, full_refresh
 from staymart.session import build_session
@@ -37,12 +38,15 @@ STREAMS = {
 
 def plan(spark: SparkSession, args: Namespace) -> None:
     """List every search, or draw those of one collection run."""
-    cities = spark.read.parquet(args.cities)
+    if args.cities:
+        cities = spark.read.parquet(args.cities)
+    else:
+        cities = spark.createDataFrame(zip(searches.DEFAULT_CITIES), schemas.SEARCH_CITIES)
     space = SearchSpace(args.first_date, args.days, args.nights, args.base_url)
     if args.draws is None:
-        _deliver(search_plan(cities, space), args)
+        _deliver(searches.search_plan(cities, space), args)
     else:
-        _deliver(sample_requests(cities, args.draws, args.seed, space), args)
+        _deliver(searches.sample_requests(cities, args.draws, args.seed, space), args)
 
 
 def collect(spark: SparkSession, args: Namespace) -> None:
@@ -84,6 +88,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     writer.trigger(**trigger).start().awaitTermination()
 
 
+def status(spark: SparkSession, args: Namespace) -> None:
+    """Show each table's control totals, and list the folders that no table reads any more."""
+    warehouse = _warehouse(spark, args)
+    control_totals(warehouse).show(truncate=False)
+    for path in warehouse.superseded_paths():
+        print(f"superseded: {path}")
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder or a warehouse, which it only reads."""
     _deliver(QUERIES[args.name](spark, args.data), args)
@@ -109,7 +121,7 @@ def build_parser() -> ArgumentParser:
         return subparser.add_argument
 
     option = command(plan, output)
-    option("--cities", required=True, help="Parquet table with a column city")
+    option("--cities", help="Parquet table with a column city; by default 15 places in Vietnam")
     option("--first-date", type=date.fromisoformat, default=SearchSpace.first_date)
     option("--days", type=int, default=SearchSpace.days)
     option("--nights", type=int, default=SearchSpace.nights)
@@ -142,6 +154,8 @@ def build_parser() -> ArgumentParser:
     option("--inbox", required=True, help="folder in which the files arrive")
     option("--every", help='keep running at an interval such as "5 minutes"')
 
+    command(status, stored)
+
     option = command(query, output)
     option("name", choices=QUERIES, metavar="name")
     option("--data", required=True, help="folder of <table>.parquet files, or a warehouse's root")

@@ -12,6 +12,25 @@ from staymart.operators.joins import join_lookup
 from staymart.operators.numbering import number_rows
 from staymart.operators.picking import random_index
 
+# The destinations that are searched when no table of cities is given.
+DEFAULT_CITIES = (
+    "TP. Hồ Chí Minh",
+    "Hà Nội",
+    "Đà Nẵng",
+    "Phú Quốc",
+    "Hội An",
+    "Nha Trang",
+    "Đà Lạt",
+    "Vũng Tàu",
+    "Hạ Long",
+    "Huế",
+    "Sa Pa",
+    "Cần Thơ",
+    "Quy Nhơn",
+    "Mũi Né - Phan Thiết",
+    "Hà Giang",
+)
+
 # What every search asks for: two adults in one room, shown in Vietnamese and priced in VND.
 FIXED_PARAMETERS = {"group_adults": 2, "no_rooms": 1, "lang": "vi", "selected_currency": "VND"}
 

@@ -41,53 +41,61 @@ SELECT city, week_start, count(*) FILTER (present) AS hotels,
 FROM states GROUP BY ALL
 """
 
-# DuckDB cannot decompose text. Stripping accents folds alike, except for Korean syllables.
-NAMES = r"""(
+
+def names(offers: str) -> str:
+    """DuckDB cannot decompose text. Stripping accents folds alike, but for Korean syllables."""
+    return rf"""(
     SELECT city, hotel_name, count(*) AS offers,
            regexp_replace(replace(lower(strip_accents(hotel_name)), 'đ', 'd'), '[^\pL\pN]', '', 'g')
                AS folded_name
-    FROM stg_offers WHERE city IS NOT NULL AND hotel_name IS NOT NULL GROUP BY city, hotel_name)"""
+    FROM {offers} WHERE city IS NOT NULL AND hotel_name IS NOT NULL GROUP BY city, hotel_name)"""
+
+
+def similar_names(offers: str) -> str:
+    """DuckDB's own edit distance counts bytes, so this tries every position instead."""
+    return f"""
+    WITH forms AS (SELECT city, hotel_name, folded_name AS text, length(folded_name) AS size
+                   FROM {names(offers)} WHERE hotel_name <> 'Không rõ' AND folded_name <> '')
+    SELECT city, a.hotel_name AS name_a, b.hotel_name AS name_b, (a.text <> b.text)::INT AS distance
+    FROM forms a JOIN forms b USING (city)
+    WHERE a.hotel_name < b.hotel_name AND abs(a.size - b.size) <= 1
+      AND list_bool_or([left(a.text, n) = left(b.text, n)
+                        AND substr(a.text, n + 1 + (a.size >= b.size)::INT)
+                          = substr(b.text, n + 1 + (b.size >= a.size)::INT)
+                        FOR n IN range(greatest(a.size, b.size))])"""
+
+
+def clusters(offers: str) -> str:
+    return f"""
+    WITH RECURSIVE
+        pairs AS MATERIALIZED (SELECT city, name_a, name_b FROM ({similar_names(offers)})),
+        links AS (FROM pairs UNION SELECT city, name_b, name_a FROM pairs),
+        reached AS (SELECT city, hotel_name, hotel_name AS member FROM {names(offers)}
+                    UNION
+                    SELECT r.city, r.hotel_name, l.name_b
+                    FROM reached r JOIN links l ON l.city = r.city AND l.name_a = r.member)
+    SELECT r.city, r.hotel_name, first(member ORDER BY offers DESC, member) AS cluster_name,
+           count(*) AS cluster_size, sum(offers)::BIGINT AS cluster_offers
+    FROM reached r JOIN {names(offers)} n ON n.city = r.city AND n.hotel_name = r.member
+    GROUP BY ALL"""
+
 
 SPELLING_GROUPS = f"""
 SELECT *, count(*) OVER spelled AS spellings,
        first(hotel_name) OVER (spelled ORDER BY offers DESC, hotel_name) AS preferred_name
-FROM {NAMES}
+FROM {names("stg_offers")}
 WINDOW spelled AS (PARTITION BY city, folded_name, CASE WHEN folded_name = '' THEN hotel_name END)
 """
 
-# DuckDB's own edit distance counts bytes, so the statement tries every position instead.
-SIMILAR_NAMES = f"""
-WITH forms AS (SELECT city, hotel_name, folded_name AS text, length(folded_name) AS size
-               FROM {NAMES} WHERE hotel_name <> 'Không rõ' AND folded_name <> '')
-SELECT city, a.hotel_name AS name_a, b.hotel_name AS name_b, (a.text <> b.text)::INT AS distance
-FROM forms a JOIN forms b USING (city)
-WHERE a.hotel_name < b.hotel_name AND abs(a.size - b.size) <= 1
-  AND list_bool_or([left(a.text, n) = left(b.text, n)
-                    AND substr(a.text, n + 1 + (a.size >= b.size)::INT)
-                      = substr(b.text, n + 1 + (b.size >= a.size)::INT)
-                    FOR n IN range(greatest(a.size, b.size))])
-"""
+SIMILAR_NAMES = similar_names("stg_offers")
 
-IDENTITY_CLUSTERS = f"""
-WITH RECURSIVE
-    names AS {NAMES},
-    pairs AS MATERIALIZED ({SIMILAR_NAMES}),
-    links AS (SELECT city, name_a, name_b FROM pairs UNION SELECT city, name_b, name_a FROM pairs),
-    reached AS (SELECT city, hotel_name, hotel_name AS member FROM names
-                UNION
-                SELECT r.city, r.hotel_name, l.name_b
-                FROM reached r JOIN links l ON l.city = r.city AND l.name_a = r.member)
-SELECT r.city, r.hotel_name, first(member ORDER BY offers DESC, member) AS cluster_name,
-       count(*) AS cluster_size, sum(offers)::BIGINT AS cluster_offers
-FROM reached r JOIN names n ON n.city = r.city AND n.hotel_name = r.member GROUP BY ALL
-"""
+IDENTITY_CLUSTERS = clusters("stg_offers")
 
 SURVIVING_KEYS = f"""
-WITH stg_offers AS (SELECT city, hotel_name FROM main.stg_offers
-                    UNION ALL SELECT city, hotel_name FROM dim_hotels)
 SELECT hotel_key, city, hotel_name,
        if(cluster_name IS NULL, hotel_key, min(hotel_key) OVER (PARTITION BY city, cluster_name))
            AS surviving_key,
        coalesce(cluster_name, hotel_name) AS surviving_name
-FROM dim_hotels LEFT JOIN ({IDENTITY_CLUSTERS}) USING (city, hotel_name)
+FROM dim_hotels LEFT JOIN ({clusters("(FROM stg_offers UNION ALL BY NAME FROM dim_hotels)")})
+USING (city, hotel_name)
 """

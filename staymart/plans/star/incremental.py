@@ -1,4 +1,4 @@
-"""The incremental refresh: its work follows the new batches, not the size of the history.
+"""The incremental refresh: it reads the new batches and the dimensions, but none of the history.
 
 Every step gives the same result when it is repeated, and members are stored before the facts that
 point to them. So a run that stopped anywhere is simply started again.

@@ -100,8 +100,8 @@ def first_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table after a full refresh of a filled warehouse."""
-    warehouse = _warehouse_with(spark, sf_dir, "raw_offers", *STAR_INPUTS, "fact_prices")
-    refresh.full_refresh(warehouse)
+    warehouse = _warehouse_with(spark, sf_dir, *STAR_INPUTS, "fact_prices")
+    refresh.full_refresh(warehouse, read_table(spark, sf_dir, "raw_offers"))
     return warehouse.facts.read()
 
 

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.operators.sizes import fill_cores
 from staymart.plans.star.dates import load_dates
 from staymart.plans.star.facts import load_facts
 from staymart.plans.star.hotels import load_hotels
@@ -28,7 +29,7 @@ def full_refresh(
 ) -> None:
     """Load the newly collected offers, if any, then refresh staging, dimensions and facts."""
     if collected is not None:
-        warehouse.raw.append(collected)
+        warehouse.raw.append(fill_cores(collected))
     load_staging(warehouse, warehouse.raw.read("batch_id"), strict)
     staging = warehouse.staging.read()
     side_by_side(

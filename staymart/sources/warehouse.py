@@ -40,6 +40,12 @@ class Warehouse:
         table.publish()
         return table
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that no table reads any more, for a retention policy to clear."""
+        names = Folder(self.spark, self.root).find("*")
+        tables = [Table(self.spark, f"{self.root}/{name}", StructType()) for name in names]
+        return [path for table in tables for path in table.superseded_paths()]
+
     def import_tables(self, data_dir: str, *names: str) -> None:
         """Take over tables of a data folder as this warehouse's own copies."""
 

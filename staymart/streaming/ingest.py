@@ -74,7 +74,7 @@ def drop_redelivered(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def handle(arrived: DataFrame, epoch: int) -> None:
         crawl_day = utc_day(parse_timestamp("crawl_time")).alias("crawl_day")
         offers = arrived.select("*", *digest(*RAW.names), crawl_day)
-        # Copies share their crawl time, so Parquet can skip the history of all other days.
+        # Copies share their crawl time, so Parquet can skip the history of all but these few days.
         days = [day for (day,) in offers.select("crawl_day").dropna().distinct().collect()]
         known = table.read().where(F.col("crawl_day").isin(days) | F.isnull("crawl_day"))
         redelivered = materialize(

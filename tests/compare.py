@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -22,9 +20,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    explainer = result.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def as_table(result: DataFrame | pa.Table) -> pa.Table:

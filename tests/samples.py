@@ -42,7 +42,7 @@ NIGHTS = [date(2025, 12, day) for day in (2, 20, 21, 22, 23, 24, 24, 25, 27)] +
 # Crawl times tie often, lie exactly 30 minutes or a week apart, and span a change of summer time.
 TIMES = [
     datetime(2025, 10, 26) + timedelta(days=days, seconds=seconds)
-    for days in (0, 1, 6, 7, 8, 14, 29)
+    for days in (0, 1, 2, 6, 7, 8, 14, 15, 29)
     for seconds in (0, 1800, 3601, 30_600, 34_200, 86_399)
 ]
 
@@ -121,7 +121,7 @@ def _raw_offer(chance: random.Random) -> tuple:
         _sometimes(chance, str(night + timedelta(1)), [*BAD_DATES, None, None]),
         _sometimes(chance, WEEKDAYS[(night.weekday() + 1) % 7], [None]),
         _sometimes(chance, str(pick(TIMES)), [*BAD_TIMES, None, None]),
-        pick([-1, 2, 3, 7, 12]),
+        pick([-1, 2, 3, 4, 5, 6, 7, 9, 12]),
     )
 
 

@@ -1,5 +1,7 @@
 """The command line, from stored pages to a report on the warehouse."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -30,6 +32,11 @@ def test_planning(small_dir, tmp_path):
     assert (len(plan), len(draws)) == (30, 70) and {draw[1:] for draw in draws} <= set(plan)
 
 
+def test_the_default_plan_has_thirty_nights_in_fifteen_places(tmp_path):
+    run(f"plan --out {tmp_path}/all")
+    assert len(set(rows_of(pq.read_table(tmp_path / "all")))) == 450
+
+
 def test_collect_restore_refresh_and_report(small_dir, warehouse, tmp_path):
     into, pages = f"--warehouse {warehouse.root}", f"--pages {small_dir}/result_pages.parquet"
     run(f"collect {into} {pages} --backup {tmp_path}/backup --count 12")
@@ -47,6 +54,15 @@ def test_updating_chosen_batches(awkward_dir, warehouse):
     assert rows_of(warehouse.facts.read("batch_id").select("batch_id").distinct()) == [(2,), (7,)]
 
 
+def test_status_lists_what_a_replacement_superseded(small_dir, warehouse, capsys):
+    for _ in range(2):
+        warehouse.import_tables(small_dir, "dim_date")
+    run(f"status --warehouse {warehouse.root}")
+    printed = capsys.readouterr().out
+    assert re.search(rf"dim_date *\|{warehouse.dates.read().count()} ", printed)
+    assert re.findall(r"superseded: .*/(\w+/\d+)-", printed) == ["dim_date/00000001"]
+
+
 def test_a_stream_takes_each_file_once(awkward_dir, warehouse):
     for _ in range(2):
         run(f"stream staging --warehouse {warehouse.root} --inbox {awkward_dir}/raw_offers.parquet")

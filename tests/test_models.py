@@ -19,6 +19,22 @@ def log_error(estimated, actual) -> float:
     return np.median(np.abs(np.log(estimated / actual)))
 
 
+@pytest.mark.parametrize(
+    "query, statement, lowest, highest",
+    [
+        (queries.predict_prices, sql.HELD_OUT_PRICES, 1e3, 1e9),
+        (queries.predict_sold_out, sql.HELD_OUT_SELL_OUTS, 0, 1),
+        (queries.complete_price_matrix, sql.OBSERVED_MATRIX, 1e3, 1e9),
+        (queries.segment_hotels, sql.SEGMENTED_HOTELS, 1, 5),
+    ],
+    ids=["prices", "sold_out", "matrix", "segments"],
+)
+def test_every_odd_row_gets_a_sane_estimate(spark, awkward_dir, query, statement, lowest, highest):
+    result = query(spark, awkward_dir).toArrow()
+    assert_same_table(result.select(result.column_names[:-1]), run_sql(statement, awkward_dir))
+    assert all(lowest <= row[-1] <= highest for row in rows_of(result))
+
+
 def test_predicted_prices_beat_the_hotel_median(spark, data_dir):
     result = queries.predict_prices(spark, data_dir).toArrow()
     expected = run_sql(sql.HELD_OUT_PRICES, data_dir)

@@ -18,8 +18,8 @@ from staymart.sources.inputs import read_table, read_tables
 from tests.compare import plan_of, rows_of
 
 
-def largest_task_share(rows: DataFrame) -> float:
-    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("price"))
+def largest_task_share(rows: DataFrame, column: str) -> float:
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count(column))
     sizes = [size for _, size in rows_of(tasks)]
     return max(sizes) / sum(sizes)
 
@@ -78,9 +78,9 @@ def test_the_history_of_one_hot_night_is_shared_among_tasks(spark, as_if_large):
         F.timestamp_seconds(F.col("id") * 4).alias("crawl_time"),
         (F.col("id") + 500_000).alias("price_vnd"),
     )
-    for report, price in ((history.price_changes, "previous"), (history.earlier_prices, "earlier")):
-        result = report(staging).withColumnRenamed(f"{price}_price", "price")
-        assert largest_task_share(result) < 0.25
+    changes, comparisons = history.price_changes(staging), history.earlier_prices(staging, hours=1)
+    assert largest_task_share(changes, "previous_price") < 0.25
+    assert largest_task_share(comparisons, "earlier_price") < 0.25
 
 
 def test_only_small_inputs_in_few_files_are_spread_out(spark, data_dir, request):

@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 from staymart import schemas
+from staymart.plans.hotels.queries import link_renamed_hotels
 from staymart.plans.hotels.renames import link_renames
 from tests.brute_force import read_rows
 from tests.compare import assert_same_rows, rows_of
@@ -40,6 +41,13 @@ def test_only_the_hotel_that_continues_is_linked(spark):
     assert_same_rows(links.select("old_name", "new_name"), [("Old Name", "Successor")])
 
 
+def test_links_lead_forward_in_time_and_never_fork(spark, data_dir):
+    links = link_renamed_hotels(spark, data_dir).collect()
+    assert links and all(link.last_seen_on <= link.first_seen_on for link in links)
+    for end in ("old_name", "new_name"):
+        assert len({(link.city, link[end]) for link in links}) == len(links)
+
+
 def test_renames_planted_in_real_histories_are_found(spark, data_dir):
     offers = read_rows(data_dir, "stg_offers")
     times = defaultdict(list)

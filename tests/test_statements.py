@@ -1,6 +1,7 @@
 """Every query that SQL can state, against that statement as DuckDB runs it."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -120,11 +121,25 @@ def each_of(*queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, any_dir, request) -> dict:
+    """The plan and rows of each selected query. On so little data, several can run at once."""
+
+    def run(query) -> tuple:
+        result = query(spark, any_dir)
+        return plan_of(result), result.toArrow()
+
+    tests = [t for t in request.session.items if t.function is test_query_matches_its_statement]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in selected}
+
+
 @each_of(*STATEMENTS)
-def test_query_matches_its_statement(spark, any_dir, query):
-    result = query(spark, any_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_same_table(result, run_sql(STATEMENTS[query], any_dir))
+def test_query_matches_its_statement(outcomes, any_dir, query):
+    plan, rows = outcomes[query].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert_same_table(rows, run_sql(STATEMENTS[query], any_dir))
 
 
 @each_of(

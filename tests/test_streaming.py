@@ -53,7 +53,13 @@ def test_the_streamed_star_has_each_hotel_once_with_all_its_facts(spark, any_dir
     assert keys == list(range(1, len(keys) + 1))
 
 
-def test_staging(warehouse, awkward_dir, newest_first, run_with_a_stop):
+def test_extraction_resumes(spark, warehouse, awkward_dir, run_with_a_stop):
+    pieces = ascending_pieces(read_table(spark, awkward_dir, "result_pages"), "page_id")
+    run_with_a_stop(ingest.extract_offers, pieces[::-1], "raw_offers")
+    assert_same_rows(warehouse.raw.read(), [row[2:] for row in raw_offers_of_pages(awkward_dir)])
+
+
+def test_staging_resumes(warehouse, awkward_dir, newest_first, run_with_a_stop):
     run_with_a_stop(ingest.stage_offers, newest_first, "rejected_offers")
     staged = run_sql(sql.STAGED_BATCHES, awkward_dir)
     assert_same_table(warehouse.staging.read("batch_id"), staged)
@@ -62,7 +68,7 @@ def test_staging(warehouse, awkward_dir, newest_first, run_with_a_stop):
     assert_same_table(warehouse.rejects.read(), run_sql(rejected, awkward_dir))
 
 
-def test_star(warehouse, awkward_dir, newest_first, run_with_a_stop):
+def test_the_star_resumes(warehouse, awkward_dir, newest_first, run_with_a_stop):
     run_with_a_stop(ingest.refresh_star, newest_first, "fact_prices")
     counts = warehouse.facts.read().groupBy("hotel_key").count()
     hotels = warehouse.hotels.read().join(counts, "hotel_key", "full").drop("hotel_key")
@@ -80,8 +86,8 @@ def test_redeliveries_with_a_batch_in_two_parts(warehouse, awkward_dir, raw, run
     assert_same_table(kept, run_sql(sql.FIRST_DELIVERIES, awkward_dir))
 
 
-def test_alerts(warehouse, awkward_dir, raw, run_with_a_stop):
-    pieces = [raw.where(F.col("batch_id").isin(ids)) for ids in ([-1], [2], [3, 7, 12])]
+def test_alerts_resume(warehouse, awkward_dir, raw, run_with_a_stop):
+    pieces = [raw.where(f"batch_id {relation} 2") for relation in "<=>"]
     run_with_a_stop(prices.alert_price_drops, pieces, "price_drop_alerts")
     alerts = prices.price_drop_alerts(warehouse).read()
     assert_same_table(alerts, run_sql(sql.PRICE_DROP_ALERTS, awkward_dir))
@@ -96,7 +102,9 @@ def test_alerts(warehouse, awkward_dir, raw, run_with_a_stop):
     ],
     ids=["board", "hours", "sessions"],
 )
-def test_aggregates(warehouse, awkward_dir, newest_first, run_with_a_stop, job, table, statement):
+def test_aggregates_resume_and_count_late_rows(
+    warehouse, awkward_dir, newest_first, run_with_a_stop, job, table, statement
+):
     run_with_a_stop(job, newest_first, table.__name__)
     assert_same_table(table(warehouse).read(), run_sql(statement, awkward_dir))
 
