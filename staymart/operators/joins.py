@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.sizes import fits_broadcast, hot_keys, hot_row_limit
+from staymart.operators.sizes import fits_broadcast, hot_keys, hot_row_limit, is_small
 
 MOST_SALTS = 4_096
 
@@ -26,7 +26,7 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), on, how)
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     limit = hot_row_limit(rows)
-    hot = {} if fits_broadcast(rows) else hot_keys(rows, key, limit)
+    hot = {} if is_small(rows) else hot_keys(rows, key, limit)
     if not hot:
         return rows.join(lookup, on, how)
 

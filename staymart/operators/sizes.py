@@ -18,6 +18,9 @@ MOST_HOT_KEYS = 1_000
 # Group sizes are estimated from about this many rows per hot group, so to within a few percent.
 ROWS_PER_ESTIMATE = 1_000
 
+# Up to this compressed size, looking for hot keys would cost more than one task doing all the work.
+SMALL_BYTES = 10 * 1024 * 1024
+
 # Compressed input that is worth a task of its own when every row has to be parsed.
 BYTES_PER_PARSING_TASK = 128 * 1024
 
@@ -29,8 +32,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's size limit for a broadcast."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are so few that their skew does not matter."""
+    return estimated_bytes(rows) <= min(_broadcast_limit(rows), SMALL_BYTES)
 
 
 def hot_row_limit(rows: DataFrame) -> int:
@@ -54,7 +61,7 @@ def in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column:
     It serves for anything aggregated from the rows as well. If the hot groups are too many to list,
     all groups count as hot.
     """
-    if fits_broadcast(rows):
+    if is_small(rows):
         return F.lit(False)
     key = F.xxhash64(*keys)
     hot = hot_keys(rows, key, hot_row_limit(rows))
@@ -67,7 +74,11 @@ def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
     A large input has enough splits already and is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not fits_broadcast(rows):
+    if rows.isStreaming or not is_small(rows):
         return rows
     tasks = min(cores, estimated_bytes(rows) // BYTES_PER_PARSING_TASK)
     return rows.repartition(tasks, *by) if tasks > max(len(rows.inputFiles()), 1) else rows
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,6 +1,8 @@
 """Batches: the daily loads that brought the raw offers. A higher ``batch_id`` is a later load."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -9,6 +11,11 @@ def batch_ids(raw: DataFrame) -> list[int]:
     return sorted(row.batch_id for row in raw.select("batch_id").distinct().collect())
 
 
+def distinct_days(rows: DataFrame, day: Column) -> list[date]:
+    """The days that a load touches, to filter a history by. The calendar bounds their number."""
+    return [value for (value,) in rows.select(day.alias("day")).dropna().distinct().collect()]
+
+
 def split_off_last_batch(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of all earlier batches, and those of the last one."""
     last = F.lit(raw.agg(F.max("batch_id")).first()[0])

@@ -5,6 +5,7 @@ a job cannot replace what it reads. Here every write goes to a new numbered subf
 once Spark has put its ``_SUCCESS`` marker there.
 """
 
+import re
 import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,9 +22,10 @@ class Folder:
     """A folder with a subfolder ``<number>-<label>.<random suffix>`` for each write."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(given).toString()
 
     def make(self, name: str = "") -> None:
         """Create the folder, or a subfolder of it, unless it exists."""
@@ -36,14 +38,20 @@ class Folder:
         paths = (found[i].getPath().toString() for i in range(len(found)))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def finished_writes(self, label: str = "*") -> list[str]:
+    def writes(self) -> list[str]:
+        """The names of all subfolders that a write has begun, oldest first."""
+        return self.find(f"{_NUMBER}-*")
+
+    def finished_writes(self) -> list[str]:
         """The names of the subfolders whose write succeeded, oldest first."""
-        return [marker.partition("/")[0] for marker in self.find(f"{_NUMBER}-{label}.*/_SUCCESS")]
+        return [marker.partition("/")[0] for marker in self.find(f"{_NUMBER}-*/_SUCCESS")]
 
     @contextmanager
     def next_write(self, label: str) -> Iterator[str]:
         """Name a new subfolder for the block to write. If the block fails, it is removed again."""
-        numbers = [int(name.partition("-")[0]) for name in self.find(f"{_NUMBER}-*")]
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"a label may hold only letters, digits, _ and -, not {label!r}")
+        numbers = [int(name.partition("-")[0]) for name in self.writes()]
         name = f"{max(numbers, default=0) + 1:08d}-{label}.{secrets.token_hex(4)}"
         try:
             yield name
@@ -53,3 +61,8 @@ class Folder:
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def label_of(name: str) -> str:
+    """The label in the name of a write's subfolder."""
+    return name.partition("-")[2].rpartition(".")[0]

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from staymart.operators.sizes import fill_cores
 from staymart.schemas import LINEAGE, conform
-from staymart.sources.folders import MARK_SUCCESS, Folder
+from staymart.sources.folders import MARK_SUCCESS, Folder, label_of
 
 
 class Table:
@@ -59,17 +59,19 @@ class Table:
         return self._scan([name], rows.schema).drop("batch")
 
     def superseded_paths(self) -> list[str]:
-        """The folders that the table no longer reads, for a retention policy to clear."""
+        """The folders of replaced and abandoned writes, for a retention policy to clear."""
         in_use = {part.partition("/")[0] for part in self._current_parts().values()}
-        writes = self.folder.finished_writes()
-        return [f"{self.folder.path}/{name}" for name in writes if name not in in_use]
+        newest = max(in_use, default="")
+        unused = [name for name in self.folder.writes() if name < newest and name not in in_use]
+        return [f"{self.folder.path}/{name}" for name in unused]
 
     def publish(self) -> None:
         """Point the table's catalog view, if it has one, at the current rows."""
         if self.view is None:
             return
         parts = [p for p in self._current_parts().values() if self.folder.find(f"{p}/part-*")]
-        source = f"FROM parquet.`{self.folder.path}/{{{','.join(parts)}}}`" if parts else "LIMIT 0"
+        pattern = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+        source = f"FROM parquet.`{self.folder.path}/{pattern}`" if parts else "LIMIT 0"
         columns = ", ".join(
             f"CAST({f.name if parts else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
             for f in self.schema
@@ -79,9 +81,9 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         rows = conform(rows, self.schema, keep_lineage=True)
         label = f"{kind}-{tag}" if tag else kind
-        if tag and (done := self.folder.finished_writes(label)):
-            name = done[0]
-        else:
+        earlier = self.folder.finished_writes() if tag else []
+        name = next((name for name in earlier if label_of(name) == label), None)
+        if name is None:
             with self.folder.next_write(label) as name:
                 self._save(rows.write, name)
         self.publish()
@@ -97,10 +99,10 @@ class Table:
         """By name: the last replacement, the appends since, and each batch's newest folder."""
         parts = {}
         for name in self.folder.finished_writes():
-            label = name.partition("-")[2]
+            label = label_of(name)
             if label.startswith("replace"):
                 parts.clear()
-            found = self.folder.find(f"{name}/batch=*") if label.startswith("batches") else [name]
+            found = self.folder.find(f"{name}/batch=*") if label == "batches" else [name]
             parts.update((path.rpartition("/")[2], path) for path in found)
         return parts
 

@@ -1,5 +1,8 @@
 """Loading the warehouse continuously: pages to raw offers, and those to staging or the star."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,10 +16,12 @@ from staymart.plans.star.incremental import absorb_members
 from staymart.plans.star.staging import accepted_offers, quarantined_offers, rejected_offers, stage
 from staymart.schemas import DATE, LONG, RAW, RAW_BATCHES, schema_of
 from staymart.session import side_by_side
+from staymart.sources.batches import distinct_days
 from staymart.sources.scratch import materialize
 from staymart.sources.table import Table
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming.sinks import each_micro_batch
+from staymart.vocabulary import PEAK_HOLIDAYS
 
 FIRST_DELIVERIES = schema_of(*RAW_BATCHES, digest_high=LONG, digest_low=LONG, crawl_day=DATE)
 
@@ -43,7 +48,9 @@ def stage_offers(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return each_micro_batch(raw, warehouse, "staging", handle)
 
 
-def refresh_star(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def refresh_star(
+    raw: DataFrame, warehouse: Warehouse, holidays: Sequence[date] = PEAK_HOLIDAYS
+) -> DataStreamWriter:
     """Keep staging, dimensions and facts current, by the rules of the incremental refresh."""
 
     def handle(arrived: DataFrame, epoch: int) -> None:
@@ -53,7 +60,8 @@ def refresh_star(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             lambda: warehouse.staging.append(accepted_offers(arrived), tag),
             lambda: warehouse.rejects.append(quarantined_offers(arrived), tag),
         )
-        warehouse.facts.append(build_facts(staged, *absorb_members(warehouse, staged)), tag)
+        hotels, dates = absorb_members(warehouse, staged, holidays)
+        warehouse.facts.append(build_facts(staged, hotels, dates), tag)
 
     return each_micro_batch(raw, warehouse, "star", handle)
 
@@ -75,7 +83,7 @@ def drop_redelivered(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         crawl_day = utc_day(parse_timestamp("crawl_time")).alias("crawl_day")
         offers = arrived.select("*", *digest(*RAW.names), crawl_day)
         # Copies share their crawl time, so Parquet can skip the history of all but these few days.
-        days = [day for (day,) in offers.select("crawl_day").dropna().distinct().collect()]
+        days = distinct_days(arrived, crawl_day)
         known = table.read().where(F.col("crawl_day").isin(days) | F.isnull("crawl_day"))
         redelivered = materialize(
             offers.unionByName(known)

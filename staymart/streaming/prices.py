@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staymart.functions.conditions import filled
+from staymart.functions.dates import parse_date
 from staymart.functions.text import parse_amount
 from staymart.plans.prices.sightings import is_plausible, raw_hotel_nights
 from staymart.schemas import BOOLEAN, DATE, HOTEL_NIGHT, LONG, STRING, TIMESTAMP, schema_of
+from staymart.sources.batches import distinct_days
 from staymart.sources.table import Table
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming.sinks import KeyedTable, each_micro_batch
@@ -63,8 +65,11 @@ def alert_price_drops(raw: DataFrame, warehouse: Warehouse, percent: int = 10) -
 def _record_lows(raw: DataFrame, earlier_records: DataFrame) -> DataFrame:
     """The batches of ``raw`` that bring a night's first price, or one below all before."""
     prices = raw_hotel_nights(raw).select(*HOTEL_NIGHT, "batch_id", _plausible_price().alias("low"))
+    # Past nights are no longer searched, so Parquet can skip their records.
+    nights = distinct_days(raw, parse_date("checkin_date"))
+    relevant = earlier_records.where(F.col("checkin_date").isin(nights))
     # Without a batch, a night's earlier records shrink to one row, which sorts first.
-    known = earlier_records.select(*HOTEL_NIGHT, F.col("new_low").alias("low"))
+    known = relevant.select(*HOTEL_NIGHT, F.col("new_low").alias("low"))
     in_order = Window.partitionBy(*HOTEL_NIGHT).orderBy(F.asc_nulls_first("batch_id"))
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staymart import schemas
 from staymart.session import side_by_side
 from staymart.sources.csv_backup import read_backup, write_backup
-from staymart.sources.folders import MARK_SUCCESS
+from staymart.sources.folders import MARK_SUCCESS, Folder
 from staymart.sources.inputs import read_table
 from staymart.sources.scratch import clearing_scratch, materialize, shared_folder
 from staymart.sources.warehouse import Warehouse
@@ -65,8 +65,10 @@ def test_the_files_of_a_killed_write_are_never_read(spark, table):
     table.append(spark.range(2))
     unmarked = spark.range(5, 9).write.options(**dict.fromkeys(MARK_SUCCESS, "false"))
     unmarked.parquet(f"{table.folder.path}/00000002-replace.0")
+    assert table.superseded_paths() == []
     table.append(spark.range(2, 3))
     assert ids(table.read()) == [0, 1, 2]
+    assert table.superseded_paths() == [f"{table.folder.path}/00000002-replace.0"]
 
 
 def test_a_tagged_write_happens_once(spark, table):
@@ -75,6 +77,13 @@ def test_a_tagged_write_happens_once(spark, table):
     assert ids(stored) == [0] and ids(table.read()) == [0, 5]
 
 
+@pytest.mark.parametrize("tag", ["../elsewhere", "job-*"])
+def test_a_tag_cannot_name_other_folders(spark, table, tag):
+    table.append(spark.range(1), "job-1")
+    with pytest.raises(ValueError, match="label"):
+        table.append(spark.range(1), tag)
+
+
 def test_a_replayed_batch_replaces_only_itself_even_if_it_is_now_empty(spark, table):
     schema = "id long, batch_id long"
     table.replace_batches(frame(spark, schema, [(1, -1), (2, 2), (3, 3), (4, 4)]), [-1, 2, 3])
@@ -92,6 +101,13 @@ def test_a_database_shows_the_current_tables_to_sql(spark, tmp_path):
     assert ids(spark.table("shown.numbers")) == [1, 7]
 
 
+def test_paths_are_made_absolute_and_may_hold_spaces(spark, tmp_path):
+    assert Folder(spark, "relative/").path == f"file:{Path.cwd()}/relative"
+    table = Warehouse(spark, str(tmp_path / "hotel prices 100%")).table("numbers", NUMBERS)
+    table.append(spark.range(2))
+    assert ids(table.read()) == [0, 1]
+
+
 def test_a_missing_column_is_refused(spark, warehouse, tmp_path):
     lacking = frame(spark, schemas.RAW_BATCHES, [raw_offer()]).drop("rating")
     with pytest.raises(schemas.MissingColumns, match="rating"):
