@@ -22,7 +22,7 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_backup(offers: DataFrame, path: str) -> str:
-    """Make the nine raw columns the backup at ``path``, and return the folder with its files.
+    """Make the nine raw columns the backup at ``path``, and return the URI of its files' folder.
 
     It takes the place of an earlier backup entirely, but only once it is complete.
     """

@@ -126,7 +126,7 @@ def test_a_backup_restores_every_character_and_suits_other_readers(spark, tmp_pa
     assert_same_rows(read_backup(spark, str(tmp_path)), rows)
 
     records = []
-    for file in Path(folder).glob("*.csv"):
+    for file in Path(urlparse(folder).path).glob("*.csv"):
         assert file.read_bytes().startswith(b"\xef\xbb\xbfcity,hotel_name,")
         with file.open(encoding="utf-8-sig", newline="") as lines:
             header, *body = csv.reader(lines)
