@@ -15,7 +15,7 @@ from staymart.operators.sizes import fill_cores
 from staymart.plans.star.dates import load_dates
 from staymart.plans.star.facts import load_facts
 from staymart.plans.star.hotels import load_hotels
-from staymart.plans.star.staging import load_staging
+from staymart.plans.star.staging import load_staging, require_readable
 from staymart.session import side_by_side
 from staymart.sources.warehouse import Warehouse
 from staymart.vocabulary import PEAK_HOLIDAYS
@@ -27,10 +27,17 @@ def full_refresh(
     strict: bool = False,
     holidays: Sequence[date] = PEAK_HOLIDAYS,
 ) -> None:
-    """Load the newly collected offers, if any, then refresh staging, dimensions and facts."""
+    """Load the newly collected offers, if any, then refresh staging, dimensions and facts.
+
+    With ``strict``, an offer that staging would reject fails the run before anything is written.
+    """
+    if strict and collected is not None:
+        require_readable(collected)
+    if strict:
+        require_readable(warehouse.raw.read())
     if collected is not None:
         warehouse.raw.append(fill_cores(collected))
-    load_staging(warehouse, warehouse.raw.read("batch_id"), strict)
+    load_staging(warehouse, warehouse.raw.read("batch_id"))
     staging = warehouse.staging.read()
     side_by_side(
         warehouse.spark,

@@ -59,6 +59,12 @@ def rejected_offers(raw: DataFrame) -> DataFrame:
     return _with_first_fault(raw, unreadable())
 
 
+def require_readable(raw: DataFrame) -> None:
+    """Raise :class:`InvalidOffer` if staging would reject any of the offers."""
+    if offer := rejected_offers(raw).first():
+        raise InvalidOffer(f"{offer.reason}: {offer}")
+
+
 def quarantined_offers(raw: DataFrame) -> DataFrame:
     """The priced offers that cannot reach the fact table, unchanged, with their ``reason``."""
     return _with_first_fault(raw, unreadable() | unjoinable())
@@ -93,8 +99,8 @@ def load_staging(warehouse: Warehouse, raw: DataFrame, strict: bool = False) ->
     With ``strict``, a rejected offer fails the run before anything is written.
     """
     staged, rejected = stage(fill_cores(raw)), rejected_offers(raw)
-    if strict and (offer := rejected.first()):
-        raise InvalidOffer(f"{offer.reason}: {offer}")
+    if strict:
+        require_readable(raw)
     side_by_side(
         warehouse.spark,
         lambda: warehouse.staging.append(staged),

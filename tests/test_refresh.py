@@ -114,7 +114,9 @@ def test_facts_without_members_are_found(refreshed):
 def test_rejected_offers_are_set_aside_or_fail_a_strict_run(warehouse, raw):
     with pytest.raises(InvalidOffer, match="2025-02-30"):
         load_staging(warehouse, raw, strict=True)
-    assert not warehouse.staging.exists() and not warehouse.rejects.exists()
+    with pytest.raises(InvalidOffer, match="2025-02-30"):
+        full_refresh(warehouse, raw, strict=True)
+    assert not any(t.exists() for t in (warehouse.raw, warehouse.staging, warehouse.rejects))
     load_staging(warehouse, raw.where("batch_id = 1"), strict=True)
     load_staging(warehouse, raw)
     *texts, batch_id = TWO_DAYS[3].values()
