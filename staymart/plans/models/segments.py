@@ -27,7 +27,9 @@ def segment_hotels(
 
     point = F.array(*(axis / spread for axis, spread in zip(axes, spreads) if spread))
     points = priced.withColumn("features", array_to_vector(point))
-    clustered = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points).transform(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row")
+    clustered = k_means.fit(points).transform(points)
     levels = clustered.groupBy("prediction").agg(F.avg(axes[0]).alias("level")).collect()
     by_level = [row.prediction for row in sorted(levels, key=lambda row: row.level)]
     segment = F.array_position(F.lit(by_level), F.col("prediction")).cast("int")

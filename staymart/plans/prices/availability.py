@@ -1,8 +1,12 @@
-"""When hotels are sold out. Staging drops those offers, so these reports read the raw table."""
+"""When hotels are sold out. Staging drops those offers, so these reports read the raw table.
+
+A hotel's night is sold out at a moment only if all its offers of that moment are.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.conditions import filled
 from staymart.functions.text import has_digit
 from staymart.operators.ordered import hot_time_band, with_running
 from staymart.plans.prices.sightings import raw_hotel_nights
@@ -11,36 +15,37 @@ from staymart.vocabulary import SOLD_OUT
 
 
 def availability(raw: DataFrame) -> DataFrame:
-    """Each moment at which a hotel's night was seen. It is ``sold_out`` if all its offers were."""
-    sold_out = F.col("price_vnd") == SOLD_OUT
-    return (
-        raw_hotel_nights(raw)
-        .where(F.isnotnull("crawl_time") & (sold_out | has_digit("price_vnd")))
-        .groupBy(*HOTEL_NIGHT, "crawl_time")
-        .agg(
-            F.count("*").alias("offers"),
-            F.count_if(sold_out).alias("sold_out_offers"),
-            F.every(sold_out).alias("sold_out"),
-        )
-    )
+    """The timed offers of hotel nights that tell whether rooms were ``available`` or sold out."""
+    available = F.when(has_digit("price_vnd"), True).when(F.col("price_vnd") == SOLD_OUT, False)
+    offers = raw_hotel_nights(raw).select(*HOTEL_NIGHT, "crawl_time", available.alias("available"))
+    return offers.where(filled("crawl_time", "available"))
 
 
 def sold_out_rates(raw: DataFrame) -> DataFrame:
     """Per city and night, the sold-out offers and the hotels that were sold out when last seen."""
-    totals = [F.sum(name).alias(name) for name in ("offers", "sold_out_offers")]
     return (
         availability(raw)
         .groupBy(*HOTEL_NIGHT)
-        .agg(*totals, F.max_by("sold_out", "crawl_time").alias("sold_out"))
+        .agg(
+            F.count("*").alias("offers"),
+            F.count_if(~F.col("available")).alias("sold_out_offers"),
+            F.max(F.struct("crawl_time", "available")).alias("last"),
+        )
         .groupBy("city", "checkin_date")
-        .agg(*totals, F.count("*").alias("hotels"), F.count_if("sold_out").alias("sold_out_hotels"))
+        .agg(
+            F.sum("offers").alias("offers"),
+            F.sum("sold_out_offers").alias("sold_out_offers"),
+            F.count("*").alias("hotels"),
+            F.count_if(~F.col("last.available")).alias("sold_out_hotels"),
+        )
         .withColumn("sold_out_share", F.col("sold_out_hotels") / F.col("hotels"))
     )
 
 
 def sold_out_spells(raw: DataFrame) -> DataFrame:
     """Each unbroken run of sold-out sightings of a hotel's night, and when rooms were back."""
-    moments = availability(raw).select(*HOTEL_NIGHT, "crawl_time", "sold_out")
+    sold_out = F.every(~F.col("available")).alias("sold_out")
+    moments = availability(raw).groupBy(*HOTEL_NIGHT, "crawl_time").agg(sold_out)
     # The sightings of one spell are those that share their next priced moment.
     priced_at = F.when(~F.col("sold_out"), F.col("crawl_time"))
     band = hot_time_band(raw_hotel_nights(raw), HOTEL_NIGHT, "crawl_time")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from staymart.functions.conditions import filled
 from staymart.functions.dates import weekday_label
+from staymart.functions.hashing import digest
 from staymart.operators.joins import join_lookup
 from staymart.operators.quantiles import medians
 from staymart.plans.star.hotels import merge_hotels
 from staymart.schemas import HOTEL
+from staymart.sources.scratch import materialize
 
 
 def check_star(hotels: DataFrame, dates: DataFrame, facts: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def check_star(hotels: DataFrame, dates: DataFrame, facts: DataFrame) -> DataFra
     stays = facts.groupBy(*stay, F.isnull("price_vnd").alias("unpriced")).count()
     for role in stay:
         stays = _with_matches(stays, dates.select(F.col("date_key").alias(role)), f"{role}_matches")
-    surplus = facts.groupBy(*facts.columns).agg((F.count("*") - 1).alias("count"))
+    surplus = facts.groupBy(*digest(*facts.columns)).agg((F.count("*") - 1).alias("count"))
 
     verdicts = [
         _failing(
@@ -91,7 +93,7 @@ def price_outliers(staging: DataFrame, factor: float = 5.0, fewest_offers: int =
     levels = medians(offers, HOTEL, "price_vnd", "median_price", count="offers")
     judged = levels.where((F.col("offers") >= fewest_offers) & (median > 0)).drop("offers")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    compared = join_lookup(offers, judged, HOTEL).withColumn("direction", direction)
+    compared = join_lookup(offers, materialize(judged), HOTEL).withColumn("direction", direction)
     return compared.where(filled("direction"))
 
 

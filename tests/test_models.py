@@ -130,10 +130,19 @@ def test_segments_are_tight_and_numbered_by_price(spark, data_dir):
     assert ((points - centres[own]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
-@pytest.mark.parametrize("prices", [[], [50_000, 50_000], [90_000, 50_000, 90_000]])
-def test_few_distinct_hotels_make_few_segments(spark, prices):
+@pytest.mark.parametrize(
+    "points",
+    [
+        [],
+        [(50_000, 8.1, 3)] * 2,
+        [(90_000, 8.1, 3), (50_000, 8.1, 3), (90_000, 8.1, 3)],
+        [(90_000, 9.0, 90), (50_000, 5.0, 50)],
+    ],
+)
+def test_few_distinct_hotels_make_few_segments(spark, points):
+    prices = [price for price, _, _ in points]
     facts = [{"hotel_key": key, "price_vnd": price} for key, price in enumerate(prices)]
-    hotels = [(key, "Huế", "B", 8.1, "Tốt", 3) for key in range(len(prices))]
+    hotels = [(key, "Huế", "B", rating, "Tốt", n) for key, (_, rating, n) in enumerate(points)]
     tables = frame(spark, schemas.FACT_PRICES, facts), frame(spark, schemas.DIM_HOTELS, hotels)
     expected = [(key, sorted(set(prices)).index(price) + 1) for key, price in enumerate(prices)]
     assert_same_rows(segments.segment_hotels(*tables).select("hotel_key", "segment"), expected)
