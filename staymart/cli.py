@@ -15,10 +15,10 @@ from staymart.plans.collection.offers import pages_to_raw
 from staymart.plans.collection.searches import SearchSpace
 from staymart.plans.star.incremental import refresh_batches
 from staymart.plans.star.refresh import control_totals, full_refresh
+from staymart.scratch import clearing_scratch
 from staymart.session import build_session
 from staymart.sources.batches import batch_ids
 from staymart.sources.csv_backup import read_backup
-from staymart.sources.scratch import clearing_scratch
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming import ingest, monitors, prices
 from staymart.streaming.inbox import read_inbox

@@ -56,3 +56,9 @@ def weekday_label(date: str) -> str:
 def is_peak_holiday(date: str) -> str:
     holidays = ", ".join(f"DATE '{holiday}'" for holiday in PEAK_HOLIDAYS)
     return f"({date} IN ({holidays}))"
+
+
+def folded(name: str) -> str:
+    """DuckDB cannot decompose text. Stripping accents folds alike, but for Korean syllables."""
+    plain = f"replace(lower(strip_accents({name})), 'đ', 'd')"
+    return rf"regexp_replace({plain}, '[^\pL\pN]', '', 'g')"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staymart.operators.joins import join_lookup
 from staymart.operators.quantiles import medians
 from staymart.operators.sizes import fits_broadcast
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 
 @dataclass(frozen=True)

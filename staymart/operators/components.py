@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.operators.joins import join_lookup
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

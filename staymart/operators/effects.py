@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staymart.functions.conditions import filled
 from staymart.operators.joins import join_lookup
 from staymart.operators.sizes import fits_broadcast
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 
 def column_effects(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.sources.scratch import checkpoint
+from staymart.scratch import checkpoint
 
 
 def number_rows(

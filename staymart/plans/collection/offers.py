@@ -1,14 +1,14 @@
 """From stored result pages to raw offers: one hotel card seen at one time, as nine texts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.dates import format_date, stamp_time, weekday_label
 from staymart.functions.text import clean_text
 from staymart.operators.picking import random_index
+from staymart.scratch import checkpoint
 from staymart.sources.markup import Selector
 from staymart.sources.pages import explode_cards, with_cards
-from staymart.sources.scratch import checkpoint
 from staymart.vocabulary import NO_REVIEWS, SOLD_OUT, UNNAMED
 
 # How result pages mark a hotel card and its fields.
@@ -40,10 +40,15 @@ def all_cards(pages: DataFrame) -> DataFrame:
     return explode_cards(pages_with_cards(pages))
 
 
+def picked_position(card_count: Column, seed: int) -> Column:
+    """The position of the card that sampling takes from a page."""
+    return random_index(card_count, seed, "page_id").cast("int")
+
+
 def sampled_cards(pages: DataFrame, seed: int = 0) -> DataFrame:
     """One uniformly picked card of each page that has any; ``cards`` says out of how many."""
     count = F.size("cards")
-    position = random_index(count, seed, "page_id").cast("int")
+    position = picked_position(count, seed)
     return (
         pages_with_cards(pages)
         .where(count > 0)

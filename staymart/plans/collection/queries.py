@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from staymart.plans.collection import loading, offers, searches
 from staymart.schemas import RAW
+from staymart.scratch import new_folder
 from staymart.sources.batches import split_off_last_batch
 from staymart.sources.csv_backup import read_backup, write_backup
 from staymart.sources.inputs import read_table
 from staymart.sources.markup import Selector
 from staymart.sources.pages import with_cards
-from staymart.sources.scratch import new_folder
 from staymart.sources.warehouse import trial_warehouse
 
 ARTICLE_FIELDS = {

@@ -12,7 +12,7 @@ from staymart.operators.components import connected_components
 from staymart.operators.joins import join_lookup
 from staymart.operators.spelling import one_edit_links, one_edit_pairs
 from staymart.schemas import HOTEL
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 from staymart.vocabulary import UNNAMED
 
 

@@ -10,8 +10,8 @@ from staymart.operators.joins import join_lookup
 from staymart.operators.numbering import number_rows
 from staymart.plans.collection.offers import OFFER_CARD, OFFER_FIELDS
 from staymart.schemas import HOTEL
+from staymart.scratch import materialize
 from staymart.sources.pages import explode_cards, with_cards
-from staymart.sources.scratch import materialize
 from staymart.vocabulary import UNNAMED
 
 

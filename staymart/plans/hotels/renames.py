@@ -18,7 +18,7 @@ from staymart.operators.quantiles import medians
 from staymart.plans.hotels.identity import identity_clusters
 from staymart.plans.prices.sightings import is_plausible, is_rated
 from staymart.schemas import HOTEL
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 CELL = ["city", "grade", "review_step", "first_day"]
 

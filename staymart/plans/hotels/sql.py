@@ -1,5 +1,6 @@
 """What the hotel reports return, in DuckDB's SQL: the plain way, with no regard for scale."""
 
+from staymart.functions import sql as fn
 from staymart.plans.star.sql import STAGING_HISTORY
 
 TIMED_OFFERS = f"""(
@@ -43,11 +44,8 @@ FROM states GROUP BY ALL
 
 
 def names(offers: str) -> str:
-    """DuckDB cannot decompose text. Stripping accents folds alike, but for Korean syllables."""
-    return rf"""(
-    SELECT city, hotel_name, count(*) AS offers,
-           regexp_replace(replace(lower(strip_accents(hotel_name)), 'đ', 'd'), '[^\pL\pN]', '', 'g')
-               AS folded_name
+    return f"""(
+    SELECT city, hotel_name, count(*) AS offers, {fn.folded("hotel_name")} AS folded_name
     FROM {offers} WHERE city IS NOT NULL AND hotel_name IS NOT NULL GROUP BY city, hotel_name)"""
 
 

@@ -7,7 +7,7 @@ from staymart.functions.conditions import filled
 from staymart.functions.dates import SECONDS_PER_DAY, week_start
 from staymart.operators.ordered import hot_time_band, with_neighbours, with_running
 from staymart.schemas import HOTEL
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 
 def _timed(staging: DataFrame) -> DataFrame:

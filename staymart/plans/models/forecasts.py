@@ -9,7 +9,7 @@ from staymart.operators.additive import AdditiveModel, MeanTerm, MedianTerm
 from staymart.operators.quantiles import medians
 from staymart.plans.prices.sightings import plausible_offers, raw_hotel_nights
 from staymart.schemas import HOTEL, HOTEL_NIGHT
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 from staymart.vocabulary import SOLD_OUT
 
 # Prices are modelled as logarithms. A residual beyond this is a flash sale or a slipped digit.

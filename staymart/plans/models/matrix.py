@@ -7,7 +7,7 @@ from staymart.operators.additive import AdditiveModel, MeanTerm, MedianTerm
 from staymart.operators.quantiles import medians
 from staymart.plans.models.forecasts import USUAL_RESIDUAL, is_leisure_night
 from staymart.plans.prices.sightings import plausible_facts
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 CELL = ["hotel_key", "checkin_date_key"]
 

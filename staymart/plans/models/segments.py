@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.plans.prices.sightings import hotels_with_price, is_rated
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 
 def segment_hotels(

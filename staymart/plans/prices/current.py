@@ -8,7 +8,7 @@ from staymart.operators.ordered import value_band, with_running
 from staymart.operators.picking import first_per_group, top_per_group
 from staymart.plans.prices.sightings import is_rated, last_sightings, plausible_offers
 from staymart.schemas import HOTEL, HOTEL_NIGHT
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 CITY_NIGHT = ["city", "checkin_date"]
 

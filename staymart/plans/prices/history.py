@@ -8,7 +8,7 @@ from staymart.operators.ordered import as_of_join, hot_time_band, time_band, wit
 from staymart.operators.sizes import in_hot_group
 from staymart.plans.prices.sightings import last_sightings, plausible_offers, sightings
 from staymart.schemas import HOTEL_NIGHT
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
 

@@ -10,7 +10,7 @@ from staymart.operators.quantiles import median_of, medians, ranked_values, valu
 from staymart.plans.prices.sightings import plausible_facts
 from staymart.plans.star.facts import with_hotel
 from staymart.schemas import HOTEL
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 BAND_PERCENTILES = {"p10": 10, "p50": 50, "p90": 90, "p99": 99}
 

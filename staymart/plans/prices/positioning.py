@@ -8,7 +8,7 @@ from staymart.operators.nearest import nearest_peers
 from staymart.operators.quantiles import median_of, ranked_values
 from staymart.plans.prices.sightings import hotels_with_price, is_rated
 from staymart.schemas import HOTEL
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 
 def price_position(facts: DataFrame, hotels: DataFrame) -> DataFrame:

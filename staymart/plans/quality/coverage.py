@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from staymart.functions.conditions import filled
 from staymart.functions.dates import parse_date, utc_day
 from staymart.functions.hashing import DIGEST, digest
-from staymart.functions.text import clean_text, has_digit
+from staymart.functions.names import fold_name
+from staymart.functions.text import clean_text, has_digit, parse_amount
 from staymart.operators.joins import join_lookup
-from staymart.plans.collection.offers import pages_with_cards
+from staymart.plans.collection.offers import pages_with_cards, picked_position
+from staymart.plans.prices.sightings import is_plausible
 from staymart.schemas import HOTEL, HOTEL_NIGHT
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
+from staymart.sources.pages import explode_cards
 
 MISSING_FIELD_COUNTS = {
     "no_name": "hotel_name",
@@ -84,6 +87,49 @@ def duplicate_pages(pages: DataFrame) -> DataFrame:
     return repeated.where(F.col("page_id") != F.col("original_page_id"))
 
 
+def sampling_error(pages: DataFrame, seed: int = 0) -> DataFrame:
+    """Per city, the mean plausible price of all cards beside that of one sampled card per page.
+
+    The plain sample overrates hotels on short pages. ``weighted_price`` corrects that by counting
+    each pick once for every card of its page.
+    """
+    searched = pages_with_cards(pages.select("page_id", "city", "html"))
+    cards = explode_cards(searched.withColumn("weight", F.size("cards")))
+    priced = cards.withColumn("price", parse_amount("price_vnd").cast("double"))
+    picked = F.col("card_pos") == picked_position(F.col("weight"), seed)
+    price, weight = F.when(picked, F.col("price")), F.when(picked, F.col("weight"))
+    return (
+        priced.where(is_plausible(F.col("price")))
+        .groupBy("city")
+        .agg(
+            F.count("*").alias("offers"),
+            F.avg("price").alias("mean_price"),
+            F.count(price).alias("sampled_offers"),
+            F.avg(price).alias("sampled_price"),
+            (F.sum(price * weight) / F.sum(weight)).alias("weighted_price"),
+        )
+    )
+
+
+def city_spellings(cities: DataFrame, raw: DataFrame) -> DataFrame:
+    """The raw cities that are no search term, each with the ``planned_city`` it probably means.
+
+    Such a spelling doubles its hotels in the dimension and hides its offers from city reports.
+    """
+    strays = (
+        join_lookup(raw.where(filled("city")), cities, ["city"], "anti")
+        .groupBy("city")
+        .agg(
+            F.count("*").alias("offers"),
+            F.count_distinct(clean_text("hotel_name")).alias("hotels"),
+        )
+        .withColumn("folded", fold_name("city"))
+    )
+    planned = cities.withColumn("folded", fold_name("city")).groupBy("folded")
+    meant = planned.agg(F.min("city").alias("planned_city"))
+    return strays.join(meant, "folded", "left").select("city", "planned_city", "offers", "hotels")
+
+
 def hotel_discovery(staging: DataFrame) -> DataFrame:
     """Per city and day, estimates of the distinct hotels and hotel nights found so far.
 

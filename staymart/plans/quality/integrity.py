@@ -12,7 +12,7 @@ from staymart.operators.joins import join_lookup
 from staymart.operators.quantiles import medians
 from staymart.plans.star.hotels import merge_hotels
 from staymart.schemas import HOTEL
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 
 
 def check_star(hotels: DataFrame, dates: DataFrame, facts: DataFrame) -> DataFrame:
@@ -85,6 +85,19 @@ def hotel_key_drift(hotels: DataFrame, staging: DataFrame, facts: DataFrame) ->
     )
 
 
+def misattributed_facts(facts: DataFrame, factor: float = 1.5, slack: int = 20) -> DataFrame:
+    """The facts that probably describe another hotel than their key does since a renumbering.
+
+    A hotel gains reviews slowly. So a fact is suspect if, of its review count and the median count
+    of its key, one exceeds ``factor`` times the other by more than ``slack``.
+    """
+    reviewed = facts.where(F.col("review_count") > 0)
+    usual = materialize(medians(reviewed, ["hotel_key"], "review_count", "usual_review_count"))
+    both = ["review_count", "usual_review_count"]
+    compared = join_lookup(reviewed, usual, ["hotel_key"])
+    return compared.where(F.greatest(*both) > F.least(*both) * factor + slack)
+
+
 def price_outliers(staging: DataFrame, factor: float = 5.0, fewest_offers: int = 5) -> DataFrame:
     """Staged offers priced over ``factor`` times their hotel's median, or under that part of it."""
     priced = staging.where(filled(*HOTEL, "price_vnd"))

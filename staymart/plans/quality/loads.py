@@ -9,7 +9,7 @@ from staymart.operators.joins import join_lookup
 from staymart.operators.ordered import value_band, with_running
 from staymart.plans.star.staging import has_fault, unjoinable, unreadable
 from staymart.schemas import RAW
-from staymart.sources.scratch import materialize
+from staymart.scratch import materialize
 from staymart.vocabulary import SOLD_OUT
 
 

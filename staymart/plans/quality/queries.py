@@ -55,6 +55,16 @@ def duplicate_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coverage.duplicate_pages(read_table(spark, sf_dir, "result_pages"))
 
 
+def sampling_error(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each city's mean price from one card per page lies from that of all cards."""
+    return coverage.sampling_error(read_table(spark, sf_dir, "result_pages"))
+
+
+def stray_city_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw cities that are no search term, with the term that they stand for."""
+    return coverage.city_spellings(*read_tables(spark, sf_dir, "search_cities", "raw_offers"))
+
+
 def approx_hotel_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimates, day by day, of the hotels and hotel nights found in each city."""
     return coverage.hotel_discovery(read_table(spark, sf_dir, "stg_offers"))
@@ -83,6 +93,11 @@ def hotel_key_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return integrity.hotel_key_drift(*tables)
 
 
+def misattributed_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The facts whose review count shows that their key has passed to another hotel."""
+    return integrity.misattributed_facts(read_table(spark, sf_dir, "fact_prices"))
+
+
 def price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Staged prices far from their hotel's usual level."""
     return integrity.price_outliers(read_table(spark, sf_dir, "stg_offers"))

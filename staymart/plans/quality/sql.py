@@ -2,7 +2,7 @@
 
 from staymart.functions import sql as fn
 from staymart.plans.collection.sql import SEARCH_PLAN
-from staymart.plans.star.sql import FAULT, RENUMBERED_HOTELS, STAGING_HISTORY
+from staymart.plans.star.sql import FACT_HISTORY, FAULT, RENUMBERED_HOTELS, STAGING_HISTORY
 from staymart.schemas import RAW
 
 LOAD_RECONCILIATION = f"""
@@ -89,6 +89,13 @@ WINDOW alike AS (PARTITION BY city, checkin_date, fetched_at, html)
 QUALIFY page_id <> original_page_id
 """
 
+STRAY_CITIES = f"""
+SELECT city, (SELECT min(term.city) FROM search_cities term
+              WHERE {fn.folded("term.city")} = {fn.folded("stray.city")}) AS planned_city,
+       count(*) AS offers, count(DISTINCT {fn.stripped("hotel_name")}) AS hotels
+FROM raw_offers stray ANTI JOIN search_cities USING (city) WHERE city IS NOT NULL GROUP BY city
+"""
+
 FREQUENT_HOTELS = f"""
 SELECT city, name AS hotel_name, count(*) AS offers, (sum(count(*)) OVER ())::BIGINT AS total_offers
 FROM (SELECT city, {fn.stripped("hotel_name")} AS name FROM raw_offers)
@@ -141,6 +148,12 @@ FROM merged m LEFT JOIN merged holder ON holder.hotel_key = m.old_key
 WHERE m.old_key <> m.hotel_key
 """
 
+MISATTRIBUTED_FACTS = f"""
+SELECT *, median(review_count) OVER (PARTITION BY hotel_key) AS usual_review_count
+FROM {FACT_HISTORY} WHERE review_count > 0
+QUALIFY review_count > 1.5 * usual_review_count + 20 OR usual_review_count > 1.5 * review_count + 20
+"""
+
 PRICE_OUTLIERS = f"""
 SELECT city, hotel_name, checkin_date, crawl_time, price_vnd,
        median(price_vnd::DOUBLE) OVER hotel AS median_price,

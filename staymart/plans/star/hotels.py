@@ -12,7 +12,7 @@ from staymart.operators.joins import join_lookup
 from staymart.operators.numbering import number_rows
 from staymart.operators.picking import latest_per_key
 from staymart.schemas import HOTEL
-from staymart.sources.scratch import checkpoint
+from staymart.scratch import checkpoint
 from staymart.sources.warehouse import Warehouse
 
 # The dimension's attributes and the staging columns they come from, in order of breaking ties.

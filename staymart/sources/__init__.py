@@ -1 +1 @@
-"""Reading and writing: input tables, stored pages, the warehouse, backups and scratch space."""
+"""Reading and writing: input tables, stored pages, the warehouse and backups."""

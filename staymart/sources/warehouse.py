@@ -6,10 +6,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from staymart import schemas
+from staymart.scratch import new_folder
 from staymart.session import side_by_side
 from staymart.sources.folders import Folder
 from staymart.sources.inputs import INPUT_SCHEMAS, read_table
-from staymart.sources.scratch import new_folder
 from staymart.sources.table import Table
 
 

@@ -15,9 +15,9 @@ from staymart.plans.star.facts import build_facts
 from staymart.plans.star.incremental import absorb_members
 from staymart.plans.star.staging import accepted_offers, quarantined_offers, rejected_offers, stage
 from staymart.schemas import DATE, LONG, RAW, RAW_BATCHES, schema_of
+from staymart.scratch import materialize
 from staymart.session import side_by_side
 from staymart.sources.batches import distinct_days
-from staymart.sources.scratch import materialize
 from staymart.sources.table import Table
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming.sinks import each_micro_batch

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.schemas import RAW
+from staymart.scratch import new_folder
 from staymart.sources.inputs import read_table
-from staymart.sources.scratch import new_folder
 from staymart.sources.warehouse import Warehouse, trial_warehouse
 from staymart.streaming import ingest, monitors, prices
 from staymart.streaming.inbox import StreamJob, ascending_pieces, backfill

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from staymart.operators.picking import latest_per_key
 from staymart.schemas import LONG, schema_of
-from staymart.sources.scratch import clearing_scratch
+from staymart.scratch import clearing_scratch
 from staymart.sources.warehouse import Warehouse
 
 

@@ -1,16 +1,17 @@
 """Searches, and everything that reads stored pages, against a plain parse of each page."""
 
 import itertools
-import statistics
+import re
 from collections import Counter, defaultdict
 from datetime import date
+from statistics import fmean
 
 from staymart import schemas
 from staymart.plans.collection import offers, queries
 from staymart.plans.collection.loading import collect_batch, load_raw
 from staymart.plans.collection.searches import SearchSpace, sample_requests, search_plan
 from staymart.plans.hotels.queries import co_listed_rivals, search_visibility
-from staymart.plans.quality.queries import selector_health
+from staymart.plans.quality.queries import sampling_error, selector_health
 from staymart.plans.star import sql as star_sql
 from staymart.plans.star.queries import pages_to_star
 from staymart.plans.steps.queries import fill_missing
@@ -143,13 +144,27 @@ def test_selector_health(spark, any_dir):
     assert_same_rows(selector_health(spark, any_dir), expected)
 
 
+def test_sampling_error(spark, any_dir):
+    weights = {(p[0], p[2]): p[1] for p in rows_of(queries.sample_card_per_page(spark, any_dir))}
+    cities = defaultdict(list)
+    for page_id, position, city, _, text, *_ in raw_offers_of_pages(any_dir):
+        if 10_000 <= (price := int("0" + re.sub("[^0-9]", "", text))) <= 100_000_000:
+            cities[city].append((price, weights.get((page_id, position), 0)))
+    expected = []
+    for city, cards in cities.items():
+        prices, sampled = [price for price, _ in cards], [price for price, w in cards if w]
+        means = [fmean(sampled), fmean(*zip(*cards))] if sampled else [None] * 2
+        expected.append((city, len(prices), fmean(prices), len(sampled), *means))
+    assert_same_rows(sampling_error(spark, any_dir), expected)
+
+
 def test_search_visibility(spark, any_dir):
     hotels, expected = positions(any_dir), []
     for (city, name), pages in hotels.items():
         city_pages = set().union(*(others for hotel, others in hotels.items() if hotel[0] == city))
         places = list(pages.values())
         share = len(pages) / len(city_pages)
-        expected.append((city, name, len(pages), share, places.count(0), statistics.fmean(places)))
+        expected.append((city, name, len(pages), share, places.count(0), fmean(places)))
     assert_same_rows(search_visibility(spark, any_dir), expected)
 
 

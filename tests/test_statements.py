@@ -50,10 +50,12 @@ STATEMENTS = {
     quality.search_coverage: quality_sql.SEARCH_COVERAGE,
     quality.next_searches: quality_sql.MOST_PROMISING_SEARCHES,
     quality.duplicate_pages: quality_sql.DUPLICATE_PAGES,
+    quality.stray_city_spellings: quality_sql.STRAY_CITIES,
     quality.frequent_hotels: quality_sql.FREQUENT_HOTELS,
     quality.check_star_integrity: quality_sql.STAR_VERDICTS,
     quality.star_join_losses: quality_sql.STAR_JOIN_LOSSES,
     quality.hotel_key_drift: quality_sql.HOTEL_KEY_DRIFT,
+    quality.misattributed_facts: quality_sql.MISATTRIBUTED_FACTS,
     quality.price_outliers: quality_sql.PRICE_OUTLIERS,
     prices.city_night_prices: prices_sql.CITY_NIGHT_PRICES,
     prices.price_cube: prices_sql.PRICE_CUBE,

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymart import schemas
+from staymart.scratch import clearing_scratch, materialize, shared_folder
 from staymart.session import side_by_side
 from staymart.sources.csv_backup import read_backup, write_backup
 from staymart.sources.folders import MARK_SUCCESS, Folder
 from staymart.sources.inputs import read_table
-from staymart.sources.scratch import clearing_scratch, materialize, shared_folder
 from staymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame, raw_offer
