@@ -14,11 +14,13 @@ from staymart.plans.collection.loading import collect_batch, load_raw
 from staymart.plans.collection.offers import pages_to_raw
 from staymart.plans.collection.searches import SearchSpace
 from staymart.plans.star.incremental import refresh_batches
+from staymart.plans.star.maintenance import merge_and_repair, store_compacted
 from staymart.plans.star.refresh import control_totals, full_refresh
 from staymart.scratch import clearing_scratch
 from staymart.session import build_session
 from staymart.sources.batches import batch_ids
 from staymart.sources.csv_backup import read_backup
+from staymart.sources.inputs import INPUT_SCHEMAS
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming import ingest, monitors, prices
 from staymart.streaming.inbox import read_inbox
@@ -66,6 +68,11 @@ def restore(spark: SparkSession, args: Namespace) -> None:
     load_raw(_warehouse(spark, args), read_backup(spark, args.backup))
 
 
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Take over existing tables, in place of the warehouse's own ones of the same names."""
+    _warehouse(spark, args).import_tables(args.data, *args.tables)
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run a full refresh, which stages the whole raw table again and renumbers the hotels."""
     warehouse = _warehouse(spark, args)
@@ -80,6 +87,18 @@ def update(spark: SparkSession, args: Namespace) -> None:
     refresh_batches(warehouse, raw, args.batches or batch_ids(raw), args.holidays)
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Merge the staged hotels into the dimension, and move the stored facts to the new keys."""
+    warehouse = _warehouse(spark, args)
+    merge_and_repair(warehouse, warehouse.staging.read(), args.run_id)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Store the distinct staged rows, with their numbers of copies, beside the staging table."""
+    warehouse = _warehouse(spark, args)
+    store_compacted(warehouse, warehouse.staging.read())
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     job, schema = STREAMS[args.job]
@@ -141,6 +160,10 @@ def build_parser() -> ArgumentParser:
     option = command(restore, stored)
     option("--backup", required=True, help="folder of the CSV backup")
 
+    option = command(adopt, stored)
+    option("tables", nargs="+", choices=INPUT_SCHEMAS, metavar="table")
+    option("--data", required=True, help="folder of <table>.parquet files")
+
     option = command(refresh, stored, dated)
     option("--raw", help="Parquet table of raw offers to load first")
     option("--strict", action="store_true", help="fail on an invalid date or time")
@@ -149,6 +172,11 @@ def build_parser() -> ArgumentParser:
     option("--raw", required=True, help="Parquet table of raw offers with batch_id")
     option("--batches", nargs="+", type=int, help="the batches to load; by default all")
 
+    option = command(repair, stored)
+    option("--run-id", required=True, help="a new name, or that of a stopped repair to resume")
+
+    command(compact, stored)
+
     option = command(stream, stored)
     option("job", choices=STREAMS)
     option("--inbox", required=True, help="folder in which the files arrive")

@@ -104,9 +104,9 @@ def price_outliers(staging: DataFrame, factor: float = 5.0, fewest_offers: int =
     offers = priced.select(*HOTEL, "checkin_date", "crawl_time", "price_vnd")
     price, median = F.col("price_vnd").cast("double"), F.col("median_price")
     levels = medians(offers, HOTEL, "price_vnd", "median_price", count="offers")
-    judged = levels.where((F.col("offers") >= fewest_offers) & (median > 0)).drop("offers")
+    well_known = levels.where((F.col("offers") >= fewest_offers) & (median > 0)).drop("offers")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    compared = join_lookup(offers, materialize(judged), HOTEL).withColumn("direction", direction)
+    compared = join_lookup(offers, materialize(well_known), HOTEL).withColumn("direction", direction)
     return compared.where(filled("direction"))
 
 

@@ -5,6 +5,7 @@ a job cannot replace what it reads. Here every write goes to a new numbered subf
 once Spark has put its ``_SUCCESS`` marker there.
 """
 
+import logging
 import re
 import secrets
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Write option that asks for the marker even on a cluster that has switched it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -58,6 +61,7 @@ class Folder:
         except Exception:
             self._files.delete(self._at(name), True)
             raise
+        log.info("wrote %s/%s", self.path, name)
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

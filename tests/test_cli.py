@@ -8,6 +8,8 @@ import pytest
 from staymart.catalog import QUERIES
 from staymart.cli import main
 from staymart.plans.star import sql as star_sql
+from staymart.plans.star.maintenance import COMPACTED
+from tests.brute_force import raw_offers_of_pages
 from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -54,6 +56,22 @@ def test_updating_chosen_batches(awkward_dir, warehouse):
     assert rows_of(warehouse.facts.read("batch_id").select("batch_id").distinct()) == [(2,), (7,)]
 
 
+def test_adopting_repairing_and_compacting(awkward_dir, warehouse):
+    into = f"--warehouse {warehouse.root}"
+    run(f"adopt stg_offers dim_hotels fact_prices --data {awkward_dir} {into}")
+    run(f"repair --run-id first {into}")
+    run(f"compact {into}")
+    repaired = warehouse.facts.read("old_hotel_key")
+    assert_same_table(repaired, run_sql(star_sql.REPAIRED_FACTS, awkward_dir))
+    compacted = warehouse.table("stg_offers_compacted", COMPACTED).read()
+    assert_same_table(compacted, run_sql(star_sql.COMPACTED_STAGING, awkward_dir))
+
+
+def test_extracting_every_card(awkward_dir, warehouse):
+    run(f"extract --warehouse {warehouse.root} --pages {awkward_dir}/result_pages.parquet")
+    assert_same_rows(warehouse.raw.read(), [row[2:] for row in raw_offers_of_pages(awkward_dir)])
+
+
 def test_status_lists_what_a_replacement_superseded(small_dir, warehouse, capsys):
     for _ in range(2):
         warehouse.import_tables(small_dir, "dim_date")
