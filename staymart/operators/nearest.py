@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staymart.operators.joins import join_lookup
 from staymart.operators.ordered import value_band, with_neighbours
 from staymart.operators.picking import top_per_group
+from staymart.scratch import materialize
 
 
 def nearest_peers(items: DataFrame, keys: Sequence[str], tolerance: int, count: int) -> DataFrame:
@@ -20,12 +21,16 @@ def nearest_peers(items: DataFrame, keys: Sequence[str], tolerance: int, count:
     point = [*keys, "level", "value"]
     # Among items with one value, only the lowest ids can win; the extra one may be the item itself.
     contenders = top_per_group(items, point, ["id"], count + 1)
-    levels = F.sequence(F.col("level") - tolerance, F.col("level") + tolerance)
+    # Each item is a candidate on every level within the tolerance, but asks only on its own.
+    shift = F.explode(F.sequence(F.lit(-tolerance), F.lit(tolerance)))
     lowest_ids = F.slice(F.sort_array(F.collect_list("id")), 1, count + 1)
     points = (
-        contenders.withColumn("level", F.explode(levels))
-        .groupBy(*point)
-        .agg(F.struct("value", lowest_ids.alias("ids")).alias("here"))
+        contenders.withColumn("shift", shift)
+        .groupBy(*keys, (F.col("level") + F.col("shift")).alias("level"), "value")
+        .agg(
+            F.struct("value", lowest_ids.alias("ids")).alias("here"),
+            F.some(F.col("shift") == 0).alias("asks"),
+        )
     )
 
     # Every point holds an item, so the winners lie within ``count`` points to either side.
@@ -42,7 +47,7 @@ def nearest_peers(items: DataFrame, keys: Sequence[str], tolerance: int, count:
         ),
     )
     best = F.slice(F.sort_array(F.flatten(candidates)), 1, count + 1)
-    shortlists = surrounded.select(*point, best.alias("best"))
+    shortlists = materialize(surrounded.where("asks").select(*point, best.alias("best")))
 
     others = F.slice(F.filter("best", lambda entry: entry["peer"] != F.col("id")), 1, count)
     return (

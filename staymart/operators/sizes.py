@@ -26,7 +26,10 @@ BYTES_PER_PARSING_TASK = 128 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with. It rests on file sizes, and errs upwards after a join."""
+    """The size that Spark plans with. It rests on file sizes, and errs upwards after a join.
+
+    It does not grow with an ``explode``, so store such rows before they serve as a lookup.
+    """
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

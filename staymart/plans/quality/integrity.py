@@ -106,8 +106,8 @@ def price_outliers(staging: DataFrame, factor: float = 5.0, fewest_offers: int =
     levels = medians(offers, HOTEL, "price_vnd", "median_price", count="offers")
     well_known = levels.where((F.col("offers") >= fewest_offers) & (median > 0)).drop("offers")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    compared = join_lookup(offers, materialize(well_known), HOTEL).withColumn("direction", direction)
-    return compared.where(filled("direction"))
+    compared = join_lookup(offers, materialize(well_known), HOTEL)
+    return compared.withColumn("direction", direction).where(filled("direction"))
 
 
 def _with_matches(groups: DataFrame, keys: DataFrame, into: str) -> DataFrame:
