@@ -17,7 +17,8 @@ def join_lookup(
     """The same as ``rows.join(lookup, on, how)`` for an inner, left, semi or anti join.
 
     A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are dealt
-    out over many tasks, and its lookup rows go to all of those.
+    out over many tasks, and its lookup rows go to all of those. Finding the hot keys takes a pass
+    over the key columns, so rows that are costly to compute should be stored first.
     """
     on = list(on)
     if how not in ("inner", "left", "semi", "anti"):

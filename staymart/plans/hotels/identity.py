@@ -35,7 +35,7 @@ def similar_names(staging: DataFrame) -> DataFrame:
     forms = _forms(names)
     spelled = materialize(_with_form(names, forms))
     same = forms.where(F.col("spellings") > 1).selectExpr("id AS a", "id AS b")
-    pairs = same.unionByName(one_edit_pairs(forms, ["city"]))
+    pairs = materialize(same.unionByName(one_edit_pairs(forms, ["city"])))
     for end in "ab":
         side = spelled.selectExpr(
             f"id AS {end}",

@@ -55,7 +55,8 @@ def co_listed_rivals(pages: DataFrame, rivals: int = 5) -> DataFrame:
     hotels = number_rows(listed.groupBy(*HOTEL).agg(F.count("*").alias("pages")), HOTEL, "item")
     members = join_lookup(listed, hotels, HOTEL).select(F.col("page_id").alias("basket"), "item")
     others = hotels.select("item", "hotel_name", "pages").toDF("other", "rival_name", "rival_pages")
-    closest = join_lookup(top_companions(members, rivals).join(hotels, "item"), others, ["other"])
+    companions = materialize(top_companions(members, rivals))
+    closest = join_lookup(companions, others, ["other"]).join(hotels, "item")
     either = F.col("pages") + F.col("rival_pages") - F.col("shared")
     return closest.select(
         *HOTEL,

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from staymart.operators.sizes import HOT_ROWS_SETTING
+from staymart.scratch import clearing_scratch
 from staymart.session import build_session
 from staymart.sources.warehouse import Warehouse
 from tests.samples import awkward_tables, write_tables
@@ -17,14 +18,14 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's zone, so the tests run in one with summer time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session(f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with clearing_scratch(session):
+        yield session
     session.stop()
 
 

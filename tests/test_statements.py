@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pytest
 
@@ -134,7 +135,7 @@ def outcomes(spark, any_dir, request) -> dict:
     tests = [t for t in request.session.items if t.function is test_query_matches_its_statement]
     selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
     with ThreadPoolExecutor(4) as pool:
-        return {query: pool.submit(run, query) for query in selected}
+        return {query: pool.submit(copy_context().run, run, query) for query in selected}
 
 
 @each_of(*STATEMENTS)

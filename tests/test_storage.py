@@ -152,7 +152,7 @@ def test_a_backup_replaces_the_earlier_one_only_when_complete(spark, tmp_path):
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert files and all(urlparse(shared_folder(spark)).path in file for file in files)
 
 
 def test_a_block_clears_only_the_scratch_folders_that_it_made(spark):
@@ -166,9 +166,26 @@ def test_a_block_clears_only_the_scratch_folders_that_it_made(spark):
     assert earlier.exists() and not any(file.parent.exists() for file in inside)
 
 
+def test_jobs_side_by_side_all_end_before_a_failure_is_raised(spark, table):
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: table.append(spark.range(1)))
+    assert ids(table.read()) == [0]
+
+
+def session_without_checkpoints(master: str, setting: str | None) -> Mock:
+    session = Mock(conf={"spark.checkpoint.dir": setting})
+    session.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_the_folder_that_the_session_names_is_used(master):
+    session = session_without_checkpoints(master, "hdfs:///shared")
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    session = Mock(**{"conf.get.return_value": None})
-    session.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+        shared_folder(session_without_checkpoints(master, None))
