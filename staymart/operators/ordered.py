@@ -24,12 +24,12 @@ BAND_SECONDS = 900
 def value_band(value: Column | str) -> Column:
     """A band for any number, on a logarithmic scale that needs no knowledge of the range."""
     number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BAND_RESOLUTION)
+    return _band(F.signum(number) * F.log1p(F.abs(number)) * BAND_RESOLUTION)
 
 
 def time_band(time: Column | str) -> Column:
     """A band for a timestamp."""
-    return F.floor(F.unix_seconds(time) / BAND_SECONDS)
+    return _band(F.unix_seconds(time) / BAND_SECONDS)
 
 
 def hot_time_band(rows: DataFrame, keys: Sequence[str], time: str) -> Column:
@@ -139,6 +139,11 @@ def as_of_join(
     )
 
 
+def _band(position: Column) -> Column:
+    # Knowing that a band is never null, Spark can compute the rows and their carries from one scan.
+    return F.coalesce(F.floor(position), F.lit(0))
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -127,12 +127,13 @@ class MissingColumns(ValueError):
 
 def conform(rows: DataFrame, schema: StructType, keep_lineage: bool = False) -> DataFrame:
     """The columns of ``schema`` in its order and types. A missing column is an error."""
-    present = set(rows.columns)
+    present = {field.name: field.dataType for field in rows.schema}
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise MissingColumns(f"missing columns: {', '.join(missing)}")
-    extra = present - set(schema.names) if keep_lineage else set()
+    extra = present.keys() - schema.names if keep_lineage else set()
     fields = [*schema, *(field for field in LINEAGE if field.name in extra)]
-    return rows.selectExpr(
-        *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-    )
+    # Needless casts would keep Spark from seeing that two branches of a plan share a shuffle.
+    mistyped = [field for field in fields if present[field.name] != field.dataType]
+    casts = {field.name: rows[field.name].cast(field.dataType) for field in mistyped}
+    return rows.withColumns(casts).select(*(field.name for field in fields))

@@ -61,6 +61,12 @@ def test_dimensions_are_broadcast_only_if_they_are_small(spark, small_dir, reque
     assert "Broadcast" not in plan and "_salt" in plan
 
 
+def test_hot_groups_cost_a_median_only_one_more_scan(spark, small_dir, as_if_large, setting):
+    with setting("spark.sql.adaptive.enabled", "false"):
+        plan = plan_of(prices.weekend_premium(spark, small_dir))
+    assert plan.count("fact_prices.parquet") == 2 and "ReusedExchange" in plan
+
+
 def test_only_large_groups_are_hot(spark, as_if_large):
     rows = spark.range(300).select(F.least("id", F.lit(200)).alias("key"))
     assert rows_of(rows.where(in_hot_group(rows, ["key"])).distinct()) == [(200,)]
