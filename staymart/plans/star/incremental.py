@@ -29,7 +29,10 @@ def refresh_batches(
     batch_ids: Sequence[int],
     holidays: Sequence[date] = PEAK_HOLIDAYS,
 ) -> None:
-    """Load the given batches of ``raw`` into all tables, in place of any earlier load of them."""
+    """Load the given batches of ``raw`` into all tables, in place of any earlier load of them.
+
+    The dimensions only move forward: members and attributes from an earlier load of a batch stay.
+    """
     loaded = warehouse.raw.replace_batches(raw, batch_ids)
     staged, _ = side_by_side(
         warehouse.spark,
