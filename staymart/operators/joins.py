@@ -1,14 +1,13 @@
 """Joining many rows to a lookup table when a few keys may hold most of the rows."""
 
-import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.sizes import fits_broadcast, hot_keys, hot_row_limit, is_small
-
-MOST_SALTS = 4_096
+from staymart.operators.sizes import fits_broadcast, hot_slots, is_small, slot_of
+from staymart.schemas import free_name
 
 
 def join_lookup(
@@ -26,17 +25,22 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    limit = hot_row_limit(rows)
-    hot = {} if is_small(rows) else hot_keys(rows, key, limit)
+    hot = {} if is_small(rows) else hot_slots(rows, key)
     if not hot:
         return rows.join(lookup, on, how)
 
-    most = min(math.ceil(max(hot.values()) / limit), MOST_SALTS)
-    salts = F.when(key.isin(*hot), most).otherwise(1)
+    slot, tasks, salt = (free_name(name, rows, lookup) for name in ("_slot", "_tasks", "_salt"))
+    # There is at most one row per slot, which bounds the broadcast.
+    spread = rows.sparkSession.createDataFrame(pa.table({slot: [*hot], tasks: [*hot.values()]}))
+    dealt, copied = (
+        side.join(F.broadcast(spread), slot_of(key) == F.col(slot), "left")
+        for side in (rows, lookup)
+    )
+    salts = F.coalesce(tasks, F.lit(1))
     # The partition number separates even identical rows. Unlike a random salt, a retry repeats it.
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    dealt = dealt.withColumn(salt, F.spark_partition_id() % salts).drop(slot, tasks)
+    copied = copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))).drop(slot, tasks)
+    return dealt.join(copied, [*on, salt], how).drop(salt)
 
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

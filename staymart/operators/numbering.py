@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.scratch import checkpoint
+from staymart.scratch import materialize
 
 
 def number_rows(
@@ -14,9 +14,9 @@ def number_rows(
     """Put a column ``into`` first that counts the rows from ``start`` in the given order.
 
     The rows are sorted into ranges, and each range is shifted by the size of those before it. Range
-    bounds are sampled, so the ranges are checkpointed before they are counted.
+    bounds are sampled, so the ranges are stored before they are counted.
     """
-    placed = checkpoint(
+    placed = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})

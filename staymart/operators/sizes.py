@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 HOT_ROWS_SETTING = "spark.staymart.hotRows"
 HOT_ROWS = 100_000
 
-# At most this many hot keys are listed. Any other key holds under a thousandth of all rows.
-MOST_HOT_KEYS = 1_000
+# Hot keys are hashed into this many slots, which bounds their table however many they are.
+SLOTS = 2**20
+
+# Up to this many slots are written into a plan as literals.
+MOST_LISTED_SLOTS = 1_000
 
 # Group sizes are estimated from about this many rows per hot group, so to within a few percent.
 ROWS_PER_ESTIMATE = 1_000
@@ -48,14 +51,22 @@ def hot_row_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: Column, limit: int) -> dict[int, float]:
-    """The estimated row counts of the largest values of a hashed key, where they exceed the limit.
+def slot_of(key: Column) -> Column:
+    """The slot of a hashed key."""
+    return F.pmod(key, F.lit(SLOTS)).cast("int")
+
+
+def hot_slots(rows: DataFrame, key: Column) -> dict[int, int]:
+    """For the slot of every hot value of a hashed key, the number of tasks that its rows need.
 
     Estimates decide only where rows are processed, never whether they are.
     """
+    limit = hot_row_limit(rows)
     fraction = min(1.0, ROWS_PER_ESTIMATE / limit)
-    sizes = rows.sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("size"))
-    return dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(MOST_HOT_KEYS))
+    tasks = F.ceil(F.count("*") / (fraction * limit)).alias("tasks")
+    sizes = rows.sample(fraction, seed=0).groupBy(key.alias("key")).agg(tasks)
+    slots = sizes.where(F.col("tasks") > 1).groupBy(slot_of(F.col("key"))).max("tasks")
+    return dict(slots.collect())
 
 
 def in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -67,20 +78,24 @@ def in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column:
     if is_small(rows):
         return F.lit(False)
     key = F.xxhash64(*keys)
-    hot = hot_keys(rows, key, hot_row_limit(rows))
-    return key.isin(*hot) if 0 < len(hot) < MOST_HOT_KEYS else F.lit(bool(hot))
+    hot = hot_slots(rows, key)
+    return slot_of(key).isin(*hot) if 0 < len(hot) <= MOST_LISTED_SLOTS else F.lit(bool(hot))
 
 
 def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
-    """Spread out a small input that lies in too few files to give every core something to parse.
+    """Spread out a scan whose splits would leave half of the cores or more with nothing to parse.
 
-    A large input has enough splits already and is never shuffled.
+    Rows that come out of a shuffle or a stream are left as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not is_small(rows):
+    if rows.isStreaming:
+        return rows
+    execution = rows._jdf.queryExecution()
+    if execution.executedPlan().nodeName() == "AdaptiveSparkPlan":
         return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, estimated_bytes(rows) // BYTES_PER_PARSING_TASK)
-    return rows.repartition(tasks, *by) if tasks > max(len(rows.inputFiles()), 1) else rows
+    splits = max(execution.toRdd().getNumPartitions(), 1)
+    return rows.repartition(tasks, *by) if tasks >= 2 * splits else rows
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staymart.functions.dates import format_date, stamp_time, weekday_label
 from staymart.functions.text import clean_text
 from staymart.operators.picking import random_index
-from staymart.scratch import checkpoint
+from staymart.scratch import materialize
 from staymart.sources.markup import Selector
 from staymart.sources.pages import explode_cards, with_cards
 from staymart.vocabulary import NO_REVIEWS, SOLD_OUT, UNNAMED
@@ -94,7 +94,7 @@ def offer_batch(pages: DataFrame, count: int = 100, seed: int = 0) -> DataFrame:
     def first_offers(candidates: DataFrame) -> DataFrame:
         picks = sampled_cards(candidates, seed)
         in_order = picks.orderBy(F.asc_nulls_last("fetched_at"), "page_id")
-        return checkpoint(cards_to_raw(in_order.limit(count)))
+        return materialize(cards_to_raw(in_order.limit(count)))
 
     earliest = pages.orderBy(F.asc_nulls_last("fetched_at")).limit(2 * count)
     early_enough = F.lit(earliest.agg(F.max(F.unix_micros("fetched_at"))).first()[0]).cast("long")

@@ -12,7 +12,7 @@ from staymart.operators.joins import join_lookup
 from staymart.operators.numbering import number_rows
 from staymart.operators.picking import latest_per_key
 from staymart.schemas import HOTEL
-from staymart.scratch import checkpoint
+from staymart.scratch import materialize
 from staymart.sources.warehouse import Warehouse
 
 # The dimension's attributes and the staging columns they come from, in order of breaking ties.
@@ -69,7 +69,7 @@ def upsert_hotels(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     null city or name are ignored. ``action`` is "inserted", "updated" or "unchanged".
     """
     values = [name for name in incoming.columns if name not in HOTEL]
-    incoming = checkpoint(incoming.where(filled(*HOTEL)))
+    incoming = materialize(incoming.where(filled(*HOTEL)))
     updates = incoming.select(*HOTEL, F.struct(*values).alias("new"))
     changed = F.col("new") != F.struct(*values)
     known = (
@@ -91,7 +91,7 @@ def load_hotels(warehouse: Warehouse, staging: DataFrame) -> None:
 
 def update_hotels(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Upsert the stored dimension from the whole staging history, and return each row's action."""
-    result = checkpoint(upsert_hotels(warehouse.hotels.read(), incoming_hotels(staging)))
+    result = materialize(upsert_hotels(warehouse.hotels.read(), incoming_hotels(staging)))
     warehouse.hotels.replace(result)
     return result
 

@@ -137,3 +137,11 @@ def conform(rows: DataFrame, schema: StructType, keep_lineage: bool = False) ->
     mistyped = [field for field in fields if present[field.name] != field.dataType]
     casts = {field.name: rows[field.name].cast(field.dataType) for field in mistyped}
     return rows.withColumns(casts).select(*(field.name for field in fields))
+
+
+def free_name(name: str, *tables: DataFrame) -> str:
+    """The name, lengthened until no column of the tables has it."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -3,9 +3,11 @@
 They lie in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -19,14 +21,17 @@ _made_in_block: ContextVar[list[str]] = ContextVar("scratch folders")
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder inside the shared one.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that ends with it.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="staymart-"))
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
+            folder = tempfile.mkdtemp(prefix="staymart-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -50,18 +55,18 @@ def clearing_scratch(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and pin them in a reliable checkpoint, which Spark can clean up."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and read them back from Parquet.
 
     Unlike a checkpoint, the copy lets later steps prune columns and choose joins by its true size.
     """
-    spark = rows.sparkSession
+    return keep_only(rows.sparkSession, lambda: rows)
+
+
+def keep_only(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that a job returns, and remove the scratch tables that led to them."""
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    with clearing_scratch(spark):
+        rows = job()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

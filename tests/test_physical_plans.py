@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.sizes import MOST_HOT_KEYS, fill_cores, in_hot_group
+from staymart.operators.sizes import MOST_LISTED_SLOTS, fill_cores, in_hot_group
 from staymart.plans.collection import queries as collection
 from staymart.plans.prices import history
 from staymart.plans.prices import queries as prices
@@ -73,7 +73,7 @@ def test_only_large_groups_are_hot(spark, as_if_large):
 
 
 def test_all_groups_are_hot_if_too_many_to_list_are(spark, as_if_large):
-    rows = spark.range(20 * (MOST_HOT_KEYS + 5) + 1).select(F.expr("id div 20 AS key"))
+    rows = spark.range(20 * (MOST_LISTED_SLOTS + 5) + 1).select(F.expr("id div 20 AS key"))
     assert rows.where(~in_hot_group(rows, ["key"])).isEmpty()
 
 
@@ -89,8 +89,8 @@ def test_the_history_of_one_hot_night_is_shared_among_tasks(spark, as_if_large):
     assert largest_task_share(comparisons, "earlier_price") < 0.25
 
 
-def test_only_small_inputs_in_few_files_are_spread_out(spark, data_dir, request):
-    raw = read_table(spark, data_dir, "raw_offers")
-    assert ("Exchange" in plan_of(fill_cores(raw))) == (spark.sparkContext.defaultParallelism > 1)
-    request.getfixturevalue("as_if_large")
-    assert fill_cores(raw) is raw
+def test_inputs_of_any_size_are_spread_out_if_their_splits_are_few(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one_split, enough_splits = (spark.range(0, 10**10, numPartitions=n) for n in (1, cores))
+    assert ("Exchange" in plan_of(fill_cores(one_split))) == (cores > 1)
+    assert fill_cores(enough_splits) is enough_splits
