@@ -33,6 +33,21 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _SPACES = re.compile(r"[ \t\n\f\r]+")
+# A decimal reference with more digits than any code point has.
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
+
+
+def split_markup(html: str) -> list[str]:
+    """The pieces of a page, alternately text and markup. The first and the last are text."""
+    return _MARKUP.split(html)
+
+
+def decode_references(text: str) -> str:
+    """The text with its character references decoded. A number beyond Unicode becomes U+FFFD."""
+    if "&" not in text:
+        return text
+    # Python refuses to read thousands of digits, and eight already lie beyond Unicode.
+    return unescape(_LONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], text))
 
 
 @dataclass(frozen=True)
@@ -58,7 +73,7 @@ class Tags(dict):
         name, attributes = named[2].lower(), {}
         if name not in ("script", "style"):
             for key, *value in _ATTRIBUTE.findall(markup, named.end()):
-                attributes.setdefault(key.lower(), unescape("".join(value)))
+                attributes.setdefault(key.lower(), decode_references("".join(value)))
         return self.setdefault(markup, (name, bool(named[1]), attributes))
 
 
@@ -70,7 +85,7 @@ class Page:
 
     def __init__(self, html: str, tags: Tags):
         self.tags = tags
-        self.pieces = _MARKUP.split(html)
+        self.pieces = split_markup(html)
         self.by_start_tag: dict[str, list[int]] = defaultdict(list)
         self.parent = [0] * len(self.pieces)
         self.end = [len(self.pieces)] * len(self.pieces)
@@ -128,7 +143,7 @@ class Page:
             if lines[-1] and at - 1 in self.breaks:
                 lines.append([])
             if self.pieces[at]:
-                lines[-1].append(unescape(self.pieces[at]))
+                lines[-1].append(decode_references(self.pieces[at]))
         shown = [_SPACES.sub(" ", "".join(line)).strip(" ") for line in lines]
         return "\n".join(filter(None, shown))
 
