@@ -110,6 +110,8 @@ FACT_PRICES = schema_of(
     crawl_time=TIMESTAMP,
 )
 
+EXCHANGE_RATES = schema_of(currency=STRING, rate_date=DATE, vnd_per_unit=DOUBLE)
+
 # Columns that tell where a row came from. A stored table keeps those that its rows bring along,
 # and shows them only on request.
 LINEAGE = schema_of(
@@ -118,6 +120,7 @@ LINEAGE = schema_of(
     card_pos=INT,
     latest_seen_at=TIMESTAMP,
     old_hotel_key=LONG,
+    removed=BOOLEAN,
 )
 
 

@@ -1,7 +1,5 @@
 """Batches: the daily loads that brought the raw offers. A higher ``batch_id`` is a later load."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,11 @@ def batch_ids(raw: DataFrame) -> list[int]:
     return sorted(row.batch_id for row in raw.select("batch_id").distinct().collect())
 
 
-def distinct_days(rows: DataFrame, day: Column) -> list[date]:
-    """The days that a load touches, to filter a history by. The calendar bounds their number."""
-    return [value for (value,) in rows.select(day.alias("day")).dropna().distinct().collect()]
+def among_days_of(rows: DataFrame, day: Column, stored_day: str) -> Column:
+    """A filter for a history: whether a stored day lies in the range of the days of a load."""
+    first, last = rows.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
+    bounds = (F.date_from_unix_date(F.lit(number).cast("int")) for number in (first, last))
+    return F.col(stored_day).between(*bounds)
 
 
 def split_off_last_batch(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

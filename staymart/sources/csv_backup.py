@@ -1,14 +1,20 @@
 """CSV backups of raw offers that spreadsheets open correctly and that restore without loss.
 
 A null is an empty field and empty text is ``""``, so no value is reserved as a marker.
+
+A backup's files lie directly in its folder. Their names begin with the backup's number, and an empty
+file ending in ``.complete`` shows that all of them are there.
 """
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart import schemas
-from staymart.sources.folders import MARK_SUCCESS, Folder
+from staymart.sources.folders import MARK_SUCCESS, NUMBER, Folder
+
+log = logging.getLogger(__name__)
 
 # Spark has no option for a byte-order mark, but it starts every file with the first column name.
 BYTE_ORDER_MARK = "\ufeff"
@@ -22,9 +28,10 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_backup(offers: DataFrame, path: str) -> str:
-    """Make the nine raw columns the backup at ``path``, and return the URI of its files' folder.
+    """Make the nine raw columns the backup at ``path``, and return the URI of that folder.
 
-    It takes the place of an earlier backup entirely, but only once it is complete.
+    Once it is complete, it takes the place of earlier backups. Those that this process wrote are
+    removed. Those of other runs are no longer read, but like all other files they are left alone.
     """
     rows = schemas.conform(offers, schemas.RAW).toDF(*HEADER)
     folder = Folder(offers.sparkSession, path)
@@ -35,19 +42,29 @@ def write_backup(offers: DataFrame, path: str) -> str:
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             maxRecordsPerFile=ROWS_PER_FILE,
-        ).csv(f"{folder.path}/{name}")
-    return f"{folder.path}/{name}"
+        ).csv(f"{folder.path}/{name}/new")
+        for number, file in enumerate(folder.find(f"{name}/new/part-*")):
+            folder.move_out(name, file.partition("/")[2], f"{name}.{number:05d}.csv")
+        folder.move_out(name, "new/_SUCCESS", f"{name}.complete")
+    replaced = [file for file in folder.find(f"{NUMBER}-backup.*") if not file.startswith(f"{name}.")]
+    for file in replaced:
+        folder.remove_own(file)
+    if left := len(folder.find(f"{NUMBER}-backup.*.complete")) - 1:
+        log.warning("%d superseded backups of other runs remain in %s", left, folder.path)
+    return folder.path
 
 
 def read_backup(spark: SparkSession, path: str) -> DataFrame:
     """The raw offers of the backup at ``path``. A file with another header is an error."""
     folder = Folder(spark, path)
-    backups = folder.finished_writes()
-    if not backups:
+    marker = folder.last(f"{NUMBER}-backup.*.complete")
+    # Backups were once kept in a subfolder each, and can still be restored from there.
+    files = marker.replace(".complete", ".*.csv") if marker else folder.finished_write("backup")
+    if not files:
         raise FileNotFoundError(f"no complete backup in {path}")
     # By default the reader turns "" into null too. Given a null text that no file can hold, it
     # does so only for fields that are really empty.
     reader = spark.read.options(
         **DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST"
     )
-    return reader.schema(schemas.RAW).csv(f"{folder.path}/{backups[-1]}")
+    return reader.schema(schemas.RAW).csv([f"{folder.path}/{file}" for file in folder.find(files)])

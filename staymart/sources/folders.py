@@ -18,14 +18,17 @@ log = logging.getLogger(__name__)
 # Write option that asks for the marker even on a cluster that has switched it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_NUMBER = "[0-9]" * 8
+NUMBER = "[0-9]" * 8
+
+# The paths of the writes that this process has begun. Nothing else is ever removed.
+_own_writes: set[str] = set()
 
 
 class Folder:
     """A folder with a subfolder ``<number>-<label>.<random suffix>`` for each write."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(given).toString()
@@ -41,28 +44,53 @@ class Folder:
         paths = (found[i].getPath().toString() for i in range(len(found)))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def last(self, pattern: str) -> str | None:
+        """The subfolder of the last path that matches a glob pattern, without fetching the others."""
+        found = self._files.globStatus(self._at(pattern))
+        if not found:
+            return None
+        return found[len(found) - 1].getPath().toString().split("/")[-1 - pattern.count("/")]
+
     def writes(self) -> list[str]:
         """The names of all subfolders that a write has begun, oldest first."""
-        return self.find(f"{_NUMBER}-*")
+        return self.find(f"{NUMBER}-*")
 
     def finished_writes(self) -> list[str]:
         """The names of the subfolders whose write succeeded, oldest first."""
-        return [marker.partition("/")[0] for marker in self.find(f"{_NUMBER}-*/_SUCCESS")]
+        return [marker.partition("/")[0] for marker in self.find(f"{NUMBER}-*/_SUCCESS")]
+
+    def finished_write(self, label: str | None = None) -> str | None:
+        """The newest write that succeeded, or the newest such write with this label."""
+        return self.last(f"{NUMBER}-{_checked(label) if label else '*'}.*/_SUCCESS")
 
     @contextmanager
     def next_write(self, label: str) -> Iterator[str]:
         """Name a new subfolder for the block to write. If the block fails, it is removed again."""
-        if not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"a label may hold only letters, digits, _ and -, not {label!r}")
-        numbers = [int(name.partition("-")[0]) for name in self.writes()]
-        name = f"{max(numbers, default=0) + 1:08d}-{label}.{secrets.token_hex(4)}"
+        number = int((self.last(f"{NUMBER}-*") or "0").partition("-")[0]) + 1
+        name = f"{number:08d}-{_checked(label)}.{secrets.token_hex(4)}"
+        _own_writes.add(f"{self.path}/{name}")
         try:
             yield name
         except Exception:
-            self._files.delete(self._at(name), True)
+            self.remove_own(name)
             raise
         log.info("wrote %s/%s", self.path, name)
 
+    def move_out(self, write: str, file: str, name: str) -> None:
+        """Move a file of one of this process's writes up into the folder itself, under a new name."""
+        if not self._files.rename(self._at(f"{write}/{file}"), self._at(name)):
+            raise OSError(f"could not move {write}/{file} to {name} in {self.path}")
+        _own_writes.add(f"{self.path}/{name}")
+
+    def remove_own(self, name: str) -> int:
+        """Remove a write if this process made it, and return the bytes freed."""
+        if f"{self.path}/{name}" not in _own_writes or not self._files.exists(self._at(name)):
+            return 0
+        size = self._files.getContentSummary(self._at(name)).getLength()
+        self._files.delete(self._at(name), True)
+        _own_writes.discard(f"{self.path}/{name}")
+        return size
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -70,3 +98,9 @@ class Folder:
 def label_of(name: str) -> str:
     """The label in the name of a write's subfolder."""
     return name.partition("-")[2].rpartition(".")[0]
+
+
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"[\w-]+", label):
+        raise ValueError(f"a label may hold only letters, digits, _ and -, not {label!r}")
+    return label

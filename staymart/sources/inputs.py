@@ -15,7 +15,9 @@ INPUT_SCHEMAS = {
     "dim_hotels": schemas.DIM_HOTELS,
     "dim_date": schemas.DIM_DATE,
     "fact_prices": schemas.FACT_PRICES,
+    "exchange_rates": schemas.EXCHANGE_RATES,
 }
+KEYS = {"dim_hotels": ["hotel_key"]}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Offers that were loaded into a warehouse without a ``batch_id`` get the number of their load.
     """
-    stored = Table(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name])
+    stored = Table(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name], key=KEYS.get(name, ()))
     if not stored.exists():
         return schemas.conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), stored.schema)
     if "batch_id" in stored.schema.names:

@@ -1,11 +1,11 @@
 """A stored table: a folder of Parquet writes, as :mod:`staymart.sources.folders` makes them.
 
 A stop at any moment leaves the table in its old or its new state, and a later session needs only
-its path. Appending never rewrites history, and nothing that an earlier write stored is deleted.
+its path. Appending never rewrites history, and no write deletes what an earlier one stored.
 A table has one writer at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,27 +15,62 @@ from staymart.operators.sizes import fill_cores
 from staymart.schemas import LINEAGE, conform
 from staymart.sources.folders import MARK_SUCCESS, Folder, label_of
 
+# After this many upserts, a table's changes are folded into a single copy.
+FOLD_EVERY = 50
+FOLDED = "replace-folded"
+
+# The rows of a keyed table: each key's newest change, and the base rows that none has touched.
+_NEWEST_CHANGES = """
+    SELECT {columns} FROM (
+        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _metadata.file_path DESC) AS age
+        FROM {changes})
+    WHERE age = 1 AND NOT removed"""
+_UNTOUCHED = " UNION ALL SELECT {columns} FROM {base} b ANTI JOIN {changes} c ON {same_key}"
+
 
 class Table:
     """A table with a fixed schema. Each write returns the rows that it stored, read back.
 
     A write with a ``tag`` happens once: when it is repeated, it returns what it stored before.
+    A table with a ``key`` can be upserted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, view: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        view: str | None = None,
+        key: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.view = view
+        self.key = key
 
     def exists(self) -> bool:
         """Whether a write has created the table, if only an empty one."""
-        return bool(self.folder.finished_writes())
+        return self.folder.finished_write() is not None
+
+    def is_upserted(self) -> bool:
+        """Whether the newest write was an upsert or a fold."""
+        return label_of(self.folder.finished_write() or "").startswith(("upsert", FOLDED))
 
     def read(self, *lineage: str) -> DataFrame:
         """The rows as of now, with the named lineage columns. Later writes do not affect them."""
-        fields = [*self.schema, *(LINEAGE[name] for name in lineage)]
-        return self._scan(self._current_parts().values(), StructType(fields))
+        schema = StructType([*self.schema, *(LINEAGE[name] for name in lineage)])
+        base, changes = _split_off_changes(self._current_parts().values())
+        if not changes:
+            return self._scan(base, schema)
+        marked = self._scan(changes, StructType([*schema, LINEAGE["removed"]]))
+        sources = {"base": self._scan(base, schema), "changes": marked.select("*", "_metadata")}
+        return self.spark.sql(self._merged(schema.names, "{base}", "{changes}"), **sources)
+
+    def read_unbatched(self) -> DataFrame:
+        """The ``batch_id`` of the rows that :meth:`replace_batches` would not replace."""
+        parts = [part for part in self._current_parts().values() if "/" not in part]
+        return self._scan(parts, StructType([LINEAGE["batch_id"]]))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, creating the table if needed."""
@@ -45,6 +80,17 @@ class Table:
         """Make the rows the table's whole content. They may be computed from the table itself."""
         return self._write(rows, "replace", tag)
 
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Store just these rows, each in place of that of its key, or to drop it if ``removed``."""
+        marked = rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
+        stored = self._write(marked, "upsert", tag)
+        if len(_split_off_changes(self._current_parts().values())[1]) >= FOLD_EVERY:
+            self.fold(self.read(*stored.drop("removed", *self.schema.names).columns))
+
+    def fold(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, for rows that later upserts build on."""
+        self._write(rows, FOLDED, None)
+
     def replace_batches(self, rows: DataFrame, batch_ids: Iterable[int]) -> DataFrame:
         """Store the rows of these batches, in place of any that this method stored for them."""
         batch_ids = list(batch_ids)
@@ -65,24 +111,42 @@ class Table:
         unused = [name for name in self.folder.writes() if name < newest and name not in in_use]
         return [f"{self.folder.path}/{name}" for name in unused]
 
+    def vacuum(self) -> int:
+        """Remove the superseded writes that this process made, and return the bytes freed."""
+        names = [path.rpartition("/")[2] for path in self.superseded_paths()]
+        return sum(map(self.folder.remove_own, names))
+
     def publish(self) -> None:
         """Point the table's catalog view, if it has one, at the current rows."""
         if self.view is None:
             return
-        parts = [p for p in self._current_parts().values() if self.folder.find(f"{p}/part-*")]
-        pattern = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
-        source = f"FROM parquet.`{self.folder.path}/{pattern}`" if parts else "LIMIT 0"
-        columns = ", ".join(
-            f"CAST({f.name if parts else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
+        filled = [p for p in self._current_parts().values() if self.folder.last(f"{p}/part-*")]
+        base, changes = (self._source(parts) for parts in _split_off_changes(filled))
+        columns = [
+            f"CAST({f.name if filled else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
             for f in self.schema
+        ]
+        plain = f"SELECT {', '.join(columns)} " + (f"FROM {base}" if base else "LIMIT 0")
+        query = self._merged(columns, base, changes) if changes else plain
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
+
+    def _merged(self, columns: Sequence[str], base: str | None, changes: str) -> str:
+        return (_NEWEST_CHANGES + (_UNTOUCHED if base else "")).format(
+            columns=", ".join(columns),
+            key=", ".join(self.key),
+            same_key=" AND ".join(f"b.{name} <=> c.{name}" for name in self.key),
+            base=base,
+            changes=changes,
         )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT {columns} {source}")
+
+    def _source(self, parts: Sequence[str]) -> str | None:
+        pattern = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+        return f"parquet.`{self.folder.path}/{pattern}`" if parts else None
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         rows = conform(rows, self.schema, keep_lineage=True)
         label = f"{kind}-{tag}" if tag else kind
-        earlier = self.folder.finished_writes() if tag else []
-        name = next((name for name in earlier if label_of(name) == label), None)
+        name = self.folder.finished_write(label) if tag else None
         if name is None:
             with self.folder.next_write(label) as name:
                 self._save(rows.write, name)
@@ -96,7 +160,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{p}" for p in parts))
 
     def _current_parts(self) -> dict[str, str]:
-        """By name: the last replacement, the appends since, and each batch's newest folder."""
+        """By name: the last replacement, the writes since, and each batch's newest folder."""
         parts = {}
         for name in self.folder.finished_writes():
             label = label_of(name)
@@ -110,3 +174,10 @@ class Table:
 def write_number() -> Column:
     """For rows straight from :meth:`Table.read`, the number of the write that stored them."""
     return F.regexp_extract("_metadata.file_path", ".*/([0-9]{8})-", 1).cast("long")
+
+
+def _split_off_changes(parts: Iterable[str]) -> tuple[list[str], list[str]]:
+    base, changes = [], []
+    for part in parts:
+        (changes if label_of(part).startswith("upsert") else base).append(part)
+    return base, changes

@@ -1,5 +1,7 @@
-"""The warehouse: stored tables under one root folder, optionally shown as a catalog database."""
+"""The warehouse: stored tables under one root folder, shown as a catalog database."""
 
+import re
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -9,23 +11,28 @@ from staymart import schemas
 from staymart.scratch import new_folder
 from staymart.session import side_by_side
 from staymart.sources.folders import Folder
-from staymart.sources.inputs import INPUT_SCHEMAS, read_table
+from staymart.sources.inputs import INPUT_SCHEMAS, KEYS, read_table
 from staymart.sources.table import Table
 
 
 class Warehouse:
     """The namespace of the tables. Opening it creates it if absent and leaves its content alone.
 
-    With ``database``, the tables are also views in that catalog database, for use from SQL.
+    The tables are also views in the catalog database ``database``, for use from plain SQL. By default
+    it is named like the root folder; ``False`` leaves the catalog alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | bool = True):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        folder = Folder(spark, self.root)
+        folder.make()
+        if database is True:
+            database = re.sub(r"[^a-z0-9]", "_", folder.path.rpartition("/")[2].lower())
         self.database = database
-        Folder(spark, self.root).make()
         if database:
-            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+            location = f"{folder.path}/_catalog".replace("'", r"\'")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
         self.raw = self.table("raw_offers", schemas.RAW)
         self.rejects = self.table("rejected_offers", schemas.REJECTS)
         self.staging = self.table("stg_offers", schemas.STAGING)
@@ -33,18 +40,23 @@ class Warehouse:
         self.dates = self.table("dim_date", schemas.DIM_DATE)
         self.facts = self.table("fact_prices", schemas.FACT_PRICES)
 
-    def table(self, name: str, schema: StructType) -> Table:
+    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
         """Open a table of this warehouse."""
-        view = f"{self.database}.{name}" if self.database else None
-        table = Table(self.spark, f"{self.root}/{name}", schema, view)
+        view = f"`{self.database}`.{name}" if self.database else None
+        table = Table(self.spark, f"{self.root}/{name}", schema, view, key or KEYS.get(name, ()))
         table.publish()
         return table
 
     def superseded_paths(self) -> list[str]:
         """The folders that no table reads any more, for a retention policy to clear."""
-        names = Folder(self.spark, self.root).find("*")
-        tables = [Table(self.spark, f"{self.root}/{name}", StructType()) for name in names]
-        return [path for table in tables for path in table.superseded_paths()]
+        return [path for table in self._stored().values() for path in table.superseded_paths()]
+
+    def vacuum(self) -> dict[str, int]:
+        """Remove the superseded folders that this process wrote, and return the bytes freed by table.
+
+        DataFrames that were read before the write that superseded them end with it.
+        """
+        return {name: table.vacuum() for name, table in self._stored().items()}
 
     def import_tables(self, data_dir: str, *names: str) -> None:
         """Take over tables of a data folder as this warehouse's own copies."""
@@ -54,7 +66,11 @@ class Warehouse:
 
         side_by_side(self.spark, *(partial(copy, name) for name in names))
 
+    def _stored(self) -> dict[str, Table]:
+        names = Folder(self.spark, self.root).find("*")
+        return {name: Table(self.spark, f"{self.root}/{name}", StructType()) for name in names}
+
 
-def trial_warehouse(spark: SparkSession) -> Warehouse:
+def trial_warehouse(spark: SparkSession, database: str | bool = False) -> Warehouse:
     """A new, empty warehouse in the shared scratch folder, for a run that spares the real one."""
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+    return Warehouse(spark, new_folder(spark, "warehouse"), database)

@@ -17,7 +17,7 @@ from staymart.plans.star.staging import accepted_offers, quarantined_offers, rej
 from staymart.schemas import DATE, LONG, RAW, RAW_BATCHES, schema_of
 from staymart.scratch import materialize
 from staymart.session import side_by_side
-from staymart.sources.batches import distinct_days
+from staymart.sources.batches import among_days_of
 from staymart.sources.table import Table
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming.sinks import each_micro_batch
@@ -29,8 +29,8 @@ FIRST_DELIVERIES = schema_of(*RAW_BATCHES, digest_high=LONG, digest_low=LONG, cr
 def extract_offers(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append the offers of arriving result pages to the raw table."""
 
-    def handle(arrived: DataFrame, epoch: int) -> None:
-        warehouse.raw.append(pages_to_raw(arrived), f"pages-{epoch}")
+    def handle(arrived: DataFrame, tag: str) -> None:
+        warehouse.raw.append(pages_to_raw(arrived), tag)
 
     return each_micro_batch(pages, warehouse, "pages", handle)
 
@@ -38,11 +38,11 @@ def extract_offers(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def stage_offers(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each arriving priced offer to the staging table or to the rejects table, once."""
 
-    def handle(arrived: DataFrame, epoch: int) -> None:
+    def handle(arrived: DataFrame, tag: str) -> None:
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.staging.append(stage(arrived), f"staging-{epoch}"),
-            lambda: warehouse.rejects.append(rejected_offers(arrived), f"staging-{epoch}"),
+            lambda: warehouse.staging.append(stage(arrived), tag),
+            lambda: warehouse.rejects.append(rejected_offers(arrived), tag),
         )
 
     return each_micro_batch(raw, warehouse, "staging", handle)
@@ -53,8 +53,7 @@ def refresh_star(
 ) -> DataStreamWriter:
     """Keep staging, dimensions and facts current, by the rules of the incremental refresh."""
 
-    def handle(arrived: DataFrame, epoch: int) -> None:
-        tag = f"star-{epoch}"
+    def handle(arrived: DataFrame, tag: str) -> None:
         staged, _ = side_by_side(
             warehouse.spark,
             lambda: warehouse.staging.append(accepted_offers(arrived), tag),
@@ -79,12 +78,12 @@ def drop_redelivered(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
     table = _deliveries(warehouse)
 
-    def handle(arrived: DataFrame, epoch: int) -> None:
+    def handle(arrived: DataFrame, tag: str) -> None:
         crawl_day = utc_day(parse_timestamp("crawl_time")).alias("crawl_day")
         offers = arrived.select("*", *digest(*RAW.names), crawl_day)
         # Copies share their crawl time, so Parquet can skip the history of all but these few days.
-        days = distinct_days(arrived, crawl_day)
-        known = table.read().where(F.col("crawl_day").isin(days) | F.isnull("crawl_day"))
+        near = among_days_of(arrived, crawl_day, "crawl_day")
+        known = table.read().where(near | F.isnull("crawl_day"))
         redelivered = materialize(
             offers.unionByName(known)
             .groupBy(*DIGEST)
@@ -93,7 +92,7 @@ def drop_redelivered(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         )
         in_first_batch = F.col("batch_id") == F.coalesce("first_batch", "batch_id")
         kept = join_lookup(offers, redelivered, DIGEST, "left").where(in_first_batch)
-        table.append(kept, f"deliveries-{epoch}")
+        table.append(kept, tag)
 
     return each_micro_batch(raw, warehouse, "deliveries", handle)
 

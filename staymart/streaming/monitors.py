@@ -8,9 +8,10 @@ from staymart.functions.conditions import filled
 from staymart.functions.dates import parse_timestamp
 from staymart.functions.text import clean_text, has_digit
 from staymart.schemas import LONG, STRING, TIMESTAMP, schema_of
+from staymart.scratch import materialize
 from staymart.sources.table import Table
 from staymart.sources.warehouse import Warehouse
-from staymart.streaming.sinks import KeyedTable, each_micro_batch
+from staymart.streaming.sinks import each_micro_batch, keep_current
 from staymart.vocabulary import SOLD_OUT, UNNAMED
 
 CITY_HOURS = schema_of(
@@ -26,9 +27,9 @@ SESSIONS = schema_of(
 )
 
 
-def city_hours(warehouse: Warehouse) -> KeyedTable:
+def city_hours(warehouse: Warehouse) -> Table:
     """The table that :func:`count_city_hours` keeps."""
-    return KeyedTable(warehouse, "city_hours", CITY_HOURS, ["city", "hour_start"])
+    return warehouse.table("city_hours", CITY_HOURS, ["city", "hour_start"])
 
 
 def count_city_hours(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -40,13 +41,12 @@ def count_city_hours(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         F.count_if(unnamed).alias("unnamed_offers"),
     )
     hours = hours.withColumn("hour_start", F.col("window.start"))
-    upsert = city_hours(warehouse).upsert
-    return each_micro_batch(hours, warehouse, "city_hours", upsert).outputMode("update")
+    return keep_current(hours, warehouse, "city_hours", city_hours(warehouse))
 
 
 def crawl_sessions(warehouse: Warehouse) -> Table:
     """The table that :func:`track_crawl_sessions` keeps."""
-    return warehouse.table("crawl_sessions", SESSIONS)
+    return warehouse.table("crawl_sessions", SESSIONS, ["city", "started_at"])
 
 
 def track_crawl_sessions(
@@ -54,19 +54,22 @@ def track_crawl_sessions(
 ) -> DataStreamWriter:
     """Keep each city's runs of collection: a pause of over ``gap_minutes`` starts a new one.
 
-    Spark's session window would send all offers of a city to one task. The state here is one row
-    per city and slot of ``gap_minutes``, inside which no session can end; sessions are then strung
-    together from the slots, so a late offer can still join two of them.
+    Spark's session window would send all offers of a city to one task. Here arriving offers shrink
+    to one row per city and slot of ``gap_minutes``, inside which no session can end. The slots are
+    strung together with the stored sessions around them, so a late offer can still join two of
+    those, and only the sessions that change are written.
     """
-    slots = _by_slot(raw.where(filled("city")), gap_minutes).agg(
-        F.min("seen_at").alias("started_at"), F.max("seen_at").alias("ended_at"), *_yield()
-    )
-    table = crawl_sessions(warehouse)
+    table, gap = crawl_sessions(warehouse), gap_minutes * 60
 
-    def handle(all_slots: DataFrame, _epoch: int) -> None:
-        table.replace(_sessions(all_slots, gap_minutes))
+    def handle(arrived: DataFrame, tag: str) -> None:
+        span = F.min("seen_at").alias("started_at"), F.max("seen_at").alias("ended_at")
+        slots = materialize(_by_slot(arrived, gap_minutes).agg(*span, *_yield()).drop("window"))
+        edges = F.unix_seconds(F.min("started_at")) - gap, F.unix_seconds(F.max("ended_at")) + gap
+        first, last = (F.timestamp_seconds(F.lit(edge or 0)) for edge in slots.agg(*edges).first())
+        near = table.read().where((F.col("ended_at") >= first) & (F.col("started_at") <= last))
+        table.upsert(_changed_sessions(near, slots, gap), tag)
 
-    return each_micro_batch(slots, warehouse, "crawl_sessions", handle).outputMode("complete")
+    return each_micro_batch(raw.where(filled("city")), warehouse, "crawl_sessions", handle)
 
 
 def _by_slot(raw: DataFrame, minutes: int) -> GroupedData:
@@ -78,17 +81,24 @@ def _yield() -> list[Column]:
     return [F.count("*").alias("offers"), F.count_if(has_digit("price_vnd")).alias("priced_offers")]
 
 
-def _sessions(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    in_order = Window.partitionBy("city").orderBy("started_at")
-    pause = F.unix_seconds("started_at") - F.unix_seconds(F.lag("ended_at").over(in_order))
-    return (
-        slots.withColumn("pause", pause)
-        .withColumn("session", F.count_if(F.col("pause") > gap_minutes * 60).over(in_order))
+def _changed_sessions(stored: DataFrame, slots: DataFrame, gap: int) -> DataFrame:
+    """The sessions that hold a new slot, and as ``removed`` the stored ones that they swallowed."""
+    pieces = stored.withColumn("new", F.lit(False)).unionByName(slots.withColumn("new", F.lit(True)))
+    in_order = Window.partitionBy("city").orderBy("started_at", "new")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    sessions = (
+        pieces.withColumn("pause", F.unix_seconds("started_at") - F.unix_seconds(reached))
+        .withColumn("session", F.count_if(F.col("pause") > gap).over(in_order))
         .groupBy("city", "session")
         .agg(
-            F.min("started_at").alias("started_at"),
+            F.min("started_at").alias("first"),
             F.max("ended_at").alias("ended_at"),
             F.sum("offers").alias("offers"),
             F.sum("priced_offers").alias("priced_offers"),
+            F.max("new").alias("changed"),
+            F.collect_list(F.when(~F.col("new"), F.col("started_at"))).alias("stored_starts"),
         )
     )
+    starts = F.explode(F.array_union(F.array("first"), "stored_starts"))
+    keyed = sessions.where("changed").withColumn("started_at", starts)
+    return keyed.withColumn("removed", F.col("started_at") != F.col("first"))

@@ -9,10 +9,10 @@ from staymart.functions.dates import parse_date
 from staymart.functions.text import parse_amount
 from staymart.plans.prices.sightings import is_plausible, raw_hotel_nights
 from staymart.schemas import BOOLEAN, DATE, HOTEL_NIGHT, LONG, STRING, TIMESTAMP, schema_of
-from staymart.sources.batches import distinct_days
+from staymart.sources.batches import among_days_of
 from staymart.sources.table import Table
 from staymart.sources.warehouse import Warehouse
-from staymart.streaming.sinks import KeyedTable, each_micro_batch
+from staymart.streaming.sinks import each_micro_batch, keep_current
 from staymart.vocabulary import SOLD_OUT
 
 NIGHT = schema_of(city=STRING, hotel_name=STRING, checkin_date=DATE)
@@ -20,9 +20,9 @@ BOARD = schema_of(*NIGHT, crawl_time=TIMESTAMP, price_vnd=LONG, sold_out=BOOLEAN
 LOWS = schema_of(*NIGHT, batch_id=LONG, new_low=LONG, previous_low=LONG)
 
 
-def price_board(warehouse: Warehouse) -> KeyedTable:
+def price_board(warehouse: Warehouse) -> Table:
     """The table that :func:`update_price_board` keeps."""
-    return KeyedTable(warehouse, "price_board", BOARD, HOTEL_NIGHT)
+    return warehouse.table("price_board", BOARD, HOTEL_NIGHT)
 
 
 def update_price_board(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -38,8 +38,7 @@ def update_price_board(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         .withColumn("price_vnd", F.negative("minus_price"))
         .withColumn("sold_out", F.isnull("price_vnd"))
     )
-    upsert = price_board(warehouse).upsert
-    return each_micro_batch(board, warehouse, "price_board", upsert).outputMode("update")
+    return keep_current(board, warehouse, "price_board", price_board(warehouse))
 
 
 def price_drop_alerts(warehouse: Warehouse) -> Table:
@@ -54,10 +53,10 @@ def alert_price_drops(raw: DataFrame, warehouse: Warehouse, percent: int = 10) -
     """
     records, alerts = warehouse.table("record_lows", LOWS), price_drop_alerts(warehouse)
 
-    def handle(arrived: DataFrame, epoch: int) -> None:
-        new_records = records.append(_record_lows(arrived, records.read()), f"lows-{epoch}")
+    def handle(arrived: DataFrame, tag: str) -> None:
+        new_records = records.append(_record_lows(arrived, records.read()), tag)
         steep = F.col("new_low") * 100 <= F.col("previous_low") * (100 - percent)
-        alerts.append(new_records.where(steep), f"lows-{epoch}")
+        alerts.append(new_records.where(steep), tag)
 
     return each_micro_batch(raw, warehouse, "lows", handle)
 
@@ -66,8 +65,7 @@ def _record_lows(raw: DataFrame, earlier_records: DataFrame) -> DataFrame:
     """The batches of ``raw`` that bring a night's first price, or one below all before."""
     prices = raw_hotel_nights(raw).select(*HOTEL_NIGHT, "batch_id", _plausible_price().alias("low"))
     # Past nights are no longer searched, so Parquet can skip their records.
-    nights = distinct_days(raw, parse_date("checkin_date"))
-    relevant = earlier_records.where(F.col("checkin_date").isin(nights))
+    relevant = earlier_records.where(among_days_of(raw, parse_date("checkin_date"), "checkin_date"))
     # Without a batch, a night's earlier records shrink to one row, which sorts first.
     known = relevant.select(*HOTEL_NIGHT, F.col("new_low").alias("low"))
     in_order = Window.partitionBy(*HOTEL_NIGHT).orderBy(F.asc_nulls_first("batch_id"))

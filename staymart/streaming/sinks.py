@@ -1,63 +1,51 @@
 """Writing micro-batches to warehouse tables so that a restart neither loses nor repeats rows.
 
 After a stop, Spark runs the unfinished micro-batch again, with the same rows and the same number.
-The jobs therefore tag each append with that number, and a table takes a tag only once.
+The jobs therefore tag each write with that number, and a table takes a tag only once. Under a new
+checkpoint the numbers start again, so the tag also holds the id that Spark keeps in the checkpoint.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from staymart.operators.picking import latest_per_key
-from staymart.schemas import LONG, schema_of
 from staymart.scratch import clearing_scratch
+from staymart.sources.table import Table
 from staymart.sources.warehouse import Warehouse
 
 
+class LostState(RuntimeError):
+    """A table holds running totals whose checkpoint is gone."""
+
+
 def each_micro_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], object]
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
-    """A writer that calls ``handle``. Its checkpoint lies in the warehouse that it describes."""
+    """A writer that calls ``handle`` with rows and their tag. Its checkpoint lies in the warehouse."""
 
     def run(rows: DataFrame, epoch: int) -> None:
+        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with clearing_scratch(warehouse.spark):
-            handle(rows, epoch)
+            handle(rows, f"{name}-{query_id.replace('-', '')}-{epoch}")
 
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
-class KeyedTable:
-    """A stored table with one current row per key.
+def keep_current(totals: DataFrame, warehouse: Warehouse, name: str, table: Table) -> DataStreamWriter:
+    """A writer that upserts the changed rows of a streaming aggregation into a keyed table.
 
-    An upsert appends only the changed rows, and readers take each key's newest, so repeating one is
-    harmless. Every ``fold_every`` micro-batches, the changes are folded into a single copy.
+    A new checkpoint knows nothing of the stored totals, so it is refused before it overwrites them.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        schema: StructType,
-        keys: Sequence[str],
-        fold_every: int = 50,
-    ):
-        self.changes = warehouse.table(name, schema_of(*schema, epoch=LONG))
-        self.keys = keys
-        self.fold_every = fold_every
-
-    def upsert(self, rows: DataFrame, epoch: int) -> None:
-        """Make the rows of this micro-batch the current ones of their keys."""
-        self.changes.append(rows.withColumn("epoch", F.lit(epoch)))
-        if (epoch + 1) % self.fold_every == 0:
-            self.changes.replace(self._newest())
-
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self._newest().drop("epoch")
-
-    def _newest(self) -> DataFrame:
-        return latest_per_key(self.changes.read(), self.keys, "epoch")
+    def handle(changed: DataFrame, tag: str) -> None:
+        if table.folder.finished_write(f"upsert-{tag}"):
+            # Spark saves its state only while the rows are computed.
+            changed.write.format("noop").mode("append").save()
+        elif tag.endswith("-0") and table.exists():
+            raise LostState(f"{table.folder.path} was written under another checkpoint")
+        else:
+            table.upsert(changed, tag)
+
+    return each_micro_batch(totals, warehouse, name, handle).outputMode("update")

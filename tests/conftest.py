@@ -56,7 +56,7 @@ def any_dir(request) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), database=False)
 
 
 @pytest.fixture

@@ -101,6 +101,42 @@ def test_a_database_shows_the_current_tables_to_sql(spark, tmp_path):
     assert ids(spark.table("shown.numbers")) == [1, 7]
 
 
+def test_tables_have_names_by_default(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "My prices")).table("numbers", NUMBERS).append(spark.range(2))
+    spark.sql("DROP VIEW my_prices.numbers")
+    Warehouse(spark.newSession(), str(tmp_path / "My prices")).table("numbers", NUMBERS)
+    assert ids(spark.sql("SELECT * FROM my_prices.numbers")) == [0, 1]
+
+
+def test_upserts_may_be_repeated_are_published_and_are_folded(spark, tmp_path, monkeypatch):
+    def rows(*pairs):
+        return frame(spark, "key string, value long", pairs)
+
+    def assert_holds(*pairs) -> None:
+        assert rows_of(table.read()) == rows_of(spark.table("keyed.pairs")) == rows_of(pairs)
+
+    monkeypatch.setattr("staymart.sources.table.FOLD_EVERY", 4)
+    table = Warehouse(spark, str(tmp_path), "keyed").table("pairs", rows().schema, ["key"])
+    table.upsert(rows(("a", 1), (None, 1)))
+    for _ in range(2):
+        table.upsert(rows((None, 2)))
+    assert_holds(("a", 1), (None, 2))
+    table.upsert(rows(("b", 3)))
+    assert_holds(("a", 1), (None, 2), ("b", 3))
+    assert len(table.superseded_paths()) == 4
+    table.upsert(rows(("a", 0), (None, 4)).withColumn("removed", F.col("value") == 0))
+    assert_holds((None, 4), ("b", 3))
+
+
+def test_a_vacuum_frees_only_superseded_writes_of_this_process(spark, warehouse, table):
+    spark.range(9).write.parquet(f"{table.folder.path}/00000001-append.other")
+    for size in (1, 2):
+        table.replace(spark.range(size))
+    assert warehouse.vacuum()["numbers"] > 0 and warehouse.vacuum() == {"numbers": 0}
+    left = [name.partition(".")[0] for name in table.folder.find("*")]
+    assert left == ["00000001-append", "00000003-replace"] and ids(table.read()) == [0, 1]
+
+
 def test_paths_are_made_absolute_and_may_hold_spaces(spark, tmp_path):
     assert Folder(spark, "relative/").path == f"file:{Path.cwd()}/relative"
     table = Warehouse(spark, str(tmp_path / "hotel prices 100%")).table("numbers", NUMBERS)
@@ -141,15 +177,26 @@ def test_a_backup_replaces_the_earlier_one_only_when_complete(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         read_backup(spark, str(tmp_path))
+    (tmp_path / "notes.txt").write_text("unrelated")
     write_backup(offers(spark.range(5)), str(tmp_path))
     write_backup(offers(spark.range(7, 8)), str(tmp_path))
     with pytest.raises(Exception, match="is not true"):
         write_backup(offers(failing(spark)), str(tmp_path))
     assert ids(read_backup(spark, str(tmp_path))) == ["7"]
+    listed = {path.name.partition(".")[0] for path in tmp_path.glob("[!.]*") if path.is_file()}
+    assert listed == {"00000002-backup", "notes"} and not [*tmp_path.glob("*00000001-*")]
     write_backup(offers(spark.range(0)), str(tmp_path))
     assert ids(read_backup(spark, str(tmp_path))) == []
 
 
+def test_the_backup_of_another_run_is_superseded_but_not_removed(spark, tmp_path):
+    earlier = tmp_path / "00000007-backup.0.00000.csv"
+    earlier.write_text(",".join(schemas.RAW.names) + "\n" + ",".join("x" * 9) + "\n")
+    (tmp_path / "00000007-backup.0.complete").touch()
+    write_backup(frame(spark, schemas.RAW, [raw_offer()]), str(tmp_path))
+    assert ids(read_backup(spark, str(tmp_path))) == ["Huế"] and earlier.exists()
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(urlparse(shared_folder(spark)).path in file for file in files)

@@ -1,16 +1,18 @@
 """Streaming jobs end in the same state however rows are split and wherever the job is stopped."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from staymart import schemas
 from staymart.plans.star import sql as star_sql
 from staymart.sources.inputs import read_table
 from staymart.streaming import ingest, monitors, prices, queries, sql
 from staymart.streaming.inbox import ascending_pieces, backfill, catch_up
-from staymart.streaming.sinks import KeyedTable
 from tests.brute_force import raw_offers_of_pages
 from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql
-from tests.samples import frame
+from tests.samples import frame, raw_offer
 from tests.stops import stopped_before_writing
 
 
@@ -109,17 +111,65 @@ def test_aggregates_resume_and_count_late_rows(
     assert_same_table(table(warehouse).read(), run_sql(statement, awkward_dir))
 
 
-def test_upserts_may_be_repeated_and_are_folded(spark, warehouse):
-    def rows(*pairs):
-        return frame(spark, "key string, value long", pairs)
+@pytest.fixture
+def under_new_checkpoints(spark, warehouse, tmp_path):
+    """Run a job on one warehouse once per piece, each time with a new inbox and checkpoint."""
+
+    def run(job, schema, *pieces: list) -> None:
+        for number, rows in enumerate(pieces):
+
+            def anew(stream, warehouse):
+                return job(stream, warehouse).option("checkpointLocation", f"{tmp_path}/c{number}")
+
+            backfill(anew, warehouse, f"{tmp_path}/inbox{number}", [frame(spark, schema, rows)])
+
+    return run
+
+
+OFFERS = [raw_offer(price_vnd=f"{900 - 200 * n}.000", batch_id=n) for n in range(4)]
+
+
+@pytest.mark.parametrize(
+    "job, count, expected",
+    [
+        (ingest.stage_offers, lambda w: w.staging.read().count(), 4),
+        (ingest.refresh_star, lambda w: w.facts.read().count(), 4),
+        (ingest.drop_redelivered, lambda w: ingest.first_deliveries(w).count(), 4),
+        (prices.alert_price_drops, lambda w: prices.price_drop_alerts(w).read().count(), 3),
+        (monitors.track_crawl_sessions, lambda w: monitors.crawl_sessions(w).read().first().offers, 4),
+    ],
+)
+def test_a_new_checkpoint_loses_no_rows(warehouse, under_new_checkpoints, job, count, expected):
+    under_new_checkpoints(job, schemas.RAW_BATCHES, OFFERS[:2], OFFERS[2:])
+    assert count(warehouse) == expected
+
+
+def test_a_new_checkpoint_may_not_overwrite_running_totals(warehouse, under_new_checkpoints):
+    with pytest.raises(Exception, match="another checkpoint"):
+        under_new_checkpoints(monitors.count_city_hours, schemas.RAW_BATCHES, OFFERS[:3], OFFERS[3:])
+    assert monitors.city_hours(warehouse).read().first().offers == 3
+
+
+def test_neither_a_huge_reference_nor_a_new_checkpoint_loses_a_card(warehouse, under_new_checkpoints):
+    # Deliberately corrupted markup, made up for the test.
+    huge = f"&#{'9' * 5_000};"
+    html = f'<div data-testid="property-card" title="{huge}"><div data-testid="title">A{huge}B'
+    page = (1, "Huế", date(2025, 12, 5), datetime(2025, 11, 27), html)
+    under_new_checkpoints(ingest.extract_offers, schemas.RESULT_PAGES, [page], [page, page])
+    assert rows_of(warehouse.raw.read().select("hotel_name")) == [("A\ufffdB",)] * 3
+
+
+def test_a_micro_batch_writes_only_the_sessions_that_it_changes(spark, warehouse, tmp_path):
+    def seen_at(*times: str):
+        offers = [raw_offer(crawl_time=f"2025-11-27 {time}:00") for time in times]
+        return frame(spark, schemas.RAW_BATCHES, offers)
 
-    table = KeyedTable(warehouse, "values", rows().schema, ["key"], fold_every=3)
-    table.upsert(rows(("a", 1), (None, 1)), epoch=0)
-    for _ in range(2):
-        table.upsert(rows((None, 2)), epoch=1)
-    assert_same_rows(table.read(), [("a", 1), (None, 2)])
-    table.upsert(rows(("b", 3)), epoch=2)
-    assert_same_rows(table.changes.read().drop("epoch"), [("a", 1), (None, 2), ("b", 3)])
+    pieces = [seen_at("01:00", "05:00", "06:00", "09:00"), seen_at("05:30")]
+    backfill(monitors.track_crawl_sessions, warehouse, str(tmp_path / "inbox"), pieces)
+    table = monitors.crawl_sessions(warehouse)
+    written = spark.read.parquet(f"{table.folder.path}/{table.folder.finished_write()}")
+    assert rows_of(written.select("offers", "removed")) == [(3, False), (3, True)]
+    assert rows_of(table.read().select("offers")) == [(1,), (1,), (3,)]
 
 
 @pytest.mark.parametrize("ids", [[], [5], [1, 2], [-(2**63), 0, 0, 2**63 - 1]])
