@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart import schemas
 from staymart.catalog import QUERIES
 from staymart.plans.collection import searches
-from staymart.plans.collection.loading import collect_batch, load_raw
+from staymart.plans.collection.loading import collect_batch, load_raw, restore_load
 from staymart.plans.collection.offers import pages_to_raw
 from staymart.plans.collection.searches import SearchSpace
 from staymart.plans.star.incremental import refresh_batches
-from staymart.plans.star.maintenance import merge_and_repair, store_compacted
+from staymart.plans.star.maintenance import merge_and_repair, retract_batch, store_compacted
 from staymart.plans.star.refresh import control_totals, full_refresh
 from staymart.scratch import clearing_scratch
 from staymart.session import build_session
 from staymart.sources.batches import batch_ids
-from staymart.sources.csv_backup import read_backup
 from staymart.sources.inputs import INPUT_SCHEMAS
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming import ingest, monitors, prices
@@ -54,7 +53,7 @@ def plan(spark: SparkSession, args: Namespace) -> None:
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Sample a batch of offers from stored pages, back it up and load it into the raw table."""
     pages = schemas.conform(spark.read.parquet(args.pages), schemas.RESULT_PAGES)
-    collect_batch(_warehouse(spark, args), pages, args.backup, args.count, args.seed)
+    collect_batch(_warehouse(spark, args), pages, args.backup, args.count, args.seed, args.load)
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
@@ -65,7 +64,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def restore(spark: SparkSession, args: Namespace) -> None:
     """Load the offers of a CSV backup into the raw table."""
-    load_raw(_warehouse(spark, args), read_backup(spark, args.backup))
+    restore_load(_warehouse(spark, args), args.backup, args.load)
 
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
@@ -87,6 +86,11 @@ def update(spark: SparkSession, args: Namespace) -> None:
     refresh_batches(warehouse, raw, args.batches or batch_ids(raw), args.holidays)
 
 
+def retract(spark: SparkSession, args: Namespace) -> None:
+    """Take one batch of an incremental refresh back out of every table."""
+    retract_batch(_warehouse(spark, args), args.batch)
+
+
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Merge the staged hotels into the dimension, and move the stored facts to the new keys."""
     warehouse = _warehouse(spark, args)
@@ -126,7 +130,10 @@ def build_parser() -> ArgumentParser:
     output.add_argument("--out", help="new folder for the whole result; without it, rows are shown")
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    stored.add_argument("--database", help="catalog database in which to show the tables as views")
+    stored.add_argument("--database", help="catalog database of its tables; by default its name")
+    backed_up = ArgumentParser(add_help=False)
+    backed_up.add_argument("--backup", required=True, help="folder of the CSV backup")
+    backed_up.add_argument("--load", type=int, help="number under which the load is stored once")
     dated = ArgumentParser(add_help=False)
     dated.add_argument("--holidays", nargs="*", type=date.fromisoformat, default=PEAK_HOLIDAYS)
 
@@ -148,17 +155,15 @@ def build_parser() -> ArgumentParser:
     option("--draws", type=int, help="draw this many searches, with replacement")
     option("--seed", type=int, default=0)
 
-    option = command(collect, stored)
+    option = command(collect, stored, backed_up)
     option("--pages", required=True, help="Parquet table of stored result pages")
-    option("--backup", required=True, help="folder of the CSV backup")
     option("--count", type=int, default=100)
     option("--seed", type=int, default=0)
 
     option = command(extract, stored)
     option("--pages", required=True, help="Parquet table of stored result pages")
 
-    option = command(restore, stored)
-    option("--backup", required=True, help="folder of the CSV backup")
+    command(restore, stored, backed_up)
 
     option = command(adopt, stored)
     option("tables", nargs="+", choices=INPUT_SCHEMAS, metavar="table")
@@ -172,6 +177,9 @@ def build_parser() -> ArgumentParser:
     option("--raw", required=True, help="Parquet table of raw offers with batch_id")
     option("--batches", nargs="+", type=int, help="the batches to load; by default all")
 
+    option = command(retract, stored)
+    option("batch", type=int)
+
     option = command(repair, stored)
     option("--run-id", required=True, help="a new name, or that of a stopped repair to resume")
 
@@ -205,7 +213,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.database)
+    return Warehouse(spark, args.warehouse, args.database or True)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

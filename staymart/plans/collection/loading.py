@@ -4,10 +4,11 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staymart.plans.collection.offers import offer_batch
 from staymart.schemas import RAW
-from staymart.sources.csv_backup import write_backup
+from staymart.sources.csv_backup import read_backup, write_backup
 from staymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,21 +21,36 @@ class Load(NamedTuple):
     row_count: int
 
 
-def load_raw(warehouse: Warehouse, offers: DataFrame) -> Load:
+def load_raw(warehouse: Warehouse, offers: DataFrame, load_no: int | None = None) -> Load:
     """Append the offers exactly as they are, all or none.
 
-    Offers that lack one of the nine raw columns are refused before anything is written.
+    Offers that lack one of the nine raw columns are refused before anything is written. A load
+    with a number is stored once however often it is tried, with that number as its ``batch_id``.
     """
-    stored = warehouse.raw.append(offers)
+    if load_no is None:
+        stored = warehouse.raw.append(offers)
+    else:
+        numbered = offers.withColumn("batch_id", F.lit(load_no))
+        stored = warehouse.raw.append(numbered, f"load-{load_no}")
     load = Load(stored, stored.count())
     log.info("loaded %d raw offers into %s", load.row_count, warehouse.root)
     return load
 
 
+def restore_load(warehouse: Warehouse, backup_path: str, load_no: int | None = None) -> Load:
+    """Load the offers of the backup, unless the load with that number is already stored."""
+    return load_raw(warehouse, read_backup(warehouse.spark, backup_path), load_no)
+
+
 def collect_batch(
-    warehouse: Warehouse, pages: DataFrame, backup_path: str, count: int = 100, seed: int = 0
+    warehouse: Warehouse,
+    pages: DataFrame,
+    backup_path: str,
+    count: int = 100,
+    seed: int = 0,
+    load_no: int | None = None,
 ) -> Load:
     """One collection run: sample a batch from the pages, back it up as CSV, then load it."""
     batch = offer_batch(pages, count, seed)
     write_backup(batch, backup_path)
-    return Load(batch, load_raw(warehouse, batch.select(RAW.names)).row_count)
+    return Load(batch, load_raw(warehouse, batch.select(RAW.names), load_no).row_count)

@@ -74,3 +74,16 @@ def backup_raw_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = new_folder(spark, "backup")
     write_backup(read_table(spark, sf_dir, "raw_offers"), path)
     return read_backup(spark, path)
+
+
+def restore_failed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw table after two loads, of which the second stopped and was restored from its backup."""
+    warehouse, backup = trial_warehouse(spark), new_folder(spark, "backup")
+    earlier, last = split_off_last_batch(read_table(spark, sf_dir, "raw_offers"))
+    write_backup(earlier, backup)
+    loading.load_raw(warehouse, earlier, load_no=1)
+    write_backup(last, backup)
+    for _ in range(2):
+        loading.restore_load(warehouse, backup, load_no=2)
+    load_no = F.col("batch_id").cast("int").alias("load_no")
+    return warehouse.raw.read("batch_id").select(*RAW.names, load_no)

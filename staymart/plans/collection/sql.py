@@ -19,3 +19,7 @@ SEARCH_PLAN = requests(
 LOADED_OFFERS = "SELECT * FROM raw_offers"
 
 OFFER_TEXTS = "SELECT * EXCLUDE (batch_id) FROM raw_offers"
+
+NUMBERED_LOADS = """
+SELECT * EXCLUDE (batch_id), 1 + (batch_id = max(batch_id) OVER ())::INT AS load_no FROM raw_offers
+"""

@@ -70,8 +70,18 @@ def load_dates(
 def update_dates(
     warehouse: Warehouse, staging: DataFrame, holidays: Sequence[date] = PEAK_HOLIDAYS
 ) -> DataFrame:
-    """Upsert the stored dimension, and return it."""
-    return _store(warehouse, upsert_dates(warehouse.dates.read(), staging, holidays))
+    """Upsert the stored dimension, and return it. If no row changes, nothing is written."""
+    existing = warehouse.dates.read()
+    upserted = upsert_dates(existing, staging, holidays)
+    if warehouse.dates.exists() and _same_rows(existing, upserted):
+        return existing
+    return _store(warehouse, upserted)
+
+
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    signed = one.withColumn("sign", F.lit(1)).unionByName(other.withColumn("sign", F.lit(-1)))
+    balances = signed.groupBy(*one.columns).agg(F.sum("sign").alias("balance"))
+    return balances.where(F.col("balance") != 0).isEmpty()
 
 
 def _store(warehouse: Warehouse, dimension: DataFrame) -> DataFrame:

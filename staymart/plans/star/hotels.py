@@ -12,7 +12,7 @@ from staymart.operators.joins import join_lookup
 from staymart.operators.numbering import number_rows
 from staymart.operators.picking import latest_per_key
 from staymart.schemas import HOTEL
-from staymart.scratch import materialize
+from staymart.scratch import clearing_scratch, keep_only, materialize
 from staymart.sources.warehouse import Warehouse
 
 # The dimension's attributes and the staging columns they come from, in order of breaking ties.
@@ -48,7 +48,7 @@ def new_members(incoming: DataFrame, existing: DataFrame) -> DataFrame:
 
 def build_hotels(staging: DataFrame) -> DataFrame:
     """The dimension from scratch, with keys from 1 in the order of city and name."""
-    return number_rows(incoming_hotels(staging), HOTEL, "hotel_key")
+    return number_rows(newest_members(observed_members(staging)), HOTEL, "hotel_key")
 
 
 def merge_hotels(existing: DataFrame, staging: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def merge_hotels(existing: DataFrame, staging: DataFrame) -> DataFrame:
 
     ``old_hotel_key`` is the key that a member had before, null for a new one.
     """
-    kept = existing.select(*MEMBER, F.col("hotel_key").alias("old_hotel_key"))
-    added = new_members(incoming_hotels(staging), existing)
+    kept = existing.withColumnRenamed("hotel_key", "old_hotel_key")
+    added = new_members(newest_members(observed_members(staging)), existing)
     members = kept.unionByName(added, allowMissingColumns=True)
     return number_rows(members, [*HOTEL, F.asc_nulls_last("old_hotel_key")], "hotel_key")
 
@@ -78,30 +78,61 @@ def upsert_hotels(existing: DataFrame, incoming: DataFrame) -> DataFrame:
         .withColumn("new", F.coalesce("new", F.struct(*values)))
         .select("hotel_key", *HOTEL, "new.*", "action")
     )
-    last_key = existing.agg(F.max("hotel_key")).first()[0] or 0
-    added = number_rows(new_members(incoming, existing), HOTEL, "hotel_key", start=last_key + 1)
+    added = _with_next_keys(new_members(incoming, existing), existing)
     return known.unionByName(added.withColumn("action", F.lit("inserted")))
 
 
 def load_hotels(warehouse: Warehouse, staging: DataFrame) -> None:
     """Create the stored dimension from the staged offers, or merge them into it."""
     table = warehouse.hotels
-    table.replace(merge_hotels(table.read(), staging) if table.exists() else build_hotels(staging))
+    with clearing_scratch(warehouse.spark):
+        if table.exists():
+            table.replace(merge_hotels(table.read(SEEN_AT), staging))
+        else:
+            table.replace(build_hotels(staging))
 
 
 def update_hotels(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Upsert the stored dimension from the whole staging history, and return each row's action."""
-    result = materialize(upsert_hotels(warehouse.hotels.read(), incoming_hotels(staging)))
+    existing = warehouse.hotels.read()
+    result = keep_only(warehouse.spark, lambda: upsert_hotels(existing, incoming_hotels(staging)))
     warehouse.hotels.replace(result)
     return result
 
 
 def absorb_hotels(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
-    """Upsert the stored dimension from some new staged offers, and return it.
+    """Upsert the stored dimension from some offers that have just been staged, and return it.
 
-    Each member remembers when its attributes were seen and competes with the new offers, so that
-    neither a late offer nor a replay sets it back.
+    Each member remembers when its attributes were seen, so that neither a late offer nor a replay
+    sets it back, and only members that change are written. A dimension that was last written in any
+    other way is first brought up to date with the whole staging table, once.
     """
-    existing = warehouse.hotels.read(SEEN_AT)
-    statements = observed_members(offers).unionByName(existing.drop("hotel_key"))
-    return warehouse.hotels.replace(upsert_hotels(existing, newest_members(statements)))
+    table = warehouse.hotels
+    existing = table.read(SEEN_AT)
+    with clearing_scratch(warehouse.spark):
+        if not table.is_upserted():
+            history = observed_members(warehouse.staging.read())
+            dated = existing.drop("hotel_key").where(filled(SEEN_AT))
+            table.fold(upsert_hotels(existing, newest_members(history.unionByName(dated))))
+        elif changes := _changes(existing, newest_members(observed_members(offers))):
+            table.upsert(changes)
+    return table.read()
+
+
+def _changes(existing: DataFrame, incoming: DataFrame) -> DataFrame | None:
+    """The members that the incoming hotels add or overtake, with their keys; None for none."""
+    incoming, ranking = materialize(incoming), F.struct(SEEN_AT, *ATTRIBUTES)
+    known = join_lookup(existing, incoming.select(*HOTEL), HOTEL, "semi")
+    compared = incoming.join(known.select(*HOTEL, "hotel_key", ranking.alias("old")), HOTEL, "left")
+    changes = compared.where(F.isnull("hotel_key") | (ranking > F.col("old"))).drop("old")
+    changes = materialize(changes)
+    count, keyed = changes.agg(F.count("*"), F.count("hotel_key")).first()
+    if count == keyed:
+        return changes if count else None
+    added = _with_next_keys(changes.where(F.isnull("hotel_key")).drop("hotel_key"), existing)
+    return changes.where(filled("hotel_key")).unionByName(added)
+
+
+def _with_next_keys(members: DataFrame, existing: DataFrame) -> DataFrame:
+    last_key = existing.agg(F.max("hotel_key")).first()[0] or 0
+    return number_rows(members, HOTEL, "hotel_key", start=last_key + 1)

@@ -6,6 +6,7 @@ point to them. So a run that stopped anywhere is simply started again.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ class BrokenStar(RuntimeError):
     """Stored facts point to a member that its dimension lacks."""
 
 
+class MixedRefresh(RuntimeError):
+    """A refresh would repeat rows, or move keys, that another kind of refresh has stored."""
+
+
 def refresh_batches(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -32,7 +37,10 @@ def refresh_batches(
     """Load the given batches of ``raw`` into all tables, in place of any earlier load of them.
 
     The dimensions only move forward: members and attributes from an earlier load of a batch stay.
+    A warehouse that full refreshes filled is taken over with its keys, but a batch that a full
+    refresh or a stream has stored is refused.
     """
+    require_replaceable(warehouse, batch_ids)
     loaded = warehouse.raw.replace_batches(raw, batch_ids)
     staged, _ = side_by_side(
         warehouse.spark,
@@ -44,6 +52,14 @@ def refresh_batches(
     check_keys_resolve(facts, hotels, dates)
 
 
+def require_replaceable(warehouse: Warehouse, batch_ids: Sequence[int]) -> None:
+    """Raise :class:`MixedRefresh` if rows of these batches are stored other than by batch."""
+    tables = (warehouse.raw, warehouse.staging, warehouse.facts)
+    stored = reduce(DataFrame.union, (table.read_unbatched() for table in tables))
+    if held := stored.where(F.col("batch_id").isin(list(batch_ids))).first():
+        raise MixedRefresh(f"batch {held.batch_id} is part of a history that cannot be replaced")
+
+
 def quarantine_batches(warehouse: Warehouse, raw: DataFrame, batch_ids: Sequence[int]) -> None:
     """Store the batches' quarantined offers with their reasons, in place of their earlier ones."""
     warehouse.rejects.replace_batches(quarantined_offers(raw), batch_ids)

@@ -1,4 +1,4 @@
-"""Undoing the damage that repeated full refreshes leave in a warehouse."""
+"""Undoing the damage that repeated full refreshes, or a bad load, leave in a warehouse."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from staymart import schemas
 from staymart.functions.dates import is_weekend_day, weekday_label
 from staymart.operators.joins import join_lookup
-from staymart.plans.star.hotels import merge_hotels
+from staymart.plans.star.hotels import SEEN_AT, merge_hotels, newest_members, observed_members
+from staymart.plans.star.incremental import check_keys_resolve, require_replaceable
+from staymart.plans.star.staging import accepted_offers
+from staymart.schemas import HOTEL
+from staymart.scratch import clearing_scratch, materialize
 from staymart.sources.warehouse import Warehouse
 
 COMPACTED = schemas.schema_of(*schemas.STAGING, copies=schemas.LONG)
@@ -35,10 +39,51 @@ def merge_and_repair(warehouse: Warehouse, staging: DataFrame, run_id: str) -> N
     ``run_id``: the dimension has kept the old keys, and a write that succeeded is not repeated.
     """
     tag = f"repair-{run_id}"
-    merged = warehouse.hotels.replace(merge_hotels(warehouse.hotels.read(), staging), tag)
+    with clearing_scratch(warehouse.spark):
+        members = merge_hotels(warehouse.hotels.read(SEEN_AT), staging)
+        merged = warehouse.hotels.replace(members, tag)
     warehouse.facts.replace(repair_facts(warehouse.facts.read(), merged), tag)
 
 
+def retract_batch(warehouse: Warehouse, batch_id: int) -> None:
+    """Take a batch back out of every table, as if it had never been loaded, but keep all keys.
+
+    Its hotels get the attributes of their newest remaining offer, and those of its hotels and dates
+    that no fact uses any more go. Its raw rows go last, so a stopped retraction is started again.
+    """
+    require_replaceable(warehouse, [batch_id])
+    raw = warehouse.raw.read("batch_id").where(F.col("batch_id") == batch_id)
+    if raw.isEmpty():
+        return
+    for table in (warehouse.facts, warehouse.staging, warehouse.rejects):
+        table.replace_batches(table.read("batch_id").limit(0), [batch_id])
+    offers, facts = accepted_offers(raw), warehouse.facts.read()
+    with clearing_scratch(warehouse.spark):
+        warehouse.hotels.fold(_restated_hotels(warehouse, offers))
+    unused = _stay_dates(offers, "").join(_stay_dates(facts, "_key"), "date_key", "anti")
+    remaining = warehouse.dates.read().join(unused, "date_key", "anti")
+    dates = warehouse.dates.replace(remaining.orderBy("date_key"))
+    check_keys_resolve(facts, warehouse.hotels.read(), dates)
+    warehouse.raw.replace_batches(raw.limit(0), [batch_id])
+
+
+def _restated_hotels(warehouse: Warehouse, retracted: DataFrame) -> DataFrame:
+    """The dimension with the hotels of the retracted offers as the remaining rows show them."""
+    members, touched = warehouse.hotels.read(SEEN_AT), materialize(retracted.select(*HOTEL).distinct())
+    offers = join_lookup(warehouse.staging.read(), touched, HOTEL, "semi")
+    newest = materialize(newest_members(observed_members(offers)))
+    restated = members.select("hotel_key", *HOTEL).join(newest, HOTEL)
+    # An adopted member can have facts from before all that staging holds.
+    used = warehouse.facts.read().select("hotel_key").distinct()
+    unseen = members.join(touched.join(newest, HOTEL, "anti"), HOTEL).join(used, "hotel_key")
+    return members.join(touched, HOTEL, "anti").unionByName(restated).unionByName(unseen)
+
+
+def _stay_dates(rows: DataFrame, suffix: str) -> DataFrame:
+    both = F.array(f"checkin_date{suffix}", f"checkout_date{suffix}")
+    return rows.select(F.explode(both).alias("date_key")).distinct()
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its ``copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

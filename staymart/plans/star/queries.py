@@ -4,14 +4,17 @@ Each starts a trial warehouse, takes over the existing tables that it changes, a
 stored afterwards. The data folder is only read.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.plans.collection.offers import pages_to_raw
 from staymart.plans.star import dates, facts, hotels, incremental, maintenance, refresh, staging
 from staymart.schemas import HOTEL
+from staymart.scratch import materialize
 from staymart.sources.batches import batch_ids, split_off_last_batch
-from staymart.sources.inputs import read_table, read_tables
+from staymart.sources.inputs import INPUT_SCHEMAS, read_table, read_tables
 from staymart.sources.warehouse import Warehouse, trial_warehouse
 
 STAR_INPUTS = ("stg_offers", "dim_hotels", "dim_date")
@@ -134,6 +137,71 @@ def incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.facts.read("batch_id")
 
 
+def adopt_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each hotel with its old and new facts, after a filled warehouse moved to batch loading."""
+    warehouse = _warehouse_with(spark, sf_dir, *STAR_INPUTS, "fact_prices")
+    raw = read_table(spark, sf_dir, "raw_offers")
+    for run in [batch_ids(raw)] * 2:
+        incremental.refresh_batches(warehouse, raw, run)
+    counts = warehouse.facts.read("batch_id").groupBy("hotel_key").agg(
+        F.count_if(F.isnull("batch_id")).alias("old_facts"), F.count("batch_id").alias("new_facts")
+    )
+    counted = warehouse.hotels.read().join(counts, "hotel_key", "left")
+    return counted.fillna(0, ["old_facts", "new_facts"])
+
+
+def retract_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each hotel with its facts, after loading all batches and taking the last but one back out."""
+    warehouse, raw = trial_warehouse(spark), read_table(spark, sf_dir, "raw_offers")
+    batches = batch_ids(raw)
+    for run in (batches[:-1], batches[-1:]):
+        incremental.refresh_batches(warehouse, raw, run)
+    for batch in batches[-2:-1]:
+        maintenance.retract_batch(warehouse, batch)
+    counts = warehouse.facts.read().groupBy("hotel_key").agg(
+        F.count("*").alias("fact_rows"), F.max("crawl_time").alias("last_seen")
+    )
+    return warehouse.hotels.read().join(counts, "hotel_key", "left")
+
+
+def publish_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each column that plain SQL finds under the tables' names, before and after a refresh."""
+    warehouse, names = trial_warehouse(spark, database=True), [*STAR_INPUTS, "fact_prices"]
+
+    def found(moment: str) -> list[DataFrame]:
+        labelled = F.lit(moment).alias("moment")
+        tables = (refresh.describe_published(spark, warehouse.database, name) for name in names)
+        return [columns.select(labelled, "*") for columns in tables]
+
+    warehouse.import_tables(sf_dir, *names)
+    before = found("before")
+    refresh.full_refresh(warehouse, read_table(spark, sf_dir, "raw_offers"))
+    return reduce(DataFrame.union, before + found("after"))
+
+
+def vacuum_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each table's rows before and after freeing what a refresh superseded, and those in its files."""
+    warehouse = _warehouse_with(spark, sf_dir, *STAR_INPUTS, "fact_prices")
+    refresh.full_refresh(warehouse, read_table(spark, sf_dir, "raw_offers"))
+    before = {name: count for name, count, _ in refresh.control_totals(warehouse).collect()}
+    freed = warehouse.vacuum()
+
+    def in_files(name: str, folder: str) -> DataFrame:
+        reader = spark.read.schema(INPUT_SCHEMAS[folder]).option("recursiveFileLookup", True)
+        return reader.parquet(f"{warehouse.root}/{folder}").agg(
+            F.lit(name).alias("table_name"),
+            F.lit(before[name]).cast("long").alias("rows_before"),
+            F.count("*").alias("rows_in_files"),
+            F.lit(freed[folder]).cast("long").alias("freed_bytes"),
+        )
+
+    names = ("staging", "dim_hotels", "dim_date", "fact")
+    stored = materialize(reduce(DataFrame.union, map(in_files, names, [*STAR_INPUTS, "fact_prices"])))
+    after = refresh.control_totals(warehouse).withColumnRenamed("row_count", "rows_after")
+    columns = ["table_name", "rows_before", "rows_after", "rows_in_files", "freed_bytes"]
+    return stored.join(after, "table_name").select(columns)
+
+
 def quarantine_raw_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rejects table: priced offers that cannot reach the fact table, with their reasons."""
     warehouse, raw = trial_warehouse(spark), read_table(spark, sf_dir, "raw_offers")

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.operators.sizes import fill_cores
 from staymart.plans.star.dates import load_dates
 from staymart.plans.star.facts import load_facts
 from staymart.plans.star.hotels import load_hotels
+from staymart.plans.star.incremental import MixedRefresh
 from staymart.plans.star.staging import load_staging, require_readable
 from staymart.session import side_by_side
 from staymart.sources.warehouse import Warehouse
@@ -30,7 +31,10 @@ def full_refresh(
     """Load the newly collected offers, if any, then refresh staging, dimensions and facts.
 
     With ``strict``, an offer that staging would reject fails the run before anything is written.
+    A warehouse that is kept by batches or by a stream is refused, as its keys are meant to last.
     """
+    if warehouse.hotels.is_upserted():
+        raise MixedRefresh(f"{warehouse.root} is refreshed incrementally")
     if strict and collected is not None:
         require_readable(collected)
     if strict:
@@ -67,3 +71,20 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         for name, table, total in tables
     ]
     return reduce(DataFrame.unionByName, totals)
+
+
+def describe_published(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """One row per column of a table that is read by its name alone, with its rows and nulls."""
+    table = spark.table(f"`{database}`.{name}")
+    columns = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_rows"),
+        )
+        for position, (column, data_type) in enumerate(table.dtypes, 1)
+    ]
+    counted = table.agg(F.array(*columns).alias("columns"))
+    return counted.select(F.lit(name).alias("table_name"), F.inline("columns"))

@@ -54,6 +54,26 @@ def merged_hotels(existing: str, staging: str) -> str:
           SELECT * FROM ({newest_hotels(staging)}) ANTI JOIN {existing} USING (city, hotel_name))"""
 
 
+def upserted_hotels(staging: str) -> str:
+    return f"""
+    WITH incoming AS (
+        SELECT * FROM ({newest_hotels(staging)})
+        WHERE city IS NOT NULL AND hotel_name IS NOT NULL)
+    SELECT *, 'unchanged' AS action FROM dim_hotels ANTI JOIN incoming USING (city, hotel_name)
+    UNION ALL
+    SELECT d.hotel_key, i.*,
+           CASE WHEN d.latest_rating = i.latest_rating
+                     AND d.latest_review_text = i.latest_review_text
+                     AND d.latest_review_count = i.latest_review_count
+                THEN 'unchanged' ELSE 'updated' END
+    FROM dim_hotels d JOIN incoming i ON d.city = i.city AND d.hotel_name = i.hotel_name
+    UNION ALL
+    SELECT (SELECT coalesce(max(hotel_key), 0) FROM dim_hotels)
+               + row_number() OVER (ORDER BY {BY_HOTEL}),
+           *, 'inserted'
+    FROM incoming ANTI JOIN dim_hotels USING (city, hotel_name)"""
+
+
 def described_dates(labelled: str) -> str:
     return f"""
     SELECT date_key, date_key::VARCHAR AS full_date, day(date_key) AS day_of_month,
@@ -121,22 +141,7 @@ RENUMBERED_HOTELS = merged_hotels("dim_hotels", "stg_offers")
 
 MERGED_HOTELS = f"SELECT * EXCLUDE (old_key) FROM ({RENUMBERED_HOTELS})"
 
-UPSERTED_HOTELS = f"""
-WITH incoming AS (
-    SELECT * FROM ({newest_hotels("stg_offers")}) WHERE city IS NOT NULL AND hotel_name IS NOT NULL)
-SELECT *, 'unchanged' AS action FROM dim_hotels ANTI JOIN incoming USING (city, hotel_name)
-UNION ALL
-SELECT d.hotel_key, i.*,
-       CASE WHEN d.latest_rating = i.latest_rating AND d.latest_review_text = i.latest_review_text
-                 AND d.latest_review_count = i.latest_review_count
-            THEN 'unchanged' ELSE 'updated' END
-FROM dim_hotels d JOIN incoming i ON d.city = i.city AND d.hotel_name = i.hotel_name
-UNION ALL
-SELECT (SELECT coalesce(max(hotel_key), 0) FROM dim_hotels)
-           + row_number() OVER (ORDER BY {BY_HOTEL}),
-       *, 'inserted'
-FROM incoming ANTI JOIN dim_hotels USING (city, hotel_name)
-"""
+UPSERTED_HOTELS = upserted_hotels("stg_offers")
 
 BUILT_DATES = built_dates("stg_offers")
 
@@ -186,6 +191,32 @@ WITH staging AS ({ACCEPTED_OFFERS}),
 {facts("staging", "hotels", "dates", ", batch_id")}
 """
 
+ADOPTED_HOTELS = f"""
+WITH accepted AS ({ACCEPTED_OFFERS}),
+     staging AS (SELECT * FROM {STAGING_HISTORY} UNION ALL BY NAME SELECT * FROM accepted),
+     hotels AS ({upserted_hotels("staging")}),
+     lowest AS (SELECT city, hotel_name, min(hotel_key) AS used_key FROM hotels GROUP BY ALL)
+SELECT * EXCLUDE (action),
+       (SELECT count(*) FROM fact_prices f WHERE f.hotel_key = h.hotel_key) AS old_facts,
+       (SELECT count(*) FROM accepted JOIN lowest USING (city, hotel_name)
+        WHERE used_key = h.hotel_key) AS new_facts
+FROM hotels h
+"""
+
+HOTELS_AFTER_RETRACTION = f"""
+WITH staging AS ({ACCEPTED_OFFERS}),
+     keys AS (
+         SELECT row_number() OVER (ORDER BY min(batch_id) = {LAST_BATCH}, {BY_HOTEL}) AS hotel_key,
+                city, hotel_name
+         FROM staging GROUP BY city, hotel_name),
+     remaining AS (
+         SELECT * FROM staging WHERE batch_id IS DISTINCT FROM
+             (SELECT max(batch_id) FROM raw_offers WHERE batch_id < {LAST_BATCH}))
+SELECT * FROM keys JOIN ({newest_hotels("remaining")}) USING (city, hotel_name)
+JOIN (SELECT city, hotel_name, count(*) AS fact_rows, max(crawl_time) AS last_seen
+      FROM remaining GROUP BY ALL) USING (city, hotel_name)
+"""
+
 QUARANTINED_OFFERS = f"""
 SELECT *, {FAULT} AS reason FROM raw_offers WHERE {fn.has_digit("price_vnd")} AND reason <> 'none'
 """

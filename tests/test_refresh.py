@@ -6,14 +6,21 @@ import pytest
 from pyspark import TaskContext
 
 from staymart import schemas
-from staymart.plans.star import sql
+from staymart.plans.star import queries, sql
 from staymart.plans.star.dates import load_dates
 from staymart.plans.star.facts import with_hotel
 from staymart.plans.star.hotels import update_hotels
-from staymart.plans.star.incremental import BrokenStar, check_keys_resolve, refresh_batches
-from staymart.plans.star.maintenance import merge_and_repair
+from staymart.plans.star.incremental import (
+    BrokenStar,
+    MixedRefresh,
+    check_keys_resolve,
+    refresh_batches,
+)
+from staymart.plans.star.maintenance import merge_and_repair, retract_batch
 from staymart.plans.star.refresh import full_refresh
 from staymart.plans.star.staging import InvalidOffer, load_staging
+from staymart.scratch import shared_folder
+from staymart.sources.folders import Folder
 from staymart.sources.inputs import read_table, read_tables
 from staymart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql
@@ -77,9 +84,62 @@ def test_incremental_refreshes_keep_keys_and_follow_the_calendar(refreshed):
 
 
 def test_replaying_an_old_batch_changes_no_table(refreshed, raw):
-    before = contents(refreshed)
+    def dimension_writes() -> list[str]:
+        return refreshed.hotels.folder.writes() + refreshed.dates.folder.writes()
+
+    before = contents(refreshed), dimension_writes()
     refresh_batches(refreshed, raw, [1])
-    assert contents(refreshed) == before
+    assert (contents(refreshed), dimension_writes()) == before
+
+
+def test_a_small_batch_writes_only_its_changed_members(spark, warehouse):
+    offers = [raw_offer(hotel_name=name) for name in "ABCDE"]
+    offers += [raw_offer(hotel_name=name, rating="9,9", batch_id=2) for name in "CZ"]
+    raw = frame(spark, schemas.RAW_BATCHES, [*offers, raw_offer(rating="1,0", batch_id=2)])
+    for batch in (1, 2):
+        refresh_batches(warehouse, raw, [batch])
+    folder = warehouse.hotels.folder
+    written = spark.read.parquet(f"{folder.path}/{folder.finished_write()}")
+    assert rows_of(written.select("hotel_key", "hotel_name")) == [(3, "C"), (6, "Z")]
+    assert read_table(spark, warehouse.root, "dim_hotels").count() == 6
+
+
+def test_mixing_the_two_refreshes_is_right_or_refused_and_leaves_no_scratch(spark, warehouse, raw):
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.find("*")
+    for batch in (1, 2):
+        full_refresh(warehouse, raw.where(f"batch_id = {batch}"))
+    with pytest.raises(MixedRefresh, match="batch 2"):
+        refresh_batches(warehouse, raw, [2])
+    late = raw_offer(rating="5,0", crawl_time="2025-11-28 09:00:00", batch_id=3)
+    refresh_batches(warehouse, frame(spark, schemas.RAW_BATCHES, [late]), [3])
+    assert members(warehouse) == [(1, "A", 7.0), (2, "B", 9.0)]
+    with pytest.raises(MixedRefresh, match="incrementally"):
+        full_refresh(warehouse)
+    assert scratch.find("*") == before
+
+
+def test_a_stopped_retraction_resumes_and_restores_the_earlier_state(warehouse, raw):
+    refresh_batches(warehouse, raw, [1])
+    before = contents(warehouse)
+    refresh_batches(warehouse, raw, [2])
+    with stopped_before_writing("dim_date"):
+        retract_batch(warehouse, 2)
+    for batch in (2, 2, 99):
+        retract_batch(warehouse, batch)
+    assert contents(warehouse) == before
+
+
+def test_an_outside_reader_and_a_vacuum_find_the_refreshed_rows(spark, awkward_dir):
+    facts = len(run_sql(sql.FACTS_AFTER_LATER_REFRESH, awkward_dir))
+    columns = queries.publish_warehouse(spark, awkward_dir).collect()
+    counts = {row.moment: row.row_count for row in columns if row.table_name == "fact_prices"}
+    old_facts = read_table(spark, awkward_dir, "fact_prices").count()
+    assert len(columns) == 76 and counts == {"before": old_facts, "after": facts}
+
+    tables = {name: rest for name, *rest in queries.vacuum_warehouse(spark, awkward_dir).collect()}
+    assert all(before == after == in_files for before, after, in_files, _ in tables.values())
+    assert tables["fact"][0] == facts and tables["dim_hotels"][-1] > 0
 
 
 @pytest.mark.parametrize("table", ["stg_offers", "dim_hotels", "dim_date", "fact_prices"])
