@@ -4,15 +4,16 @@ In small baskets an item meets a bounded number of others, and the meetings are
 Items that are in the same large baskets form a *crowd*. As far as those go, the members of a
 crowd are interchangeable, so they are counted once per crowd, and only a crowd's first few members
 can win a place by them alone. One basket that holds every item is thus a single crowd and costs
-linear time.
+linear time. Where large baskets overlap at random, counting is quadratic in the crowds, but only each
+crowd's best few are kept.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.hashing import DIGEST
 from staymart.operators.joins import join_lookup
 from staymart.operators.picking import top_per_group
-from staymart.operators.sizes import fits_broadcast
 from staymart.scratch import materialize
 
 SMALL_BASKET = 64
@@ -29,35 +30,39 @@ def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BAS
     small = join_lookup(members, large_baskets, ["basket"], "anti")
     large = join_lookup(members, large_baskets, ["basket"], "semi")
 
-    # A crowd is named by a 128-bit digest of its set of baskets.
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in (0, 1)))
-    crowds = materialize(large.groupBy("item").agg(digest.alias("crowd")))
-    crowd_baskets = join_lookup(large, crowds, ["item"]).select("basket", "crowd").distinct()
-    crowd_meetings = materialize(_crowd_meetings(materialize(crowd_baskets), small_basket))
+    crowds = materialize(_crowds(large))
+    named = crowds.where(F.col("item") == F.col("crowd")).select("item")
+    crowd_baskets = join_lookup(large, named, ["item"]).withColumnRenamed("item", "crowd")
+    crowd_baskets = materialize(crowd_baskets)
+    best = materialize(_best_by_large(crowds, _crowd_meetings(crowd_baskets, small_basket), count))
 
     rosters = small.groupBy("basket").agg(F.collect_list("item").alias("roster"))
     meetings = rosters.select(F.explode("roster").alias("item"), "roster").select(
         "item", F.explode("roster").alias("other"), F.lit(1).alias("in_small")
     )
-    contenders = _contenders(crowds, crowd_meetings, count).withColumn("in_small", F.lit(0))
-    candidates = (
-        meetings.unionByName(contenders)
+    contenders = join_lookup(crowds, best, ["crowd"]).select("item", "other", "in_large")
+    candidates = materialize(
+        meetings.unionByName(contenders, allowMissingColumns=True)
         .where(F.col("item") != F.col("other"))
         .groupBy("item", "other")
-        .agg(F.sum("in_small").alias("in_small"))
+        .agg(F.count("in_small").alias("in_small"), F.max("in_large").alias("in_large"))
     )
-
-    if not (fits_broadcast(crowds) and fits_broadcast(crowd_meetings)):
-        # Each salted join below first looks for hot keys, which must not count the meetings again.
-        candidates = materialize(candidates)
-    candidates = join_lookup(candidates, crowds, ["item"], "left")
-    candidates = join_lookup(candidates, crowds.toDF("other", "other_crowd"), ["other"], "left")
-    candidates = join_lookup(candidates, crowd_meetings, ["crowd", "other_crowd"], "left")
-    shared = F.col("in_small") + F.zeroifnull("in_large")
-    scored = candidates.select("item", "other", shared.alias("shared"))
+    floors = best.where(F.col("place") == count + 1).selectExpr("crowd", "in_large AS floor")
+    open_pairs = candidates.where(F.isnull("in_large"))
+    also_met = _large_meetings(open_pairs, crowds, floors, crowd_baskets)
+    known = candidates.selectExpr("item", "other", "in_small + coalesce(in_large, 0) AS shared")
+    scored = known.unionByName(also_met).groupBy("item", "other").agg(F.sum("shared").alias("shared"))
     return top_per_group(scored, ["item"], [F.desc("shared"), "other"], count)
 
 
+def _crowds(large: DataFrame) -> DataFrame:
+    """Each item's number of large ``baskets``, and its ``crowd``, named by its first member."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in DIGEST]
+    sets = materialize(large.groupBy("item").agg(*halves, F.count("*").alias("baskets")))
+    names = sets.groupBy(*DIGEST).agg(F.min("item").alias("crowd"))
+    return join_lookup(sets, names, DIGEST).select("item", "crowd", "baskets")
+
+
 def _crowd_meetings(crowd_baskets: DataFrame, tile_size: int) -> DataFrame:
     """The number of large baskets that two crowds share.
 
@@ -74,10 +79,30 @@ def _crowd_meetings(crowd_baskets: DataFrame, tile_size: int) -> DataFrame:
     return met.groupBy("crowd", "other_crowd").agg(F.count("*").alias("in_large"))
 
 
-def _contenders(crowds: DataFrame, crowd_meetings: DataFrame, count: int) -> DataFrame:
-    """Each item's best companions by large baskets alone, one more than needed as it may be one."""
-    others = crowds.toDF("other", "other_crowd")
-    firsts = top_per_group(others, ["other_crowd"], ["other"], count + 1)
-    reachable = join_lookup(crowd_meetings, firsts.drop("place"), ["other_crowd"])
-    best = top_per_group(reachable, ["crowd"], [F.desc("in_large"), "other"], count + 1)
-    return join_lookup(crowds, best, ["crowd"]).select("item", "other")
+def _best_by_large(crowds: DataFrame, crowd_meetings: DataFrame, count: int) -> DataFrame:
+    """Each crowd's best companions by large baskets alone, one more than needed as it may be one."""
+    nearest = top_per_group(crowd_meetings, ["crowd"], [F.desc("in_large"), "other_crowd"], count + 1)
+    others = crowds.selectExpr("item AS other", "crowd AS other_crowd")
+    firsts = top_per_group(others, ["other_crowd"], ["other"], count + 1).drop("place")
+    reachable = join_lookup(materialize(nearest.drop("place")), firsts, ["other_crowd"])
+    return top_per_group(reachable, ["crowd"], [F.desc("in_large"), "other"], count + 1)
+
+
+def _large_meetings(
+    pairs: DataFrame, crowds: DataFrame, floors: DataFrame, crowd_baskets: DataFrame
+) -> DataFrame:
+    """A row for each large basket that holds both items of a pair, unless the pair cannot win.
+
+    A pair shares at most the baskets of its rarer item, so only those are looked up.
+    """
+    pairs = join_lookup(pairs, crowds, ["item"])
+    pairs = join_lookup(pairs, crowds.toDF("other", "other_crowd", "other_baskets"), ["other"])
+    at_most = F.col("in_small") + F.least("baskets", "other_baskets")
+    hopeful = join_lookup(pairs, floors, ["crowd"], "left").where(at_most >= F.zeroifnull("floor"))
+    own_is_rarer = F.col("baskets") <= F.col("other_baskets")
+    sides = F.when(own_is_rarer, F.array("crowd", "other_crowd"))
+    sides = sides.otherwise(F.array("other_crowd", "crowd"))
+    probes = hopeful.select("item", "other", sides[0].alias("rarer"), sides[1].alias("crowd"))
+    tried = join_lookup(probes, crowd_baskets.withColumnRenamed("crowd", "rarer"), ["rarer"])
+    met = join_lookup(tried, crowd_baskets, ["crowd", "basket"], "semi")
+    return met.select("item", "other", F.lit(1).alias("shared"))

@@ -9,7 +9,7 @@ The input has the keys, a unique ``id`` and a ``text`` that is unique within the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.hashing import DIGEST, digest
@@ -28,18 +28,50 @@ def one_edit_links(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stars.distinct()
 
 
-def _groups(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Even cuts fall between two characters, and odd cuts take one out.
-    cuts = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
-    ends = cuts.select(
-        "id",
-        *keys,
-        F.expr("left(text, cut div 2)").alias("prefix"),
-        F.expr("substr(text, (cut + 1) div 2 + 1)").alias("suffix"),
+def edits_up_to_one(one: str, other: str) -> Column:
+    """The edit distance of two text columns if it is 0 or 1, else null, in linear time."""
+
+    def common_start(a: Column, b: Column) -> Column:
+        alike = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y))
+        return F.array_position(alike, False) - 1
+
+    a, b = F.col(one), F.col(other)
+    lengths = F.length(a), F.length(b)
+    common = common_start(a, b) + common_start(F.reverse(a), F.reverse(b))
+    return F.when(a == b, 0).when(F.least(common, *lengths) >= F.greatest(*lengths) - 1, 1)
+
+
+def _ends(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each cut of each text, a digest of its keys and of the two ends that the cut leaves.
+
+    A prefix hashes to the XOR over its characters and their places, and a suffix likewise with places
+    counted from the end. So all cuts of a text come from one running pass over it.
+    """
+    # The added character makes a place for the cut after the last one.
+    characters = F.split(F.concat("text", F.lit("$")), "")
+    spelled = (
+        texts.repartition("id")
+        .select("id", *digest(*keys), F.length("text").alias("size"), characters.alias("characters"))
+        .select("id", *DIGEST, "size", F.posexplode("characters").alias("place", "character"))
     )
+    so_far = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before, without = [], []
+    for half in DIGEST:
+        in_prefix = F.xxhash64(half, "place", "character")
+        in_suffix = F.xxhash64(half, F.col("place") - F.col("size") - 1, "character")
+        passed = F.bit_xor(in_prefix.bitwiseXOR(in_suffix)).over(so_far)
+        others = passed.bitwiseXOR(F.bit_xor(in_suffix).over(whole)).bitwiseXOR(in_prefix)
+        without.append(others.alias(half))
+        before.append(others.bitwiseXOR(in_suffix).alias(half))
+    cuts = spelled.select("id", F.array(F.struct(*before), F.struct(*without)).alias("cuts"))
+    return cuts.select("id", F.inline("cuts"))
+
+
+def _groups(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Nearly all pairs of ends are unique, so aggregating before the shuffle would gain nothing.
     return (
-        ends.select("id", *digest(*keys, "prefix", "suffix"))
+        _ends(texts, keys)
         .repartition(*DIGEST)
         .groupBy(*DIGEST)
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))

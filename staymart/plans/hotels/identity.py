@@ -10,7 +10,7 @@ from staymart.functions.conditions import filled
 from staymart.functions.names import fold_name
 from staymart.operators.components import connected_components
 from staymart.operators.joins import join_lookup
-from staymart.operators.spelling import one_edit_links, one_edit_pairs
+from staymart.operators.spelling import edits_up_to_one, one_edit_links, one_edit_pairs
 from staymart.schemas import HOTEL
 from staymart.scratch import materialize
 from staymart.vocabulary import UNNAMED
@@ -45,7 +45,7 @@ def similar_names(staging: DataFrame) -> DataFrame:
         )
         pairs = join_lookup(pairs, side, [end])
     once = (F.col("a") != F.col("b")) | (F.col("name_a") < F.col("name_b"))
-    distance = F.levenshtein("text_a", "text_b", threshold=1)
+    distance = edits_up_to_one("text_a", "text_b")
     return pairs.where(once & (distance >= 0)).select(
         F.col("city_a").alias("city"),
         F.least("name_a", "name_b").alias("name_a"),

@@ -5,6 +5,7 @@ same city that turns up soon after, with nearly the same rating and price and a
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from staymart.functions.conditions import filled
 from staymart.functions.dates import utc_day
 from staymart.operators.joins import join_lookup
+from staymart.operators.numbering import number_rows
 from staymart.operators.ordered import as_of_join, value_band
-from staymart.operators.picking import first_per_group
+from staymart.operators.picking import first_per_group, top_per_group
 from staymart.operators.quantiles import medians
 from staymart.plans.hotels.identity import identity_clusters
 from staymart.plans.prices.sightings import is_plausible, is_rated
@@ -21,6 +23,10 @@ from staymart.schemas import HOTEL
 from staymart.scratch import materialize
 
 CELL = ["city", "grade", "review_step", "first_day"]
+OLD = ["old_name", "old_rating", "old_reviews", "old_price"]
+NEW = ["new_name", "new_rating", "new_reviews", "new_price"]
+# Links that agree in these differ only in their prices.
+LOOK = [*CELL, "last_day", "rating_drift", "review_gain"]
 
 
 @dataclass(frozen=True)
@@ -40,39 +46,84 @@ def link_renames(staging: DataFrame, limits: Continuity = Continuity()) -> DataF
     """One row per link, with the evidence for it. No hotel has two successors or two predecessors.
 
     ``mismatch`` adds up the squared differences, each as a part of its limit; 0 is a perfect fit.
+    A link is ``contested`` if another hotel wanted the same successor or changed names just like it.
     Spellings of one name count as one hotel. Hotels without reviews leave too little to go by.
+
+    Matching goes on until no vanished hotel has a free newcomer within the limits.
     """
     lives = materialize(_lives(staging))
     start, end = (lives.agg(edge).scalar() for edge in (F.min("first_day"), F.max("last_day")))
     per_day = (F.col("sightings") - 1) / (F.datediff("last_day", "first_day") + 1)
     gone = F.datediff(end, "last_day") * per_day >= limits.missed_sightings
     came = F.datediff("first_day", start) * per_day >= limits.missed_sightings
-    vanished = lives.where(gone & (F.col("first_day") < F.col("last_day")))
-    # Of newcomers that are alike in every respect, only the first name can win.
+    vanished = _end_of_life(lives.where(gone), "last", "old")
     newcomers = _end_of_life(lives.where(came), "first", "new")
-    newcomers = materialize(first_per_group(newcomers, [*CELL, "new_price"], ["new_name"]))
 
-    candidates = _nearest_in_price(_end_of_life(vanished, "last", "old"), newcomers, limits)
-    price_gap = F.abs(F.log(F.col("new_price") / F.col("old_price")))
-    parts = [
-        F.datediff("first_day", "last_day") / max(limits.days, 1),
-        F.col("rating_drift") / max(limits.rating_tenths, 1),
-        F.col("review_gain") / max(limits.review_steps, 1),
-        price_gap / limits.log_price,
-    ]
-    scored = candidates.withColumn("mismatch", sum(part * part for part in parts))
-    links = scored.where(price_gap <= limits.log_price)
-    for chooser, chosen in (("old_name", "new_name"), ("new_name", "old_name")):
-        links = first_per_group(links, ["city", chooser], ["mismatch", chosen])
-    return links.select(
+    passes = []
+    while True:
+        newcomers = number_rows(newcomers, [*CELL, "new_price", "new_name"], "position")
+        wishes = materialize(_best_successors(vanished, newcomers, limits))
+        passes.append(materialize(_grant(wishes, newcomers, limits, reach=4 ** len(passes))))
+        if passes[-1].count() == wishes.count():
+            break
+        losers = wishes.join(passes[-1], ["city", "old_name"], "anti")
+        vanished = materialize(vanished.join(losers, ["city", "old_name"], "semi"))
+        newcomers = newcomers.join(passes[-1], "position", "anti").drop("position")
+    return _uncrossed(reduce(DataFrame.unionByName, passes)).select(
         "city",
         "old_name",
         "new_name",
         F.col("last_day").alias("last_seen_on"),
         F.col("first_day").alias("first_seen_on"),
         *(f"{side}_{fact}" for fact in ("rating", "reviews", "price") for side in ("old", "new")),
-        "mismatch",
+        _mismatch(limits).alias("mismatch"),
+        "contested",
+    )
+
+
+def _price_gap() -> Column:
+    return F.abs(F.log(F.col("new_price") / F.col("old_price")))
+
+
+def _mismatch(limits: Continuity) -> Column:
+    parts = [
+        F.datediff("first_day", "last_day") / max(limits.days, 1),
+        F.col("rating_drift") / max(limits.rating_tenths, 1),
+        F.col("review_gain") / max(limits.review_steps, 1),
+        _price_gap() / limits.log_price,
+    ]
+    return sum(part * part for part in parts)
+
+
+def _best_successors(vanished: DataFrame, newcomers: DataFrame, limits: Continuity) -> DataFrame:
+    """Each vanished hotel with the newcomer that fits it best, if any is within the limits."""
+    fitting = _nearest_in_price(vanished, newcomers, limits).where(_price_gap() <= limits.log_price)
+    return first_per_group(fitting, ["city", "old_name"], [_mismatch(limits), "new_name", "sign"])
+
+
+def _grant(wishes: DataFrame, newcomers: DataFrame, limits: Continuity, reach: int) -> DataFrame:
+    """Give each wanted newcomer to its best suitor.
+
+    Up to ``reach`` suitors move on to the next newcomers in price, one each. As the reach grows from
+    pass to pass, a crowd of look-alikes takes logarithmically many passes.
+    """
+    wanted = wishes.groupBy("position").agg((F.count("*") > 1).alias("contested"))
+    suitors = top_per_group(wishes, ["position"], [_mismatch(limits), "old_name"], reach)
+    moved = F.col("position") - F.col("sign") * (F.col("place") - 1)
+    proposals = join_lookup(suitors, wanted, ["position"]).select(
+        *LOOK, *OLD, "place", moved.alias("position"), "contested"
     )
+    fitting = proposals.join(newcomers, [*CELL, "position"]).where(_price_gap() <= limits.log_price)
+    granted = first_per_group(fitting, ["position"], ["place", _mismatch(limits), "old_name"])
+    return granted.withColumn("contested", F.col("contested") | F.lit(reach > 1))
+
+
+def _uncrossed(links: DataFrame) -> DataFrame:
+    """Among links that look alike, pair old and new names in the order of their prices."""
+    old = number_rows(links.select(*LOOK, *OLD), [*LOOK, "old_price", "old_name"], "pair")
+    new = number_rows(links.select(*LOOK, *NEW), [*LOOK, "new_price", "new_name"], "pair")
+    looks = links.groupBy(*LOOK).agg((F.max("contested") | (F.count("*") > 1)).alias("contested"))
+    return join_lookup(old, looks, LOOK).join(new.select("pair", *NEW), "pair")
 
 
 def _lives(staging: DataFrame) -> DataFrame:
@@ -106,6 +157,7 @@ def _end_of_life(lives: DataFrame, end: str, side: str) -> DataFrame:
         rating.alias(f"{side}_rating"),
         reviews.alias(f"{side}_reviews"),
         F.col("price").alias(f"{side}_price"),
+        (F.col("first_day") == F.col("last_day")).alias(f"{side}_brief"),
     )
 
 
@@ -125,7 +177,9 @@ def _nearest_in_price(vanished: DataFrame, newcomers: DataFrame, limits: Continu
         .withColumn("review_step", F.col("review_step") + F.col("review_gain"))
     )
     cells = join_lookup(probes, newcomers.select(*CELL).distinct(), CELL[:-1])
-    in_time = cells.where(F.datediff("first_day", "last_day").between(0, limits.days))
+    # A hotel that came and went on one day is itself among that day's newcomers.
+    soonest = F.col("old_brief").cast("int")
+    in_time = cells.where(F.datediff("first_day", "last_day").between(soonest, limits.days))
     # With the prices negated, the last one at or below is the next one at or above.
     sign = F.explode(F.lit([1, -1]))
     signed = newcomers.withColumn("sign", sign).withColumn("signed", F.expr("sign * new_price"))

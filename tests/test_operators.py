@@ -19,7 +19,7 @@ from staymart.operators.nearest import nearest_peers
 from staymart.operators.numbering import number_rows
 from staymart.operators.ordered import as_of_join, with_neighbours, with_running
 from staymart.operators.quantiles import medians
-from staymart.operators.spelling import one_edit_pairs
+from staymart.operators.spelling import edits_up_to_one, one_edit_pairs
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame
 
@@ -168,6 +168,20 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
     assert_same_rows(pairs, [(a, b) for a, b in candidates if one_apart(texts[a], texts[b])])
 
 
+def test_edits_are_counted_like_levenshtein(spark):
+    texts = ["".join(t) for size in range(4) for t in itertools.product("a\U0001d400", repeat=size)]
+    pairs = frame(spark, "a string, b string", itertools.product(texts, texts))
+    expected = F.nullif(F.levenshtein("a", "b", threshold=1), F.lit(-1))
+    assert_same_rows(pairs.select("*", edits_up_to_one("a", "b")), pairs.select("*", expected))
+
+
+def test_texts_of_a_quarter_million_characters_take_linear_time(spark):
+    half = "hotel" * 25_000
+    rows = [("", n, f"{half}{middle}{half}") for n, middle in enumerate(["x", "y", "zzz"])]
+    pairs = one_edit_pairs(frame(spark, "key string, id long, text string", rows), ["key"])
+    assert rows_of(pairs) == [(0, 1)]
+
+
 @pytest.mark.parametrize("small_basket", [1, 6, 1000])
 def test_top_companions_equal_a_count_of_all_pairs(spark, chance, small_basket):
     sizes = [1, 2, 3, 4, 6] * 12 + [7, 20, 20, 45, 80]

@@ -41,6 +41,29 @@ def test_only_the_hotel_that_continues_is_linked(spark):
     assert_same_rows(links.select("old_name", "new_name"), [("Old Name", "Successor")])
 
 
+def alias(*identity) -> str:
+    return hashlib.sha256(repr(identity).encode()).hexdigest()
+
+
+def test_look_alikes_that_are_renamed_together_are_all_linked_in_order_of_price(spark):
+    renames = [("Huế", 1_000_000, 1_010_000), ("Huế", 1_005_000, 1_050_000)]
+    renames += [("Sa Pa", 500_000 + n, 520_000 + n) for n in range(12)]
+    renames += [("Đà Lạt", 700_000, 700_000)] * 4
+    offers = [
+        offer
+        for n, (city, *prices) in enumerate(renames)
+        for days, price in zip((range(10), range(11, 20)), prices)
+        for offer in life(alias(n, days), days, city=city, price_vnd=price)
+    ]
+    offers += life("Seen On One Day", range(9, 10), city="Hội An")
+    offers += life("And Renamed", range(11, 20), city="Hội An")
+    links = link_renames(frame(spark, schemas.STAGING, offers)).collect()
+    found = [(link.city, link.old_price, link.new_price, link.contested) for link in links]
+    expected = [*((*rename, True) for rename in renames), ("Hội An", 500_000, 500_000, False)]
+    assert sorted(found) == sorted(expected)
+    assert len({link[end] for link in links for end in ("old_name", "new_name")}) == 2 * len(links)
+
+
 def test_links_lead_forward_in_time_and_never_fork(spark, data_dir):
     links = link_renamed_hotels(spark, data_dir).collect()
     assert links and all(link.last_seen_on <= link.first_seen_on for link in links)
@@ -57,9 +80,6 @@ def test_renames_planted_in_real_histories_are_found(spark, data_dir):
     well_seen = sorted(hotel for hotel, seen in times.items() if len(seen) >= 40)
     turning_points = {hotel: statistics.median_high(times[hotel]) for hotel in well_seen[::2]}
 
-    def alias(hotel: tuple, renamed: bool) -> str:
-        return hashlib.sha256(repr((hotel, renamed)).encode()).hexdigest()
-
     for offer in offers:
         hotel = offer["city"], offer["hotel_name"]
         if hotel in turning_points and offer["crawl_time"]:
