@@ -11,13 +11,18 @@ from staymart.schemas import free_name
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    count: str | None = None,
 ) -> DataFrame:
     """The same as ``rows.join(lookup, on, how)`` for an inner, left, semi or anti join.
 
     A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are dealt
     out over many tasks, and its lookup rows go to all of those. Finding the hot keys takes a pass
-    over the key columns, so rows that are costly to compute should be stored first.
+    over the key columns, so rows that are costly to compute should be stored first. It is spared
+    if the lookup has a column ``count`` with the number of rows of each key.
     """
     on = list(on)
     if how not in ("inner", "left", "semi", "anti"):
@@ -25,7 +30,7 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    hot = {} if is_small(rows) else hot_slots(rows, key)
+    hot = {} if is_small(rows) else hot_slots(lookup if count else rows, key, count)
     if not hot:
         return rows.join(lookup, on, how)
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.operators.ordered import value_band, with_running
-from staymart.operators.sizes import in_hot_group
+from staymart.operators.sizes import in_hot_group, is_small
+from staymart.scratch import materialize
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -19,9 +20,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
     ``copies`` counts its rows, ``below`` the group's rows with a lower value, and ``total`` all.
     """
-    tallies = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    ranked = with_running(tallies, keys, [value], value_band(value), F.sum, F.col("copies"))
-    return ranked.select(*keys, value, "copies", F.zeroifnull("before").alias("below"), "total")
+    return _ranked(_tallies(rows, keys, value, F.lit(1)), keys, value)
 
 
 def value_at_rank(value: str, rank: Column) -> Column:
@@ -37,12 +36,37 @@ def median_of(value: str) -> Column:
 
 
 def medians(
-    rows: DataFrame, keys: Sequence[str], value: str, into: str, count: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    into: str,
+    count: str | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
-    """Each group's exact median as the column ``into``, and its number of values as ``count``."""
-    rows = rows.select(*keys, value).where(F.isnotnull(value))
-    hot = in_hot_group(rows, keys)
-    small = rows.where(~hot).groupBy(*keys).agg(F.count("*"), F.median(value))
-    ranked = ranked_values(rows.where(hot), keys, value)
+    """Each group's exact median as the column ``into``, and its number of values as ``count``.
+
+    The rows are read once. ``copies`` names a column that says for how many rows each one stands.
+    """
+    weight, names = F.col(copies) if copies else F.lit(1), [*keys, count or "_count", into]
+    if is_small(rows):
+        return _in_one_task(rows, keys, value, weight).toDF(*names).drop("_count")
+    tallies = materialize(_tallies(rows, keys, value, weight))
+    hot = in_hot_group(tallies, keys)
+    small = _in_one_task(tallies.where(~hot), keys, value, F.col("copies"))
+    ranked = _ranked(tallies.where(hot), keys, value)
     large = ranked.groupBy(*keys).agg(F.sum("copies"), median_of(value))
-    return small.union(large).toDF(*keys, count or "_count", into).drop("_count")
+    return small.union(large).toDF(*names).drop("_count")
+
+
+def _in_one_task(rows: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
+    groups = rows.where(F.isnotnull(value)).groupBy(*keys)
+    return groups.agg(F.sum(weight), F.percentile(value, 0.5, weight))
+
+
+def _tallies(rows: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
+    return rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.sum(weight).alias("copies"))
+
+
+def _ranked(tallies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    ranked = with_running(tallies, keys, [value], value_band(value), F.sum, F.col("copies"))
+    return ranked.select(*keys, value, "copies", F.zeroifnull("before").alias("below"), "total")

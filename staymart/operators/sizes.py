@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.scratch import materialize
+
 # The session setting for the number of rows above which a group is hot, and its default.
 HOT_ROWS_SETTING = "spark.staymart.hotRows"
 HOT_ROWS = 100_000
@@ -46,6 +48,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= min(_broadcast_limit(rows), SMALL_BYTES)
 
 
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """The rows, stored unless they are small, so that a probe and both branches share one scan."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def hot_row_limit(rows: DataFrame) -> int:
     """The most rows of one key that are left to a single task."""
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
@@ -56,15 +63,19 @@ def slot_of(key: Column) -> Column:
     return F.pmod(key, F.lit(SLOTS)).cast("int")
 
 
-def hot_slots(rows: DataFrame, key: Column) -> dict[int, int]:
+def hot_slots(rows: DataFrame, key: Column, count: str | None = None) -> dict[int, int]:
     """For the slot of every hot value of a hashed key, the number of tasks that its rows need.
 
+    Sizes are read from the column ``count`` of a summary per key, or else estimated from a sample.
     Estimates decide only where rows are processed, never whether they are.
     """
     limit = hot_row_limit(rows)
-    fraction = min(1.0, ROWS_PER_ESTIMATE / limit)
-    tasks = F.ceil(F.count("*") / (fraction * limit)).alias("tasks")
-    sizes = rows.sample(fraction, seed=0).groupBy(key.alias("key")).agg(tasks)
+    if count:
+        sizes = rows.select(key.alias("key"), F.ceil(F.col(count) / limit).alias("tasks"))
+    else:
+        fraction = min(1.0, ROWS_PER_ESTIMATE / limit)
+        tasks = F.ceil(F.count("*") / (fraction * limit)).alias("tasks")
+        sizes = rows.sample(fraction, seed=0).groupBy(key.alias("key")).agg(tasks)
     slots = sizes.where(F.col("tasks") > 1).groupBy(slot_of(F.col("key"))).max("tasks")
     return dict(slots.collect())
 

@@ -32,6 +32,8 @@ SOLD_OUT_TERMS = (
 
 # After this many days, the state in which a night was last seen says nothing new.
 MEMORY_DAYS = 7
+# The state of a night that no earlier load saw. A null would match no effect.
+NEVER_SEEN = -1
 
 
 def is_leisure_night(day: str) -> Column:
@@ -77,7 +79,7 @@ def predict_sold_out(raw: DataFrame, held_out_batches: int = 7) -> DataFrame:
         .withColumns(
             {
                 "lead_weeks": _lead_weeks(),
-                "was_sold_out": F.col("last.sold_out"),
+                "was_sold_out": F.coalesce(F.col("last.sold_out").cast("int"), F.lit(NEVER_SEEN)),
                 "days_since": F.least(days_since, F.lit(MEMORY_DAYS)),
             }
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from staymart.functions.conditions import filled
 from staymart.functions.text import has_digit
 from staymart.operators.ordered import hot_time_band, with_running
+from staymart.operators.sizes import stored_if_large
 from staymart.plans.prices.sightings import raw_hotel_nights
 from staymart.schemas import HOTEL_NIGHT
 from staymart.vocabulary import SOLD_OUT
@@ -45,10 +46,10 @@ def sold_out_rates(raw: DataFrame) -> DataFrame:
 def sold_out_spells(raw: DataFrame) -> DataFrame:
     """Each unbroken run of sold-out sightings of a hotel's night, and when rooms were back."""
     sold_out = F.every(~F.col("available")).alias("sold_out")
-    moments = availability(raw).groupBy(*HOTEL_NIGHT, "crawl_time").agg(sold_out)
+    moments = stored_if_large(availability(raw).groupBy(*HOTEL_NIGHT, "crawl_time").agg(sold_out))
     # The sightings of one spell are those that share their next priced moment.
     priced_at = F.when(~F.col("sold_out"), F.col("crawl_time"))
-    band = hot_time_band(raw_hotel_nights(raw), HOTEL_NIGHT, "crawl_time")
+    band = hot_time_band(moments, HOTEL_NIGHT, "crawl_time")
     backwards = with_running(moments, HOTEL_NIGHT, [F.desc("crawl_time")], -band, F.min, priced_at)
     return (
         backwards.where("sold_out")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from staymart.functions.dates import utc_day
 from staymart.operators.ordered import as_of_join, hot_time_band, time_band, with_neighbours
-from staymart.operators.sizes import in_hot_group
-from staymart.plans.prices.sightings import last_sightings, plausible_offers, sightings
+from staymart.operators.sizes import in_hot_group, stored_if_large
+from staymart.plans.prices.sightings import last_sightings, sightings
 from staymart.schemas import HOTEL_NIGHT
 from staymart.scratch import materialize
 
@@ -16,9 +16,10 @@ MICROSECONDS_PER_HOUR = 3_600_000_000
 def price_changes(staging: DataFrame) -> DataFrame:
     """Every sighting whose price differs from that of the sighting before it."""
     previous = {"previous_time": ("crawl_time", -1), "previous_price": ("price_vnd", -1)}
-    band = hot_time_band(plausible_offers(staging), HOTEL_NIGHT, "crawl_time")
+    seen = stored_if_large(sightings(staging))
+    band = hot_time_band(seen, HOTEL_NIGHT, "crawl_time")
     return (
-        with_neighbours(sightings(staging), HOTEL_NIGHT, "crawl_time", band, previous)
+        with_neighbours(seen, HOTEL_NIGHT, "crawl_time", band, previous)
         .withColumn("change_vnd", F.col("price_vnd") - F.col("previous_price"))
         .where(F.col("change_vnd") != 0)
     )
@@ -46,7 +47,8 @@ def flash_sales(staging: DataFrame, percent: int = 20) -> DataFrame:
 
 def earlier_prices(staging: DataFrame, hours: int = 168) -> DataFrame:
     """Every sighting, beside the newest one that lies at least ``hours`` before it."""
-    seen, hot = sightings(staging), in_hot_group(plausible_offers(staging), HOTEL_NIGHT)
+    seen = stored_if_large(sightings(staging))
+    hot = in_hot_group(seen, HOTEL_NIGHT)
     earlier = {"crawl_time": "earlier_time", "price_vnd": "earlier_price"}
     # Interval arithmetic would follow the summer time of the session's zone.
     now, distance = F.unix_micros("crawl_time"), hours * MICROSECONDS_PER_HOUR

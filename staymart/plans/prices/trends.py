@@ -8,6 +8,7 @@ from staymart.functions.dates import utc_day, week_start
 from staymart.operators.effects import column_effects
 from staymart.operators.ordered import hot_time_band, with_running
 from staymart.operators.quantiles import medians
+from staymart.operators.sizes import stored_if_large
 from staymart.plans.prices.sightings import last_sightings, plausible_offers, sightings
 from staymart.schemas import HOTEL, HOTEL_NIGHT
 
@@ -20,15 +21,18 @@ def lead_time_curve(staging: DataFrame) -> DataFrame:
     point = ["city", "lead_days"]
     lead_days = F.datediff("checkin_date", utc_day("crawl_time"))
     offers = plausible_offers(staging).where(lead_days >= 0).withColumn("lead_days", lead_days)
-    usual = medians(offers, HOTEL_NIGHT, "price_vnd", "usual_price")
+    tallies = stored_if_large(offers.groupBy(*HOTEL_NIGHT, "lead_days", "price_vnd").count())
+    usual = medians(tallies, HOTEL_NIGHT, "price_vnd", "usual_price", copies="count")
+    paid = F.col("price_vnd").cast("double") * F.col("count")
     ratios = (
-        offers.groupBy(*HOTEL_NIGHT, "lead_days")
-        .agg(F.sum(F.col("price_vnd").cast("double")).alias("sum"), F.count("*").alias("count"))
+        tallies.groupBy(*HOTEL_NIGHT, "lead_days")
+        .agg(F.sum(paid).alias("sum"), F.sum("count").alias("count"))
         .join(usual, HOTEL_NIGHT)
         .groupBy(*point)
         .agg((F.sum(F.col("sum") / F.col("usual_price")) / F.sum("count")).alias("mean_ratio"))
     )
-    return medians(offers, point, "price_vnd", "median_price", count="offers").join(ratios, point)
+    levels = medians(tallies, point, "price_vnd", "median_price", count="offers", copies="count")
+    return levels.join(ratios, point)
 
 
 def waiting_odds(staging: DataFrame) -> DataFrame:
@@ -37,10 +41,11 @@ def waiting_odds(staging: DataFrame) -> DataFrame:
     Only sightings that another one follows count. ``mean_saving`` is the part of the price that the
     best later moment would have saved, which is 0 if none was cheaper.
     """
-    band = hot_time_band(plausible_offers(staging), HOTEL_NIGHT, "crawl_time")
+    moments = stored_if_large(sightings(staging))
+    band = hot_time_band(moments, HOTEL_NIGHT, "crawl_time")
     price, best_later = F.col("price_vnd"), F.col("before")
     backwards = [F.desc("crawl_time")]
-    seen = with_running(sightings(staging), HOTEL_NIGHT, backwards, -band, F.min, price)
+    seen = with_running(moments, HOTEL_NIGHT, backwards, -band, F.min, price)
     lead_days = F.datediff("checkin_date", utc_day("crawl_time"))
     return (
         seen.where(best_later.isNotNull() & (lead_days >= 0))

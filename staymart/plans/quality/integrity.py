@@ -104,10 +104,10 @@ def price_outliers(staging: DataFrame, factor: float = 5.0, fewest_offers: int =
     offers = priced.select(*HOTEL, "checkin_date", "crawl_time", "price_vnd")
     price, median = F.col("price_vnd").cast("double"), F.col("median_price")
     levels = medians(offers, HOTEL, "price_vnd", "median_price", count="offers")
-    well_known = levels.where((F.col("offers") >= fewest_offers) & (median > 0)).drop("offers")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    compared = join_lookup(offers, materialize(well_known), HOTEL)
-    return compared.withColumn("direction", direction).where(filled("direction"))
+    compared = join_lookup(offers, materialize(levels), HOTEL, count="offers")
+    judged = F.when((F.col("offers") >= fewest_offers) & (median > 0), direction)
+    return compared.withColumn("direction", judged).where(filled("direction")).drop("offers")
 
 
 def _with_matches(groups: DataFrame, keys: DataFrame, into: str) -> DataFrame:

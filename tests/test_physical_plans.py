@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from staymart.operators.sizes import MOST_LISTED_SLOTS, fill_cores, in_hot_group
 from staymart.plans.collection import queries as collection
-from staymart.plans.prices import history
+from staymart.plans.prices import availability, history, levels, trends
 from staymart.plans.prices import queries as prices
+from staymart.plans.quality.integrity import price_outliers
 from staymart.plans.star.facts import build_facts
 from staymart.plans.star.hotels import build_hotels, incoming_hotels
 from staymart.plans.star.staging import stage
@@ -61,10 +62,29 @@ def test_dimensions_are_broadcast_only_if_they_are_small(spark, small_dir, reque
     assert "Broadcast" not in plan and "_salt" in plan
 
 
-def test_hot_groups_cost_a_median_only_one_more_scan(spark, small_dir, as_if_large, setting):
-    with setting("spark.sql.adaptive.enabled", "false"):
-        plan = plan_of(prices.weekend_premium(spark, small_dir))
-    assert plan.count("fact_prices.parquet") == 2 and "ReusedExchange" in plan
+@pytest.mark.parametrize(
+    "report, names, scans",
+    [
+        (levels.weekend_premium, ["fact_prices", "dim_hotels"], 1),
+        (trends.lead_time_curve, ["stg_offers"], 1),
+        (trends.waiting_odds, ["stg_offers"], 1),
+        (history.earlier_prices, ["stg_offers"], 1),
+        (history.price_changes, ["stg_offers"], 1),
+        (availability.sold_out_spells, ["raw_offers"], 1),
+        (price_outliers, ["stg_offers"], 2),
+    ],
+)
+def test_scans_of_the_big_table_probes_included(spark, awkward_dir, as_if_large, report, names, scans):
+    big, *others = read_tables(spark, awkward_dir, *names)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert rows_of(report(big.mapInArrow(counting, big.schema), *others))
+    assert rows_read.value == scans * big.count()
 
 
 def test_only_large_groups_are_hot(spark, as_if_large):
