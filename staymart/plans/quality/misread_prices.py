@@ -1,34 +1,80 @@
 """Recovering the prices that staging misreads by joining all digits of a text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.dates import parse_timestamp, utc_day
 from staymart.functions.text import parse_amount
+from staymart.operators.joins import join_lookup
+from staymart.plans.prices.sightings import is_plausible
+from staymart.scratch import materialize
 
-FULL_WIDTH_DIGITS = "０１２３４５６７８９"
-PERCENTAGE = "[0-9]+ ?%"
-FIGURE = "[0-9]+(?:[.,][0-9]{3})*"
-FOREIGN_CURRENCY = "[$€£¥]|USD|EUR"
+# Characters that are read as the plain ones below them.
+VARIANTS = "０１２３４５６７８９\u00a0\u202f"
+PLAIN = "0123456789  "
 
+PERCENTAGE = "[0-9] ?%"
+DECIMALS = "[.,][0-9]{1,2}(?![0-9])"
+FIGURE = f"(?<![0-9])(?:[0-9]{{1,3}}(?:[., ][0-9]{{3}}(?![0-9]))++|[0-9]++)(?:{DECIMALS})?+"
+DONG = r"(?i:VND|VNĐ|₫|đồng|đ(?!\p{L}))"
+OTHER_CURRENCY = r"(?:US|S)?[\p{Sc}&&[^₫]]|(?<!\p{L})(?!VND)[A-Z]{3}(?!\p{L})"
+CURRENCY_SIGNS = {"US$": "USD", "$": "USD", "S$": "SGD", "€": "EUR", "£": "GBP", "฿": "THB"}
 
-def misread_prices(raw: DataFrame) -> DataFrame:
+# A rate also serves for this many days after its own, until there is a newer one.
+RATE_DAYS = 7
+
+
+def misread_prices(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """The raw offers whose ``staged_price`` is not the ``asked_price``, with the ``cause``.
 
-    The asked price is the lowest figure of the text, since a card shows the price before a discount
-    beside the one after it. It is null in a foreign currency, for want of an exchange rate.
+    The asked price is the lowest plausible figure that stands next to a currency or alone, since a
+    card shows the price before a discount beside the one after it. Another currency is converted at
+    the rate of the crawl day. Where that leaves no figure, the asked price is null.
     """
-    text = F.translate("price_vnd", FULL_WIDTH_DIGITS, "0123456789")
-    figures = F.regexp_extract_all(F.regexp_replace(text, PERCENTAGE, " "), F.lit(FIGURE), 0)
-    foreign = F.col("price_vnd").rlike(FOREIGN_CURRENCY)
+    text = F.translate("price_vnd", VARIANTS, PLAIN)
+    bare = F.btrim(F.regexp_replace(text, f"(?<![0-9])[0-9]*{PERCENTAGE}", " "), F.lit(" -\t\r\n"))
+    figures = F.regexp_count(bare, F.lit(FIGURE))
+    sign = F.when(~text.rlike(DONG), F.regexp_substr(text, F.lit(OTHER_CURRENCY)))
+    codes = F.create_map(*(F.lit(word) for pair in CURRENCY_SIGNS.items() for word in pair))
     cause = (
-        F.when(foreign, "foreign_currency")
-        .when(F.size(figures) > 1, "several_figures")
+        F.when(sign.isNotNull(), "foreign_currency")
+        .when(figures > 1, "several_figures")
         .when(text.rlike(PERCENTAGE), "discount_label")
-        .when(text != F.col("price_vnd"), "full_width_digits")
+        .when(text.rlike(f"[0-9]{DECIMALS}"), "decimals")
+        .when(F.col("price_vnd").rlike("[０-９]"), "full_width_digits")
+    )
+    misread = raw.where(cause.isNotNull() & (figures > 0)).withColumns(
+        {
+            "currency": F.coalesce(F.try_element_at(codes, sign), sign),
+            "day": utc_day(parse_timestamp("crawl_time")),
+        }
     )
-    return raw.where(cause.isNotNull() & (F.size(figures) > 0)).select(
-        "*",
+    mark = f"{DONG}|{OTHER_CURRENCY}"
+    marked = F.regexp_extract_all(
+        bare, F.lit(rf"(?:{mark}) *{FIGURE}|{FIGURE}(?= *(?:{mark}))|\A{FIGURE}\z"), 0
+    )
+    rate = F.when(F.isnull("currency"), 1.0).otherwise(F.col("rate"))
+    prices = F.transform(marked, lambda figure: F.round(_value(figure) * rate))
+    asked = F.array_min(F.filter(prices, is_plausible)).cast("long")
+    rated = join_lookup(misread, materialize(_daily_rates(rates)), ["currency", "day"], "left")
+    return rated.select(
+        *raw.columns,
         parse_amount("price_vnd").alias("staged_price"),
-        F.when(~foreign, F.array_min(F.transform(figures, parse_amount))).alias("asked_price"),
+        asked.alias("asked_price"),
         cause.alias("cause"),
     )
+
+
+def _value(figure: Column) -> Column:
+    places = F.length(F.regexp_extract(figure, "[.,]([0-9]{1,2})$", 1))
+    return parse_amount(figure) / F.pow(10, places)
+
+
+def _daily_rates(rates: DataFrame) -> DataFrame:
+    """Per ``currency`` and ``day``, the newest ``rate``; the lower one where a day has two."""
+    valid = rates.where(F.col("vnd_per_unit") > 0).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(RATE_DAYS))).alias("age")
+    )
+    day = F.date_add("rate_date", "age").alias("day")
+    newest = F.min(F.struct("age", "vnd_per_unit"))["vnd_per_unit"]
+    return valid.groupBy(F.upper("currency").alias("currency"), day).agg(newest.alias("rate"))

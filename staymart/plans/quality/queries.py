@@ -25,7 +25,7 @@ def price_text_formats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recover_misread_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw offers whose price staging misreads, with the price that was really asked."""
-    return misread_prices(read_table(spark, sf_dir, "raw_offers"))
+    return misread_prices(*read_tables(spark, sf_dir, "raw_offers", "exchange_rates"))
 
 
 def late_offers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,21 +37,6 @@ SELECT translate(price_vnd, '012345678', '999999999') AS shape, count(*) AS offe
 FROM raw_offers GROUP BY shape
 """
 
-MISREAD_PRICES = rf"""
-SELECT * EXCLUDE (text, figures), {fn.amount("price_vnd")} AS staged_price,
-       CASE WHEN NOT regexp_matches(text, '[$€£¥]|USD|EUR')
-            THEN list_min([{fn.amount("figure")} FOR figure IN figures]) END AS asked_price,
-       CASE WHEN regexp_matches(text, '[$€£¥]|USD|EUR') THEN 'foreign_currency'
-            WHEN len(figures) > 1 THEN 'several_figures'
-            WHEN regexp_matches(text, '\d ?%') THEN 'discount_label'
-            WHEN regexp_matches(price_vnd, '[０-９]') THEN 'full_width_digits' END AS cause
-FROM (SELECT *, translate(price_vnd, '０１２３４５６７８９', '0123456789') AS text,
-             regexp_extract_all(regexp_replace(text, '\d+ ?%', ' ', 'g'), '\d+([.,]\d\d\d)*')
-                 AS figures
-      FROM raw_offers)
-WHERE cause IS NOT NULL AND figures <> []
-"""
-
 LATE_OFFERS = f"""
 WITH offers AS (SELECT batch_id, {fn.time("crawl_time")} AS seen_at FROM raw_offers),
      marks AS (SELECT batch_id, (SELECT max(seen_at) FROM offers o WHERE o.batch_id < b.batch_id)

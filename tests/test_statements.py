@@ -26,6 +26,7 @@ STATEMENTS = {
     collection.plan_searches: collection_sql.SEARCH_PLAN,
     collection.load_raw_offers: collection_sql.LOADED_OFFERS,
     collection.backup_raw_csv: collection_sql.OFFER_TEXTS,
+    collection.restore_failed_load: collection_sql.NUMBERED_LOADS,
     star.stage_offers: star_sql.STAGED_OFFERS,
     star.append_staging: star_sql.APPENDED_STAGING,
     star.build_dim_hotels: star_sql.BUILT_HOTELS,
@@ -40,13 +41,14 @@ STATEMENTS = {
     star.refresh_warehouse: star_sql.FACTS_AFTER_LATER_REFRESH,
     star.rerun_refresh: star_sql.TOTALS_OF_TWO_REFRESHES,
     star.incremental_refresh: star_sql.FACTS_AFTER_INCREMENTAL_REFRESH,
+    star.adopt_warehouse: star_sql.ADOPTED_HOTELS,
+    star.retract_load: star_sql.HOTELS_AFTER_RETRACTION,
     star.quarantine_raw_offers: star_sql.QUARANTINED_OFFERS,
     star.repair_fact_history: star_sql.REPAIRED_FACTS,
     star.compact_staging: star_sql.COMPACTED_STAGING,
     quality.reconcile_loads: quality_sql.LOAD_RECONCILIATION,
     quality.profile_raw_columns: quality_sql.COLUMN_PROFILES,
     quality.price_text_formats: quality_sql.PRICE_TEXT_FORMATS,
-    quality.recover_misread_prices: quality_sql.MISREAD_PRICES,
     quality.late_offers: quality_sql.LATE_OFFERS,
     quality.search_coverage: quality_sql.SEARCH_COVERAGE,
     quality.next_searches: quality_sql.MOST_PROMISING_SEARCHES,
@@ -156,18 +158,23 @@ def test_empty_tables(spark, empty_dir, query):
     assert_same_table(query(spark, empty_dir), run_sql(STATEMENTS[query], empty_dir))
 
 
-@each_of(
-    star.refresh_warehouse,
-    star.repair_fact_history,
-    quality.price_outliers,
-    prices.hotel_price_position,
-    prices.holiday_premium,
-    prices.value_frontier,
-    prices.flash_sales,
-    prices.week_ago_prices,
-    prices.sold_out_spells,
-    hotels.hotel_rating_history,
-    hotels.similar_hotel_names,
+# The queries whose plan does not depend on the size of their tables.
+SIZE_BLIND = {
+    *(query for query in STATEMENTS if query.__module__ in (collection.__name__, steps.__name__)),
+    *(star.stage_offers, star.append_staging, star.quarantine_raw_offers, star.compact_staging),
+    *(streaming.stream_stage_offers, streaming.stream_price_board, streaming.stream_city_hours),
+    *(streaming.stream_price_drop_alerts, streaming.stream_crawl_sessions),
+} - {steps.lookup_surrogate_key, steps.join_date_roles}
+
+
+@pytest.mark.parametrize(
+    "module", [star, quality, prices, hotels, streaming, steps], ids=lambda m: m.__package__
 )
-def test_tables_too_large_to_broadcast(spark, awkward_dir, as_if_large, query):
-    assert_same_table(query(spark, awkward_dir), run_sql(STATEMENTS[query], awkward_dir))
+def test_tables_too_large_to_broadcast(spark, awkward_dir, as_if_large, module):
+    def check(query) -> None:
+        assert_same_table(query(spark, awkward_dir), run_sql(STATEMENTS[query], awkward_dir))
+
+    chosen = [q for q in STATEMENTS if q.__module__ == module.__name__ and q not in SIZE_BLIND]
+    with ThreadPoolExecutor(4) as pool:
+        checks = {query.__name__: pool.submit(copy_context().run, check, query) for query in chosen}
+    assert not {name: done.exception() for name, done in checks.items() if done.exception()}
