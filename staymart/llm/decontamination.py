@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, also when they are reworded, by latent semantic retrieval.
 
-Corpus and benchmark share one latent space. Windows of 32 words slide over each document in steps of
-16, and a window is a candidate for each benchmark passage that it has a high cosine with. The words
-around a candidate are then aligned with the passage, and only that check decides.
+Corpus and benchmark share one latent space. Windows of 32 words slide over each document in steps
+of 16, and a window is a candidate for each benchmark passage that it has a high cosine with. The
+words around a candidate are then aligned with the passage, and only that check decides.
 """
 
 import math
@@ -29,12 +29,14 @@ from staymart.llm.frames import (
 )
 from staymart.llm.latent import (
     PASSAGE_WORDS,
+    TERMS,
     LatentSpace,
+    RowTable,
     fit_latent_space,
     in_rows,
+    once_each,
     plain_words,
     stored_terms,
-    sum_rows,
     terms_of,
     unit_rows,
 )
@@ -66,12 +68,14 @@ _LEAKS = pa.schema(
 class LeakCriteria:
     """When a stretch of a document gives away a benchmark passage.
 
-    It must reach ``cosine``, and then have one of: ``lcs_share`` of the passage's words in order, and
-    ``least_words`` of them or all; ``run_words`` of them in a row; or the answer word for word, with
-    ``question_share`` of the question's words in order, and ``least_question_words`` of them or all.
+    It must reach ``cosine``, and ``overlap``: the shared part of the lighter one's idf. Then it
+    needs one of: ``lcs_share`` of the passage's words in order, and ``least_words`` of them or all;
+    ``run_words`` of them in a row; or the answer word for word, with ``question_share`` of the
+    question's words in order, and ``least_question_words`` of them or all.
     """
 
-    cosine: float = 0.5
+    cosine: float = 0.4
+    overlap: float = 0.25
     lcs_share: float = 0.6
     least_words: int = 12
     run_words: int = 13
@@ -90,9 +94,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it gives away.
 
-    ``answer`` names a column of the benchmark; without one, the last quarter of a passage stands for
-    its answer. Case and punctuation do not matter. The benchmark is broadcast in blocks of about
-    ``block_bytes`` of text, with one pass over the corpus for each.
+    ``answer`` names a column of the benchmark; without one, the last quarter of a passage stands
+    for its answer. Case and punctuation do not matter. The benchmark is broadcast in blocks of
+    about ``block_bytes`` of text, with one pass over the corpus for each.
 
     Returns ``doc_id``, ``item_id``, the best ``cosine`` and ``lcs_share``, ``answer_found`` and
     ``row_key``. Null and wordless texts, on either side, match nothing. Repeated rows count once.
@@ -120,10 +124,11 @@ def find_leaks(
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Add ``contaminated``, ``n_items`` and the best match's ``item_id``, ``cosine``, ``lcs_share``.
+    """Add ``contaminated``, ``n_items``, ``item_id``, ``cosine`` and ``lcs_share``.
 
-    The best match has the largest share, then the lowest id; a clean row has nulls there. Repeats,
-    null ids and other columns pass through; a column named like a result is replaced.
+    The last three describe the match with the largest share, then the lowest id; a clean row has
+    nulls there. Repeats, null ids and other columns pass through; a column named like a result is
+    replaced.
     """
     key, match = free_name("row_key", docs), free_name("match", docs)
     ranked = F.struct(-F.col("lcs_share"), "item_id", "cosine", "lcs_share")
@@ -156,15 +161,21 @@ class BenchmarkIndex:
     """A block of benchmark passages with their latent vectors."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, criteria: LeakCriteria):
-        self.criteria, self.term_vectors = criteria, space.term_vectors
+        self.criteria, self.idf = criteria, space.idf
+        self.term_vectors = RowTable(space.term_vectors)
         self.passages = list(_passages(items))
         words = np.array([word for passage in self.passages for word in passage.words], np.uint64)
-        self.lengths = np.array([len(passage.words) for passage in self.passages], np.int64)
-        self.terms, _ = in_rows(terms_of(words), offsets_of(self.lengths), ITEM_WORDS)
-        self.vectors = unit_rows(sum_rows(self.term_vectors, self.terms))
+        lengths = np.array([len(passage.words) for passage in self.passages], np.int64)
+        terms = once_each(in_rows(terms_of(words), offsets_of(lengths), ITEM_WORDS)[0])
+        self.vectors = unit_rows(self.term_vectors.sums(terms))
+        self.weights = space.idf[terms].sum(axis=1)
+        # One bit for each passage and term.
+        self.holds = np.zeros((len(terms), TERMS // 8), np.uint8)
+        bits = (1 << (terms & 7)).astype(np.uint8)
+        np.bitwise_or.at(self.holds, (np.arange(len(terms))[:, None], terms >> 3), bits)
 
     def search(self, texts: pa.Array) -> Iterator[tuple]:
-        """For each leak: the text's number, the item, cosine, share of words, and if the answer is in."""
+        """The leaks of the texts, as rows of ``_LEAKS``."""
         words, offsets = plain_words(texts)
         steps, lines = in_rows(terms_of(words), offsets, STEP)
         text = owners(lines)
@@ -178,21 +189,32 @@ class BenchmarkIndex:
                 yield row, passage.item_id, cosine, *evidence
 
     def _candidates(self, steps: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """A window is a step with the next one, if that belongs to the same text."""
-        continues = np.append(text[1:] == text[:-1], False)
+        """A window is a step with the next one of its text, or the only step that a text has."""
+        continued = np.append(text[1:] == text[:-1], False)
+        begins = continued | ~np.roll(continued, 1)
+        following = np.roll(steps, -1, axis=0) * continued[:, None]
         at_once = max(COSINES_AT_ONCE // max(self.vectors.shape), 1)
         for start in range(0, len(steps), at_once):
-            halves = sum_rows(self.term_vectors, steps[start : start + at_once + 1])
-            paired = np.flatnonzero(continues[start : start + at_once])
-            windows = halves[:at_once].copy()
-            windows[paired] += halves[paired + 1]
-            cosines = unit_rows(windows) @ self.vectors.T
+            halves = self.term_vectors.sums(once_each(steps[start : start + at_once + 1]))
+            halves[:-1] += halves[1:] * continued[start : start + len(halves) - 1, None]
+            vectors = halves[:at_once] * begins[start : start + at_once, None]
+            cosines = (unit_rows(vectors) @ self.vectors.T).ravel()
             close = np.flatnonzero(cosines >= self.criteria.cosine)
-            line, number = np.unravel_index(close, cosines.shape) if len(close) else (close, close)
-            yield from zip((line + start).tolist(), number.tolist(), cosines.flat[close].tolist())
+            line, number = np.divmod(close, max(len(self.passages), 1))
+            windows = np.hstack([part[start : start + at_once] for part in (steps, following)])
+            real = self._overlap(once_each(windows), line, number) >= self.criteria.overlap
+            found = line + start, number, cosines[close]
+            yield from zip(*(column[real].tolist() for column in found))
+
+    def _overlap(self, windows: np.ndarray, line: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """A single rare word can make a high latent cosine, but not a large overlap."""
+        terms, weights = windows[line], self.idf[windows]
+        shared = self.holds.take(number[:, None] * (TERMS // 8) + (terms >> 3)) >> (terms & 7) & 1
+        lighter = np.minimum(weights.sum(axis=1)[line], self.weights[number])
+        return np.einsum("ij,ij->i", weights[line], shared.astype(np.float32)) / lighter
 
     def _check(self, passage: Passage, around: list[int]) -> tuple[float, bool] | None:
-        """The share of the passage's words in order, and if its answer is there; None for no leak."""
+        """For a leak, the share of the passage's words and whether its answer is there."""
         rule, size, asked = self.criteria, len(passage.words), len(passage.question)
         common = lcs_length(passage.words, around)
         if common < min(rule.least_words, rule.run_words, rule.least_question_words, asked):

@@ -1,7 +1,7 @@
 """A latent semantic space for passages, by distributed randomised SVD of their TF-IDF matrix.
 
-The matrix A has a row for every passage and a column for every hashed word, and is never built. Each
-task multiplies its own rows with a thin matrix, and only sums of the size of that matrix are
+The matrix A has a row for every passage and a column for every hashed word, and is never built.
+Each task multiplies its own rows with a thin matrix, and only sums of the size of that matrix are
 shuffled. The method is that of Halko, Martinsson and Tropp, "Finding structure with randomness"
 (2011), applied to the Gram matrix, which gives the right singular vectors from a single pass.
 """
@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.arrays import chunks, from_binary, offsets_of, ranges, run_offsets, to_binary
-from staymart.llm.frames import map_texts
+from staymart.llm.arrays import chunks, from_binary, offsets_of, ranges, to_binary
+from staymart.llm.frames import map_texts, share
 from staymart.llm.words import WITHOUT_PUNCTUATION, word_hashes
 from staymart.operators.sizes import estimated_bytes, fill_cores
 from staymart.scratch import materialize
@@ -34,7 +34,7 @@ SLICES = 32
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words of the texts, in any case and without punctuation, and the offsets."""
+    """The hashes of all words, in any case and without punctuation, and the texts' offsets."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pN\pM]", " ")
     return word_hashes(spaced, WITHOUT_PUNCTUATION)
 
@@ -44,7 +44,7 @@ def terms_of(words: np.ndarray) -> np.ndarray:
 
 
 def in_rows(values: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A ragged array as a matrix, each row filled up with 0 to whole lines, and the lines' offsets."""
+    """A ragged array as a matrix, each row filled with 0 to whole lines, and its line offsets."""
     lengths = np.diff(offsets)
     lines = offsets_of(-(-lengths // width))
     matrix = np.zeros(lines[-1] * width, values.dtype)
@@ -52,13 +52,38 @@ def in_rows(values: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     return matrix.reshape(-1, width), lines
 
 
-def sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """For each line of ``picks``, the sum of those rows of the table: a sparse times a dense matrix."""
-    sums = np.empty((len(picks), table.shape[1]), table.dtype)
-    step = max(1024 // picks.shape[1], 1)
-    for at in range(0, len(picks), step):
-        table.take(picks[at : at + step].T, axis=0).sum(axis=0, out=sums[at : at + step])
-    return sums
+def once_each(lines: np.ndarray) -> np.ndarray:
+    """The terms of each line with their repeats set to 0, so that no word outweighs a passage."""
+    ordered = np.sort(lines, axis=1)
+    ordered[:, 1:] *= ordered[:, 1:] != ordered[:, :-1]
+    return ordered
+
+
+class RowTable:
+    """A dense matrix whose rows are picked and summed, which multiplies a sparse matrix with it.
+
+    Memory traffic sets the speed of that, so the rows are held as 16-bit fixed-point numbers, with
+    room to add up as many of them as a passage has words.
+    """
+
+    def __init__(self, matrix: np.ndarray):
+        largest = max(matrix.max(), -matrix.min()) or 1.0
+        self.unit = np.float32(largest / (np.iinfo(np.int16).max // PASSAGE_WORDS))
+        self.rows = np.rint(matrix / self.unit).astype(np.int16)
+
+    def sums(self, picks: np.ndarray) -> np.ndarray:
+        """For each line of ``picks``, the sum of those rows. Row 0 must be all zero."""
+        (lines, width), rank = picks.shape, self.rows.shape[1]
+        if width > PASSAGE_WORDS:
+            parts = math.ceil(width / PASSAGE_WORDS)
+            narrow = np.pad(picks, [(0, 0), (0, -width % parts)])
+            narrow = narrow.reshape(lines * parts, narrow.shape[1] // parts)
+            return self.sums(narrow).reshape(lines, parts, rank).sum(axis=1)
+        sums, step = np.empty((lines, rank), np.int16), 1024 // width
+        for at in range(0, lines, step):
+            picked = self.rows.take(picks[at : at + step].T, axis=0)
+            picked.sum(axis=0, dtype=np.int16, out=sums[at : at + step])
+        return sums * self.unit
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -68,8 +93,9 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """A passage is the sum of the ``term_vectors`` of its words: idf times right singular vectors."""
+    """A passage is the sum of its words' ``term_vectors``: idf times right singular vectors."""
 
+    idf: np.ndarray
     term_vectors: np.ndarray
     singular_values: np.ndarray
 
@@ -90,16 +116,17 @@ def fit_latent_space(
 ) -> LatentSpace:
     """The space of all passages of several tables of ``terms``, each with a total weight.
 
-    A passage is a unit TF-IDF vector, and shares its table's weight with that table's other passages.
+    A passage is a unit TF-IDF vector with binary term frequencies, and shares its table's weight
+    with that table's other passages.
     """
     counts = [_summed(terms, _passage_counts, (TERMS,), np.int64) for terms, _ in collections]
     everywhere = np.sum(counts, axis=0)
-    idf = np.log((everywhere[0] + 1) / (everywhere + 0.5)).astype(np.float32)
+    # The added 1 leaves weight to the words of a passage that fills much of the corpus.
+    idf = 1 + np.log((everywhere[0] + 1) / (everywhere + 1), dtype=np.float32)
     idf[0] = 0
 
     def gram_times(matrix: np.ndarray) -> np.ndarray:
-        context = collections[0][0].sparkSession.sparkContext
-        shared = context.broadcast((idf[:, None] * matrix).astype(np.float32))
+        shared = share(collections[0][0], RowTable(idf[:, None] * matrix))
 
         def add(passages: np.ndarray, into: np.ndarray) -> None:
             _add_gram_product(passages, idf, shared.value, into)
@@ -118,7 +145,8 @@ def fit_latent_space(
         sketch = gram_times(basis)
     factor = sketch @ _inverse_root(basis.T @ sketch)[0]
     rotation, singular_values = _inverse_root(factor.T @ factor)
-    return LatentSpace((idf[:, None] * (factor @ rotation)).astype(np.float32), singular_values)
+    term_vectors = (idf[:, None] * (factor @ rotation)).astype(np.float32)
+    return LatentSpace(idf, term_vectors, singular_values)
 
 
 def _inverse_root(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,33 +162,28 @@ def _inverse_root(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _passage_counts(passages: np.ndarray, into: np.ndarray) -> None:
     """Add the number of passages that hold each term, and at place 0 the number of passages."""
-    ordered = np.sort(passages, axis=1)
-    ordered[:, 1:] *= ordered[:, 1:] != ordered[:, :-1]
-    into[1:] += np.bincount(ordered.ravel(), minlength=TERMS)[1:]
+    into[1:] += np.bincount(passages.ravel(), minlength=TERMS)[1:]
     into[0] += len(passages)
 
 
 def _add_gram_product(
-    passages: np.ndarray, idf: np.ndarray, weighted: np.ndarray, into: np.ndarray
+    passages: np.ndarray, idf: np.ndarray, weighted: RowTable, into: np.ndarray
 ) -> None:
     """Add the passages' part of A'A times a matrix, given with idf applied and returned without."""
-    terms = np.sort(passages, axis=1).ravel()
-    passage = np.arange(len(terms)) // PASSAGE_WORDS
-    runs = run_offsets(terms, passage)
-    squares = np.bincount(passage[runs[:-1]], (np.diff(runs) * idf[terms[runs[:-1]]]) ** 2)
+    squares = np.square(idf)[passages].sum(axis=1, keepdims=True)
     # Row 0 is what the filling of the lists below picks.
-    images = np.zeros((len(passages) + 1, weighted.shape[1]), np.float32)
-    images[1:] = sum_rows(weighted, passages) / squares[:, None].astype(np.float32)
+    images = RowTable(np.pad(weighted.sums(passages) / squares, [(1, 0), (0, 0)]))
 
-    uses = np.bincount(terms, minlength=TERMS)
-    lists, starts = passage[np.argsort(terms, kind="stable")] + 1, offsets_of(uses)[:-1]
+    uses = np.bincount(passages.ravel(), minlength=TERMS)
+    lists = np.argsort(passages.ravel(), kind="stable") // PASSAGE_WORDS + 1
+    starts, uses[0] = offsets_of(uses)[:-1], 0
     # Terms with lists of similar length are summed together, as lines of one width.
-    grade = np.ceil(2 * np.log2(np.maximum(uses, 1))) - (uses == 0)
+    grade = np.ceil(4 * np.log2(np.maximum(uses, 1))) - (uses == 0)
     for level in np.unique(grade[grade >= 0]):
         chosen = np.flatnonzero(grade == level)
         entries = lists[ranges(starts[chosen], uses[chosen])]
         picks, _ = in_rows(entries, offsets_of(uses[chosen]), uses[chosen].max())
-        into[chosen] += sum_rows(images, picks)
+        into[chosen] += images.sums(picks)
 
 
 def _summed(
@@ -172,7 +195,8 @@ def _summed(
         into = np.zeros(shape, dtype)
         for batch in batches:
             for chunk in chunks(batch["terms"], 2 * 1024 * 1024):
-                add(in_rows(*from_binary(batch["terms"][chunk], np.uint16), PASSAGE_WORDS)[0], into)
+                passages, _ = in_rows(*from_binary(batch["terms"][chunk], np.uint16), PASSAGE_WORDS)
+                add(once_each(passages), into)
         for number, values in enumerate(np.split(into, SLICES)):
             yield pa.record_batch({"slice": [number], "values": [values.tobytes()]})
 
