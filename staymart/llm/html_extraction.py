@@ -1,18 +1,16 @@
 """The main text of web pages, by composite text density.
 
-The method is that of Sun, Song and Liao, "DOM based content extraction via text density" (2011).
-A node's density is its characters per tag, raised where links are few. The node whose children's
-densities have the largest sum is the heart of the article. The lowest density on its path to the body
-is the threshold that other parts of the page must reach to count as content too.
+The method is that of Sun, Song and Liao, "DOM based content extraction via text density" (2011). A
+node's density is its characters per tag, raised where links are few. The node whose children's
+densities have the largest sum is the heart of the article. The lowest density on its path to the
+body is the threshold that other parts of the page must reach to count as content too.
 
-Density cannot tell a long notice or a reader's comment from an article, so what the markup itself
-names as such is set aside first.
+Density cannot tell a long notice or a reader's comment from an article, so what
+:mod:`staymart.llm.page_furniture` recognises as such counts as having no text.
 """
 
 import math
-import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,27 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.llm.frames import map_texts, whole_text, with_fields
+from staymart.llm.page_furniture import find_furniture
 from staymart.llm.page_tree import HEADINGS, PROSE, Node, parse_page
 from staymart.operators.sizes import fill_cores
 from staymart.sources import markup
 
 cloudpickle.register_pickle_by_value(markup)
 
-# Elements, and words of a class, id or role, that name something other than the article.
-FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer "
-    "contentinfo sidebar complementary widget related share social cookie cookies consent notice "
-    "popup modal dialog newsletter subscribe ad ads advert adverts advertisement promo sponsor "
-    "sponsored comment comments replies".split()
-)
-# A class such as "has-sidebar" describes the layout around an element, not the element.
-_LAYOUT_CLASS = re.compile(r"\S*?\b(?:has|with|no|without)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
 # On a page with fewer links than this share of its text, density would not grow with length.
 LEAST_LINK_SHARE = 0.1
-# A further region counts as content if its density sum is at least this share of the largest.
+# A region can be content if its density sum is at least this share of the largest.
 LEAST_REGION_SHARE = 0.25
 # An element with several links that make up more than this share of its text is a menu.
 MENU_LINK_SHARE = 0.7
@@ -49,10 +36,10 @@ MENU_LINK_SHARE = 0.7
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The pages with ``text`` and its code points, ``n_chars``, in place of ``html``.
 
-    The text is the article's blocks in page order, two line feeds apart, with references decoded and
-    white space collapsed. A page that is null, empty or all furniture has an empty text. Of equal
-    density sums the outer or earlier wins. Pages of any length or depth are read whole. Repeats and
-    other columns pass through; a column named like a result is replaced.
+    The text is the article's blocks in page order, two line feeds apart, with references decoded
+    and white space collapsed. A page that is null, empty or all furniture has an empty text. Of
+    equal density sums the outer or earlier wins. Pages of any length or depth are read whole.
+    Repeats and other columns pass through; a column named like a result is replaced.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -91,6 +78,8 @@ class DensePage:
         for number, node in enumerate(nodes):
             self.article[number] = self.article[node.parent] or number * (node.tag == "article")
         self._set_furniture_aside()
+        headlines = (n for n, node in enumerate(nodes) if node.tag == "h1" and node.chars)
+        self.headline = max(headlines, default=0)
         self.density = [composite_density(node, link_share) for node in nodes]
         self.density_sum = [0.0] * len(nodes)
         # For each node, the one with the largest density sum among itself and its descendants.
@@ -104,12 +93,13 @@ class DensePage:
     def content(self) -> list[int]:
         """The roots of the subtrees that make up the article."""
         hearts = [self.heart[number] for number in {*self.article, *self._above_threshold()}]
-        if declared := [heart for heart in hearts if self.article[heart] and self.density_sum[heart]]:
-            return [self.article[max(declared, key=self._rank)]]
+        main = self._container(self._headed_heart())
+        if article := self._declared_article(hearts, main):
+            return [article]
         least = LEAST_REGION_SHARE * self.density_sum[self.heart[0]]
-        further = [heart for heart in hearts if self.density_sum[heart] >= least]
-        regions = {self._container(heart) for heart in further} - {0}
-        return self._with_siblings(regions | {self._container(self.heart[0])})
+        further = {self._container(heart) for heart in hearts if self.density_sum[heart] >= least}
+        alike = {n for n in further if self.nodes[n].look[1:] == self.nodes[main].look[1:]}
+        return [*self._with_siblings({main, *alike}), *self._headline_beside(main)]
 
     def blocks(self, roots: list[int]) -> Iterator[str]:
         """The blocks of text under the roots, in page order and without menus."""
@@ -125,6 +115,30 @@ class DensePage:
     def _rank(self, number: int) -> tuple[float, int]:
         return self.density_sum[number], -number
 
+    def _declared_article(self, hearts: list[int], main: int) -> int:
+        """The article element around the best heart, that of the headline first; 0 for none.
+
+        One that is negligible beside the text under a headline elsewhere is only a teaser.
+        """
+        declared = [heart for heart in hearts if self.article[heart] and self.density_sum[heart]]
+        headed = [heart for heart in declared if self.article[heart] == self.article[self.headline]]
+        least = LEAST_REGION_SHARE * self.density_sum[main] * bool(self.headline)
+        weighty = [heart for heart in declared if self.density_sum[heart] >= least]
+        return self.article[max(headed or weighty, key=self._rank, default=0)]
+
+    def _headed_heart(self) -> int:
+        """The heart nearest to the headline that is not negligible; else that of the page."""
+        number = self.nodes[self.headline].parent
+        least = LEAST_REGION_SHARE * self.density_sum[self.heart[0]]
+        while number and self.density_sum[self.heart[number]] - self.density[self.headline] < least:
+            number = self.nodes[number].parent
+        return self.heart[number]
+
+    def _headline_beside(self, region: int) -> list[int]:
+        """The headline, if an element other than the body holds both it and the region."""
+        parent = self.nodes[region].parent
+        return [self.headline] if 0 < parent < self.headline < self.nodes[parent].end else []
+
     def _above_threshold(self) -> set[int]:
         """The elements that the body leads to without the density falling below the threshold."""
         number = self.heart[0]
@@ -146,32 +160,21 @@ class DensePage:
 
     def _with_siblings(self, regions: set[int]) -> list[int]:
         """Add what stands beside a region: headings, and below the body prose and like sections."""
-
-        def look(node: Node) -> tuple:
-            return node.parent, node.tag, node.attributes.get("class")
-
-        looks = {look(self.nodes[region]) for region in regions}
+        looks = {self.nodes[region].look for region in regions}
         parents = {parent for parent, *_ in looks}
 
         def belongs(node: Node) -> bool:
-            alike = look(node) in looks and (node.tag == "section" or "class" in node.attributes)
+            alike = node.look in looks and (node.tag == "section" or "class" in node.attributes)
             return node.tag in HEADINGS or (node.parent > 0 and (node.tag in PROSE or alike))
 
-        beside = (n for n, node in enumerate(self.nodes) if node.parent in parents and belongs(node))
+        beside = (
+            n for n, node in enumerate(self.nodes) if node.parent in parents and belongs(node)
+        )
         return [*regions, *beside]
 
     def _set_furniture_aside(self) -> None:
         """Empty the furniture, and take its text out of the counts of its ancestors."""
-        nodes = self.nodes
-        landmarks = [0, *accumulate(node.tag in ("h1", "main") for node in nodes)]
-        unlinked = nodes[0].chars - nodes[0].link_chars
-        aside = [False] * len(nodes)
-        for number, node in enumerate(nodes):
-            if aside[node.parent] or _is_furniture(node):
-                # Whatever its name, the element around the headline and most text is the page's frame.
-                headed = landmarks[node.end] > landmarks[number]
-                frame = 2 * (node.chars - node.link_chars) > unlinked or self.article[number]
-                aside[number] = aside[node.parent] or not (headed and frame)
+        nodes, aside = self.nodes, find_furniture(self.nodes, self.article)
         for number, node in enumerate(nodes):
             if node.tag or aside[number]:
                 node.text, node.chars, node.link_chars = "", 0, 0
@@ -180,16 +183,6 @@ class DensePage:
             nodes[node.parent].link_chars += node.link_chars
 
 
-def _is_furniture(node: Node) -> bool:
-    if node.tag in FURNITURE_TAGS:
-        return True
-    if not node.attributes or node.tag in HEADINGS:
-        return False
-    names = " ".join(node.attributes.get(name, "") for name in ("class", "id", "role")).split()
-    own = " ".join(name for name in names if not _LAYOUT_CLASS.match(name))
-    return not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(own)))
-
-
 def _is_menu(node: Node) -> bool:
     listed = node.tag not in ("", "p", *HEADINGS) and node.links > 1
     return listed and node.link_chars > MENU_LINK_SHARE * node.chars

@@ -1,4 +1,4 @@
-"""A web page as a tree of block elements, whose leaves are the blocks of text that a reader sees."""
+"""A web page as a tree of block elements, whose leaves are its visible blocks of text."""
 
 import re
 from collections import Counter
@@ -41,6 +41,13 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     links: int = 0
+    # Buttons and fields directly inside the element, or in a paragraph of its own.
+    own_controls: int = 0
+
+    @property
+    def look(self) -> tuple:
+        """What siblings that play the same part have in common."""
+        return self.parent, self.tag, self.attributes.get("class")
 
 
 class _Open(NamedTuple):
@@ -95,6 +102,9 @@ class _TreeBuilder:
             self._end_run()
             self._close_implied(name)
         _, block, in_link, mute = self.stack[-1]
+        if name in ("button", "input", "select", "textarea") and not mute:
+            inner = self.nodes[block]
+            (self.nodes[inner.parent] if inner.tag == "p" else inner).own_controls += 1
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         mute = mute or name in MUTE or bool(hidden)
         is_link = name == "a" and "href" in attributes
