@@ -74,7 +74,7 @@ class LeakCriteria:
     question's words in order, and ``least_question_words`` of them or all.
     """
 
-    cosine: float = 0.4
+    cosine: float = 0.3
     overlap: float = 0.25
     lcs_share: float = 0.6
     least_words: int = 12
