@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences.
 
-A stage takes a session, what the stage before kept, and the data folder. All but the last return the
-columns that they were given, whatever their names. An empty table passes through every stage.
+A stage takes a session, what the stage before kept, and the data folder. All but the last return
+the columns that they were given, whatever their names. An empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from staymart.llm.decontamination import drop_contaminated, find_leaks
 from staymart.llm.jaccard import drop_near_duplicates
-from staymart.llm.packing import pack_pieces
+from staymart.llm.packing import assemble_sequences, pack_pieces
 from staymart.llm.pretokens import tokenizer_file
 from staymart.llm.quality_rules import filter_documents
 from staymart.llm.queries import PACKING_VOCABULARY, read_corpus_table
 from staymart.llm.secret_scan import redact_secrets
 from staymart.llm.token_ids import cut_pieces
-from staymart.scratch import keep_only
+from staymart.scratch import clearing_scratch, keep_only
+from staymart.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +69,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep_only(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    *filters, (_, last_stage) = STAGES
+
+    def all_stages() -> DataFrame:
+        docs = read_corpus_table(spark, sf_dir, "documents")
+        for _, stage in filters:
+            docs = keep_only(spark, partial(stage, spark, docs, sf_dir))
+        return last_stage(spark, docs, sf_dir)
+
+    return keep_only(spark, all_stages)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the sequences")
+    args, spark = parser.parse_args(), build_session()
+    with clearing_scratch(spark):
+        assemble_sequences(run(spark, args.data)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
