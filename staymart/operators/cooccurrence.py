@@ -1,10 +1,10 @@
 """Each item's most frequent companions in baskets, exactly, without pairing up large baskets.
 
 In small baskets an item meets a bounded number of others, and the meetings are counted directly.
-Items that are in the same large baskets form a *crowd*. As far as those go, the members of a
-crowd are interchangeable, so they are counted once per crowd, and only a crowd's first few members
-can win a place by them alone. One basket that holds every item is thus a single crowd and costs
-linear time. Where large baskets overlap at random, counting is quadratic in the crowds, but only each
+Items that are in the same large baskets form a *crowd*. As far as those go, the members of a crowd
+are interchangeable, so they are counted once per crowd, and only a crowd's first few members can
+win a place by them alone. One basket that holds every item is thus a single crowd and costs linear
+time. Where large baskets overlap at random, counting is quadratic in the crowds, but only each
 crowd's best few are kept.
 """
 
@@ -51,7 +51,8 @@ def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BAS
     open_pairs = candidates.where(F.isnull("in_large"))
     also_met = _large_meetings(open_pairs, crowds, floors, crowd_baskets)
     known = candidates.selectExpr("item", "other", "in_small + coalesce(in_large, 0) AS shared")
-    scored = known.unionByName(also_met).groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+    pairs = known.unionByName(also_met).groupBy("item", "other")
+    scored = pairs.agg(F.sum("shared").alias("shared"))
     return top_per_group(scored, ["item"], [F.desc("shared"), "other"], count)
 
 
@@ -80,8 +81,10 @@ def _crowd_meetings(crowd_baskets: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _best_by_large(crowds: DataFrame, crowd_meetings: DataFrame, count: int) -> DataFrame:
-    """Each crowd's best companions by large baskets alone, one more than needed as it may be one."""
-    nearest = top_per_group(crowd_meetings, ["crowd"], [F.desc("in_large"), "other_crowd"], count + 1)
+    """Each crowd's best companions by large baskets alone, and a spare for the item itself."""
+    nearest = top_per_group(
+        crowd_meetings, ["crowd"], [F.desc("in_large"), "other_crowd"], count + 1
+    )
     others = crowds.selectExpr("item AS other", "crowd AS other_crowd")
     firsts = top_per_group(others, ["other_crowd"], ["other"], count + 1).drop("place")
     reachable = join_lookup(materialize(nearest.drop("place")), firsts, ["other_crowd"])

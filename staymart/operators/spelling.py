@@ -44,14 +44,14 @@ def edits_up_to_one(one: str, other: str) -> Column:
 def _ends(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each cut of each text, a digest of its keys and of the two ends that the cut leaves.
 
-    A prefix hashes to the XOR over its characters and their places, and a suffix likewise with places
-    counted from the end. So all cuts of a text come from one running pass over it.
+    A prefix hashes to the XOR over its characters and their places, and a suffix likewise with
+    places counted from the end. So all cuts of a text come from one running pass over it.
     """
     # The added character makes a place for the cut after the last one.
-    characters = F.split(F.concat("text", F.lit("$")), "")
+    characters = F.split(F.concat("text", F.lit("$")), "").alias("characters")
     spelled = (
         texts.repartition("id")
-        .select("id", *digest(*keys), F.length("text").alias("size"), characters.alias("characters"))
+        .select("id", *digest(*keys), F.length("text").alias("size"), characters)
         .select("id", *DIGEST, "size", F.posexplode("characters").alias("place", "character"))
     )
     so_far = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)

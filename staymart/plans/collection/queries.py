@@ -77,7 +77,7 @@ def backup_raw_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def restore_failed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The raw table after two loads, of which the second stopped and was restored from its backup."""
+    """The raw table after two loads, of which the second was restored from its backup."""
     warehouse, backup = trial_warehouse(spark), new_folder(spark, "backup")
     earlier, last = split_off_last_batch(read_table(spark, sf_dir, "raw_offers"))
     write_backup(earlier, backup)

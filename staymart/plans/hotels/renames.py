@@ -45,8 +45,8 @@ class Continuity:
 def link_renames(staging: DataFrame, limits: Continuity = Continuity()) -> DataFrame:
     """One row per link, with the evidence for it. No hotel has two successors or two predecessors.
 
-    ``mismatch`` adds up the squared differences, each as a part of its limit; 0 is a perfect fit.
-    A link is ``contested`` if another hotel wanted the same successor or changed names just like it.
+    ``mismatch`` adds up the squared differences, each as a part of its limit; 0 is a perfect fit. A
+    link is ``contested`` if another hotel wanted the same successor or changed names just like it.
     Spellings of one name count as one hotel. Hotels without reviews leave too little to go by.
 
     Matching goes on until no vanished hotel has a free newcomer within the limits.
@@ -104,8 +104,8 @@ def _best_successors(vanished: DataFrame, newcomers: DataFrame, limits: Continui
 def _grant(wishes: DataFrame, newcomers: DataFrame, limits: Continuity, reach: int) -> DataFrame:
     """Give each wanted newcomer to its best suitor.
 
-    Up to ``reach`` suitors move on to the next newcomers in price, one each. As the reach grows from
-    pass to pass, a crowd of look-alikes takes logarithmically many passes.
+    Up to ``reach`` suitors move on to the next newcomers in price, one each. As the reach grows
+    from pass to pass, a crowd of look-alikes takes logarithmically many passes.
     """
     wanted = wishes.groupBy("position").agg((F.count("*") > 1).alias("contested"))
     suitors = top_per_group(wishes, ["position"], [_mismatch(limits), "old_name"], reach)

@@ -69,7 +69,8 @@ def retract_batch(warehouse: Warehouse, batch_id: int) -> None:
 
 def _restated_hotels(warehouse: Warehouse, retracted: DataFrame) -> DataFrame:
     """The dimension with the hotels of the retracted offers as the remaining rows show them."""
-    members, touched = warehouse.hotels.read(SEEN_AT), materialize(retracted.select(*HOTEL).distinct())
+    members = warehouse.hotels.read(SEEN_AT)
+    touched = materialize(retracted.select(*HOTEL).distinct())
     offers = join_lookup(warehouse.staging.read(), touched, HOTEL, "semi")
     newest = materialize(newest_members(observed_members(offers)))
     restated = members.select("hotel_key", *HOTEL).join(newest, HOTEL)

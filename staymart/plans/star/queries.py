@@ -180,7 +180,7 @@ def publish_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def vacuum_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each table's rows before and after freeing what a refresh superseded, and those in its files."""
+    """Each table's rows before and after a vacuum, and the rows left in its files."""
     warehouse = _warehouse_with(spark, sf_dir, *STAR_INPUTS, "fact_prices")
     refresh.full_refresh(warehouse, read_table(spark, sf_dir, "raw_offers"))
     before = {name: count for name, count, _ in refresh.control_totals(warehouse).collect()}
@@ -196,7 +196,8 @@ def vacuum_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
 
     names = ("staging", "dim_hotels", "dim_date", "fact")
-    stored = materialize(reduce(DataFrame.union, map(in_files, names, [*STAR_INPUTS, "fact_prices"])))
+    counts = map(in_files, names, [*STAR_INPUTS, "fact_prices"])
+    stored = materialize(reduce(DataFrame.union, counts))
     after = refresh.control_totals(warehouse).withColumnRenamed("row_count", "rows_after")
     columns = ["table_name", "rows_before", "rows_after", "rows_in_files", "freed_bytes"]
     return stored.join(after, "table_name").select(columns)

@@ -2,8 +2,8 @@
 
 A null is an empty field and empty text is ``""``, so no value is reserved as a marker.
 
-A backup's files lie directly in its folder. Their names begin with the backup's number, and an empty
-file ending in ``.complete`` shows that all of them are there.
+A backup's files lie directly in its folder. Their names begin with the backup's number, and an
+empty file ending in ``.complete`` shows that all of them are there.
 """
 
 import logging
@@ -46,9 +46,9 @@ def write_backup(offers: DataFrame, path: str) -> str:
         for number, file in enumerate(folder.find(f"{name}/new/part-*")):
             folder.move_out(name, file.partition("/")[2], f"{name}.{number:05d}.csv")
         folder.move_out(name, "new/_SUCCESS", f"{name}.complete")
-    replaced = [file for file in folder.find(f"{NUMBER}-backup.*") if not file.startswith(f"{name}.")]
-    for file in replaced:
-        folder.remove_own(file)
+    for file in folder.find(f"{NUMBER}-backup.*"):
+        if not file.startswith(f"{name}."):
+            folder.remove_own(file)
     if left := len(folder.find(f"{NUMBER}-backup.*.complete")) - 1:
         log.warning("%d superseded backups of other runs remain in %s", left, folder.path)
     return folder.path

@@ -45,7 +45,7 @@ class Folder:
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def last(self, pattern: str) -> str | None:
-        """The subfolder of the last path that matches a glob pattern, without fetching the others."""
+        """The subfolder of the last path that matches a glob pattern. Only it is fetched."""
         found = self._files.globStatus(self._at(pattern))
         if not found:
             return None
@@ -77,7 +77,7 @@ class Folder:
         log.info("wrote %s/%s", self.path, name)
 
     def move_out(self, write: str, file: str, name: str) -> None:
-        """Move a file of one of this process's writes up into the folder itself, under a new name."""
+        """Move a file of the write in progress up into the folder itself, under a new name."""
         if not self._files.rename(self._at(f"{write}/{file}"), self._at(name)):
             raise OSError(f"could not move {write}/{file} to {name} in {self.path}")
         _own_writes.add(f"{self.path}/{name}")

@@ -18,8 +18,8 @@ from staymart.sources.table import Table
 class Warehouse:
     """The namespace of the tables. Opening it creates it if absent and leaves its content alone.
 
-    The tables are also views in the catalog database ``database``, for use from plain SQL. By default
-    it is named like the root folder; ``False`` leaves the catalog alone.
+    The tables are also views in the catalog database ``database``, for use from plain SQL. By
+    default it is named like the root folder; ``False`` leaves the catalog alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | bool = True):
@@ -52,7 +52,7 @@ class Warehouse:
         return [path for table in self._stored().values() for path in table.superseded_paths()]
 
     def vacuum(self) -> dict[str, int]:
-        """Remove the superseded folders that this process wrote, and return the bytes freed by table.
+        """Remove the superseded writes of this process, and return the bytes freed by table.
 
         DataFrames that were read before the write that superseded them end with it.
         """

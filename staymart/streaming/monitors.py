@@ -83,7 +83,8 @@ def _yield() -> list[Column]:
 
 def _changed_sessions(stored: DataFrame, slots: DataFrame, gap: int) -> DataFrame:
     """The sessions that hold a new slot, and as ``removed`` the stored ones that they swallowed."""
-    pieces = stored.withColumn("new", F.lit(False)).unionByName(slots.withColumn("new", F.lit(True)))
+    pieces = stored.withColumn("new", F.lit(False))
+    pieces = pieces.unionByName(slots.withColumn("new", F.lit(True)))
     in_order = Window.partitionBy("city").orderBy("started_at", "new")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     sessions = (

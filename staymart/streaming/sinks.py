@@ -22,7 +22,7 @@ class LostState(RuntimeError):
 def each_micro_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
-    """A writer that calls ``handle`` with rows and their tag. Its checkpoint lies in the warehouse."""
+    """A writer that calls ``handle`` with rows and their tag, checkpointed in the warehouse."""
 
     def run(rows: DataFrame, epoch: int) -> None:
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -33,7 +33,9 @@ def each_micro_batch(
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
-def keep_current(totals: DataFrame, warehouse: Warehouse, name: str, table: Table) -> DataStreamWriter:
+def keep_current(
+    totals: DataFrame, warehouse: Warehouse, name: str, table: Table
+) -> DataStreamWriter:
     """A writer that upserts the changed rows of a streaming aggregation into a keyed table.
 
     A new checkpoint knows nothing of the stored totals, so it is refused before it overwrites them.

@@ -54,9 +54,11 @@ def dates(spark) -> DataFrame:
 @pytest.fixture(scope="module")
 def facts(spark) -> DataFrame:
     """The median price of hotel 1 is 150, and that of hotel 2 is 600."""
-    sold = [(1, FRIDAY, 100, 10), (1, FRIDAY, 100, 10), (1, SATURDAY, 200, 12), (1, HOLIDAY, 400, 900)]
+    sold = [
+        (1, FRIDAY, 100, 10), (1, FRIDAY, 100, 10), (1, SATURDAY, 200, 12), (1, HOLIDAY, 400, 900)
+    ]
     rows = [
-        {"hotel_key": key, "checkin_date_key": night, "checkout_date_key": night + timedelta(days=1)}
+        {"hotel_key": key, "checkin_date_key": night, "checkout_date_key": night + timedelta(1)}
         | {"price_vnd": price * K, "review_count": reviews, "checkin_is_weekend": night == SATURDAY}
         | {"checkin_is_peak_holiday": night == HOLIDAY}
         for key, night, price, reviews in [*sold, (2, FRIDAY, 600, 50)]
@@ -87,7 +89,9 @@ def test_current_prices(staging):
     places = [(FRIDAY, 1, "A"), (FRIDAY, 2, "B"), (SATURDAY, 1, "A")]
     assert_report(current.cheapest_hotels(staging), "checkin_date place hotel_name", *places)
     assert_report(current.cheapest_stays(staging, 2), "hotel_name total_price", ("A", 1_800 * K))
-    assert_report(current.value_frontier(staging), "price_vnd", (600 * K,), (800 * K,), (1_200 * K,))
+    assert_report(
+        current.value_frontier(staging), "price_vnd", (600 * K,), (800 * K,), (1_200 * K,)
+    )
 
 
 def test_price_histories(staging):
@@ -104,13 +108,17 @@ def test_price_histories(staging):
 def test_trends(staging):
     curve = [(18, 1, 500e3, 500 / 550), (17, 1, 300e3, 300 / 550), (12, 1, 1_200e3, 1.0)]
     curve.append((11, 3, 700e3, (1_300 / 550 + 1) / 3))
-    assert_report(trends.lead_time_curve(staging), "lead_days offers median_price mean_ratio", *curve)
+    assert_report(
+        trends.lead_time_curve(staging), "lead_days offers median_price mean_ratio", *curve
+    )
     odds = "lead_weeks sightings cheaper_later_share mean_saving"
     assert_report(trends.waiting_odds(staging), odds, (2, 2, 0.5, 0.2))
     weeks = [(1, 500e3, 1), (2, 400e3, 1), (5, 720e3, 2)]
     assert_report(trends.rolling_city_prices(staging), "offers_7d mean_price_7d hotels_7d", *weeks)
     assert_report(trends.city_price_index(staging), "matched price_index", (0, 100.0), (1, 200.0))
-    factors = dict(trends.night_price_effects(staging).select("checkin_date", "night_factor").collect())
+    factors = dict(
+        trends.night_price_effects(staging).select("checkin_date", "night_factor").collect()
+    )
     assert factors[SATURDAY] / factors[FRIDAY] == pytest.approx(2, rel=1e-4)
 
 
@@ -178,7 +186,9 @@ def test_integrity(staging, hotels, dates, facts):
     drift = integrity.hotel_key_drift(hotels, staging, facts)
     moves = [(1, 3, None, 4), (2, 4, "A", 1), (3, 1, "B", 0)]
     assert_report(drift, "old_key new_key taken_by_name fact_rows", *moves)
-    assert_report(integrity.misattributed_facts(facts), "review_count usual_review_count", (900, 11.0))
+    assert_report(
+        integrity.misattributed_facts(facts), "review_count usual_review_count", (900, 11.0)
+    )
     outliers = integrity.price_outliers(staging, factor=1.5)
     assert_report(outliers, "price_vnd direction", (300 * K, "low"), (1_200 * K, "high"))
 
@@ -186,7 +196,9 @@ def test_integrity(staging, hotels, dates, facts):
 def test_spellings_share_the_lowest_key(spark):
     names = {7: "Sông Hương", 4: "song huong", 9: "Xông Hương", 1: "Đồi Thông", 2: None}
     hotels = frame(spark, schemas.DIM_HOTELS, [(key, "Huế", name) for key, name in names.items()])
-    keys = surviving_keys(hotels, frame(spark, schemas.STAGING, [staged_offer(hotel_name=names[7])]))
+    keys = surviving_keys(
+        hotels, frame(spark, schemas.STAGING, [staged_offer(hotel_name=names[7])])
+    )
     survivors = [*((key, 4, names[7]) for key in (7, 4, 9)), (1, 1, names[1]), (2, 2, None)]
     assert_report(keys, "hotel_key surviving_key surviving_name", *survivors)
 
@@ -212,5 +224,7 @@ def test_misread_prices(spark):
     known = [("USD", 24, 20e3), ("USD", 26, 25e3), ("USD", 26, 26e3), ("USD", 27, 0.0)]
     known += [("USD", 28, 30e3), ("thb", 21, 700.0), ("EUR", 3, 30e3), (None, 27, 1.0)]
     rates = [(currency, date(2025, 11, day), rate) for currency, day, rate in known]
-    report = misread_prices(frame(spark, schemas.RAW, raw), frame(spark, schemas.EXCHANGE_RATES, rates))
+    report = misread_prices(
+        frame(spark, schemas.RAW, raw), frame(spark, schemas.EXCHANGE_RATES, rates)
+    )
     assert_report(report, "price_vnd asked_price cause", *misread)

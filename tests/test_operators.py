@@ -66,7 +66,8 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
 
 def test_every_one_of_many_hot_keys_is_spread_over_tasks(spark):
     rows = spark.range(0, 1_500 * 200, numPartitions=16).select((F.col("id") % 1_500).alias("id"))
-    joined = join_lookup(rows, spark.range(2_000), ["id"]).withColumn("task", F.spark_partition_id())
+    joined = join_lookup(rows, spark.range(2_000), ["id"])
+    joined = joined.withColumn("task", F.spark_partition_id())
     spread = rows_of(joined.groupBy("id").agg(F.count("*"), F.count_distinct("task")))
     assert len(spread) == 1_500 and all(size == 200 and tasks > 1 for _, size, tasks in spread)
 

@@ -74,7 +74,9 @@ def test_dimensions_are_broadcast_only_if_they_are_small(spark, small_dir, reque
         (price_outliers, ["stg_offers"], 2),
     ],
 )
-def test_scans_of_the_big_table_probes_included(spark, awkward_dir, as_if_large, report, names, scans):
+def test_scans_of_the_big_table_probes_included(
+    spark, awkward_dir, as_if_large, report, names, scans
+):
     big, *others = read_tables(spark, awkward_dir, *names)
     rows_read = spark.sparkContext.accumulator(0)
 

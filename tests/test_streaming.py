@@ -136,7 +136,7 @@ OFFERS = [raw_offer(price_vnd=f"{900 - 200 * n}.000", batch_id=n) for n in range
         (ingest.refresh_star, lambda w: w.facts.read().count(), 4),
         (ingest.drop_redelivered, lambda w: ingest.first_deliveries(w).count(), 4),
         (prices.alert_price_drops, lambda w: prices.price_drop_alerts(w).read().count(), 3),
-        (monitors.track_crawl_sessions, lambda w: monitors.crawl_sessions(w).read().first().offers, 4),
+        (monitors.track_crawl_sessions, lambda w: monitors.crawl_sessions(w).read().first()[3], 4),
     ],
 )
 def test_a_new_checkpoint_loses_no_rows(warehouse, under_new_checkpoints, job, count, expected):
@@ -146,11 +146,13 @@ def test_a_new_checkpoint_loses_no_rows(warehouse, under_new_checkpoints, job, c
 
 def test_a_new_checkpoint_may_not_overwrite_running_totals(warehouse, under_new_checkpoints):
     with pytest.raises(Exception, match="another checkpoint"):
-        under_new_checkpoints(monitors.count_city_hours, schemas.RAW_BATCHES, OFFERS[:3], OFFERS[3:])
+        under_new_checkpoints(
+            monitors.count_city_hours, schemas.RAW_BATCHES, OFFERS[:3], OFFERS[3:]
+        )
     assert monitors.city_hours(warehouse).read().first().offers == 3
 
 
-def test_neither_a_huge_reference_nor_a_new_checkpoint_loses_a_card(warehouse, under_new_checkpoints):
+def test_huge_references_and_new_checkpoints_lose_no_card(warehouse, under_new_checkpoints):
     # Deliberately corrupted markup, made up for the test.
     huge = f"&#{'9' * 5_000};"
     html = f'<div data-testid="property-card" title="{huge}"><div data-testid="title">A{huge}B'
