@@ -39,7 +39,7 @@ def quoted(name: str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body or its lambdas use it."""
+    """``body(value)`` with the value computed once, however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -25,10 +25,10 @@ def pack_pieces(
     """Add a ``sequence_id`` and an ``offset`` to each row, by its ``length``.
 
     A sequence holds at most ``capacity`` tokens, without gaps from offset 0. It is final once it is
-    filled to ``full_share``; a task packs about ``group_items`` items at a time. Every row is placed
-    once, repeats included, and equal lengths go in the order of the input. Other columns pass
-    through, except those named like the two results. A length that is null, below 1 or above the
-    capacity is an error.
+    filled to ``full_share``; a task packs about ``group_items`` items at a time. Every row is
+    placed once, repeats included, and equal lengths go in the order of the input. Other columns
+    pass through, except those named like the two results. A length that is null, below 1 or above
+    the capacity is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
     item = free_name("item", pieces)
@@ -41,7 +41,8 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: ``sequence_id``, ``length``, ``ids`` and ``pieces``.
 
-    ``pieces`` lists each one's ``offset``, ``doc_id`` and ``piece``, as an attention mask needs them.
+    ``pieces`` lists each one's ``offset``, ``doc_id`` and ``piece``, as an attention mask needs
+    them.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
     sequences = packed.groupBy("sequence_id").agg(
@@ -116,4 +117,6 @@ def _pack_level(items: DataFrame, groups: int, level: int, capacity: int) -> Dat
         return pa.table({"item": item, "bin": item[bins], "offset": offsets, "filled": filled})
 
     dealt = items.withColumn("group", F.pmod(F.xxhash64(F.lit(level), "item"), F.lit(groups)))
-    return dealt.groupBy("group").applyInArrow(pack, "item long, bin long, offset long, filled long")
+    return dealt.groupBy("group").applyInArrow(
+        pack, "item long, bin long, offset long, filled long"
+    )

@@ -1,8 +1,8 @@
 """Quality rules as a ledger of failure bits, in Spark expressions alone.
 
 Every rule is evaluated once per document, and its outcome is one bit beside the measurements. A
-policy is a mask over those bits. Changing the policy, or asking what a rule is worth, then reads the
-small ledger and never the texts.
+policy is a mask over those bits. Changing the policy, or asking what a rule is worth, then reads
+the small ledger and never the texts.
 """
 
 from collections.abc import Callable, Sequence
@@ -59,7 +59,9 @@ STANDARD = Policy(
         *("tiny_vocabulary", "duplicate_line_text"),
     ),
 )
-STRICT = Policy("strict-1", (*STANDARD.rules, "duplicate_lines", "no_sentence", "under_fifty_words"))
+STRICT = Policy(
+    "strict-1", (*STANDARD.rules, "duplicate_lines", "no_sentence", "under_fifty_words")
+)
 POLICIES = (BASE, STANDARD, STRICT)
 
 
@@ -77,8 +79,8 @@ def ledger_entry(text: Column) -> Column:
 def build_ledger(docs: DataFrame) -> DataFrame:
     """The documents with their measurements and ``failure_bits`` in place of ``text``.
 
-    A null or empty text measures 0 throughout and fails as too short. Rows are judged one by one and
-    whole, so repeats, null ids and other columns pass through; a column named like a result is
+    A null or empty text measures 0 throughout and fails as too short. Rows are judged one by one
+    and whole, so repeats, null ids and other columns pass through; a column named like a result is
     replaced. A value exactly at a rule's limit passes.
     """
     return with_fields(fill_cores(docs), ledger_entry(whole_text())).drop("text")
@@ -106,8 +108,8 @@ def ablate(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFram
 
     One row per ``policy`` and ``rule``: whether it is ``enforced``, the documents ``failing`` it,
     those ``kept`` by the policy, and the documents and words kept if the rule were toggled: dropped
-    if enforced, else added. ``implied_bits`` are the rules that fail wherever this one does. An empty
-    ledger gives no rows.
+    if enforced, else added. ``implied_bits`` are the rules that fail wherever this one does. An
+    empty ledger gives no rows.
     """
     bits = F.col("failure_bits")
     patterns = ledger.groupBy(bits).agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))

@@ -1,4 +1,4 @@
-"""A sparse ensemble of rules (Friedman and Popescu, "Predictive learning via rule ensembles", 2008).
+"""A sparse ensemble of rules, after Friedman and Popescu (2008).
 
 Small boosted trees propose rules: the path to each of their nodes is a conjunction of thresholds.
 A lasso logistic regression then keeps the few that matter, and those become one Spark expression.

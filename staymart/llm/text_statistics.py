@@ -23,10 +23,10 @@ PATTERNS = {
 def measurements(text: Column) -> Column:
     """A struct of counts, all long, for a text that is not null.
 
-    ``n_words``, ``word_chars`` (code points in words), ``n_distinct_words``, ``n_letterless_words``;
-    ``n_repeat_words`` (in a run of eight that occurs again, the first occurrence included);
-    ``n_lines`` (with a word), ``n_dup_lines`` (equal to an earlier one) and their ``dup_line_chars``;
-    and the counts of ``PATTERNS``.
+    ``n_words``, ``word_chars`` (code points in words), ``n_distinct_words``,
+    ``n_letterless_words``; ``n_repeat_words`` (in a run of eight that occurs again, the first
+    occurrence included); ``n_lines`` (with a word), ``n_dup_lines`` (equal to an earlier one) and
+    their ``dup_line_chars``; and the counts of ``PATTERNS``.
     """
 
     def measure(text: Column, words: Column, lines: Column) -> Column:
@@ -85,7 +85,8 @@ def _repeat_words(words: Column) -> Column:
         return F.size(F.array_distinct(windows))
 
     def window(at: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, at, WINDOW), " ").alias("words"), at.alias("at"))
+        joined = F.array_join(F.slice(words, at, WINDOW), " ")
+        return F.struct(joined.alias("words"), at.alias("at"))
 
     hashed = let(F.transform(words, lambda word: F.xxhash64(word)), distinct_windows)
     repeated = let(F.sort_array(F.transform(starts, window)), _starts_with_equal_neighbour)

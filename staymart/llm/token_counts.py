@@ -1,7 +1,7 @@
 """Token counts under a SentencePiece BPE model, by rank-synchronous array merging.
 
-The distinct pre-tokens of a batch of texts lie end to end in one array of symbols. In each step every
-pre-token merges its lowest-ranked pair, all at the same time. When none has a pair left, its
+The distinct pre-tokens of a batch of texts lie end to end in one array of symbols. In each step
+every pre-token merges its lowest-ranked pair, all at the same time. When none has a pair left, its
 surviving symbols are its tokens. The library is used only to read and to check the model.
 """
 
@@ -35,9 +35,9 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more tokens than ``limit``).
 
     No special tokens are added, and their strings in a text are ordinary text. A null or empty text
-    has no bytes and no tokens. Rows are counted one by one and whole, so repeats, null ids and other
-    columns pass through; a column named like a result is replaced. Only the submitting machine needs
-    the model file, which must be BPE with byte fallback and without normalisation.
+    has no bytes and no tokens. Rows are counted one by one and whole, so repeats, null ids and
+    other columns pass through; a column named like a result is replaced. Only the submitting
+    machine needs the model file, which must be BPE with byte fallback and without normalisation.
     """
     counter = share(docs, TokenCounter(model_path))
     n_tokens = map_texts(lambda texts: pa.array(counter.value.count(texts)), "long", whole_text())
@@ -145,7 +145,7 @@ class TokenCounter:
         self.apart[:, 0x80:0xC0] = False
         for piece in map(str.encode, pieces):
             self.apart[list(piece[:-1]), list(piece[1:])] = False
-        # A long run of spaces falls into equal tokens from the left, between which it can be cut too.
+        # A long run of spaces falls into equal tokens from the left, and is cut between them.
         run, _ = self.table.merge(*self.table.spell(pa.array([" " * 4 * max(map(len, pieces))])))
         self.stride = int(self.table.lengths[run[0]])
         self.memo = Memo()

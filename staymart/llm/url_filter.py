@@ -100,7 +100,7 @@ def train_url_model(
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule`` or null, the ``verdict`` and the model's ``score``.
+    """Add ``host``, ``path``, the deciding ``rule`` or null, ``verdict`` and ``score``.
 
     The longest rule that fits decides; of equally long ones, the first. Without one, a score above
     the threshold blocks. A null or malformed address has an empty host and path, which the model
