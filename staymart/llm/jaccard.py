@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.frames import row_key, stored_job
+from staymart.llm.frames import row_key, stored_job, total
 from staymart.llm.jaccard_tile import LINK_COLUMNS, Threshold, join_tile
 from staymart.llm.shingles import shared_shingles
 from staymart.operators.components import connected_components
@@ -33,8 +33,8 @@ def jaccard_groups(
 ) -> DataFrame:
     """Link all documents whose sets of shingles reach the similarity, and group them by the links.
 
-    Words are split at ASCII white space, with A to Z in lower case. A set holds the distinct runs of
-    ``words`` words, as 64-bit hashes; a shorter text is one shingle. A similarity exactly at the
+    Words are split at ASCII white space, with A to Z in lower case. A set holds the distinct runs
+    of ``words`` words, as 64-bit hashes; a shorter text is one shingle. A similarity exactly at the
     threshold links. A null or wordless text has an empty set and links with nothing.
 
     Returns, for every input row and without its other columns: ``doc_id``, ``n_shingles``,
@@ -109,10 +109,9 @@ def _order_by_rarity(families: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _parts(rows: DataFrame, key: str, cell_load: int) -> DataFrame:
-    """The keys with too much load for one task, and the number of ``parts`` that each needs."""
-    parts = F.least(F.ceil(F.sum("load") / cell_load), F.count("*"))
-    return materialize(rows.groupBy(key).agg(parts.alias("parts")).where(F.col("parts") > 1))
+def _needed_parts(cell_load: int) -> Column:
+    """Aggregate: into how many ``parts`` a group of sets must be split."""
+    return F.least(F.ceil(F.sum("load") / cell_load), F.count("*")).alias("parts")
 
 
 def _own_part(seed: str) -> Column:
@@ -120,10 +119,15 @@ def _own_part(seed: str) -> Column:
 
 
 def _settle(sets: DataFrame, cell_load: int) -> DataFrame:
-    """Give each set the ``cell`` that indexes it: its home, or a part of a crowded one."""
-    split = join_lookup(sets, _parts(sets, "home", cell_load), ["home"], "left")
-    cell = F.xxhash64("home", _own_part("cell"))
-    return materialize(split.withColumn("cell", cell).drop("parts"))
+    """Give each set the ``cell`` that indexes it. Crowded homes are split, small ones pooled."""
+    loads = sets.groupBy("home").agg(F.sum("load").alias("load"), _needed_parts(cell_load))
+    crowded = materialize(loads.where(F.col("load") > cell_load / 4).drop("load"))
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    pools = max(2 * total(sets, F.col("load")) // cell_load, cores)
+    pooled, own = F.pmod("home", F.lit(pools)), F.xxhash64("home", _own_part("cell"))
+    cell = F.when(F.isnull("parts"), pooled).otherwise(own)
+    placed = join_lookup(sets, crowded, ["home"], "left").withColumn("cell", cell)
+    return materialize(placed.drop("parts"))
 
 
 def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -154,7 +158,7 @@ def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
 def _tiles(sets: DataFrame, visitors: DataFrame, cell_load: int) -> DataFrame:
     """The sets of each (``cell``, ``batch``), marked as ``indexed`` there, ``probing``, or both."""
-    batches = _parts(visitors, "cell", cell_load)
+    batches = materialize(visitors.groupBy("cell").agg(_needed_parts(cell_load)).where("parts > 1"))
     guests = join_lookup(visitors, batches, ["cell"], "left").withColumns(
         {"batch": _own_part("batch"), "indexed": F.lit(False), "probing": F.lit(True)}
     )
@@ -187,7 +191,8 @@ def _linked_families(
     eldest = members.groupBy("family").agg(F.min(ranked).alias("eldest"))
     linked = materialize(
         families.join(merged, "id", "left")
-        .select("family", F.coalesce("component", "id").alias("component"), n_links.alias("n_links"))
+        .withColumn("component", F.coalesce("component", "id"))
+        .select("family", "component", n_links.alias("n_links"))
         .where(F.col("n_links") > 0)
         .join(eldest, "family")
     )

@@ -3,8 +3,8 @@
 The method follows Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact set
 similarity join" (2017). At the level of the index, each list is cut into blocks of one set size and
 sorted by position, so a block is read only as far as a match is still possible. At the level of
-answers, only one of several similar sets is intersected with the candidates; the others derive their
-overlaps from its, through the few tokens in which they differ from it.
+answers, only one of several similar sets is intersected with the candidates; the others derive
+their overlaps from its, through the few tokens in which they differ from it.
 
 A set's tokens come in one global order. Those that no other set has would come first, and are left
 out: they count towards its size and shift its positions.
@@ -96,7 +96,8 @@ class BlockIndex:
         size, smallest = self.sets.size[row], self.sets.size[run].min()
         tokens, number = np.unique(token, return_inverse=True)
         largest = np.zeros(len(tokens), np.int64)
-        np.maximum.at(largest, number, np.minimum(size, bound.largest_partner(size, size - position)))
+        reachable = np.minimum(size, bound.largest_partner(size, size - position))
+        np.maximum.at(largest, number, reachable)
         blocks = self._between(self.blocks, tokens, bound.least_partner(smallest), largest)
         block_size = self.blocks[blocks] % self.scale
         # From here on a block's sets have too few tokens left, and the rest of it is skipped.
@@ -126,15 +127,17 @@ class Holders:
 
 
 def answers(
-    sets: Sets, indexed: np.ndarray, probing: np.ndarray, threshold: Threshold
+    sets: Sets, indexed: np.ndarray, homes: list[np.ndarray], threshold: Threshold
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each probing row with the indexed rows before it that it links with.
 
-    Rows must be sorted by size. Similar probing rows should be given next to each other.
+    Rows must be sorted by size. The probing rows come in lists, similar ones in the same.
     """
     index, holders = BlockIndex(sets, indexed, threshold), Holders(sets, indexed)
     in_leader, last_seen_in = np.zeros(sets.universe, bool), np.full(sets.universe, -1)
-    while len(probing):
+    waiting = [probing for probing in homes if len(probing)]
+    while waiting:
+        probing = waiting.pop()
         leader, near = sets[probing[0]], probing[:LOOK_AHEAD]
         in_leader[leader] = True
         difference = len(leader) + sets.listed[near] - 2 * sets.overlaps(near, in_leader)
@@ -149,7 +152,8 @@ def answers(
             needed = threshold.least_overlap(sets.size[row], sets.size[pool])
             yield row, pool[(overlap >= needed) & (pool < row)]
         in_leader[leader] = False
-        probing = np.concatenate([near[~follows], probing[LOOK_AHEAD:]])
+        if follows.sum() < len(probing):
+            waiting.append(np.concatenate([near[~follows], probing[LOOK_AHEAD:]]))
 
 
 def join_tile(tile: pa.Table, threshold: Threshold) -> pa.Table:
@@ -160,10 +164,12 @@ def join_tile(tile: pa.Table, threshold: Threshold) -> pa.Table:
     tile = tile.sort_by([("size", "ascending"), ("id", "ascending")])
     sets, ids, weight = Sets(tile), np.asarray(tile["id"]), np.asarray(tile["weight"])
     # The sets with the fewest tokens of their own lie in the middle of a group and lead best.
-    order = np.lexsort((sets.size - sets.listed, np.asarray(tile["home"])))
-    probing, indexed = order[np.asarray(tile["probing"])[order]], np.flatnonzero(tile["indexed"])
+    home, indexed = np.asarray(tile["home"]), np.flatnonzero(tile["indexed"])
+    order = np.lexsort((sets.size - sets.listed, home))
+    probing = order[np.asarray(tile["probing"])[order]]
+    homes = np.split(probing, run_offsets(home[probing])[1:-1])
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for row, linked in answers(sets, indexed, probing, threshold):
+    for row, linked in answers(sets, indexed, homes, threshold):
         links[row] += weight[linked].sum()
         links[linked] += weight[row]
         if (root[linked] != root[row]).any():
