@@ -15,6 +15,7 @@ from staymart.plans.star.dates import update_dates
 from staymart.plans.star.facts import build_facts
 from staymart.plans.star.hotels import absorb_hotels
 from staymart.plans.star.staging import accepted_offers, quarantined_offers
+from staymart.schemas import HOTEL
 from staymart.session import side_by_side
 from staymart.sources.warehouse import Warehouse
 from staymart.vocabulary import PEAK_HOLIDAYS
@@ -67,13 +68,17 @@ def quarantine_batches(warehouse: Warehouse, raw: DataFrame, batch_ids: Sequence
 
 def absorb_members(
     warehouse: Warehouse, staged: DataFrame, holidays: Sequence[date] = PEAK_HOLIDAYS
-) -> list[DataFrame]:
-    """Upsert the offers' hotels and dates, and return the two dimensions as stored."""
-    return side_by_side(
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert the offers' hotels and dates, and return the hotels' keys and the dates as stored.
+
+    A dimension that was taken over can hold a hotel twice. Its new facts go under the lower key.
+    """
+    hotels, dates = side_by_side(
         warehouse.spark,
         lambda: absorb_hotels(warehouse, staged),
         lambda: update_dates(warehouse, staged, holidays),
     )
+    return hotels.groupBy(*HOTEL).agg(F.min("hotel_key").alias("hotel_key")), dates
 
 
 def check_keys_resolve(facts: DataFrame, hotels: DataFrame, dates: DataFrame) -> None:
