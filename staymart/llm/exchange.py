@@ -1,9 +1,9 @@
 """Letting blocks of documents ask about their n-grams across the whole corpus.
 
 A row per n-gram would make the shuffle many times the size of the text. Instead a block sends each
-of its distinct keys once, in one row of arrays per range of keys, and gets the answers back the same
-way. A key that fills a third of the corpus thus costs its shard one entry per block, and the number
-of shards follows the number of keys, so that no group grows with the input.
+of its distinct keys once, in one row of arrays per range of keys, and gets the answers back the
+same way. A key that fills a third of the corpus thus costs its shard one entry per block, and the
+number of shards follows the number of keys, so that no group grows with the input.
 """
 
 import pickle
@@ -14,14 +14,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staymart.llm.arrays import from_lists, offsets_of, run_offsets, to_lists
+from staymart.llm.arrays import from_lists, offsets_of, run_offsets, to_binary, to_lists
+from staymart.llm.frames import total
 
+BYTES_PER_WORD = 6
 KEYS_PER_SHARD = 500_000
 # Several shards per shuffle partition even out the chance of hashing them there.
 SHARDS_PER_PARTITION = 4
 
 Columns = dict[str, np.ndarray]
+# For each column, a value per question and whether to send it.
+Answers = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
 class Inquiry(Protocol):
@@ -37,13 +42,18 @@ class Inquiry(Protocol):
         The column ``key`` holds sorted, evenly spread signed integers of 32 or 64 bits.
         """
 
-    def answer(self, questions: Columns) -> tuple[np.ndarray, Columns]:
-        """Given all blocks' questions on a range of keys: which get an answer, and the answers."""
+    def answer(self, questions: Columns) -> Answers:
+        """The answers to all blocks' questions on a range of keys."""
 
     def finish(self, answers: Columns, notes: Any) -> pa.Table:
         """The result of one block. Its answers are in the order of its questions."""
 
 
+def expected_words(docs: DataFrame) -> int:
+    """About how many words the texts hold, from their exact size."""
+    return total(docs, F.octet_length("text")) // BYTES_PER_WORD
+
+
 def ask_corpus(rows: DataFrame, inquiry: Inquiry, expected_keys: int) -> DataFrame:
     """Run an inquiry over the rows, with one shuffle there and one back."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -56,14 +66,16 @@ def ask_corpus(rows: DataFrame, inquiry: Inquiry, expected_keys: int) -> DataFra
 
     def answer(messages: pa.Table) -> pa.Table:
         questions, offsets = _unpack(messages.drop_columns(["shard", "block", "notes"]))
-        answered, answers = inquiry.answer(questions)
-        offsets = offsets_of(answered)[offsets]
-        lists = {name: to_lists(values, offsets) for name, values in answers.items()}
+        lists = {
+            name: to_lists(values[sent], offsets_of(sent)[offsets])
+            for name, (values, sent) in inquiry.answer(questions).items()
+        }
         return pa.table({name: messages[name] for name in ("shard", "block", "notes")} | lists)
 
     def finish(messages: pa.Table) -> pa.Table:
-        answers, _ = _unpack(messages.sort_by("shard").drop_columns(["shard", "block", "notes"]))
-        return inquiry.finish(answers, pickle.loads(messages["notes"].drop_null()[0].as_py()))
+        messages = messages.sort_by("shard")
+        answers, _ = _unpack(messages.drop_columns(["shard", "block", "notes"]))
+        return inquiry.finish(answers, pickle.loads(b"".join(messages["notes"].to_pylist())))
 
     envelope = "shard int, block long, notes binary"
     # Sorted, a task that is run again forms the very blocks that some shards have already answered.
@@ -78,18 +90,17 @@ def ask_corpus(rows: DataFrame, inquiry: Inquiry, expected_keys: int) -> DataFra
 
 
 def _messages(block: int, questions: Columns, notes: Any, shards: int) -> pa.RecordBatch:
-    """One row for each shard that the block has questions for. One of the rows carries its notes."""
+    """One row for each shard that the block has questions for, each with a part of its notes."""
     keys = questions["key"]
     place = (keys >> (8 * keys.itemsize - 32)).astype(np.int64) + 2**31
     shard = (place * shards >> 32).astype(np.int32)
     offsets = run_offsets(shard) if len(keys) else np.zeros(2, np.int64)
     addressed = shard[offsets[:-1]] if len(keys) else np.array([hash((block,)) % shards], np.int32)
-    carried = [None] * len(addressed)
-    carried[hash((block,)) % len(addressed)] = pickle.dumps(notes)
+    pickled = np.frombuffer(pickle.dumps(notes), np.uint8)
     envelope = {
         "shard": addressed,
         "block": np.full(len(addressed), block, np.int64),
-        "notes": pa.array(carried, pa.binary()),
+        "notes": to_binary(pickled, np.arange(len(offsets)) * len(pickled) // len(addressed)),
     }
     lists = {name: to_lists(values, offsets) for name, values in questions.items()}
     return pa.record_batch(envelope | lists)

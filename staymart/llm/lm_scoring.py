@@ -1,8 +1,8 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 One n-gram model is estimated from the target documents and one from the whole corpus. They are
-matched: same vocabulary, order and smoothing, with the counts of the background scaled to the size of
-the target. A token's loss under one less its loss under the other thus reflects the text alone.
+matched: same vocabulary, order and smoothing, with the counts of the background scaled to the size
+of the target. A token's loss under one less its loss under the other thus reflects the text alone.
 
 Each order is smoothed towards the next lower one, and the lowest towards the uniform distribution:
 ``P(w | h) = (count(h, w) + prior * P(w | shorter h)) / (count(h) + prior)``.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.llm.arrays import (
@@ -28,9 +28,10 @@ from staymart.llm.arrays import (
     run_offsets,
     to_binary,
 )
-from staymart.llm.exchange import Columns, ask_corpus
+from staymart.llm.exchange import Answers, Columns, ask_corpus, expected_words
 from staymart.llm.frames import map_texts, share, stored_job, whole_text
 from staymart.llm.words import PUNCTUATION_APART, word_hashes
+from staymart.operators.joins import join_lookup
 from staymart.operators.sizes import fill_cores
 from staymart.scratch import materialize
 
@@ -38,36 +39,37 @@ from staymart.scratch import materialize
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 
 TOKENS_PER_BLOCK = 750_000
+MODELS = ("target", "background")
+# Most totals travel as one byte. From this value on, the whole number follows in a second column.
+LARGE = 127
 
 
 @stored_job
 def cross_entropy_difference(
     docs: DataFrame,
-    is_target: Column,
+    target: DataFrame,
     order: int = 2,
     vocabulary_size: int = 65_000,
     min_count: int = 2,
     prior: float = 500.0,
 ) -> DataFrame:
-    """Score every document against the target: those rows for which ``is_target`` is true.
+    """Score every document against the target: the documents whose ``doc_id`` is in ``target``.
 
     Tokens are words and runs of punctuation, with A to Z in lower case. The vocabulary holds the
-    ``vocabulary_size`` most frequent tokens that the target has ``min_count`` times (ties go by
-    hash); every other token is scored as one unknown word. All n-grams of all documents are counted.
+    ``vocabulary_size`` most frequent tokens that the corpus has ``min_count`` times (ties go by
+    hash); any other token is scored as one unknown word. All n-grams of all documents are counted.
     A document's own counts are left out when it is scored, so being in the target is no advantage;
     those of its copies and repeated rows stay in.
 
     Returns, for every input row and without its other columns: ``doc_id``, ``in_target`` (false for
-    a null), ``n_tokens``, the mean loss in bits as ``target_entropy`` and ``background_entropy``, and
-    ``score``, the first less the second. Lower is more like the target. A null or empty text has 0
-    in all three, and so has every score if the target is empty.
+    a null id), ``n_tokens``, the mean loss in bits as ``target_entropy`` and ``background_entropy``
+    and ``score``, the first less the second. Lower is more like the target. A null or empty text
+    has 0 in all three, and so has every score if the target is empty.
     """
     if order < 1 or (vocabulary_size + FIRST_WORD) ** order > 2**64:
         raise ValueError("an n-gram of this order and vocabulary does not fit 64 bits")
-    flagged = F.coalesce(is_target, F.lit(False)).alias("in_target")
-    texts = docs.select(F.col("doc_id").cast("long"), flagged, whole_text().alias("text"))
-    texts = fill_cores(texts)
-    vocabulary = _vocabulary(texts.where("in_target"), vocabulary_size, min_count)
+    texts = fill_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
+    vocabulary = _vocabulary(texts, vocabulary_size, min_count)
     symbols = len(vocabulary) + FIRST_WORD
     id_type = np.min_scalar_type(symbols - 1)
     shared = share(docs, vocabulary)
@@ -78,16 +80,15 @@ def cross_entropy_difference(
         ids = np.asarray(places.fill_null(UNKNOWN - FIRST_WORD)) + FIRST_WORD
         return to_binary(ids.astype(id_type), offsets)
 
-    ids = map_texts(encode, "binary", F.col("text")).alias("ids")
-    encoded = materialize(texts.select("doc_id", "in_target", ids))
-    sizes = dict(encoded.groupBy("in_target").agg(F.sum(F.octet_length("ids"))).collect())
-    target, others = (sizes.get(flag, 0) // id_type.itemsize for flag in (True, False))
-    models = _MatchedModels(order, symbols, prior, target, target + others)
-    return ask_corpus(encoded, models, max(order - 1, 1) * (target + others))
+    encoded = texts.select("doc_id", map_texts(encode, "binary", F.col("text")).alias("ids"))
+    chosen = target.select("doc_id", F.lit(True).alias("in_target")).distinct()
+    flagged = join_lookup(encoded, chosen, ["doc_id"], "left").fillna(False, "in_target")
+    keys = max(order - 1, 1) * expected_words(docs)
+    return ask_corpus(flagged, _MatchedModels(order, symbols, prior), keys)
 
 
-def _vocabulary(target: DataFrame, size: int, min_count: int) -> np.ndarray:
-    """The hashes of the target's most frequent tokens, at most ``size`` of them."""
+def _vocabulary(texts: DataFrame, size: int, min_count: int) -> np.ndarray:
+    """The hashes of the most frequent tokens, at most ``size`` of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +97,7 @@ def _vocabulary(target: DataFrame, size: int, min_count: int) -> np.ndarray:
                 counted = np.unique(words.view(np.int64), return_counts=True)
                 yield pa.record_batch(list(counted), ["word", "uses"])
 
-    counts = target.select("text").mapInArrow(count, "word long, uses long")
+    counts = texts.select("text").mapInArrow(count, "word long, uses long")
     counts = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
     frequent = counts.where(F.col("uses") >= min_count).orderBy(F.desc("uses"), "word").limit(size)
     return np.asarray(materialize(frequent).select("word").toArrow()["word"].sort())
@@ -126,10 +127,8 @@ class _MatchedModels:
     order: int
     symbols: int
     prior: float
-    target_tokens: int
-    all_tokens: int
 
-    answer_columns = "target array<long>, background array<long>"
+    answer_columns = ", ".join(f"{name} array<byte>, large_{name} array<long>" for name in MODELS)
     result_columns = (
         "doc_id long, in_target boolean, n_tokens long, "
         "target_entropy double, background_entropy double, score double"
@@ -150,10 +149,12 @@ class _MatchedModels:
         for chunk in chunks(rows["ids"], TOKENS_PER_BLOCK * width):
             block = rows.take(np.arange(chunk.start, chunk.stop))
             in_target = block["in_target"].to_numpy(zero_copy_only=False)
-            lengths, _ = self._ngrams(block)
-            keys = np.concatenate([ngrams.distinct for ngrams in lengths])
-            target = [row_sums(in_target[ngrams.document], ngrams.runs) for ngrams in lengths]
-            background = [np.diff(ngrams.runs) for ngrams in lengths]
+            lengths, offsets = self._ngrams(block)
+            keys, n_tokens = self._keys(lengths), np.diff(offsets) - (self.order - 1)
+            target, background = [[n_tokens[in_target].sum()]], [[n_tokens.sum()]]
+            for ngrams in lengths:
+                target.append(row_sums(in_target[ngrams.document], ngrams.runs))
+                background.append(np.diff(ngrams.runs))
             order = np.argsort(keys, kind="stable")
             questions = {
                 "key": keys[order],
@@ -162,37 +163,41 @@ class _MatchedModels:
             }
             yield questions, block
 
-    def answer(self, questions: Columns) -> tuple[np.ndarray, Columns]:
+    def answer(self, questions: Columns) -> Answers:
         _, ngram = np.unique(questions["key"], return_inverse=True)
-        totals = {
-            model: np.bincount(ngram, questions[model]).astype(np.int64)[ngram]
-            for model in ("target", "background")
-        }
-        return np.ones(len(ngram), bool), totals
+        answers = {}
+        for model in MODELS:
+            totals = np.bincount(ngram, questions[model]).astype(np.int64)[ngram]
+            answers[model] = np.minimum(totals, LARGE).astype(np.int8), np.ones(len(ngram), bool)
+            answers[f"large_{model}"] = totals, totals >= LARGE
+        return answers
 
     def finish(self, answers: Columns, block: pa.RecordBatch) -> pa.Table:
         in_target = block["in_target"].to_numpy(zero_copy_only=False)
         lengths, offsets = self._ngrams(block)
-        asked = np.argsort(np.concatenate([ngrams.distinct for ngrams in lengths]), kind="stable")
-        bounds = offsets_of([len(ngrams.distinct) for ngrams in lengths])
+        place = np.argsort(np.argsort(self._keys(lengths), kind="stable"), kind="stable")
+        bounds = 1 + offsets_of([len(ngrams.distinct) for ngrams in lengths])
+        totals = {model: answers[model].astype(np.int64) for model in MODELS}
+        for model, found in totals.items():
+            found[found == LARGE] = answers[f"large_{model}"]
+            found[:] = found[place]
         n_tokens = np.diff(offsets) - (self.order - 1)
         tokens = ranges(offsets[:-1] + self.order - 1, n_tokens)
         document = owners(offsets_of(n_tokens))
 
-        def entropy(model: str, counted: np.ndarray, size: int) -> np.ndarray:
-            totals = np.empty_like(answers[model])
-            totals[asked] = answers[model]
-            scale = self.target_tokens / max(size, 1)
+        def entropy(model: str, counted: np.ndarray) -> np.ndarray:
+            (size,), *by_length = np.split(totals[model], bounds[:-1])
+            scale = totals["target"][0] / max(size, 1)
             chance = np.full(len(tokens), 1 / (self.symbols - UNKNOWN))
             context = (size - n_tokens * counted)[document]
-            for ngrams, found in zip(lengths, np.split(totals, bounds[1:-1])):
+            for ngrams, found in zip(lengths, by_length):
                 counts = ngrams.elsewhere(found, counted)
                 seen = scale * counts[tokens] + self.prior * chance
                 chance, context = seen / (scale * context + self.prior), counts[tokens - 1]
             return np.bincount(document, -np.log2(chance), len(n_tokens)) / np.maximum(n_tokens, 1)
 
-        target = entropy("target", in_target, self.target_tokens)
-        background = entropy("background", np.ones_like(in_target), self.all_tokens)
+        target = entropy("target", in_target)
+        background = entropy("background", np.ones_like(in_target))
         entropies = {"target_entropy": target, "background_entropy": background}
         known = {"doc_id": block["doc_id"], "in_target": in_target, "n_tokens": n_tokens}
         return pa.table(known | entropies | {"score": target - background})
@@ -208,10 +213,16 @@ class _MatchedModels:
         found, code = [], stream
         for length in range(1, self.order + 1):
             found.append(_NGrams(self._spread(code), document))
-            # An n-gram that would begin in the text before gets the code 0, which is never read.
-            code = (np.roll(code, 1) * np.uint64(self.symbols) + stream) * (place >= length)
+            # An n-gram that would begin in the text before gets a code that no real one has.
+            base = np.uint64(self.symbols)
+            code = np.where(place >= length, np.roll(code, 1) * base + stream, base)
         return found, offsets
 
+    def _keys(self, lengths: list[_NGrams]) -> np.ndarray:
+        """All keys of a block. The first is that of the empty n-gram, which counts the tokens."""
+        empty = self._spread(np.zeros(1, np.uint64))
+        return np.concatenate([empty, *(ngrams.distinct for ngrams in lengths)])
+
     def _spread(self, code: np.ndarray) -> np.ndarray:
         """One-to-one keys for the codes of n-grams, spread evenly over their integer type."""
         if self.narrow:

@@ -14,7 +14,6 @@ from staymart.llm.quality_classifier import score_quality, train_classifier
 from staymart.llm.secret_scan import BASE_KINDS, EXAMPLE, LIVE, scan_secrets
 from staymart.llm.token_counts import count_tokens
 from staymart.llm.token_ids import cut_pieces
-from staymart.operators.joins import join_lookup
 from staymart.scratch import materialize
 
 COUNTING_MODEL = "piece_bpe_32k.model"
@@ -47,12 +46,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's cross-entropy difference, with those labelled good and not toxic as target."""
+    """Each document's cross-entropy difference, against those labelled good and not toxic."""
     labels = read_corpus_table(spark, data_dir, "labels")
     good = labels.where((F.col("quality") == 1) & (F.col("toxic") == 0))
-    target = good.select("doc_id", F.lit(True).alias("good")).distinct()
-    docs = join_lookup(_documents(spark, data_dir), target, ["doc_id"], "left")
-    return cross_entropy_difference(docs, F.col("good"))
+    return cross_entropy_difference(_documents(spark, data_dir), good)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staymart.llm.arrays import chunks, mix, offsets_of, owners, ranges, run_offsets, to_lists
-from staymart.llm.exchange import Columns, ask_corpus
-from staymart.llm.frames import ROW_KEY_ARROW_TYPE, ROW_KEY_TYPE, row_key, total, whole_text
+from staymart.llm.exchange import Answers, Columns, ask_corpus, expected_words
+from staymart.llm.frames import ROW_KEY_ARROW_TYPE, ROW_KEY_TYPE, row_key, whole_text
 from staymart.llm.jaccard_tile import Threshold
 from staymart.llm.words import AT_SPACES, word_hashes
 from staymart.operators.sizes import fill_cores
 
-BYTES_PER_WORD = 6
 # Stands for the holder of a shingle that several documents of one block hold.
 SEVERAL = -1
 
@@ -46,8 +44,7 @@ def shared_shingles(docs: DataFrame, width: int, threshold: Threshold) -> DataFr
     shares too few shingles to reach the threshold with anything has no family and lists none.
     """
     texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
-    words = total(docs, F.octet_length("text")) // BYTES_PER_WORD
-    return ask_corpus(fill_cores(texts), _SharedShingles(width, threshold), words)
+    return ask_corpus(fill_cores(texts), _SharedShingles(width, threshold), expected_words(docs))
 
 
 @dataclass(frozen=True)
@@ -73,13 +70,13 @@ class _SharedShingles:
             sizes = np.bincount(holder, minlength=len(row_keys))
             yield questions, (row_keys, sizes, keys[known], holder[known])
 
-    def answer(self, questions: Columns) -> tuple[np.ndarray, Columns]:
+    def answer(self, questions: Columns) -> Answers:
         order = np.argsort(questions["key"], kind="stable")
         counts = np.diff(run_offsets(questions["key"][order]))
         news = np.zeros(len(order), bool)
         news[order[np.repeat(counts > 1, counts)]] = True
         news &= questions["holder"] != SEVERAL
-        return news, {name: values[news] for name, values in questions.items()}
+        return {name: (values, news) for name, values in questions.items()}
 
     def finish(self, answers: Columns, notes: tuple) -> pa.Table:
         row_keys, sizes, keys, holder = notes
