@@ -3,17 +3,18 @@
 1. Shingles that occur once are only counted. Most documents are left with too few to link at all.
 2. Documents with the same size and remaining shingles form a family, which is joined once. That
    covers exact copies, and templates that differ in a serial number, however many they are.
-3. Families list their shingles from rare to frequent, and settle in cells of bounded size, similar
-   ones together. Each also visits the other cells that index a shingle of its prefix.
-4. A cell and a bounded batch of its visitors make a tile for :mod:`staymart.llm.jaccard_tile`.
+3. Families list their shingles from rare to frequent, and :mod:`staymart.llm.jaccard_cells` deals
+   them into tiles of bounded size, similar ones together.
+4. :mod:`staymart.llm.jaccard_tile` joins each tile by set-relation skipping.
 5. The tiles' groups are merged into connected components.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.llm.frames import row_key, stored_job, total
+from staymart.llm.frames import row_key, stored_job
+from staymart.llm.jaccard_cells import CELL_LOAD, order_by_rarity, settle, tiles
 from staymart.llm.jaccard_tile import LINK_COLUMNS, Threshold, join_tile
 from staymart.llm.shingles import shared_shingles
 from staymart.operators.components import connected_components
@@ -21,15 +22,14 @@ from staymart.operators.joins import join_lookup
 from staymart.schemas import free_name
 from staymart.scratch import materialize
 
-# The shingles in a cell, and in a batch of its visitors. It bounds the memory and time of a tile.
-CELL_LOAD = 500_000
-# What a set costs beside its shingles, so that a cell of short sets does not hold too many.
-SET_OVERHEAD = 200
-
 
 @stored_job
 def jaccard_groups(
-    docs: DataFrame, words: int = 5, similarity: float = 0.8, cell_load: int = CELL_LOAD
+    docs: DataFrame,
+    words: int = 5,
+    similarity: float = 0.8,
+    count_links: bool = True,
+    cell_load: int = CELL_LOAD,
 ) -> DataFrame:
     """Link all documents whose sets of shingles reach the similarity, and group them by the links.
 
@@ -41,6 +41,7 @@ def jaccard_groups(
     ``component_id`` (the smallest id that links lead to; null only if all are null), ``n_links``
     (other rows that it links with, repeats included), ``is_first`` and ``row_key``. ``is_first``
     marks one row of each group, with its repeats; a tie of ids goes to the lower hash of the text.
+    Without ``count_links`` there is no ``n_links``, and large groups of near copies cost less.
     """
     threshold = Threshold.of(similarity)
     profiles = materialize(shared_shingles(docs, words, threshold))
@@ -48,13 +49,8 @@ def jaccard_groups(
     counted = members.groupBy("family", "size", "shared").agg(F.count("*").alias("weight"))
     families = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
 
-    sets = _settle(materialize(_order_by_rarity(families, threshold)), cell_load)
-
-    def join(tile: pa.Table) -> pa.Table:
-        return join_tile(tile, threshold)
-
-    tiles = _tiles(sets, _visits(sets, threshold), cell_load)
-    links = materialize(tiles.groupBy("cell", "batch").applyInArrow(join, LINK_COLUMNS))
+    sets = materialize(order_by_rarity(families, threshold))
+    links = _links(settle(sets, threshold, cell_load, cliques=count_links), threshold, cell_load)
 
     groups = _linked_families(families, members, _merge_tiles(links), threshold)
     grouped = join_lookup(members.drop("shared"), groups, ["family"], "left")
@@ -64,7 +60,7 @@ def jaccard_groups(
         "row_key.doc_id",
         F.col("size").alias("n_shingles"),
         first["doc_id"].alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
         (first == F.col("row_key")).alias("is_first"),
         "row_key",
     )
@@ -76,99 +72,21 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     Of rows with the same id and text, one stays.
     """
     key = free_name("row_key", docs)
-    firsts = jaccard_groups(docs, words, similarity).where("is_first").select("row_key").distinct()
+    groups = jaccard_groups(docs, words, similarity, count_links=False)
+    firsts = groups.where("is_first").select("row_key").distinct()
     once = docs.withColumn(key, row_key()).dropDuplicates([key])
     return once.join(firsts.toDF(key), key).drop(key)
 
 
-def _share_of_size(above: int, below: int) -> Column:
-    """That share of the column ``size``, rounded up."""
-    return F.expr(f"(size * {above} + {below - 1}) div {below}")
-
-
-def _prefix(overlap: Column) -> Column:
-    """The first tokens of a set, one of which any overlap of that size includes."""
-    length = F.greatest(F.size("tokens") - overlap + 1, F.lit(0))
-    return F.slice("tokens", 1, length.cast("int"))
-
-
-def _order_by_rarity(families: DataFrame, threshold: Threshold) -> DataFrame:
-    """The families that may link with another, with the ``tokens`` they share, rarest first.
-
-    ``home`` is a min-hash over the common part of the set, which near copies tend to agree in.
-    """
-    held = families.select("id", F.explode("shared").alias("token"))
-    counts = materialize(held.groupBy("token").count().where(F.col("count") > 1))
-    tokens = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    ordered = join_lookup(held, counts, ["token"]).groupBy("id").agg(tokens.alias("tokens"))
-    least = _share_of_size(threshold.above, threshold.below).cast("int")
-    sets = ordered.join(families.select("id", "size", "weight"), "id")
-    home = F.array_min(F.slice("tokens", -least, least))
-    return sets.where(F.size("tokens") >= least).withColumns(
-        {"home": home, "load": F.size("tokens") + SET_OVERHEAD}
-    )
-
-
-def _needed_parts(cell_load: int) -> Column:
-    """Aggregate: into how many ``parts`` a group of sets must be split."""
-    return F.least(F.ceil(F.sum("load") / cell_load), F.count("*")).alias("parts")
-
-
-def _own_part(seed: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), "id"), F.coalesce("parts", F.lit(1)))
-
-
-def _settle(sets: DataFrame, cell_load: int) -> DataFrame:
-    """Give each set the ``cell`` that indexes it. Crowded homes are split, small ones pooled."""
-    loads = sets.groupBy("home").agg(F.sum("load").alias("load"), _needed_parts(cell_load))
-    crowded = materialize(loads.where(F.col("load") > cell_load / 4).drop("load"))
-    cores = sets.sparkSession.sparkContext.defaultParallelism
-    pools = max(2 * total(sets, F.col("load")) // cell_load, cores)
-    pooled, own = F.pmod("home", F.lit(pools)), F.xxhash64("home", _own_part("cell"))
-    cell = F.when(F.isnull("parts"), pooled).otherwise(own)
-    placed = join_lookup(sets, crowded, ["home"], "left").withColumn("cell", cell)
-    return materialize(placed.drop("parts"))
-
-
-def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each set once for every other ``cell`` that indexes a token of its prefix at a fitting size.
-
-    Cells are matched, not sets, so a group of near copies costs a row per token and pair of cells.
-    """
-    above, below = threshold.above, threshold.below
-    least = _share_of_size(above, below)
-    indexed = sets.withColumn("token", F.explode(_prefix(_share_of_size(2 * above, above + below))))
-    offered = indexed.groupBy("token", F.col("cell").alias("host")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest")
-    )
-    probed = sets.withColumn("token", F.explode(_prefix(least)))
-    sought = probed.groupBy("token", "cell").agg(
-        F.collect_list("id").alias("ids"), F.min(least).alias("low"), F.max("size").alias("high")
-    )
-    met = sought.join(offered, "token").where(
-        (F.col("cell") != F.col("host"))
-        & (F.col("smallest") <= F.col("high"))
-        & (F.col("largest") >= F.col("low"))
-    )
-    guests = F.array_distinct(F.flatten(F.collect_list("ids")))
-    visits = met.groupBy("cell", "host").agg(guests.alias("ids"))
-    visits = materialize(visits.select(F.col("host").alias("cell"), F.explode("ids").alias("id")))
-    return join_lookup(sets.drop("cell"), visits, ["id"])
+def _links(sets: DataFrame, threshold: Threshold, cell_load: int) -> DataFrame:
+    """For each tile or core in which a set has links: its ``id``, ``root`` there, and ``links``."""
 
+    def join(tile: pa.Table) -> pa.Table:
+        return join_tile(tile, threshold)
 
-def _tiles(sets: DataFrame, visitors: DataFrame, cell_load: int) -> DataFrame:
-    """The sets of each (``cell``, ``batch``), marked as ``indexed`` there, ``probing``, or both."""
-    batches = materialize(visitors.groupBy("cell").agg(_needed_parts(cell_load)).where("parts > 1"))
-    guests = join_lookup(visitors, batches, ["cell"], "left").withColumns(
-        {"batch": _own_part("batch"), "indexed": F.lit(False), "probing": F.lit(True)}
-    )
-    every_batch = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
-    residents = (
-        join_lookup(sets, batches, ["cell"], "left")
-        .withColumn("batch", F.explode(every_batch))
-        .withColumns({"indexed": F.lit(True), "probing": F.col("batch") == _own_part("batch")})
-    )
-    return residents.unionByName(guests).drop("parts", "load")
+    tiled = tiles(sets, threshold, cell_load).groupBy("cell", "batch")
+    in_cores = sets.where(F.col("core_links") > 0).select("id", "core", "core_links")
+    return materialize(tiled.applyInArrow(join, LINK_COLUMNS).union(in_cores))
 
 
 def _merge_tiles(links: DataFrame) -> DataFrame:

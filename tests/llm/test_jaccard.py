@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staymart.llm import queries, sql
 from staymart.llm.jaccard import drop_near_duplicates, jaccard_groups
+from staymart.llm.jaccard_cells import tiles
 from staymart.llm.jaccard_tile import BlockIndex, Sets, Threshold, answers
 from staymart.llm.shingles import shingle_hashes
 from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql
@@ -81,8 +82,9 @@ def test_a_block_is_skipped_from_the_position_that_rules_out_a_link():
     assert index.candidates(np.array([2])).tolist() == [0]
 
 
-@pytest.mark.parametrize("width, similarity, large", [(4, 0.85, False), (5, 0.8, True)])
-def test_groups_and_links_equal_brute_force(spark, request, width, similarity, large):
+@pytest.fixture(scope="module")
+def rows() -> list[tuple]:
+    """Odd rows, a crowd of near copies, a chain, a shared passage, and sets at the threshold."""
     words, passage = prose(1, 400).split(), prose(2, 60)
     texts = [
         *(edited(prose(3), n % 4, seed=n) for n in range(90)),
@@ -93,7 +95,11 @@ def test_groups_and_links_equal_brute_force(spark, request, width, similarity, l
         *(prose(4, 30) + " serial", prose(5), prose(5).upper().replace("É", "é")),
         *("one", "two words"),
     ]
-    rows = [*odd_rows(), *((1000 - n, text) for n, text in enumerate(texts)), (None, prose(5))]
+    return [*odd_rows(), *((1000 - n, text) for n, text in enumerate(texts)), (None, prose(5))]
+
+
+@pytest.mark.parametrize("width, similarity, large", [(4, 0.85, False), (5, 0.8, True)])
+def test_groups_and_links_equal_brute_force(spark, request, rows, width, similarity, large):
     if large:
         request.getfixturevalue("as_if_large")
     options = {"cell_load": 3_000} if large else {}
@@ -101,6 +107,26 @@ def test_groups_and_links_equal_brute_force(spark, request, width, similarity, l
     assert_same_rows(groups.select(RESULT), brute_force(rows, width, similarity))
 
 
+def test_groups_are_the_same_if_links_are_not_counted(spark, rows):
+    groups = jaccard_groups(documents(spark, rows), count_links=False, cell_load=3_000)
+    assert_same_rows(groups.select(RESULT[:3]), [row[:3] for row in brute_force(rows, 5, 0.8)])
+
+
+def test_close_copies_of_one_text_hardly_meet(spark, monkeypatch):
+    sizes = []
+
+    def counted_tiles(*arguments):
+        dealt = tiles(*arguments)
+        sizes.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr("staymart.llm.jaccard.tiles", counted_tiles)
+    text = prose(1, 400)
+    docs = documents(spark, [edited(text, 3, seed) for seed in range(1_500)])
+    groups = jaccard_groups(docs, cell_load=20_000).groupBy("component_id", "n_links").count()
+    assert rows_of(groups) == [(0, 1_499, 1_500)] and sizes[0] < 1_500
+
+
 def test_a_huge_group_of_stamped_copies_is_joined_as_one_set(spark):
     text = F.concat(F.lit(prose(1, 40) + " serial"), "id")
     docs = spark.range(5, 50_005).select(F.col("id").alias("doc_id"), text.alias("text"))
