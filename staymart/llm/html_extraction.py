@@ -11,6 +11,7 @@ Density cannot tell a long notice or a reader's comment from an article, so what
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -78,8 +79,6 @@ class DensePage:
         for number, node in enumerate(nodes):
             self.article[number] = self.article[node.parent] or number * (node.tag == "article")
         self._set_furniture_aside()
-        headlines = (n for n, node in enumerate(nodes) if node.tag == "h1" and node.chars)
-        self.headline = max(headlines, default=0)
         self.density = [composite_density(node, link_share) for node in nodes]
         self.density_sum = [0.0] * len(nodes)
         # For each node, the one with the largest density sum among itself and its descendants.
@@ -89,6 +88,8 @@ class DensePage:
         for number in reversed(range(1, len(nodes))):
             parent = nodes[number].parent
             self.heart[parent] = max(self.heart[parent], self.heart[number], key=self._rank)
+        headlines = (n for n, node in enumerate(nodes) if node.tag == "h1" and node.chars)
+        self.headline = max(headlines, key=self._weight_under, default=0)
 
     def content(self) -> list[int]:
         """The roots of the subtrees that make up the article."""
@@ -98,7 +99,7 @@ class DensePage:
             return [article]
         least = LEAST_REGION_SHARE * self.density_sum[self.heart[0]]
         further = {self._container(heart) for heart in hearts if self.density_sum[heart] >= least}
-        alike = {n for n in further if self.nodes[n].look[1:] == self.nodes[main].look[1:]}
+        alike = {region for region in further if self._continues(region, main)}
         return [*self._with_siblings({main, *alike}), *self._headline_beside(main)]
 
     def blocks(self, roots: list[int]) -> Iterator[str]:
@@ -115,6 +116,10 @@ class DensePage:
     def _rank(self, number: int) -> tuple[float, int]:
         return self.density_sum[number], -number
 
+    def _weight_under(self, heading: int) -> tuple[float, int]:
+        around = self.article[heading] or self.nodes[heading].parent
+        return self.density_sum[self.heart[around]], heading
+
     def _declared_article(self, hearts: list[int], main: int) -> int:
         """The article element around the best heart, that of the headline first; 0 for none.
 
@@ -130,10 +135,20 @@ class DensePage:
         """The heart nearest to the headline that is not negligible; else that of the page."""
         number = self.nodes[self.headline].parent
         least = LEAST_REGION_SHARE * self.density_sum[self.heart[0]]
+        own_prose = (node for node in self.nodes if node.text or (node.tag in PROSE and node.chars))
+        if self.heart[0] == 0 and all(node.parent for node in own_prose):
+            # The body leads only by adding up small parts, so any text under the headline will do.
+            least = math.ulp(0)
         while number and self.density_sum[self.heart[number]] - self.density[self.headline] < least:
             number = self.nodes[number].parent
         return self.heart[number]
 
+    def _continues(self, region: int, main: int) -> bool:
+        """Whether a region is marked up like the main one, and is more than a lone block."""
+        node = self.nodes[region]
+        blocks = (n for n in range(region, node.end) if self.nodes[n].text)
+        return node.look[1:] == self.nodes[main].look[1:] and len([*islice(blocks, 2)]) == 2
+
     def _headline_beside(self, region: int) -> list[int]:
         """The headline, if an element other than the body holds both it and the region."""
         parent = self.nodes[region].parent

@@ -37,9 +37,9 @@ def find_furniture(nodes: list[Node], in_article: list[int]) -> list[bool]:
         if aside[node.parent]:
             aside[number] = True
         elif _is_named(node):
-            # Whatever its name, what holds the headline with some of the article is its frame.
+            # Whatever its class, what holds the headline with some of the article is its frame.
             frame = in_article[number] or node.chars - node.link_chars > substantial
-            aside[number] = not (headed and frame)
+            aside[number] = node.tag in ("nav", "aside", "footer") or not (headed and frame)
         elif not headed:
             aside[number] = number in entries or (_is_prompt(node) and not in_article[number])
     return aside

@@ -47,6 +47,8 @@ LAYOUTS = {
     "misnamed": '<div class="comments-open">{h1}{first}{second}</div><div>{talk}</div>',
     "lead apart": "<div><div class=a>{h1}</div><div class=b>{first}{second}</div></div>{small}",
     "only a teaser": "<div>{h1}{first}{second}</div><article><p>{small}</article>",
+    "many headlines": "<h1>Site</h1><article>{h1}{first}{second}</article><article><h1>Next</h1>"
+    "<p>{notice}</article><aside><h1>More</h1>" + "<p>{notice}" * 9,
     "teasers": "<article><p>{small}</article><article><header>{h1}</header>{first}{second}",
 }
 
@@ -99,5 +101,6 @@ def test_the_query_returns_each_article(spark, data_dir):
         pieces = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         text = "\n\n".join(filter(None, (" ".join(html.unescape(p).split()) for p in pieces)))
         expected.append((page["page_id"], page["url"], text, len(text)))
-        assert main_text(page["html"].replace("article>", "div>"), Tags()) == text
+        nameless = re.sub('(article|nav|footer|div class="ad")>', "div>", page["html"])
+        assert main_text(nameless, Tags()) == text
     assert_same_rows(queries.page_main_text(spark, data_dir), expected)
