@@ -50,8 +50,8 @@ STEP = PASSAGE_WORDS // 2
 ITEM_WORDS = 2 * PASSAGE_WORDS
 # The benchmark's weight against the corpus in the SVD, so that a small one still shapes the space.
 BENCHMARK_WEIGHT = 4.0
-# The cosines that a task holds at once.
-COSINES_AT_ONCE = 1_000_000
+# The cosines that a task holds at once. It bounds the memory even if all of them are candidates.
+COSINES_AT_ONCE = 250_000
 
 _LEAKS = pa.schema(
     {
