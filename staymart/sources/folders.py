@@ -66,7 +66,7 @@ class Folder:
     @contextmanager
     def next_write(self, label: str) -> Iterator[str]:
         """Name a new subfolder for the block to write. If the block fails, it is removed again."""
-        number = int((self.last(f"{NUMBER}-*") or "0").partition("-")[0]) + 1
+        number = number_of(self.last(f"{NUMBER}-*")) + 1
         name = f"{number:08d}-{_checked(label)}.{secrets.token_hex(4)}"
         _own_writes.add(f"{self.path}/{name}")
         try:
@@ -95,6 +95,11 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+def number_of(name: str | None) -> int:
+    """The number in the name of a write's subfolder; 0 for no write."""
+    return int(name.partition("-")[0]) if name else 0
+
+
 def label_of(name: str) -> str:
     """The label in the name of a write's subfolder."""
     return name.partition("-")[2].rpartition(".")[0]

@@ -6,6 +6,7 @@ A table has one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from staymart.operators.sizes import fill_cores
 from staymart.schemas import LINEAGE, conform
-from staymart.sources.folders import MARK_SUCCESS, Folder, label_of
+from staymart.sources.folders import MARK_SUCCESS, Folder, label_of, number_of
 
 # After this many upserts, a table's changes are folded into a single copy.
 FOLD_EVERY = 50
@@ -48,6 +49,9 @@ class Table:
         self.schema = schema
         self.view = view
         self.key = key
+        # A finished write never changes, so a long-running writer looks at each one only once.
+        self._listed: tuple[int, dict[str, str]] = (0, {})
+        self._has_files = cache(lambda part: self.folder.last(f"{part}/part-*") is not None)
 
     def exists(self) -> bool:
         """Whether a write has created the table, if only an empty one."""
@@ -120,7 +124,7 @@ class Table:
         """Point the table's catalog view, if it has one, at the current rows."""
         if self.view is None:
             return
-        filled = [p for p in self._current_parts().values() if self.folder.last(f"{p}/part-*")]
+        filled = list(filter(self._has_files, self._current_parts().values()))
         base, changes = (self._source(parts) for parts in _split_off_changes(filled))
         columns = [
             f"CAST({f.name if filled else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
@@ -161,13 +165,19 @@ class Table:
 
     def _current_parts(self) -> dict[str, str]:
         """By name: the last replacement, the writes since, and each batch's newest folder."""
-        parts = {}
-        for name in self.folder.finished_writes():
+        newest = self.folder.finished_write()
+        number, (listed, parts) = number_of(newest), self._listed
+        if number == listed:
+            return parts
+        follows = number == listed + 1
+        parts = dict(parts) if follows else {}
+        for name in [newest] if follows else self.folder.finished_writes():
             label = label_of(name)
             if label.startswith("replace"):
                 parts.clear()
             found = self.folder.find(f"{name}/batch=*") if label == "batches" else [name]
             parts.update((path.rpartition("/")[2], path) for path in found)
+        self._listed = number, parts
         return parts
 
 
