@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.sizes import fits_broadcast, hot_slots, is_small, slot_of
+from staymart.operators.sizes import MOST_LISTED_SLOTS, fits_broadcast, hot_slots, is_small, slot_of
 from staymart.schemas import free_name
 
 
@@ -34,18 +34,24 @@ def join_lookup(
     if not hot:
         return rows.join(lookup, on, how)
 
-    slot, tasks, salt = (free_name(name, rows, lookup) for name in ("_slot", "_tasks", "_salt"))
-    # There is at most one row per slot, which bounds the broadcast.
-    spread = rows.sparkSession.createDataFrame(pa.table({slot: [*hot], tasks: [*hot.values()]}))
-    dealt, copied = (
-        side.join(F.broadcast(spread), slot_of(key) == F.col(slot), "left")
-        for side in (rows, lookup)
-    )
-    salts = F.coalesce(tasks, F.lit(1))
+    tasks, salt = (free_name(name, rows, lookup) for name in ("_tasks", "_salt"))
+    dealt, copied = (_with_tasks(side, slot_of(key), hot, tasks) for side in (rows, lookup))
     # The partition number separates even identical rows. Unlike a random salt, a retry repeats it.
-    dealt = dealt.withColumn(salt, F.spark_partition_id() % salts).drop(slot, tasks)
-    copied = copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))).drop(slot, tasks)
-    return dealt.join(copied, [*on, salt], how).drop(salt)
+    dealt = dealt.withColumn(salt, F.spark_partition_id() % F.col(tasks))
+    copied = copied.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(tasks) - 1)))
+    return dealt.drop(tasks).join(copied.drop(tasks), [*on, salt], how).drop(salt)
+
+
+def _with_tasks(rows: DataFrame, slot: Column, hot: dict[int, int], into: str) -> DataFrame:
+    """Add the number of tasks for each row's slot, from literals or, for many, from a table."""
+    if len(hot) <= MOST_LISTED_SLOTS:
+        listed = F.expr(f"map({', '.join(f'{number}, {tasks}' for number, tasks in hot.items())})")
+        return rows.withColumn(into, F.when(slot.isin(*hot), listed[slot]).otherwise(1))
+    name = free_name("_slot", rows)
+    # There is at most one row per slot, which bounds the broadcast.
+    table = rows.sparkSession.createDataFrame(pa.table({name: [*hot], into: [*hot.values()]}))
+    joined = rows.join(F.broadcast(table), slot == F.col(name), "left").drop(name)
+    return joined.withColumn(into, F.coalesce(into, F.lit(1)))
 
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
