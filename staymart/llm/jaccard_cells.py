@@ -150,8 +150,10 @@ def _visits(sets: DataFrame, threshold: Threshold) -> DataFrame:
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
     least = _share_of_size(above, threshold.below)
-    most = F.least("size", F.expr(f"(size(tokens) - place) * {both}L div {above} - size"))
-    probed = sets.select("*", F.posexplode(_prefix(least)).alias("place", "token"))
+    # The tokens must not reach the aggregation, which would spill a copy of them with every row.
+    prefixes = sets.withColumns({"listed": F.size("tokens"), "tokens": _prefix(least)})
+    probed = prefixes.select("*", F.posexplode("tokens").alias("place", "token")).drop("tokens")
+    most = F.least("size", F.expr(f"(listed - place) * {both}L div {above} - size"))
     sought = probed.groupBy("token", "core", "cell").agg(
         F.collect_list(F.struct("id", most.alias("most"))).alias("seekers"),
         F.min(least).alias("least"),
