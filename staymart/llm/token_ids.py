@@ -21,6 +21,8 @@ from staymart.operators.sizes import fill_cores
 SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 # The library keeps about a kilobyte for each text of a call.
 PRETOKENS_PER_CALL = 10_000
+# Each chunk of text pays for one pass over the memo, so chunks are larger here than elsewhere.
+CHUNK_BYTES = 16 * 1024 * 1024
 
 
 def cut_pieces(
@@ -37,7 +39,7 @@ def cut_pieces(
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], CHUNK_BYTES):
                 ids, offsets = encoder.value.encode(batch["text"][chunk])
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
                 yield _pieces(batch["doc_id"][chunk], ids, np.diff(offsets) + 1, capacity)
@@ -65,8 +67,8 @@ class Encoder:
     """Gives the ids that the tokenizers library gives, but hands it each distinct word only once.
 
     Texts are cut only where the byte-level pre-tokenizer always cuts: before the last space or line
-    feed in front of a word, and between an ASCII letter and punctuation. Any other kind of tokenizer
-    is handed whole texts.
+    feed in front of a word, and between an ASCII letter and punctuation. Any other kind of
+    tokenizer is handed whole texts.
     """
 
     def __init__(self, tokenizer_path: str):
