@@ -84,7 +84,7 @@ def cross_entropy_difference(
     chosen = target.select("doc_id", F.lit(True).alias("in_target")).distinct()
     flagged = join_lookup(encoded, chosen, ["doc_id"], "left").fillna(False, "in_target")
     keys = max(order - 1, 1) * expected_words(docs)
-    return ask_corpus(flagged, _MatchedModels(order, symbols, prior), keys)
+    return ask_corpus(materialize(flagged), _MatchedModels(order, symbols, prior), keys)
 
 
 def _vocabulary(texts: DataFrame, size: int, min_count: int) -> np.ndarray:
