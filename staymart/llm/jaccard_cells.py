@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staymart.llm.frames import total
 from staymart.llm.jaccard_tile import Threshold
 from staymart.operators.joins import join_lookup
+from staymart.operators.picking import top_per_group
 from staymart.scratch import materialize
 
 # The tokens in a cell, and in a batch of its visitors. It bounds the memory and time of a tile.
@@ -22,6 +23,8 @@ CELL_LOAD = 500_000
 SET_OVERHEAD = 200
 # A copy that lost its home's token lives under the next one, so an anchor serves this many homes.
 HOMES_PER_ANCHOR = 16
+# The most typical sets of a home vote on its anchor. No link depends on which anchor is chosen.
+VOTERS = 15
 NO_CORE = -1
 
 
@@ -104,7 +107,7 @@ def tiles(sets: DataFrame, threshold: Threshold, cell_load: int) -> DataFrame:
 
 
 def _anchors(sets: DataFrame, cell_load: int, cliques: bool) -> DataFrame:
-    """Per crowded ``home``: the ``tokens`` that most of its ``sets`` hold, or a typical set."""
+    """Per crowded ``home``: the ``tokens`` that most of its voters hold, or a typical set."""
     homes = sets.groupBy("home").agg(
         _is_crowded(cell_load), F.count("*").alias("sets"), F.max_by("id", "typicality").alias("id")
     )
@@ -112,8 +115,10 @@ def _anchors(sets: DataFrame, cell_load: int, cliques: bool) -> DataFrame:
     if not cliques:
         return crowded.join(sets.select("id", "size", "tokens"), "id")
     held = join_lookup(sets, crowded.drop("id"), ["home"], count="sets")
-    counts = held.select("home", "sets", F.explode("tokens").alias("token"))
-    usual = counts.groupBy(*counts.columns).count().where(2 * F.col("count") > F.col("sets"))
+    voters = top_per_group(held, ["home"], [F.desc("typicality"), "id"], VOTERS)
+    votes = voters.select("home", "sets", F.explode("tokens").alias("token"))
+    majority = 2 * F.col("count") > F.least("sets", F.lit(VOTERS))
+    usual = votes.groupBy(*votes.columns).count().where(majority)
     return usual.groupBy("home", "sets").agg(F.collect_list("token").alias("tokens"))
 
 
