@@ -9,37 +9,35 @@ Each order is smoothed towards the next lower one, and the lowest towards the un
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.llm.arrays import (
-    chunks,
-    from_binary,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    row_sums,
-    run_offsets,
-    to_binary,
-)
-from staymart.llm.exchange import Answers, Columns, ask_corpus, expected_words
-from staymart.llm.frames import map_texts, share, stored_job, whole_text
+from staymart.llm.arrays import chunks, mix, offsets_of, owners, ranges, run_offsets, to_lists
+from staymart.llm.exchange import Answers, Columns, ask_corpus
+from staymart.llm.frames import stored_job, total, whole_text
 from staymart.llm.words import PUNCTUATION_APART, word_hashes
 from staymart.operators.joins import join_lookup
 from staymart.operators.sizes import fill_cores
-from staymart.scratch import materialize
+from staymart.scratch import keep_only, materialize
 
-# Token ids. 0 fills the unused places of a short n-gram's key; the vocabulary follows these.
-BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
+# Codes beside the hashes of words. The empty n-gram counts the tokens.
+EMPTY, BOUNDARY, UNKNOWN, OUTSIDE = np.arange(4, dtype=np.uint64)
+# What a block learns of a word. Just one block is told FIRST, so these add up to the vocabulary.
+RARE, KNOWN, FIRST = 0, 1, 2
 
-TOKENS_PER_BLOCK = 750_000
+# The text of a block, unless a single document is longer.
+BLOCK_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MODELS = ("target", "background")
+# The n-grams are counted in parts, one after the other, so that one part's shuffle is on disk.
+PARTS = 2
 # Most totals travel as one byte. From this value on, the whole number follows in a second column.
 LARGE = 127
 
@@ -49,15 +47,15 @@ def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
     order: int = 2,
-    vocabulary_size: int = 65_000,
+    *,
     min_count: int = 2,
     prior: float = 500.0,
 ) -> DataFrame:
     """Score every document against the target: the documents whose ``doc_id`` is in ``target``.
 
-    Tokens are words and runs of punctuation, with A to Z in lower case. The vocabulary holds the
-    ``vocabulary_size`` most frequent tokens that the corpus has ``min_count`` times (ties go by
-    hash); any other token is scored as one unknown word. All n-grams of all documents are counted.
+    Tokens are words and runs of punctuation, with A to Z in lower case. The vocabulary holds every
+    token that the corpus has ``min_count`` times; any other token is scored as one unknown word.
+    All n-grams of all documents are counted, by their 64-bit hashes.
     A document's own counts are left out when it is scored, so being in the target is no advantage;
     those of its copies and repeated rows stay in.
 
@@ -66,41 +64,123 @@ def cross_entropy_difference(
     and ``score``, the first less the second. Lower is more like the target. A null or empty text
     has 0 in all three, and so has every score if the target is empty.
     """
-    if order < 1 or (vocabulary_size + FIRST_WORD) ** order > 2**64:
-        raise ValueError("an n-gram of this order and vocabulary does not fit 64 bits")
+    if order < 1:
+        raise ValueError("the order must be at least 1")
+    with _small_batches(docs.sparkSession):
+        blocks = keep_only(docs.sparkSession, lambda: _marked_blocks(docs, target, min_count))
+        models = _MatchedModels(order, total(blocks, F.col("n_first")), prior)
+        scores = _with_totals(blocks, order).mapInArrow(models.score, models.result_columns)
+        return materialize(scores)
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python about one block at a time, as both sides hold several copies of a batch."""
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
+def _with_totals(blocks: DataFrame, order: int) -> DataFrame:
+    """The blocks, with a column for each part that holds the totals of their n-grams."""
+    keys = max(order - 1, 1) * total(blocks, F.col("n_tokens")) // PARTS
+    counted = blocks
+    for part in range(PARTS):
+        totals = materialize(ask_corpus(blocks, _NGramTotals(order, part), keys))
+        packed = F.struct(*totals.columns[1:]).alias(f"part_{part}")
+        counted = counted.join(totals.select("block", packed), "block")
+    return counted
+
+
+def _marked_blocks(docs: DataFrame, target: DataFrame, min_count: int) -> DataFrame:
+    """The blocks, with a verdict on each of their words and the places of target documents."""
+    blocks = materialize(_blocks(docs))
+    words = blocks.select("block", "n_tokens", "words", "tokens")
+    verdicts = ask_corpus(words, _Vocabulary(min_count), total(blocks, F.col("n_words")))
+    members = blocks.select("block", F.posexplode("doc_ids").alias("place", "doc_id"))
+    chosen = join_lookup(members, target.select("doc_id").distinct(), ["doc_id"], "semi")
+    places = chosen.groupBy("block").agg(F.collect_list("place").alias("targets"))
+    return blocks.join(materialize(verdicts), "block").join(places, "block", "left")
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """A row per block of texts: its distinct word hashes, and each token's place in them."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch[chunk] for batch in batches for chunk in chunks(batch["text"], BLOCK_BYTES))
+        for block, rows in enumerate(pieces, TaskContext.get().partitionId() << 32):
+            hashes, offsets = word_hashes(rows["text"], PUNCTUATION_APART)
+            coded = pc.dictionary_encode(hashes.view(np.int64))
+            words, tokens = np.asarray(coded.dictionary), np.asarray(coded.indices, np.int32)
+            # Bytes of the same rank lie together, so that the high ones compress away.
+            ranks = tokens.view(np.uint8).reshape(-1, 4).T.tobytes()
+            yield pa.record_batch(
+                {
+                    "block": [block],
+                    "n_words": [len(words)],
+                    "n_tokens": [len(tokens)],
+                    "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
+                    "lengths": to_lists(np.diff(offsets), offsets_of([len(rows)])),
+                    "words": [words.tobytes()],
+                    "tokens": [pa.compress(ranks, "zstd", asbytes=True)],
+                }
+            )
+
     texts = fill_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
-    vocabulary = _vocabulary(texts, vocabulary_size, min_count)
-    symbols = len(vocabulary) + FIRST_WORD
-    id_type = np.min_scalar_type(symbols - 1)
-    shared = share(docs, vocabulary)
+    content = "doc_ids array<long>, lengths array<long>, words binary, tokens binary"
+    return texts.mapInArrow(encode, f"block long, n_words long, n_tokens long, {content}")
 
-    def encode(chunk: pa.Array) -> pa.Array:
-        words, offsets = word_hashes(chunk, PUNCTUATION_APART)
-        places = pc.index_in(words.view(np.int64), pa.array(shared.value))
-        ids = np.asarray(places.fill_null(UNKNOWN - FIRST_WORD)) + FIRST_WORD
-        return to_binary(ids.astype(id_type), offsets)
 
-    encoded = texts.select("doc_id", map_texts(encode, "binary", F.col("text")).alias("ids"))
-    chosen = target.select("doc_id", F.lit(True).alias("in_target")).distinct()
-    flagged = join_lookup(encoded, chosen, ["doc_id"], "left").fillna(False, "in_target")
-    keys = max(order - 1, 1) * expected_words(docs)
-    return ask_corpus(materialize(flagged), _MatchedModels(order, symbols, prior), keys)
+def _values(cell: pa.BinaryScalar, dtype: type) -> np.ndarray:
+    return np.frombuffer(cell.as_py(), dtype)
 
 
-def _vocabulary(texts: DataFrame, size: int, min_count: int) -> np.ndarray:
-    """The hashes of the most frequent tokens, at most ``size`` of them."""
+class _Block:
+    """One row of a table of blocks."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                words, _ = word_hashes(batch["text"][chunk], PUNCTUATION_APART)
-                counted = np.unique(words.view(np.int64), return_counts=True)
-                yield pa.record_batch(list(counted), ["word", "uses"])
+    def __init__(self, rows: pa.RecordBatch, row: int):
+        self.cells = {name: rows[name][row] for name in rows.column_names}
+        self.number = self.cells["block"].as_py()
+
+    @classmethod
+    def each(cls, rows: pa.RecordBatch) -> Iterator["_Block"]:
+        return (cls(rows, row) for row in range(len(rows)))
+
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the distinct words, and their places in the order of the questions."""
+        hashes = _values(self.cells["words"], np.int64)
+        return hashes, np.argsort(hashes)
+
+    def tokens(self) -> np.ndarray:
+        """For each token, the place of its word."""
+        size = 4 * self.cells["n_tokens"].as_py()
+        ranks = np.frombuffer(pa.decompress(self.cells["tokens"].as_py(), size, "zstd"), np.uint8)
+        return np.stack(ranks.reshape(4, -1), axis=1).ravel().view(np.int32)
+
+    def in_target(self) -> np.ndarray:
+        """For each document, whether it is in the target."""
+        flags = np.zeros(len(self.cells["doc_ids"]), bool)
+        flags[self.cells["targets"].as_py() or []] = True
+        return flags
 
-    counts = texts.select("text").mapInArrow(count, "word long, uses long")
-    counts = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
-    frequent = counts.where(F.col("uses") >= min_count).orderBy(F.desc("uses"), "word").limit(size)
-    return np.asarray(materialize(frequent).select("word").toArrow()["word"].sort())
+    def ngram_keys(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """By length, the key that ends at each place; and offsets, with boundaries before texts."""
+        hashes, asked = self.words()
+        words = hashes.astype(np.uint64)
+        words[asked[_values(self.cells["verdicts"], np.int8) == RARE]] = UNKNOWN
+        lengths, lead = np.asarray(self.cells["lengths"].values), order - 1
+        offsets = offsets_of(lengths + lead)
+        stream = np.full(offsets[-1], BOUNDARY)
+        stream[ranges(offsets[:-1] + lead, lengths)] = words[self.tokens()]
+        keys, place = [mix(stream)], ranges(0, lengths + lead)
+        for length in range(1, order):
+            code = np.roll(keys[-1], 1) * np.uint64(0x9E3779B97F4A7C15) + stream
+            # An n-gram that would begin in the text before gets a code that no real one has.
+            keys.append(mix(np.where(place >= length, code, OUTSIDE)))
+        return [found.view(np.int64) for found in keys], offsets
 
 
 class _NGrams:
@@ -122,46 +202,74 @@ class _NGrams:
         return counts
 
 
+def _with_empty(distinct: list[np.ndarray]) -> np.ndarray:
+    """All keys of a block: that of the empty n-gram, then those of each length."""
+    return np.concatenate([mix(np.array([EMPTY])).view(np.int64), *distinct])
+
+
 @dataclass(frozen=True)
-class _MatchedModels:
+class _Vocabulary:
+    """Asks which of a block's words the corpus has often enough."""
+
+    min_count: int
+
+    question_columns = "key array<long>, uses array<int>"
+    answer_columns = "verdict array<byte>"
+    result_columns = "block long, verdicts binary, n_first long"
+
+    def ask(self, rows: pa.RecordBatch) -> Iterator[tuple[Columns, int]]:
+        for block in _Block.each(rows):
+            (hashes, asked), uses = block.words(), np.bincount(block.tokens()).astype(np.int32)
+            yield {"key": hashes[asked], "uses": uses[asked]}, block.number
+
+    def answer(self, questions: Columns) -> Answers:
+        _, first, word = np.unique(questions["key"], return_index=True, return_inverse=True)
+        known = np.bincount(word, questions["uses"]) >= self.min_count
+        verdicts = np.where(known, KNOWN, RARE).astype(np.int8)[word]
+        verdicts[first[known]] = FIRST
+        return {"verdict": (verdicts, np.ones(len(word), bool))}
+
+    def finish(self, answers: Columns, block: int) -> pa.Table:
+        verdicts = answers["verdict"]
+        n_first = np.count_nonzero(verdicts == FIRST)
+        return pa.table({"block": [block], "verdicts": [verdicts.tobytes()], "n_first": [n_first]})
+
+
+@dataclass(frozen=True)
+class _NGramTotals:
+    """Asks how often target and corpus have those of a block's n-grams that fall in one part."""
+
     order: int
-    symbols: int
-    prior: float
+    part: int
 
+    question_columns = "key array<long>, target array<int>, background array<int>"
     answer_columns = ", ".join(f"{name} array<byte>, large_{name} array<long>" for name in MODELS)
-    result_columns = (
-        "doc_id long, in_target boolean, n_tokens long, "
-        "target_entropy double, background_entropy double, score double"
-    )
-
-    @property
-    def narrow(self) -> bool:
-        """Whether every n-gram has a key of 32 bits."""
-        return self.symbols**self.order <= 2**32
-
-    @property
-    def question_columns(self) -> str:
-        key = "int" if self.narrow else "long"
-        return f"key array<{key}>, target array<int>, background array<int>"
-
-    def ask(self, rows: pa.RecordBatch) -> Iterator[tuple[Columns, pa.RecordBatch]]:
-        width = np.min_scalar_type(self.symbols - 1).itemsize
-        for chunk in chunks(rows["ids"], TOKENS_PER_BLOCK * width):
-            block = rows.take(np.arange(chunk.start, chunk.stop))
-            in_target = block["in_target"].to_numpy(zero_copy_only=False)
-            lengths, offsets = self._ngrams(block)
-            keys, n_tokens = self._keys(lengths), np.diff(offsets) - (self.order - 1)
-            target, background = [[n_tokens[in_target].sum()]], [[n_tokens.sum()]]
-            for ngrams in lengths:
-                target.append(row_sums(in_target[ngrams.document], ngrams.runs))
-                background.append(np.diff(ngrams.runs))
-            order = np.argsort(keys, kind="stable")
+    result_columns = "block long, " + ", ".join(f"{m} binary, large_{m} binary" for m in MODELS)
+
+    def ask(self, rows: pa.RecordBatch) -> Iterator[tuple[Columns, int]]:
+        for block in _Block.each(rows):
+            (lengths, offsets), in_target = block.ngram_keys(self.order), block.in_target()
+            n_tokens, chosen = np.diff(offsets) - (self.order - 1), in_target[owners(offsets)]
+            distinct, target, background = [], [[n_tokens[in_target].sum()]], [[n_tokens.sum()]]
+            for keys in lengths:
+                found, uses = np.unique(keys, return_counts=True)
+                at = np.searchsorted(found, np.sort(keys[chosen]))
+                distinct.append(found)
+                target.append(np.bincount(at, minlength=len(found)))
+                background.append(uses)
+            keys = _with_empty(distinct)
+            asked = self.asked(keys)
             questions = {
-                "key": keys[order],
-                "target": np.concatenate(target, dtype=np.int32)[order],
-                "background": np.concatenate(background, dtype=np.int32)[order],
+                "key": keys[asked],
+                "target": np.concatenate(target, dtype=np.int32)[asked],
+                "background": np.concatenate(background, dtype=np.int32)[asked],
             }
-            yield questions, block
+            yield questions, block.number
+
+    def asked(self, keys: np.ndarray) -> np.ndarray:
+        """The places of this part's keys, in the order of the questions."""
+        own = np.flatnonzero(keys % PARTS == self.part)
+        return own[np.argsort(keys[own], kind="stable")]
 
     def answer(self, questions: Columns) -> Answers:
         _, ngram = np.unique(questions["key"], return_inverse=True)
@@ -172,15 +280,31 @@ class _MatchedModels:
             answers[f"large_{model}"] = totals, totals >= LARGE
         return answers
 
-    def finish(self, answers: Columns, block: pa.RecordBatch) -> pa.Table:
-        in_target = block["in_target"].to_numpy(zero_copy_only=False)
-        lengths, offsets = self._ngrams(block)
-        place = np.argsort(np.argsort(self._keys(lengths), kind="stable"), kind="stable")
+    def finish(self, answers: Columns, block: int) -> pa.Table:
+        packed = {name: [values.tobytes()] for name, values in answers.items()}
+        return pa.table({"block": [block]} | packed)
+
+
+@dataclass(frozen=True)
+class _MatchedModels:
+    order: int
+    known_words: int
+    prior: float
+
+    result_columns = (
+        "doc_id long, in_target boolean, n_tokens long, "
+        "target_entropy double, background_entropy double, score double"
+    )
+
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(self._scores, _Block.each(batch))
+
+    def _scores(self, block: _Block) -> pa.RecordBatch:
+        (lengths, offsets), in_target = block.ngram_keys(self.order), block.in_target()
+        lengths = [_NGrams(keys, owners(offsets)) for keys in lengths]
         bounds = 1 + offsets_of([len(ngrams.distinct) for ngrams in lengths])
-        totals = {model: answers[model].astype(np.int64) for model in MODELS}
-        for model, found in totals.items():
-            found[found == LARGE] = answers[f"large_{model}"]
-            found[:] = found[place]
+        totals = self._totals(block, _with_empty([ngrams.distinct for ngrams in lengths]))
         n_tokens = np.diff(offsets) - (self.order - 1)
         tokens = ranges(offsets[:-1] + self.order - 1, n_tokens)
         document = owners(offsets_of(n_tokens))
@@ -188,7 +312,7 @@ class _MatchedModels:
         def entropy(model: str, counted: np.ndarray) -> np.ndarray:
             (size,), *by_length = np.split(totals[model], bounds[:-1])
             scale = totals["target"][0] / max(size, 1)
-            chance = np.full(len(tokens), 1 / (self.symbols - UNKNOWN))
+            chance = np.full(len(tokens), 1 / (self.known_words + 1))
             context = (size - n_tokens * counted)[document]
             for ngrams, found in zip(lengths, by_length):
                 counts = ngrams.elsewhere(found, counted)
@@ -199,32 +323,17 @@ class _MatchedModels:
         target = entropy("target", in_target)
         background = entropy("background", np.ones_like(in_target))
         entropies = {"target_entropy": target, "background_entropy": background}
-        known = {"doc_id": block["doc_id"], "in_target": in_target, "n_tokens": n_tokens}
-        return pa.table(known | entropies | {"score": target - background})
-
-    def _ngrams(self, block: pa.RecordBatch) -> tuple[list[_NGrams], np.ndarray]:
-        """The block's n-grams of each length, and its offsets, with boundaries before each text."""
-        ids, offsets = from_binary(block["ids"], np.min_scalar_type(self.symbols - 1))
-        lengths, lead = np.diff(offsets), self.order - 1
-        offsets = offsets_of(lengths + lead)
-        stream = np.full(offsets[-1], BOUNDARY, np.uint64)
-        stream[ranges(offsets[:-1] + lead, lengths)] = ids
-        document, place = owners(offsets), ranges(0, lengths + lead)
-        found, code = [], stream
-        for length in range(1, self.order + 1):
-            found.append(_NGrams(self._spread(code), document))
-            # An n-gram that would begin in the text before gets a code that no real one has.
-            base = np.uint64(self.symbols)
-            code = np.where(place >= length, np.roll(code, 1) * base + stream, base)
-        return found, offsets
-
-    def _keys(self, lengths: list[_NGrams]) -> np.ndarray:
-        """All keys of a block. The first is that of the empty n-gram, which counts the tokens."""
-        empty = self._spread(np.zeros(1, np.uint64))
-        return np.concatenate([empty, *(ngrams.distinct for ngrams in lengths)])
-
-    def _spread(self, code: np.ndarray) -> np.ndarray:
-        """One-to-one keys for the codes of n-grams, spread evenly over their integer type."""
-        if self.narrow:
-            return (code.astype(np.uint32) * np.uint32(0x9E3779B1)).view(np.int32)
-        return mix(code).view(np.int64)
+        doc_ids = block.cells["doc_ids"].values
+        known = {"doc_id": doc_ids, "in_target": in_target, "n_tokens": n_tokens}
+        return pa.record_batch(known | entropies | {"score": target - background})
+
+    def _totals(self, block: _Block, keys: np.ndarray) -> Columns:
+        """Each model's total for each of the block's keys, gathered from the parts."""
+        totals = {model: np.empty(len(keys), np.int64) for model in MODELS}
+        for part in range(PARTS):
+            answers, asked = block.cells[f"part_{part}"], _NGramTotals(self.order, part).asked(keys)
+            for model in MODELS:
+                found = _values(answers[model], np.int8).astype(np.int64)
+                found[found == LARGE] = _values(answers[f"large_{model}"], np.int64)
+                totals[model][asked] = found
+        return totals

@@ -48,7 +48,7 @@ def brute_force(rows: list[tuple], flags: list[bool], order: int) -> list[tuple]
     return scored
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_scores_equal_those_of_plain_models(spark, order):
     rows = [*odd_rows(), *((200 + n, prose(n, 20 * n)) for n in range(20))]
     flags = [row[0] is not None and row[0] % 2 == 0 for row in rows]
@@ -57,6 +57,20 @@ def test_scores_equal_those_of_plain_models(spark, order):
     assert_same_rows(scores, brute_force(rows, flags, order))
 
 
+def test_every_repeated_word_of_a_large_vocabulary_is_known(spark):
+    # Made up for the test: 70,000 words in two documents each, and one word of each on its own.
+    texts = [" ".join(f"w{n % 70}x{k}" for k in range(1_000)) + f" once{n}" for n in range(140)]
+    rows = list(enumerate(texts))
+    docs = documents(spark, rows).repartition(3)
+    scores = cross_entropy_difference(docs, docs.where("doc_id % 2 = 0"), prior=PRIOR)
+    assert_same_rows(scores, brute_force(rows, [n % 2 == 0 for n, _ in rows], order=2))
+
+
+def test_a_corpus_without_words_scores_zero(spark):
+    docs = documents(spark, ["", None, " "])
+    assert rows_of(cross_entropy_difference(docs, docs).select("score")) == [(0.0,)] * 3
+
+
 def test_without_a_target_every_score_is_zero(spark):
     scores = cross_entropy_difference(documents(spark, [prose(1), None]), documents(spark, []))
     assert rows_of(scores.select("doc_id", "score")) == [(0, 0.0), (1, 0.0)]
@@ -66,9 +80,9 @@ def test_an_empty_table_has_no_scores(spark):
     assert cross_entropy_difference(documents(spark, []), documents(spark, [""])).isEmpty()
 
 
-def test_keys_must_fit_their_integers(spark):
-    with pytest.raises(ValueError, match="64 bits"):
-        cross_entropy_difference(documents(spark, []), documents(spark, [""]), order=5)
+def test_the_order_must_be_positive(spark):
+    with pytest.raises(ValueError, match="at least 1"):
+        cross_entropy_difference(documents(spark, []), documents(spark, [""]), order=0)
 
 
 def test_documents_labelled_bad_are_less_like_the_target(spark, data_dir):
