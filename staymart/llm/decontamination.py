@@ -46,7 +46,7 @@ from staymart.schemas import free_name
 from staymart.scratch import materialize
 
 STEP = PASSAGE_WORDS // 2
-# Longer items are cut into passages of at most this many words, each searched on its own.
+# Longer items are cut into overlapping passages of up to this many words, each searched on its own.
 ITEM_WORDS = 2 * PASSAGE_WORDS
 # The benchmark's weight against the corpus in the SVD, so that a small one still shapes the space.
 BENCHMARK_WEIGHT = 4.0
@@ -163,10 +163,11 @@ class BenchmarkIndex:
     def __init__(self, items: pa.Table, space: LatentSpace, criteria: LeakCriteria):
         self.criteria, self.idf = criteria, space.idf
         self.term_vectors = RowTable(space.term_vectors)
-        self.passages = list(_passages(items))
+        self.passages = list(_passages(items, max(criteria.run_words - 1, 0)))
         words = np.array([word for passage in self.passages for word in passage.words], np.uint64)
         lengths = np.array([len(passage.words) for passage in self.passages], np.int64)
-        terms = once_each(in_rows(terms_of(words), offsets_of(lengths), ITEM_WORDS)[0])
+        width = lengths.max(initial=ITEM_WORDS)
+        terms = once_each(in_rows(terms_of(words), offsets_of(lengths), width)[0])
         self.vectors = unit_rows(self.term_vectors.sums(terms))
         self.weights = space.idf[terms].sum(axis=1)
         # One bit for each passage and term.
@@ -229,14 +230,14 @@ class BenchmarkIndex:
         return (common / size, answered) if leaks else None
 
 
-def _passages(items: pa.Table) -> Iterator[Passage]:
+def _passages(items: pa.Table, shared: int) -> Iterator[Passage]:
     def word_lists(name: str) -> list[np.ndarray]:
         words, offsets = plain_words(items[name].combine_chunks())
         return np.split(words, offsets[1:-1])
 
     rows = zip(items["item_id"].to_pylist(), word_lists("text"), word_lists("answer"))
     for item_id, text, answer in rows:
-        for part in np.array_split(text, math.ceil(len(text) / ITEM_WORDS)) if len(text) else []:
+        for part in _overlapping_parts(text, shared) if len(text) else []:
             words, asked = part.tolist(), len(part) - len(part) // 4
             if len(answer):
                 yield Passage(item_id, words, words, answer.tolist())
@@ -244,6 +245,16 @@ def _passages(items: pa.Table) -> Iterator[Passage]:
                 yield Passage(item_id, words, words[:asked], words[asked:])
 
 
+def _overlapping_parts(words: np.ndarray, shared: int) -> list[np.ndarray]:
+    """Even parts, each sharing ``shared`` words with the next, so a run of one more lies in one.
+
+    They are longer than ``ITEM_WORDS`` only if more than half of that is to be shared.
+    """
+    span, step = len(words) - shared, max(ITEM_WORDS - shared, shared)
+    count = max(math.ceil(span / step), 1)
+    return [words[span * n // count : span * (n + 1) // count + shared] for n in range(count)]
+
+
 def _search(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
     shared = share(texts, index)
 

@@ -77,6 +77,16 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert rows_of(leaks.select("doc_id", "item_id", "answer_found")) == [(0, 9, True)]
 
 
+def test_a_quote_is_found_wherever_it_lies_in_a_long_item(spark):
+    words = prose(7, 128).split()
+    quotes = [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    quotes.append(hidden(" ".join(words[52:76]), 40))
+    too_short = " ".join(words[58:70])
+    benchmark = frame(spark, BENCHMARK, [(9, " ".join(words))])
+    leaks = find_leaks(documents(spark, [*quotes, too_short]), benchmark)
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(n, 9) for n in range(len(quotes))])
+
+
 def test_odd_rows_on_both_sides(spark, as_if_large):
     long_item = prose(7, 500)
     items = [(1, item(1)), (1, item(1)), (2, item(1)), (None, long_item), (3, None), (4, "?!")]
