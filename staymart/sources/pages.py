@@ -1,6 +1,6 @@
 """Turning a table of stored HTML pages into cards: repeated elements with named text fields."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,25 +16,45 @@ from staymart.sources.markup import Page, Selector, Tags
 # The helper travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
+# The HTML whose tags and cards a task holds as Python objects at once, plus at most one page.
+PARSED_CHARS = 1024 * 1024
+
 
 def with_cards(pages: DataFrame, card: Selector, fields: Mapping[str, Selector]) -> DataFrame:
     """Replace the column ``html`` by ``cards``, an array with a struct of the fields per card.
 
     Every page keeps its row, so counting or sampling a page's cards needs no shuffle.
     """
+    card_type = schema_of(**dict.fromkeys(fields, STRING))
+    result = schema_of(*pages.drop("html").schema, cards=ArrayType(card_type))
+    return fill_cores(pages).mapInArrow(card_reader(card, fields), result)
+
+
+def card_reader(
+    card: Selector, fields: Mapping[str, Selector]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The work of one task. It hands cards on a few pages at a time, however large a batch is."""
     selectors = list(fields.values())
     arrow_type = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
 
+    def first_cards(pages: pa.Array) -> pa.Array:
+        tags, cards, parsed = Tags(), [], 0
+        for page in pages:
+            html = page.as_py() or ""
+            cards.append(Page(html, tags).cards(card, selectors))
+            parsed += len(html)
+            if parsed >= PARSED_CHARS:
+                break
+        return pa.array(cards, arrow_type)
+
     def read_cards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tags = Tags()
-            parsed = (Page(html.as_py() or "", tags) for html in batch["html"])
-            cards = [page.cards(card, selectors) for page in parsed]
-            yield batch.append_column("cards", pa.array(cards, arrow_type)).drop_columns("html")
+            while batch.num_rows:
+                cards = first_cards(batch["html"])
+                yield batch[: len(cards)].append_column("cards", cards).drop_columns("html")
+                batch = batch[len(cards) :]
 
-    card_type = schema_of(**dict.fromkeys(fields, STRING))
-    result = schema_of(*pages.drop("html").schema, cards=ArrayType(card_type))
-    return fill_cores(pages).mapInArrow(read_cards, result)
+    return read_cards
 
 
 def explode_cards(pages: DataFrame) -> DataFrame:
