@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from staymart.plans.quality.queries import selector_health
 from staymart.plans.steps.queries import fill_missing
 from tests.compare import assert_same_rows
 from tests.samples import write_tables
@@ -60,3 +61,10 @@ def test_filling_cards_holds_few_pages_at_once(spark, pages_dir, peak_bytes):
     expected = [(*named, "VND 500.000", "", "Chưa có") for named in NAMED_CARDS]
     assert_same_rows(fill_missing(spark, pages_dir), expected)
     assert 0 < peak_bytes.value < MOST_BYTES
+
+
+def test_counting_missing_fields_holds_few_pages_at_once(spark, pages_dir, peak_bytes):
+    cards = PAGES * CARDS
+    expected = [(date(2025, 11, 27), PAGES + 2, 2, cards, 0, 0, cards, cards)]
+    assert_same_rows(selector_health(spark, pages_dir), expected)
+    assert 0 < peak_bytes.value < MOST_BYTES
