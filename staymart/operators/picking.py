@@ -29,7 +29,9 @@ def latest_per_key(
 ) -> DataFrame:
     """The newest whole row of each key. A null time is oldest; the highest tiebreak wins a tie."""
     ranked = dict.fromkeys([time, *tiebreak, *(name for name in rows.columns if name not in keys)])
-    newest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_newest"))
+    # Spark sorts for this aggregate, which is slow if the first key, like a city, has few values.
+    spread = F.xxhash64(F.struct(*keys)).alias("_spread")
+    newest = rows.groupBy(spread, *keys).agg(F.max(F.struct(*ranked)).alias("_newest"))
     return newest.select(*keys, "_newest.*").select(*rows.columns)
 
 
