@@ -18,6 +18,13 @@ from staymart.sources.warehouse import Warehouse
 # Without any of these, an offer matches no row of a dimension.
 JOIN_KEYS = ["city", "hotel_name", "checkin_date", "checkout_date"]
 
+# The columns whose text must be readable, with their parsers.
+TIME_PARSERS = {
+    "checkin_date": parse_date,
+    "checkout_date": parse_date,
+    "crawl_time": parse_timestamp,
+}
+
 
 class InvalidOffer(ValueError):
     """A strict run met a priced offer with an invalid date or time."""
@@ -30,13 +37,8 @@ def filter_priced(raw: DataFrame) -> DataFrame:
 
 def unreadable() -> dict[str, Column]:
     """The reasons to reject a raw offer, with their tests. A null is not unreadable."""
-    parsers = {
-        "checkin_date": parse_date,
-        "checkout_date": parse_date,
-        "crawl_time": parse_timestamp,
-    }
     return {
-        f"bad_{name}": F.isnotnull(name) & F.isnull(parse(name)) for name, parse in parsers.items()
+        f"bad_{name}": _is_unreadable(name, parse(name)) for name, parse in TIME_PARSERS.items()
     }
 
 
@@ -72,7 +74,11 @@ def quarantined_offers(raw: DataFrame) -> DataFrame:
 
 def stage(raw: DataFrame) -> DataFrame:
     """A typed row for each priced offer that is not rejected. Lineage columns pass through."""
-    kept = filter_priced(raw).where(~has_fault(unreadable()))
+    # Spark cannot push the filter below the explode, so each date and time is parsed only once.
+    parsed = F.struct(*(parse(name).alias(name) for name, parse in TIME_PARSERS.items()))
+    priced = filter_priced(raw).withColumn("times", F.explode(F.array(parsed)))
+    times = {name: F.col("times")[name] for name in TIME_PARSERS}
+    kept = priced.where(~any_of(_is_unreadable(name, time) for name, time in times.items()))
     typed = kept.withColumn("review_lines", text.split_lines("review_text")).withColumns(
         {
             "hotel_name": text.clean_text("hotel_name"),
@@ -80,9 +86,7 @@ def stage(raw: DataFrame) -> DataFrame:
             "rating": text.parse_rating("rating"),
             "review_score_text": text.review_label("review_lines"),
             "review_count": text.review_count("review_lines"),
-            "checkin_date": parse_date("checkin_date"),
-            "checkout_date": parse_date("checkout_date"),
-            "crawl_time": parse_timestamp("crawl_time"),
+            **times,
         }
     )
     return schemas.conform(typed, schemas.STAGING, keep_lineage=True)
@@ -108,6 +112,10 @@ def load_staging(warehouse: Warehouse, raw: DataFrame, strict: bool = False) ->
     )
 
 
+def _is_unreadable(name: str, parsed: Column) -> Column:
+    return F.isnotnull(name) & F.isnull(parsed)
+
+
 def _with_first_fault(raw: DataFrame, faults: dict[str, Column]) -> DataFrame:
     reason = F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
     return filter_priced(raw).where(has_fault(faults)).withColumn("reason", reason)

@@ -3,6 +3,7 @@
 import re
 
 from staymart.plans.star.hotels import incoming_hotels
+from staymart.plans.star.staging import accepted_offers
 from staymart.sources.inputs import read_table
 from tests.compare import plan_of
 
@@ -11,3 +12,9 @@ def test_offers_are_sorted_by_a_hash_to_find_the_newest_of_each_hotel(spark, sma
     plan = plan_of(incoming_hotels(read_table(spark, small_dir, "stg_offers")))
     hashed = re.search(r"xxhash64\(.*city.*hotel_name.*\) AS (\w+#\w+)", plan)
     assert hashed and f"Arguments: [{hashed[1]} ASC" in plan
+
+
+def test_each_date_and_time_is_parsed_once(spark, small_dir):
+    plan = plan_of(accepted_offers(read_table(spark, small_dir, "raw_offers")))
+    parsed = re.findall(r"try_cast\((\w+)#\d+ as (?:date|timestamp)", plan)
+    assert sorted(parsed) == ["checkin_date", "checkout_date", "crawl_time"]
