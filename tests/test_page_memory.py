@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from staymart.plans.collection.queries import pages_to_raw_offers
 from staymart.plans.quality.queries import selector_health
 from staymart.plans.steps.queries import fill_missing
 from tests.compare import assert_same_rows
@@ -68,3 +69,9 @@ def test_counting_missing_fields_holds_few_pages_at_once(spark, pages_dir, peak_
     expected = [(date(2025, 11, 27), PAGES + 2, 2, cards, 0, 0, cards, cards)]
     assert_same_rows(selector_health(spark, pages_dir), expected)
     assert 0 < peak_bytes.value < MOST_BYTES
+
+
+def test_storing_raw_offers_holds_few_pages_at_once(spark, pages_dir, peak_bytes):
+    offers = pages_to_raw_offers(spark, pages_dir)
+    assert_same_rows(offers.select("page_id", "card_pos", "hotel_name"), NAMED_CARDS)
+    assert 0 < peak_bytes.value < MOST_BYTES
