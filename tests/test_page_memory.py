@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from staymart.plans.collection.queries import pages_to_raw_offers
-from staymart.plans.quality.queries import selector_health
+from staymart.plans.quality.queries import sampling_error, selector_health
 from staymart.plans.steps.queries import fill_missing
 from tests.compare import assert_same_rows
 from tests.samples import write_tables
@@ -75,3 +75,9 @@ def test_storing_raw_offers_holds_few_pages_at_once(spark, pages_dir, peak_bytes
     offers = pages_to_raw_offers(spark, pages_dir)
     assert_same_rows(offers.select("page_id", "card_pos", "hotel_name"), NAMED_CARDS)
     assert 0 < peak_bytes.value < MOST_BYTES
+
+
+def test_comparing_samples_holds_few_pages_at_once(spark, pages_dir, peak_bytes):
+    expected = [("Huế", PAGES * CARDS, 500_000.0, PAGES, 500_000.0, 500_000.0)]
+    assert_same_rows(sampling_error(spark, pages_dir), expected)
+    assert 0 < peak_bytes.value < MOST_BYTES
