@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from staymart.operators.sizes import fill_cores
 from staymart.schemas import STRING, schema_of
@@ -16,8 +16,11 @@ from staymart.sources.markup import Page, Selector, Tags
 # The helper travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
-# The HTML whose tags and cards a task holds as Python objects at once, plus at most one page.
-PARSED_CHARS = 1024 * 1024
+# Spark sends Python 10,000 rows at once. As slices of this size, they hold at most 5 MB of HTML.
+SLICE_BYTES = 512
+
+# The slices whose tags and cards a task holds as Python objects at once, plus at most one page.
+PARSED_SLICES = 1024 * 1024 // SLICE_BYTES
 
 
 def with_cards(pages: DataFrame, card: Selector, fields: Mapping[str, Selector]) -> DataFrame:
@@ -27,32 +30,51 @@ def with_cards(pages: DataFrame, card: Selector, fields: Mapping[str, Selector])
     """
     card_type = schema_of(**dict.fromkeys(fields, STRING))
     result = schema_of(*pages.drop("html").schema, cards=ArrayType(card_type))
-    return fill_cores(pages).mapInArrow(card_reader(card, fields), result)
+    return in_slices(fill_cores(pages)).mapInArrow(card_reader(card, fields, result), result)
+
+
+def in_slices(pages: DataFrame) -> DataFrame:
+    """One row per slice of each page's ``html``, as UTF-8. Shuffling them would tear pages apart.
+
+    Only a page's last slice is shorter than ``SLICE_BYTES``, and only it has the other columns.
+    """
+
+    def cut(html: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(html) + 1, F.lit(SLICE_BYTES))
+        return F.transform(starts, lambda start: F.substring(html, start, SLICE_BYTES))
+
+    # As a lambda's argument a page is fetched once. As a column it would be copied for each slice.
+    slices = F.transform(F.array(F.coalesce("html", F.lit("")).cast("binary")), cut)[0]
+    is_last = F.length("html") < SLICE_BYTES
+    once = [F.when(is_last, F.col(name)).alias(name) for name in pages.drop("html").columns]
+    return pages.withColumn("html", F.explode(slices)).select(*once, "html")
 
 
 def card_reader(
-    card: Selector, fields: Mapping[str, Selector]
+    card: Selector, fields: Mapping[str, Selector], result: StructType
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The work of one task. It hands cards on a few pages at a time, however large a batch is."""
     selectors = list(fields.values())
     arrow_type = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
 
-    def first_cards(pages: pa.Array) -> pa.Array:
-        tags, cards, parsed = Tags(), [], 0
-        for page in pages:
-            html = page.as_py() or ""
-            cards.append(Page(html, tags).cards(card, selectors))
-            parsed += len(html)
-            if parsed >= PARSED_CHARS:
-                break
-        return pa.array(cards, arrow_type)
+    def ended_pages(slices: pa.RecordBatch, open_page: bytearray) -> pa.RecordBatch:
+        tags, cards, ends = Tags(), [], []
+        for row, html in enumerate(slices["html"].to_pylist()):
+            open_page.extend(html)
+            if len(html) < SLICE_BYTES:
+                cards.append(Page(open_page.decode(), tags).cards(card, selectors))
+                ends.append(row)
+                open_page.clear()
+        pages = slices.take(pa.array(ends, pa.int32()))
+        pages = pages.append_column("cards", pa.array(cards, arrow_type)).drop_columns("html")
+        declared = [field.with_nullable(result[field.name].nullable) for field in pages.schema]
+        return pa.record_batch(pages.columns, schema=pa.schema(declared))
 
     def read_cards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_page = bytearray()
         for batch in batches:
-            while batch.num_rows:
-                cards = first_cards(batch["html"])
-                yield batch[: len(cards)].append_column("cards", cards).drop_columns("html")
-                batch = batch[len(cards) :]
+            for start in range(0, batch.num_rows, PARSED_SLICES):
+                yield ended_pages(batch.slice(start, PARSED_SLICES), open_page)
 
     return read_cards
 

@@ -5,15 +5,19 @@ from datetime import date, datetime
 
 import pytest
 
+from staymart.plans.collection.offers import pages_with_cards
 from staymart.plans.collection.queries import pages_to_raw_offers
 from staymart.plans.quality.queries import sampling_error, selector_health
 from staymart.plans.steps.queries import fill_missing
+from staymart.sources.pages import PARSED_SLICES, SLICE_BYTES
 from tests.compare import assert_same_rows
 from tests.samples import write_tables
 
 PAGES, CARDS = 1_200, 25
 # The tags and cards of all pages take about three times as much.
 MOST_BYTES = 10 * 1024 * 1024
+# The HTML of all pages takes more than 8 MB.
+MOST_BATCH_BYTES = 6 * 1024 * 1024
 
 NAMED_CARDS = [(page, n, f"Hotel {page}/{n}") for page in range(PAGES) for n in range(CARDS)]
 
@@ -58,6 +62,24 @@ def peak_bytes(spark, monkeypatch):
     return peak
 
 
+@pytest.fixture
+def batch_bytes(spark, monkeypatch):
+    """Gives all pages to one task, and notes the size of the largest batch that it is sent."""
+    largest, frames = spark.sparkContext.accumulator(0), type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def in_one_watched_task(rows, work, schema):
+        def watched(batches):
+            batches = list(batches)
+            largest.add(max(batch.nbytes for batch in batches))
+            yield from work(batches)
+
+        return map_in_arrow(rows.coalesce(1), watched, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", in_one_watched_task)
+    return largest
+
+
 def test_filling_cards_holds_few_pages_at_once(spark, pages_dir, peak_bytes):
     expected = [(*named, "VND 500.000", "", "Chưa có") for named in NAMED_CARDS]
     assert_same_rows(fill_missing(spark, pages_dir), expected)
@@ -81,3 +103,33 @@ def test_comparing_samples_holds_few_pages_at_once(spark, pages_dir, peak_bytes)
     expected = [("Huế", PAGES * CARDS, 500_000.0, PAGES, 500_000.0, 500_000.0)]
     assert_same_rows(sampling_error(spark, pages_dir), expected)
     assert 0 < peak_bytes.value < MOST_BYTES
+
+
+def test_counting_missing_fields_sends_python_small_batches(spark, pages_dir, batch_bytes):
+    cards = PAGES * CARDS
+    expected = [(date(2025, 11, 27), PAGES + 2, 2, cards, 0, 0, cards, cards)]
+    assert_same_rows(selector_health(spark, pages_dir), expected)
+    assert 0 < batch_bytes.value < MOST_BATCH_BYTES
+
+
+def test_other_columns_are_sent_once_per_page(spark, setting, batch_bytes):
+    note, html = "n" * 100_000, "".join(card(0, n) for n in range(CARDS))
+    pages = spark.createDataFrame([(note, html)], "note string not null, html string")
+    parsed = pages_with_cards(pages).selectExpr("note", "size(cards)")
+    with setting("spark.sql.execution.arrow.pyspark.validateSchema.enabled", "true"):
+        assert_same_rows(parsed, [(note, CARDS)])
+    assert 0 < batch_bytes.value < 2 * len(note)
+
+
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_pages_are_read_whole_wherever_slices_and_batches_end(spark, setting, batch_rows):
+    start = '<div data-testid="property-card"><div data-testid="title">'
+    names = ["x" * n + "ế🏨" for n in range(2 * SLICE_BYTES)] + ["ế" * SLICE_BYTES * PARSED_SLICES]
+    texts = [None, *(start + name for name in names), ""]
+    expected = list(enumerate([None, *names, None]))
+    pages = spark.createDataFrame(list(enumerate(texts)), "page_id long, html string")
+    name = "get(cards, 0).hotel_name"
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        assert_same_rows(pages_with_cards(pages).selectExpr("page_id", name), expected)
+        html_alone = pages_with_cards(pages.select("html")).selectExpr(name)
+        assert_same_rows(html_alone, [row[1:] for row in expected])
