@@ -133,3 +133,11 @@ def test_pages_are_read_whole_wherever_slices_and_batches_end(spark, setting, ba
         assert_same_rows(pages_with_cards(pages).selectExpr("page_id", name), expected)
         html_alone = pages_with_cards(pages.select("html")).selectExpr(name)
         assert_same_rows(html_alone, [row[1:] for row in expected])
+
+
+def test_storing_raw_offers_sends_python_small_batches(spark, pages_dir, batch_bytes):
+    shown = ("VND 500.000", "", "Chưa có")
+    times = ("2025-12-05", "2025-12-06", "Thứ Bảy", "2025-11-27 10:00:00")
+    expected = [(page, n, "Huế", name, *shown, *times) for page, n, name in NAMED_CARDS]
+    assert_same_rows(pages_to_raw_offers(spark, pages_dir), expected)
+    assert 0 < batch_bytes.value < MOST_BATCH_BYTES
