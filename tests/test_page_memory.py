@@ -141,3 +141,9 @@ def test_storing_raw_offers_sends_python_small_batches(spark, pages_dir, batch_b
     expected = [(page, n, "Huế", name, *shown, *times) for page, n, name in NAMED_CARDS]
     assert_same_rows(pages_to_raw_offers(spark, pages_dir), expected)
     assert 0 < batch_bytes.value < MOST_BATCH_BYTES
+
+
+def test_comparing_samples_sends_python_small_batches(spark, pages_dir, batch_bytes):
+    expected = [("Huế", PAGES * CARDS, 500_000.0, PAGES, 500_000.0, 500_000.0)]
+    assert_same_rows(sampling_error(spark, pages_dir), expected)
+    assert 0 < batch_bytes.value < MOST_BATCH_BYTES
